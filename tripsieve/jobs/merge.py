@@ -1,0 +1,17 @@
+"""Merge messages into a lake, so that corrected and re-sent trips replace their earlier rows."""
+
+from pyspark.sql import DataFrame
+
+from tripsieve.forest.model import Forest
+from tripsieve.operators import detection, upkeep, wire
+from tripsieve.schema import TRIP, VERDICT
+from tripsieve.sources.lake import VersionedLake
+from tripsieve.sources.scratch import stored_briefly
+
+
+def merge_messages(lake: VersionedLake, messages: DataFrame, forest: Forest, rejects_path: str) -> DataFrame:
+    """Publish the merged lake as its next version and return it. Invalid messages go to ``rejects_path``."""
+    target = lake.read(messages.sparkSession, {**TRIP, **VERDICT})
+    with stored_briefly(detection.assess(messages, forest)) as assessed:
+        wire.refused(assessed).write.parquet(rejects_path, mode="append")
+        return lake.publish(upkeep.merge(target, wire.accepted(assessed, *VERDICT)))
