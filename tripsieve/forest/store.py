@@ -1,6 +1,7 @@
 """Stored forests. A model folder holds two Parquet tables, so any SQL engine can inspect it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,11 +29,11 @@ class ModelStore:
         """Make ``forest`` the folder's only model, creating the folder if need be."""
         self._write(forest, "overwrite")
 
-    def release(self, forest: Forest) -> None:
-        """Add ``forest`` beside the earlier versions. Readers see it only once it is complete."""
-        if not self._nodes().where(F.col("model_id") == forest.model_id).isEmpty():
-            raise ModelError(f"{self._folder} already holds a model {forest.model_id}")
-        self._write(forest, "append")
+    def release(self, forest: Forest) -> int:
+        """Add ``forest`` as the next version and return its id. Readers see it only once it is complete."""
+        (model_id,) = self._nodes().agg(F.zeroifnull(F.max("model_id")) + 1).first()
+        self._write(replace(forest, model_id=model_id), "append")
+        return model_id
 
     def newest(self) -> Forest:
         """The model with the highest id."""

@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 STRING_TAG = "s"
 
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_STRICT = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": "false"}
+_STRING_BODY = r'((?s:[^"\\]++|\\.)*+"?)'
 
 
-def parse_array(text: Column, item_type: str) -> Column:
+def parse_array(text: Column, item_type: str, *, bare_nan: bool = True) -> Column:
     """Parse a JSON array into ``struct<items, closed, fault>``.
 
     ``closed`` is true only if the array took up the whole text. ``fault`` is set if the text is
-    broken or some value does not fit ``item_type``; the values that do fit are still in ``items``.
+    broken or some value does not fit ``item_type``. ``bare_nan`` admits NaN and the infinities.
     """
     envelope = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"items array<{item_type}>, closed boolean, fault string", _STRICT)
+    options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False, "allowNonNumericNumbers": bare_nan}
+    return F.from_json(envelope, f"items array<{item_type}>, closed boolean, fault string", options)
+
+
+def sound_items(parsed: Column) -> Column:
+    """The items that ``parse_array`` found; null if it had any complaint."""
+    return F.when(parsed["closed"] & parsed["fault"].isNull(), parsed["items"])
 
 
 def as_array_text(payload: Column) -> Column:
@@ -30,7 +35,7 @@ def as_array_text(payload: Column) -> Column:
 
 def tag_strings(text: Column) -> Column:
     """Start every JSON string, keys included, with ``STRING_TAG``."""
-    return F.regexp_replace(text, _STRING_TOKEN, f'"{STRING_TAG}$1')
+    return F.regexp_replace(text, f'"{_STRING_BODY}', f'"{STRING_TAG}$1')
 
 
 def untag(tagged: Column) -> Column:
@@ -49,3 +54,20 @@ def json_type(tagged: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def as_number(tagged: Column) -> Column:
+    """A value from tagged text as a double; null unless it was written as a number."""
+    return _unquoted(tagged).try_cast("double")
+
+
+def as_text(tagged: Column) -> Column:
+    """A value from tagged text as text: a string's content, or any other value's JSON."""
+    kind = json_type(tagged)
+    nested = F.regexp_replace(tagged, f'"{STRING_TAG}{_STRING_BODY}', '"$1')
+    return F.when(kind == "string", untag(tagged)).when(kind == "number", _unquoted(tagged)).otherwise(nested)
+
+
+def _unquoted(tagged: Column) -> Column:
+    # The parser puts quotes around a bare NaN or infinity when it hands one over as a string.
+    return F.btrim(tagged, F.lit('"'))

@@ -6,9 +6,6 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Multiplying by 2^27 + 1 cuts a double into two halves whose products with a small integer are
-# exact (Dekker, "A floating-point technique for extending the available precision", 1971).
-_SPLITTER = 2.0**27 + 1
 _WHOLE_NUMBERS_FROM = 2.0**53
 
 
@@ -25,11 +22,11 @@ def round_exact(value: Column, places: int) -> Column:
     lands on a half, and then the sign of the product's rounding error settles the direction.
     Null, NaN and the infinities pass through.
     """
-    scale = 10.0**places
+    scale = 10**places
     scaled = value * scale
-    stretched = value * _SPLITTER
-    head = stretched - (stretched - value)
-    error = (head * scale - scaled) + (value - head) * scale
+    # Adding the value once per binary digit of the scale, largest first, cancels the product
+    # without any rounding (Sterbenz's lemma) and leaves exactly its error.
+    error = sum((value * 2**bit for bit in reversed(range(scale.bit_length())) if scale >> bit & 1), -scaled)
     nudge = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, F.signum(error) * 0.5).otherwise(0.0)
     return F.when(F.abs(scaled) < _WHOLE_NUMBERS_FROM, F.rint(scaled + nudge) / scale).otherwise(value)
 

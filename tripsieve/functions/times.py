@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # How times are written to JSON: ISO 8601 without a zone, keeping microseconds.
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?\z"
+_ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,9})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 _YEAR_ONE = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _EXACT_SECONDS = "decimal(20,6)"
@@ -18,12 +18,11 @@ def parse_iso_time(text: Column) -> Column:
     Spark's cast also takes partial forms such as ``2025`` and drops an offset without applying
     it, so the shape is checked first and the offset is subtracted afterwards.
     """
-    as_written = text.try_cast("timestamp_ntz")
+    as_written = F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
     sign = F.substring(text, -6, 1)
     hours, minutes = F.substring(text, -5, 2).try_cast("int"), F.substring(text, -2, 2).try_cast("int")
     offset = F.make_dt_interval(F.lit(0), hours, minutes)
-    in_utc = F.when(sign == "+", as_written - offset).when(sign == "-", as_written + offset).otherwise(as_written)
-    return F.when(text.rlike(_ISO_TIME), in_utc)
+    return F.when(sign == "+", as_written - offset).when(sign == "-", as_written + offset).otherwise(as_written)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripsieve.functions.draws import DEFAULT_SEED
 from tripsieve.operators import detection, identifiers, injection, ordering, validation, wire
 from tripsieve.sources.topics import Topic
+from tripsieve.streaming.runs import Run, Schedule
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,11 @@ def publish(outgoing: DataFrame, topic: Topic) -> int:
     return sent.get["trips"]
 
 
+def start_publisher(trips: DataFrame, topic: Topic, schedule: Schedule, spike_rate: float = 0.0) -> Run:
+    """Publish a stream of raw trips as they come, each at least once."""
+    return Run(trips, lambda batch, _: publish(outgoing_trips(batch, 0, spike_rate), topic), schedule)
+
+
 def route(scored: DataFrame, alerts: Topic, normal: Topic) -> None:
     """Send each scored row, with all its columns, to one of the topics. A topic without rows is not touched."""
     for topic, rows in ((alerts, detection.anomalies(scored)), (normal, detection.normals(scored))):

@@ -17,13 +17,17 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """``sample_path``, if given, receives a small JSON export to try the detector on."""
+    """The model replaces what ``model_path`` holds or, with ``keep_earlier``, becomes its next version.
+
+    ``sample_path``, if given, receives a small JSON export to try the detector on.
+    """
 
     model_path: str
     sample_path: str | None = None
     forest: ForestSettings = training.DEFAULTS
     n_normal: int = 5000
     n_anomalous: int = 250
+    keep_earlier: bool = False
 
 
 def train(trips: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -37,6 +41,10 @@ def train(trips: DataFrame, settings: TrainingSettings) -> DataFrame:
         exports.write_json_lines(sampling.demonstration_trips(drawn, seed=seed), settings.sample_path)
     matrix = stored(sampling.labelled_matrix(drawn, settings.n_normal, settings.n_anomalous, seed))
     forest = training.fit(matrix.drop("label"), "row_id", settings.forest)
-    ModelStore(trips.sparkSession, settings.model_path).save(forest)
+    store = ModelStore(trips.sparkSession, settings.model_path)
+    if settings.keep_earlier:
+        store.release(forest)
+    else:
+        store.save(forest)
     log.info("Saved %d trees with threshold %.6f to %s", forest.n_trees, forest.threshold, settings.model_path)
     return matrix

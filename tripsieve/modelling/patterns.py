@@ -3,7 +3,7 @@
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -27,9 +27,11 @@ def cluster(matrix: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> D
     weighted = points.groupBy("point").agg(F.count("*").cast("double").alias("weight"))
     vector = array_to_vector(F.col("point"))
     assigned = points.withColumn("prediction", F.lit(0))
+    # The block solver fails on fewer distinct points than clusters.
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="weight", initSteps=clusters, maxIter=100, solver="row")
     if rows := points.count():
         with cached(_in_fixed_order(weighted, "point", rows).select(vector.alias("features"), "weight")) as training:
-            model = KMeans(k=clusters, seed=seed, weightCol="weight", initSteps=clusters, maxIter=100).fit(training)
+            model = kmeans.fit(training)
         assigned = model.transform(points.withColumn("features", vector))
 
     coordinates = [F.col("point")[place] for place in range(len(FEATURES))]
@@ -46,7 +48,7 @@ def cluster(matrix: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> D
 
 
 def predict_labels(matrix: DataFrame, is_training: Column, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``predicted_label`` from a random forest that learns the ``label`` of the ``is_training`` rows.
+    """Add ``predicted_label`` from a decision tree that learns the ``label`` of the ``is_training`` rows.
 
     Without training rows the prediction is null.
     """
@@ -57,7 +59,9 @@ def predict_labels(matrix: DataFrame, is_training: Column, seed: int = DEFAULT_S
         return matrix.withColumn("predicted_label", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc"),
-        RandomForestClassifier(labelCol="label_no", numTrees=10, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=seed),
+        DecisionTreeClassifier(
+            labelCol="label_no", impurity="entropy", maxDepth=8, maxBins=128, minInstancesPerNode=3, seed=seed
+        ),
     ]
     with cached(_in_fixed_order(examples, "row_id", rows).select("label", vector)) as training:
         indexer, model = Pipeline(stages=stages).fit(training).stages

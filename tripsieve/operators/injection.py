@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions import draws
 from tripsieve.functions.draws import DEFAULT_SEED
-from tripsieve.functions.numbers import round_exact
 from tripsieve.operators import ordering
 
 NORMAL = "normal"
@@ -54,35 +53,37 @@ def inject(
     the new fare, and its total is their sum.
     """
     draw = {name: draws.uniform(seed, name, key) for name in ("pattern", "miles", "fare", "minutes", "tip")}
-    injected = F.col("injected")
-
-    def of_pattern(values: Sequence[Column]) -> Column:
-        return F.coalesce(*(F.when(F.col("_pattern") == number, value) for number, value in enumerate(values)))
-
-    def dropoff(pattern: Pattern) -> Column:
-        if pattern.minutes is None:
-            return F.col("dropoff_datetime")
-        return F.timestamp_add("MINUTE", draws.whole_between(draw["minutes"], *pattern.minutes), "pickup_datetime")
-
-    # Each amount is rounded before the next one is derived from it.
-    amounts = {
-        "trip_distance": of_pattern([draws.between(draw["miles"], *p.miles) for p in patterns]),
-        "fare_amount": of_pattern([draws.between(draw["fare"], *p.fare) for p in patterns]),
-        "tip_amount": of_pattern([draw["tip"] * p.max_tip_share for p in patterns]) * F.col("fare_amount"),
-        "total_amount": F.col("fare_amount") + F.col("tip_amount"),
-    }
-    pattern_no = F.when(chosen, draws.whole_between(draw["pattern"], 0, len(patterns) - 1))
-    planted = trips.withColumn("_pattern", pattern_no).withColumns(
-        {
-            "injected": F.col("_pattern").isNotNull(),
-            "label": F.coalesce(of_pattern([F.lit(p.label) for p in patterns]), F.lit(NORMAL)),
-            "dropoff_datetime": F.coalesce(of_pattern([dropoff(p) for p in patterns]), "dropoff_datetime"),
-        }
+
+    def new_values(pattern: Pattern) -> Column:
+        dropoff = F.col("dropoff_datetime")
+        if pattern.minutes:
+            dropoff = F.timestamp_add("MINUTE", draws.whole_between(draw["minutes"], *pattern.minutes), "pickup_datetime")
+        return F.struct(
+            F.lit(pattern.label).alias("label"),
+            dropoff.alias("dropoff"),
+            _two_places(draws.between(draw["miles"], *pattern.miles)).alias("miles"),
+            _two_places(draws.between(draw["fare"], *pattern.fare)).alias("fare"),
+            (draw["tip"] * pattern.max_tip_share).alias("tip_share"),
+        )
+
+    pattern_no = draws.whole_between(draw["pattern"], 0, len(patterns) - 1).cast("int")
+    fare = F.col("_new.fare")
+    tip = _two_places(fare * F.col("_new.tip_share"))
+    return (
+        trips.withColumn("_new", F.when(chosen, F.array(*map(new_values, patterns))[pattern_no]))
+        .withColumns(
+            {
+                "injected": F.isnotnull("_new"),
+                "label": F.coalesce("_new.label", F.lit(NORMAL)),
+                "dropoff_datetime": F.coalesce("_new.dropoff", "dropoff_datetime"),
+                "trip_distance": F.coalesce("_new.miles", "trip_distance"),
+                "fare_amount": F.coalesce(fare, "fare_amount"),
+                "tip_amount": F.coalesce(tip, "tip_amount"),
+                "total_amount": F.coalesce(_two_places(fare + tip), "total_amount"),
+            }
+        )
+        .drop("_new")
     )
-    rounded = round_exact(F.col("_amount"), 2)
-    for name, amount in amounts.items():
-        planted = planted.withColumn("_amount", amount).withColumn(name, F.when(injected, rounded).otherwise(F.col(name)))
-    return planted.drop("_pattern", "_amount")
 
 
 def inject_every_nth(trips: DataFrame, step: int = 10, seed: int = DEFAULT_SEED, key: str = "row_id") -> DataFrame:
@@ -101,3 +102,7 @@ def inject_fare_spikes(
 def is_blatant() -> Column:
     """200 dollars or more for at most half a mile: a trip that any working detector must flag."""
     return (F.col("fare_amount") >= 200) & (F.col("trip_distance") <= 0.5)
+
+
+def _two_places(amount: Column) -> Column:
+    return F.rint(amount * 100) / 100

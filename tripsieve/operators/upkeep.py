@@ -15,12 +15,13 @@ def compact(lake: DataFrame) -> DataFrame:
     The row of the highest batch stays. Within a batch it is the greatest row, column by column,
     so the choice does not depend on how the lake is split. Copies combine before the shuffle.
     """
-    others = [name for name in lake.columns if name not in (*TRIP_KEY, "batch_id")]
+    columns = [name for name in lake.columns if name != "copies"]
+    ranking = sorted((name for name in columns if name not in TRIP_KEY), key=lambda name: name != "batch_id")
     return (
         lake.groupBy(*TRIP_KEY)
-        .agg(F.max(F.struct("batch_id", *others)).alias("kept"), F.count("*").alias("copies"))
+        .agg(F.max(F.struct(*ranking)).alias("kept"), F.count("*").alias("copies"))
         .select(*TRIP_KEY, "kept.*", "copies")
-        .select(*lake.columns, "copies")
+        .select(*columns, "copies")
     )
 
 
@@ -42,7 +43,8 @@ def merge(lake: DataFrame, scored_messages: DataFrame) -> DataFrame:
 
 def rescore(lake: DataFrame, forest: Forest) -> DataFrame:
     """Score every row anew from its stored values, keeping the old verdict and naming the ``flag_change``."""
-    earlier = lake.withColumnsRenamed({"anomaly_score": "old_score", "is_anomaly": "old_flag"})
+    old_names = {"anomaly_score": "old_score", "is_anomaly": "old_flag"}
+    earlier = lake.drop(*old_names.values()).withColumnsRenamed(old_names)
     change = F.expr("CASE WHEN is_anomaly = old_flag THEN 'same' WHEN is_anomaly THEN 'raised' ELSE 'cleared' END")
     return detection.score_trips(earlier, forest).withColumns(
         {"model_id": F.lit(forest.model_id).cast("bigint"), "flag_change": change}

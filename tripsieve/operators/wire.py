@@ -6,31 +6,25 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.functions.json_text import STRING_TAG, as_array_text, json_type, parse_array, tag_strings
-from tripsieve.functions.numbers import is_finite
+from tripsieve.functions import json_text
 from tripsieve.functions.times import ISO_FORMAT, parse_iso_time
 from tripsieve.operators import validation
 from tripsieve.schema import ADDRESS, REJECTED_MESSAGE, TRIP, WIRE_TRIP, Layout, ddl
 
-_NUMBERS = tuple(name for name, kind in WIRE_TRIP.items() if kind == "double")
-_TAGGED_TRIP = {STRING_TAG + name: "string" for name in WIRE_TRIP}
-
 
 def decode_arrays(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``wire_trips``: the objects of a JSON array, or null if ``text`` is anything else.
+    """Add ``wire_trips``: the items of a JSON array of objects and nulls, or null if ``text`` is anything else.
 
     Unknown keys are dropped and missing ones are null. A number field that holds anything but a
-    JSON number is null, without affecting its neighbours. Clean text is parsed once. Only text
-    that the parser objects to, or that yields a NaN or infinity (which may have been quoted), is
-    read a second time to learn how each value was written.
+    JSON number is null, without affecting its neighbours. Clean text is parsed once, straight into
+    its types. Only text that the parser objects to is read again, to see how each value was written.
     """
-    typed, tagged, trips = _decoding_steps()
+    first_reading, trips = _decoding_steps()
     return (
         df.withColumn("_text", text)
-        .withColumn("_typed", typed)
-        .withColumn("_tagged", tagged)
+        .withColumn("_typed", first_reading)
         .withColumn("wire_trips", trips)
-        .drop("_text", "_typed", "_tagged")
+        .drop("_text", "_typed")
     )
 
 
@@ -40,7 +34,7 @@ def decode(messages: DataFrame) -> DataFrame:
     # in terms of the raw value and parse it again.
     only_trip = F.explode_outer(F.when(F.size("wire_trips") == 1, F.col("wire_trips")))
     return (
-        decode_arrays(messages, as_array_text(F.col("msg_value")))
+        decode_arrays(messages, json_text.as_array_text(F.col("msg_value")))
         .withColumn("_trip", only_trip)
         .selectExpr("*", "_trip IS NULL AS malformed", "_trip.*")
         .drop("wire_trips", "_trip")
@@ -89,24 +83,23 @@ def unpack(messages: DataFrame, layout: Layout = TRIP) -> DataFrame:
 
 
 @cache
-def _decoding_steps() -> tuple[Column, Column, Column]:
-    text, items = F.col("_text"), F.col("_typed.items")
-
-    def has_odd_number(trip: Column) -> Column:
-        return ~is_finite(F.greatest(*(F.abs(trip[name]) for name in _NUMBERS)))
-
-    def without_false_numbers(trip: Column, written: Column) -> Column:
-        fields = {name: trip[name] for name in WIRE_TRIP}
-        for name in _NUMBERS:
-            fields[name] = F.when(json_type(written[STRING_TAG + name]) == "number", fields[name])
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    typed = parse_array(text, f"struct<{ddl(WIRE_TRIP)}>")
-    doubtful = F.col("_typed.fault").isNotNull() | F.exists(items, has_odd_number)
-    tagged = F.when(doubtful, parse_array(tag_strings(text), f"struct<{ddl(_TAGGED_TRIP)}>"))
-    sound = F.col("_typed.closed") & F.col("_tagged.fault").isNull() & F.forall(items, F.isnotnull)
-    repaired = F.zip_with(items, "_tagged.items", without_false_numbers)
-    return typed, tagged, F.when(sound, F.coalesce(repaired, items))
+def _decoding_steps() -> tuple[Column, Column]:
+    text, typed = F.col("_text"), F.col("_typed")
+    tagged_names = {name: json_text.STRING_TAG + name for name in WIRE_TRIP}
+    readers = {"double": json_text.as_number, "string": json_text.as_text}
+
+    def untagged(trip: Column) -> Column:
+        return F.struct(*(readers[kind](trip[tagged_names[name]]).alias(name) for name, kind in WIRE_TRIP.items()))
+
+    def second_reading(parsed: Column) -> Column:
+        return F.transform(json_text.sound_items(parsed), lambda trip: F.when(trip.isNotNull(), untagged(trip)))
+
+    all_text = f"struct<{ddl(dict.fromkeys(tagged_names.values(), 'string'))}>"
+    tagged = json_text.parse_array(json_text.tag_strings(text), all_text)
+    # Passing the result through a one-element array parses once, however often it is then used.
+    reread = F.transform(F.array(tagged), second_reading)[0]
+    trips = F.when(typed["fault"].isNull(), json_text.sound_items(typed)).otherwise(reread)
+    return json_text.parse_array(text, f"struct<{ddl(WIRE_TRIP)}>", bare_nan=False), trips
 
 
 @cache

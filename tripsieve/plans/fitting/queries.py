@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
+from tripsieve.forest.estimator import IsolationForest
 from tripsieve.forest.store import ModelStore
 from tripsieve.jobs.train import TrainingSettings, train
 from tripsieve.modelling import experiments, patterns, segments
@@ -44,7 +45,7 @@ def forest_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes and the threshold of a forest fitted on the bare feature rows."""
-    forest = training.fit(inputs.vector_matrix(spark, data_dir), "vector_id")
+    forest = IsolationForest(keyCol="vector_id").fit(Dataset(spark, data_dir).table("feature_rows")).forest
     return spark.createDataFrame(forest.nodes).withColumn("threshold", F.lit(forest.threshold))
 
 

@@ -1,12 +1,12 @@
 """Queries that score with the data folder's stored models, or judge them. "The model" is the newest."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring
+from tripsieve.forest.estimator import IsolationForestModel
 from tripsieve.forest.store import ModelStore
 from tripsieve.modelling import evaluation, inspection, patterns, thresholds
-from tripsieve.operators import detection, features, injection
+from tripsieve.operators import detection, injection
 from tripsieve.plans import inputs
 from tripsieve.sources.dataset import Dataset
 from tripsieve.sources.scratch import new_folder
@@ -20,10 +20,9 @@ def score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's verdict on every bare feature list; null where the list is not ``usable``."""
-    forest = ModelStore(spark, data_dir).newest()
-    rows = Dataset(spark, data_dir).table("feature_rows").withColumn("usable", features.is_usable_vector())
-    score = F.when(F.col("usable"), scoring.score(forest, features.of_vector()))
-    return scoring.flag(rows.select("vector_id", "usable", score.alias("anomaly_score")), forest.threshold)
+    model = IsolationForestModel(ModelStore(spark, data_dir).newest())
+    scored = model.transform(Dataset(spark, data_dir).table("feature_rows"))
+    return scored.selectExpr("vector_id", "anomaly_score IS NOT NULL AS usable", "anomaly_score", "is_anomaly")
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

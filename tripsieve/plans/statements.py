@@ -2,7 +2,8 @@
 
 Each ``.sql`` file beside the queries is one ``SELECT`` over the tables of a data folder. They are
 written for plainness rather than scale, share no logic with the Spark code, and let the tests (or
-anyone with DuckDB) check a result. A file may build on others by naming them in a ``-- uses:`` line.
+anyone with DuckDB) check a result. A file builds on others by listing them in a comment such as
+``-- uses: trip_vectors as vectors, verdicts``.
 """
 
 import re
@@ -17,18 +18,18 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The named file as one self-contained statement."""
-    *steps, _ = _with_prerequisites(name)
-    if not steps:
-        return _text(name)
-    definitions = ",\n".join(f"{step} AS (\n{_text(step)})" for step in steps)
-    return f"WITH {definitions}\nSELECT * FROM (\n{_text(name)})"
+    steps = ",\n".join(f"{alias} AS (\n{_text(source)})" for alias, source in _prerequisites(name).items())
+    return f"WITH {steps}\nSELECT * FROM (\n{_text(name)})" if steps else _text(name)
 
 
 def _text(name: str) -> str:
     return _FILES[name].read_text(encoding="utf-8")
 
 
-def _with_prerequisites(name: str) -> list[str]:
-    """``name`` and every file that it needs, each after its own prerequisites."""
-    used = [step for line in re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE) for step in line.split(", ")]
-    return list(dict.fromkeys([*(needed for step in used for needed in _with_prerequisites(step)), name]))
+def _prerequisites(name: str) -> dict[str, str]:
+    """The files that ``name`` needs, each after its own prerequisites, by the name that they are used under."""
+    needed: dict[str, str] = {}
+    for uses in re.findall(r"^-- uses: (.+)$", _text(name), re.MULTILINE):
+        for source, alias in re.findall(r"(\w+)(?: as (\w+))?", uses):
+            needed |= _prerequisites(source) | {alias or source: source}
+    return needed

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.functions.json_text import as_array_text, json_type, parse_array, tag_strings, untag
+from tripsieve.functions.json_text import as_array_text, json_type, parse_array, sound_items, tag_strings, untag
 from tripsieve.functions.times import seconds_between
 from tripsieve.operators import wire
 from tripsieve.operators.quantiles import nearest_rank, values_at_ranks
@@ -37,7 +37,7 @@ def key_census(messages: DataFrame) -> DataFrame:
     Of a key that is repeated within a message, the last counts.
     """
     parsed = parse_array(tag_strings(as_array_text(F.col("msg_value"))), "map<string, string>")
-    only_object = F.expr("IF(parsed.closed AND parsed.fault IS NULL AND size(parsed.items) = 1, parsed.items, NULL)")
+    only_object = F.when(F.size("parsed.items") == 1, sound_items(F.col("parsed")))
     shapes = (
         messages.select("broker_time", parsed.alias("parsed"))
         .select("broker_time", F.explode_outer(only_object).alias("fields"))

@@ -37,9 +37,10 @@ def append(trips: DataFrame, path: str) -> None:
     writer(trips).mode("append").save(path)
 
 
-def read(spark: SparkSession, path: str, layout: Layout, payment_type: str | None = None) -> DataFrame:
-    """The lake's rows; with a ``payment_type``, only that partition is opened."""
-    rows = folders.read_parquet(spark, path, {**layout, OVERFLOW_COLUMN: "string"})
+def read(spark: SparkSession, path: str, layout: Layout | None = None, payment_type: str | None = None) -> DataFrame:
+    """The lake's rows, in the given layout or as stored. With a ``payment_type``, only that partition is opened."""
+    layout = layout or dict(spark.read.parquet(path).dtypes)
+    rows = folders.read_parquet(spark, path, {**layout, "payment_type": "string", OVERFLOW_COLUMN: "string"})
     restored = F.coalesce(OVERFLOW_COLUMN, "payment_type")
     if payment_type is not None:
         rows = rows.where((F.col("payment_type") == _partition_of(F.lit(payment_type))) & (restored == payment_type))
@@ -59,7 +60,7 @@ class VersionedLake:
 
     def current(self, spark: SparkSession) -> str:
         """The folder of the newest complete version."""
-        for number in reversed(self._numbers(spark)):
+        for number in reversed(self.numbers(spark)):
             if folders.exists(spark, f"{self._path(number)}/_SUCCESS"):
                 return self._path(number)
         raise FileNotFoundError(f"There is no complete lake version in {self.root}")
@@ -73,12 +74,13 @@ class VersionedLake:
         The rebalance merges rare payment types into single files and splits the common ones.
         """
         spark = trips.sparkSession
-        path = self._path(max(self._numbers(spark), default=0) + 1)
+        path = self._path(max(self.numbers(spark), default=0) + 1)
         balanced = writer(trips.hint("rebalance", "payment_type"))
         balanced.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
         return read(spark, path, dict(trips.dtypes))
 
-    def _numbers(self, spark: SparkSession) -> list[int]:
+    def numbers(self, spark: SparkSession) -> list[int]:
+        """The numbers of all versions, complete or not."""
         return sorted(int(name[1:]) for name in folders.names_in(spark, self.root) if re.fullmatch(r"v\d+", name))
 
     def _path(self, number: int) -> str:
