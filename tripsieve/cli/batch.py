@@ -16,12 +16,11 @@ from tripsieve.cli.options import (
 )
 from tripsieve.forest.model import ForestSettings
 from tripsieve.forest.training import DEFAULTS
-from tripsieve.jobs import imports
+from tripsieve.jobs import imports, rewrite
 from tripsieve.jobs import publish as publishing
 from tripsieve.jobs import train as training
 from tripsieve.jobs.backfill import Backfill
-from tripsieve.jobs.merge import merge_messages
-from tripsieve.operators import detection, upkeep, validation
+from tripsieve.operators import detection, validation
 from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources import exports, lake
 from tripsieve.sources.lake import VersionedLake
@@ -115,18 +114,18 @@ def route(spark: SparkSession, options: Options) -> None:
 
 def compact(spark: SparkSession, options: Options) -> None:
     """Write a lake, with one row per trip, as the next version in the output folder."""
-    VersionedLake(options.output).publish(upkeep.compact(_read_lake(spark, options)))
+    rewrite.compact(VersionedLake(options.output), _read_lake(spark, options))
 
 
 def rescore(spark: SparkSession, options: Options) -> None:
     """Write a lake, scored by the newest model, as the next version in the output folder."""
-    VersionedLake(options.output).publish(upkeep.rescore(_read_lake(spark, options), load_forest(spark, options)))
+    rewrite.rescore(VersionedLake(options.output), _read_lake(spark, options), load_forest(spark, options))
 
 
 def merge(spark: SparkSession, options: Options) -> None:
     """Merge the input topic into a compacted lake, as its next version."""
     messages = open_topic(options, options.input_topic).read(spark)
-    merge_messages(VersionedLake(options.lake), messages, load_forest(spark, options), options.rejects)
+    rewrite.merge_messages(VersionedLake(options.lake), messages, load_forest(spark, options), options.rejects)
 
 
 def query(spark: SparkSession, options: Options) -> None:

@@ -18,7 +18,7 @@ from tripsieve.sources.scratch import lookup_table, stored
 BROADCAST_NODES = 100_000
 
 # A group is scored in shards of about this many rows, so a hot group spreads over many tasks.
-SHARD_ROWS = 200_000
+SHARD_ROWS = 50_000
 
 
 @dataclass(frozen=True)

@@ -24,6 +24,7 @@ class ModelStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
+        self._models_path, self._nodes_path = f"{folder}/{MODELS_TABLE}", f"{folder}/{NODES_TABLE}"
 
     def save(self, forest: Forest) -> None:
         """Make ``forest`` the folder's only model, creating the folder if need be."""
@@ -67,18 +68,20 @@ class ModelStore:
 
     def _write(self, forest: Forest, mode: str) -> None:
         nodes = self._spark.createDataFrame(forest.require_fitted().nodes, ddl(NODE))
+        nodes = nodes.select(F.lit(forest.model_id).cast("bigint").alias("model_id"), "*")
         description = small_table(self._spark, [[getattr(forest, name) for name in MODEL]], MODEL)
-        # The description goes last, so that it never announces trees that are not there.
-        nodes.select(F.lit(forest.model_id).cast("bigint").alias("model_id"), "*").coalesce(1).write.parquet(
-            f"{self._folder}/{NODES_TABLE}", mode=mode
-        )
-        description.write.parquet(f"{self._folder}/{MODELS_TABLE}", mode=mode)
+        # An old description goes first and the new one last, so that an interrupted save never
+        # leaves one model's threshold beside another's trees.
+        if mode == "overwrite" and folders.exists(self._spark, self._models_path):
+            description.limit(0).write.parquet(self._models_path, mode=mode)
+        nodes.coalesce(1).write.parquet(self._nodes_path, mode=mode)
+        description.write.parquet(self._models_path, mode=mode)
 
     def _models(self) -> DataFrame:
-        return folders.read_parquet(self._spark, f"{self._folder}/{MODELS_TABLE}", MODEL)
+        return folders.read_parquet(self._spark, self._models_path, MODEL)
 
     def _nodes(self) -> DataFrame:
-        return folders.read_parquet(self._spark, f"{self._folder}/{NODES_TABLE}", {"model_id": "bigint", **NODE})
+        return folders.read_parquet(self._spark, self._nodes_path, {"model_id": "bigint", **NODE})
 
     def _require_some(self, versions: list[Row]) -> list[Row]:
         if not versions:

@@ -11,8 +11,11 @@ BUCKETS = 8192
 
 
 def coarse_bucket(value: Column) -> Column:
-    """Squash the whole number line into ``BUCKETS`` buckets on either side of zero, finest near zero."""
-    return (F.signum(value) * (BUCKETS - BUCKETS / (F.sqrt(F.abs(value)) + 1))).cast("int")
+    """Squash the whole number line into ``BUCKETS`` buckets on either side of zero, finest near zero.
+
+    The result is never null, which makes it a cheap join key; null and NaN get bucket 0.
+    """
+    return F.zeroifnull((F.signum(value) * (BUCKETS - BUCKETS / (F.sqrt(F.abs(value)) + 1))).try_cast("int"))
 
 
 def fine_bucket(value: Column, low: Column, high: Column, pieces: int = BUCKETS) -> Column:

@@ -9,28 +9,30 @@ from pyspark.sql import functions as F
 
 STRING_TAG = "s"
 
+# The rest of a string after its opening quote. The closing quote is optional, so that cut-off
+# text is still scanned only once.
 _STRING_BODY = r'((?s:[^"\\]++|\\.)*+"?)'
 
 
-def parse_array(text: Column, item_type: str, *, bare_nan: bool = True) -> Column:
-    """Parse a JSON array into ``struct<items, closed, fault>``.
+def utf8_text(payload: Column) -> Column:
+    """Bytes as text; null unless they are UTF-8."""
+    return F.try_validate_utf8(payload.cast("string"))
 
-    ``closed`` is true only if the array took up the whole text. ``fault`` is set if the text is
-    broken or some value does not fit ``item_type``. ``bare_nan`` admits NaN and the infinities.
-    """
-    envelope = F.concat(F.lit('{"items":'), text, F.lit(',"closed":true}'))
-    options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False, "allowNonNumericNumbers": bare_nan}
-    return F.from_json(envelope, f"items array<{item_type}>, closed boolean, fault string", options)
 
+def parse(text: Column, value_type: str, *, bare_nan: bool = True) -> Column:
+    """Parse JSON text, for ``sound_value`` to unwrap. ``bare_nan`` admits NaN and the infinities.
 
-def sound_items(parsed: Column) -> Column:
-    """The items that ``parse_array`` found; null if it had any complaint."""
-    return F.when(parsed["closed"] & parsed["fault"].isNull(), parsed["items"])
+    The result's ``fault`` field is set if the text is broken or some part does not fit ``value_type``.
+    """
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False, "allowNonNumericNumbers": bare_nan}
+    return F.from_json(envelope, f"values array<{value_type}>, closed boolean, fault string", options)
 
 
-def as_array_text(payload: Column) -> Column:
-    """Put brackets around UTF-8 bytes, for ``parse_array``. Other bytes give null."""
-    return F.concat(F.lit("["), F.try_validate_utf8(payload.cast("string")), F.lit("]"))
+def sound_value(parsed: Column) -> Column:
+    """The parsed value; null unless the text was exactly one value of the expected type."""
+    values = parsed["values"]
+    return F.when(parsed["closed"] & parsed["fault"].isNull() & (F.size(values) == 1), F.get(values, 0))
 
 
 def tag_strings(text: Column) -> Column:
@@ -63,9 +65,8 @@ def as_number(tagged: Column) -> Column:
 
 def as_text(tagged: Column) -> Column:
     """A value from tagged text as text: a string's content, or any other value's JSON."""
-    kind = json_type(tagged)
-    nested = F.regexp_replace(tagged, f'"{STRING_TAG}{_STRING_BODY}', '"$1')
-    return F.when(kind == "string", untag(tagged)).when(kind == "number", _unquoted(tagged)).otherwise(nested)
+    without_inner_tags = F.regexp_replace(_unquoted(tagged), f'"{STRING_TAG}{_STRING_BODY}', '"$1')
+    return F.when(tagged.startswith(STRING_TAG), untag(tagged)).otherwise(without_inner_tags)
 
 
 def _unquoted(tagged: Column) -> Column:

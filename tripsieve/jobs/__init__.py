@@ -1 +1 @@
-"""The batch programs: train, publish, backfill, merge and import. Each takes DataFrames and output paths."""
+"""The batch programs: train, publish, backfill, rewrite and import. Each takes DataFrames and output paths."""

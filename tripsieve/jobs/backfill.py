@@ -44,8 +44,9 @@ class Backfill:
 
     def run(self, trips: DataFrame, forest: Forest, max_months: int | None = None) -> list[str]:
         """Score the pending months, or the oldest ``max_months`` of them, and return those done."""
-        if not folders.exists(self._spark, f"{self.rejects_path}/_SUCCESS"):
-            validation.invalid_trips(trips).write.parquet(self.rejects_path, mode="overwrite")
+        if not folders.is_complete(self._spark, self.rejects_path):
+            rejects = validation.invalid_trips(trips).write.options(**folders.MARK_COMPLETE)
+            rejects.parquet(self.rejects_path, mode="overwrite")
         chosen = dict(list(self.pending_months(trips).items())[:max_months])
         for months in _steps(chosen):
             self.write_months(trips, forest, months)

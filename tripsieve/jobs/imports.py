@@ -17,15 +17,9 @@ def import_files(files: DataFrame, trips_path: str, broken_path: str) -> DataFra
     A file that is not one JSON array of objects gives no trips and is listed at ``broken_path``.
     Trips that break the record's rules are kept and marked.
     """
-    objects = F.when(F.forall("wire_trips", F.isnotnull), F.col("wire_trips"))
-    items = wire.decode_arrays(files, F.col("file_text")).select(
-        "file_name",
-        F.octet_length("file_text").alias("file_bytes"),
-        F.isnull(objects).alias("broken"),
-        F.posexplode_outer(objects).alias("item_no", "trip"),
-    )
-    with cached(wire.coerce(items.select("*", "trip.*").drop("trip"))) as parsed:
+    sized = files.withColumn("file_bytes", F.octet_length("file_text"))
+    with cached(wire.coerce(wire.decode_arrays(sized, F.col("file_text")).drop("file_text"))) as parsed:
         trips = parsed.where("item_no IS NOT NULL").withColumn("is_valid", validation.is_valid(id_required=True))
         trips.select(*IMPORTED).write.parquet(trips_path, mode="append")
-        parsed.where("broken").select("file_name", "file_bytes").write.parquet(broken_path, mode="append")
+        parsed.where("malformed").select("file_name", "file_bytes").write.parquet(broken_path, mode="append")
     return folders.read_parquet(files.sparkSession, trips_path, IMPORTED)

@@ -1,6 +1,6 @@
 """Measure forests against labelled trips. A label other than ``normal`` marks a true anomaly."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,15 +35,15 @@ def recall_by_label(matrix: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     return shares.withColumn("alert_share", F.try_divide("flagged", alerts))
 
 
-def ranking_quality(matrix: DataFrame, forests: Sequence[Forest]) -> DataFrame:
-    """Each forest's exact ROC AUC and average precision; both are null unless there are both classes.
+def ranking_quality(scored: DataFrame, model_ids: Iterable[int]) -> DataFrame:
+    """Each model's exact ROC AUC and average precision, from rows of ``model_id``, ``anomaly_score`` and ``label``.
 
-    No pairs are formed. Running class counts along the distinct scores give the number of
-    positives ahead of each negative.
+    Both are null unless both classes occur. No pairs are formed: running class counts along the
+    distinct scores give the number of positives ahead of each negative.
     """
-    scored = scoring.score_with_each(matrix, forests, (F.col("label") != NORMAL).alias("positive"))
+    positive = F.col("label") != NORMAL
     steps = scored.groupBy("model_id", "anomaly_score").agg(
-        F.expr("count_if(positive) AS hits"), F.expr("count_if(NOT positive) AS misses")
+        F.count_if(positive).alias("hits"), F.count_if(~positive).alias("misses")
     )
     running = ordering.with_running_totals(
         stored(steps).withColumn("bucket", F.floor(F.col("anomaly_score") * ordering.MAX_BUCKETS)),
@@ -58,7 +58,7 @@ def ranking_quality(matrix: DataFrame, forests: Sequence[Forest]) -> DataFrame:
         F.expr("sum(misses * (hits_so_far - hits / 2)) AS ordered_pairs"),
         F.expr("sum(hits * (hits_so_far / (hits_so_far + misses_so_far))) AS precisions"),
     )
-    models = small_table(matrix.sparkSession, [[forest.model_id] for forest in forests], {"model_id": "bigint"})
+    models = small_table(scored.sparkSession, [[model_id] for model_id in model_ids], {"model_id": "bigint"})
     return (
         models.join(sums, "model_id", "left")
         .fillna(0, ["positives", "negatives"])

@@ -86,13 +86,18 @@ def tune(
     and its first trees serve as the smaller forests.
     """
     variants = [replace(settings, n_trees=max(tree_counts), sample_size=size) for size in sample_sizes]
-    largest = dict(zip(sample_sizes, training.grow_each(matrix, "row_id", variants)))
-    grid = [(number, *setting) for number, setting in enumerate(product(tree_counts, sample_sizes))]
-    forests = [replace(largest[size].first_trees(trees), model_id=number) for number, trees, size in grid]
+    forests = training.grow_each(matrix, "row_id", variants)
+    scores = F.concat(*(scoring.partial_scores(forest, tree_counts) for forest in forests))
+    scored = (
+        evaluation.labelled(matrix, labels)
+        .withColumn("scores", scores)
+        .select("label", F.posexplode_outer("scores").alias("model_id", "anomaly_score"))
+    )
+    grid = [(number, trees, size) for number, (size, trees) in enumerate(product(sample_sizes, tree_counts))]
     names = small_table(matrix.sparkSession, grid, {"model_id": "bigint", "n_trees": "int", "sample_size": "int"})
     best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "n_trees", "sample_size")
     return (
-        evaluation.ranking_quality(evaluation.labelled(matrix, labels), forests)
+        evaluation.ranking_quality(scored, range(len(grid)))
         .join(names, "model_id")
         .select("n_trees", "sample_size", "positives", "negatives", "roc_auc")
         .withColumn("is_best", F.row_number().over(best_first) == 1)

@@ -66,5 +66,11 @@ def vector_matrix(rows: DataFrame, *keep: str, names: Sequence[str] = FEATURES,
 
 
 def one_per_row(matrix: DataFrame, *keep: str) -> DataFrame:
-    """Turn a matrix into rows of ``keep``, ``feature_name`` and ``feature_value``."""
-    return matrix.unpivot(list(keep), list(FEATURES), "feature_name", "feature_value")
+    """Turn a matrix into rows of ``keep``, ``feature_no`` and ``feature_value``."""
+    return matrix.select(*keep, F.posexplode(F.array(*FEATURES)).alias("feature_no", "feature_value"))
+
+
+def with_names(df: DataFrame) -> DataFrame:
+    """Put ``feature_name`` in the place of ``feature_no``. Numbers group faster, so this comes last."""
+    name = F.lit(list(FEATURES))[F.col("feature_no")]
+    return df.withColumn("feature_no", name).withColumnRenamed("feature_no", "feature_name")

@@ -9,5 +9,7 @@ from pyspark.sql import functions as F
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null matching null, and keep the left side's copy of them."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    # Plain equality is cheaper, and means the same where the left side cannot be null.
+    equals = {key: "<=>" if left.schema[key].nullable else "=" for key in keys}
+    condition = F.expr(" AND ".join(f"`{key}` {equals[key]} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

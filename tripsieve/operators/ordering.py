@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions import draws
 from tripsieve.operators.joins import join_groups
+from tripsieve.sources import splits
 from tripsieve.sources.scratch import stored
 
 MAX_BUCKETS = 1 << 16
 
 # The most rows that first_rows sorts in a single task.
-TOP_ROWS = 200_000
+TOP_ROWS = 250_000
 
 
 def bucket_count(df: DataFrame) -> int:
@@ -79,7 +80,8 @@ def first_rows(df: DataFrame, limit: int, lead: str, key: str, name: str) -> Dat
     if limit < 0:
         raise ValueError(f"The limit must not be negative, but is {limit}")
     if 0 < limit <= TOP_ROWS:
-        top = _within_reach(df, limit, lead, key).orderBy(lead, key).limit(limit)
+        candidates = df if splits.at_most(df, TOP_ROWS // limit) else _within_reach(df, limit, lead, key)
+        top = candidates.orderBy(lead, key).limit(limit)
         return top.withColumn(name, (F.row_number().over(Window.orderBy(lead, key)) - 1).cast("bigint"))
     # Range boundaries come from a sample, so they are fixed by storing the rows before counting them.
     ranges = stored(df.repartitionByRange(lead, key).withColumn("_bucket", F.spark_partition_id()))

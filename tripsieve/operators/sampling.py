@@ -1,5 +1,7 @@
 """Seeded samples of valid trips for training and for demonstration files."""
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def labelled_matrix(
     drawn: DataFrame, n_normal: int, n_anomalous: int, seed: int = DEFAULT_SEED, key: str = "row_id"
 ) -> DataFrame:
     """Turn a stored ``draw_rows`` sample into a training set. A short sample keeps the proportion of the two kinds."""
-    chosen = F.col("draw_no") < drawn.count() * n_anomalous // (n_normal + n_anomalous)
-    mixed = ordering.shuffled(drawn.withColumn("_chosen", chosen).drop("draw_no"), key, "draw_no", seed)
-    return features.trip_matrix(injection.inject(mixed, F.col("_chosen"), seed=seed, key=key), "draw_no", key, "label")
+    size = drawn.count()
+    places = random.Random(seed).sample(range(size), size * n_anomalous // (n_normal + n_anomalous))
+    chosen = F.expr(f"draw_no IN ({', '.join(map(str, places))})") if places else F.lit(False)
+    return features.trip_matrix(injection.inject(drawn, chosen, seed=seed, key=key), "draw_no", key, "label")
 
 
 def demonstration_trips(drawn: DataFrame, size: int = 50, seed: int = DEFAULT_SEED, key: str = "row_id") -> DataFrame:

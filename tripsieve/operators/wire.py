@@ -11,33 +11,37 @@ from tripsieve.functions.times import ISO_FORMAT, parse_iso_time
 from tripsieve.operators import validation
 from tripsieve.schema import ADDRESS, REJECTED_MESSAGE, TRIP, WIRE_TRIP, Layout, ddl
 
+_TAGGED_TRIP: Layout = {json_text.STRING_TAG + name: "string" for name in WIRE_TRIP}
 
-def decode_arrays(df: DataFrame, text: Column) -> DataFrame:
-    """Add ``wire_trips``: the items of a JSON array of objects and nulls, or null if ``text`` is anything else.
+
+def decode(messages: DataFrame) -> DataFrame:
+    """Add the loosely typed trip fields, and ``malformed`` where the value is not one JSON object.
 
     Unknown keys are dropped and missing ones are null. A number field that holds anything but a
-    JSON number is null, without affecting its neighbours. Clean text is parsed once, straight into
-    its types. Only text that the parser objects to is read again, to see how each value was written.
+    JSON number is null, without affecting its neighbours.
     """
-    first_reading, trips = _decoding_steps()
+    # Filters do not move below a generator. Without it, each later condition would be rewritten
+    # in terms of the raw value and parse it again.
     return (
-        df.withColumn("_text", text)
-        .withColumn("_typed", first_reading)
-        .withColumn("wire_trips", trips)
-        .drop("_text", "_typed")
+        _read_json(messages, json_text.utf8_text(F.col("msg_value")), "_trip", in_array=False)
+        .withColumn("_trip", F.explode(F.array("_trip")))
+        .selectExpr("*", "_trip IS NULL AS malformed", "_trip.*")
+        .drop("_trip")
     )
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Add the loosely typed trip fields, and ``malformed`` where the value is not one JSON object."""
-    # Filters do not move below a generator. Without it, each later condition would be rewritten
-    # in terms of the raw value and parse it again.
-    only_trip = F.explode_outer(F.when(F.size("wire_trips") == 1, F.col("wire_trips")))
+def decode_arrays(df: DataFrame, text: Column) -> DataFrame:
+    """As ``decode``, for text that is a JSON array of objects: one row per object, at position ``item_no``.
+
+    Any other text is ``malformed``. It gives one row without a position, and so does an empty array.
+    """
+    objects = F.when(F.forall("_trips", F.isnotnull), F.col("_trips"))
     return (
-        decode_arrays(messages, json_text.as_array_text(F.col("msg_value")))
-        .withColumn("_trip", only_trip)
-        .selectExpr("*", "_trip IS NULL AS malformed", "_trip.*")
-        .drop("wire_trips", "_trip")
+        _read_json(df, text, "_trips", in_array=True)
+        .withColumn("malformed", objects.isNull())
+        .select("*", F.posexplode_outer(objects).alias("item_no", "_trip"))
+        .select("*", "_trip.*")
+        .drop("_trips", "_trip")
     )
 
 
@@ -82,24 +86,36 @@ def unpack(messages: DataFrame, layout: Layout = TRIP) -> DataFrame:
     return messages.select(F.col("msg_key").cast("string"), F.inline(F.array(fields)))
 
 
+def _read_json(df: DataFrame, text: Column, name: str, *, in_array: bool) -> DataFrame:
+    first_reading, outcome = _readings(in_array)
+    parsed = df.withColumn("_text", text).withColumn("_typed", first_reading)
+    return parsed.withColumn(name, outcome).drop("_text", "_typed")
+
+
 @cache
-def _decoding_steps() -> tuple[Column, Column]:
-    text, typed = F.col("_text"), F.col("_typed")
-    tagged_names = {name: json_text.STRING_TAG + name for name in WIRE_TRIP}
-    readers = {"double": json_text.as_number, "string": json_text.as_text}
+def _readings(in_array: bool) -> tuple[Column, Column]:
+    """Clean text is parsed once, straight into its types.
 
-    def untagged(trip: Column) -> Column:
-        return F.struct(*(readers[kind](trip[tagged_names[name]]).alias(name) for name, kind in WIRE_TRIP.items()))
+    Only text that the parser objects to is read again, to see how each value was written.
+    """
+    text, typed = F.col("_text"), F.col("_typed")
+    shape = "array<struct<{}>>" if in_array else "struct<{}>"
 
     def second_reading(parsed: Column) -> Column:
-        return F.transform(json_text.sound_items(parsed), lambda trip: F.when(trip.isNotNull(), untagged(trip)))
-
-    all_text = f"struct<{ddl(dict.fromkeys(tagged_names.values(), 'string'))}>"
-    tagged = json_text.parse_array(json_text.tag_strings(text), all_text)
-    # Passing the result through a one-element array parses once, however often it is then used.
-    reread = F.transform(F.array(tagged), second_reading)[0]
-    trips = F.when(typed["fault"].isNull(), json_text.sound_items(typed)).otherwise(reread)
-    return json_text.parse_array(text, f"struct<{ddl(WIRE_TRIP)}>", bare_nan=False), trips
+        value = json_text.sound_value(parsed)
+        return F.transform(value if in_array else F.array(value), _untagged)
+
+    tagged = json_text.parse(json_text.tag_strings(text), shape.format(ddl(_TAGGED_TRIP)))
+    # Passing a value through a one-element array computes it once, however often it is then used.
+    trips = F.transform(F.array(tagged), second_reading)[0]
+    outcome = F.when(typed["fault"].isNull(), json_text.sound_value(typed)).otherwise(trips if in_array else trips[0])
+    return json_text.parse(text, shape.format(ddl(WIRE_TRIP)), bare_nan=False), outcome
+
+
+def _untagged(trip: Column) -> Column:
+    readers = {"double": json_text.as_number, "string": json_text.as_text}
+    fields = (readers[kind](trip[json_text.STRING_TAG + name]).alias(name) for name, kind in WIRE_TRIP.items())
+    return F.when(trip.isNotNull(), F.struct(*fields))
 
 
 @cache

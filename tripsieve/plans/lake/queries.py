@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.forest.store import ModelStore
+from tripsieve.jobs import rewrite
 from tripsieve.jobs.backfill import Backfill
-from tripsieve.jobs.merge import merge_messages
-from tripsieve.operators import detection, upkeep
+from tripsieve.operators import detection
 from tripsieve.plans.inputs import scored_trips
 from tripsieve.reports import contents, places, vendors
 from tripsieve.schema import TRIP_KEY
@@ -35,23 +35,23 @@ def scan_lake_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake with one row per trip, and return the new version."""
-    return VersionedLake(new_folder(spark, "lake")).publish(upkeep.compact(scored_trips(spark, data_dir)))
+    return rewrite.compact(VersionedLake(new_folder(spark, "lake")), scored_trips(spark, data_dir))
 
 
 def upsert_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the lake, merge the topic's messages into it, and return the merged version."""
     folder = new_folder(spark, "merge")
     target = VersionedLake(f"{folder}/lake")
-    target.publish(upkeep.compact(scored_trips(spark, data_dir)))
+    rewrite.compact(target, scored_trips(spark, data_dir))
     messages = Dataset(spark, data_dir).spread("trip_messages")
-    return merge_messages(target, messages, ModelStore(spark, data_dir).newest(), f"{folder}/rejects")
+    return rewrite.merge_messages(target, messages, ModelStore(spark, data_dir).newest(), f"{folder}/rejects")
 
 
 def rescore_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the lake with the newest model's verdicts, and show each row's old and new one."""
-    rescored = upkeep.rescore(scored_trips(spark, data_dir), ModelStore(spark, data_dir).newest())
+    rows, forest = Dataset(spark, data_dir).spread("scored_trips"), ModelStore(spark, data_dir).newest()
     verdicts = ("old_score", "old_flag", "anomaly_score", "is_anomaly", "flag_change")
-    new_version = VersionedLake(new_folder(spark, "lake")).publish(rescored)
+    new_version = rewrite.rescore(VersionedLake(new_folder(spark, "lake")), rows, forest)
     return new_version.select(*TRIP_KEY, "batch_id", "duration_seconds", *verdicts)
 
 

@@ -59,7 +59,9 @@ def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model puts labelled anomalies ahead of normal trips, whatever its threshold."""
-    return evaluation.ranking_quality(_labelled_matrix(spark, data_dir), ModelStore(spark, data_dir).all())
+    forests = ModelStore(spark, data_dir).all()
+    scored = scoring.score_with_each(_labelled_matrix(spark, data_dir), forests, "label")
+    return evaluation.ranking_quality(scored, [forest.model_id for forest in forests])
 
 
 def injected_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,15 +82,17 @@ def alert_line() -> Column:
 def id_collisions(lake: DataFrame) -> DataFrame:
     """The ids that belong to more than one trip.
 
-    Distinct counts shuffle by id and value together, so a placeholder id spreads over all tasks.
+    Rows first combine per id and pickup time and per id and vendor, so that a placeholder id
+    spreads over all tasks. Only counts then meet per id.
     """
+    pairs = lake.groupingSets([TRIP_KEY, ("trip_id", "vendor_id")], *TRIP_KEY, "vendor_id").agg(*detection.tally())
     return (
-        lake.groupBy("trip_id")
+        pairs.groupBy("trip_id")
         .agg(
-            F.expr("count(DISTINCT pickup_datetime) AS trips"),
-            F.expr("count(*) AS lake_rows"),
-            F.expr("count(DISTINCT vendor_id) AS vendor_count"),
-            F.expr("count(DISTINCT pickup_datetime) FILTER (WHERE is_anomaly) AS flagged_trips"),
+            F.expr("count(pickup_datetime) AS trips"),
+            F.expr("sum(trips) FILTER (WHERE pickup_datetime IS NOT NULL) AS lake_rows"),
+            F.expr("count(vendor_id) AS vendor_count"),
+            F.expr("count(pickup_datetime) FILTER (WHERE anomalies > 0) AS flagged_trips"),
             F.expr("min(pickup_datetime) AS first_pickup"),
             F.expr("max(pickup_datetime) AS last_pickup"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.operators.features import one_per_row
+from tripsieve.operators.features import one_per_row, with_names
 from tripsieve.operators.joins import join_groups
 from tripsieve.operators.quantiles import medians, nearest_rank, values_at_ranks
 from tripsieve.schema import FEATURES
@@ -15,7 +15,7 @@ _BINS = 10
 
 def profile(matrix: DataFrame, by: str) -> DataFrame:
     """The range, mean, population standard deviation and exact median of each feature in each group."""
-    values, group = one_per_row(matrix, by), [by, "feature_name"]
+    values, group = one_per_row(matrix, by), [by, "feature_no"]
     moments = values.groupBy(*group).agg(
         F.count("*").alias("trips"),
         F.min("feature_value").alias("min_value"),
@@ -24,7 +24,7 @@ def profile(matrix: DataFrame, by: str) -> DataFrame:
         F.stddev_pop("feature_value").alias("stddev_value"),
     )
     middles = medians(values, "feature_value", group).selectExpr(*group, "median AS median_value")
-    return join_groups(moments, middles, group)
+    return with_names(join_groups(moments, middles, group))
 
 
 def approximate_tails(matrix: DataFrame, by: str, accuracy: int = 2000) -> DataFrame:
@@ -32,7 +32,7 @@ def approximate_tails(matrix: DataFrame, by: str, accuracy: int = 2000) -> DataF
     sketches = (F.percentile_approx(name, list(TAILS.values()), accuracy).alias(name) for name in FEATURES)
     groups = matrix.groupBy(by).agg(F.count("*").alias("trips"), *sketches)
     estimates = (F.col("feature_value")[place].alias(name) for place, name in enumerate(TAILS))
-    return one_per_row(groups, by, "trips").select(by, "feature_name", "trips", *estimates)
+    return with_names(one_per_row(groups, by, "trips").select(by, "feature_no", "trips", *estimates))
 
 
 def drift(base: DataFrame, feed: DataFrame) -> DataFrame:
@@ -41,13 +41,13 @@ def drift(base: DataFrame, feed: DataFrame) -> DataFrame:
     Half a trip is added to every bin, so that an empty one has a share. ``feed`` is read once.
     """
     deciles = {f"edge_{k}": nearest_rank(100 * k // _BINS) for k in range(1, _BINS)}
-    found = values_at_ranks(one_per_row(base), "feature_value", deciles, ["feature_name"])
+    found = values_at_ranks(one_per_row(base), "feature_value", deciles, ["feature_no"])
     sides = base.select(*FEATURES, F.lit(True).alias("is_base")).union(feed.select(*FEATURES, F.lit(False)))
     bin_no = F.expr(" + ".join(f"int({edge} < feature_value)" for edge in deciles))
     bins = (
         one_per_row(sides, "is_base")
-        .join(F.broadcast(found), "feature_name")
-        .groupBy("feature_name", bin_no)
+        .join(F.broadcast(found), "feature_no")
+        .groupBy("feature_no", bin_no)
         .agg(
             F.expr("count_if(is_base) AS base_count"),
             F.expr("count_if(NOT is_base) AS feed_count"),
@@ -61,16 +61,17 @@ def drift(base: DataFrame, feed: DataFrame) -> DataFrame:
         feed_share = (feed_count + 0.5) / (F.col("feed_trips") + _BINS / 2)
         return (feed_share - base_share) * F.ln(feed_share / base_share)
 
-    feature = Window.partitionBy("feature_name")
+    feature = Window.partitionBy("feature_no")
     occupied = F.sum(divergence(F.col("base_count"), F.col("feed_count")))
     empty = (_BINS - F.count("*")) * divergence(F.lit(0), F.lit(0))
     return (
         bins.withColumns({f"{side}_trips": F.sum(f"{side}_count").over(feature) for side in ("base", "feed")})
         .where("feed_trips > 0")
-        .groupBy("feature_name", "base_trips", "feed_trips")
+        .groupBy("feature_no", "base_trips", "feed_trips")
         .agg(
             F.expr("sum(base_sum) / base_trips AS base_mean"),
             F.expr("sum(feed_sum) / feed_trips AS feed_mean"),
             (occupied + empty).alias("psi"),
         )
+        .transform(with_names)
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions.buckets import coarse_bucket, fine_bucket
 from tripsieve.operators.features import one_per_row
-from tripsieve.schema import Layout
+from tripsieve.schema import FEATURES, Layout
 from tripsieve.sources.literals import small_table
 
 LIMITS: Layout = {
@@ -30,7 +30,7 @@ LIMITS: Layout = {
     "max_value": "double",
 }
 
-_BUCKET: Layout = {"feature_name": "string", "coarse": "int", "low": "double", "high": "double"}
+_BUCKET: Layout = {"feature_no": "int", "coarse": "int", "low": "double", "high": "double"}
 _PIECES = 256
 # Settling one limit nudges the later ones, so a bucket's neighbours are cut along with it.
 _NEIGHBOURS = 2
@@ -45,21 +45,21 @@ def trimmed_limits(matrix: DataFrame, deviations: float = 3.0, max_trims: int =
     histogram = _summarize(values)
     while True:
         limits, unclear = [], []
-        for name, buckets in histogram.sort_values("low").groupby("feature_name"):
+        for feature_no, buckets in histogram.sort_values("low").groupby("feature_no"):
             figures, cut_through = _trim(buckets, deviations, max_trims)
-            limits.append((name, *figures))
+            limits.append((FEATURES[feature_no], *figures))
             unclear.extend(buckets.index[cut_through])
         if not unclear:
             return small_table(matrix.sparkSession, limits, LIMITS)
-        wanted = small_table(matrix.sparkSession, histogram.loc[unclear, list(_BUCKET)].values.tolist(), _BUCKET)
-        inside = values.join(F.broadcast(wanted), ["feature_name", "coarse"]).where("feature_value BETWEEN low AND high")
+        wanted = small_table(matrix.sparkSession, histogram.loc[unclear, list(_BUCKET)].itertuples(index=False), _BUCKET)
+        inside = values.join(F.broadcast(wanted), ["feature_no", "coarse"]).where("feature_value BETWEEN low AND high")
         piece = fine_bucket(F.col("feature_value"), F.col("low"), F.col("high"), _PIECES)
         finer = _summarize(inside, F.col("low").alias("parent"), piece)
         histogram = pd.concat([histogram.drop(unclear), finer], ignore_index=True)
 
 
 def _summarize(values: DataFrame, *finer: Column) -> pd.DataFrame:
-    buckets = values.groupBy("feature_name", "coarse", *finer).agg(
+    buckets = values.groupBy("feature_no", "coarse", *finer).agg(
         F.min("feature_value").alias("low"),
         F.max("feature_value").alias("high"),
         F.count("*").alias("n"),

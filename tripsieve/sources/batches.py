@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.schema import Layout
 from tripsieve.sources import folders, lake
+from tripsieve.sources.literals import small_table
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,8 @@ class BatchTable:
     layout: Layout
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.selectExpr(*self.layout).write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+        writer = rows.selectExpr(*self.layout).write.options(**folders.MARK_COMPLETE)
+        writer.parquet(self._folder(batch_id), mode="overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return folders.read_parquet(spark, self.path, {**self.layout, "batch_id": "bigint"})
@@ -32,6 +34,9 @@ class BatchTable:
         if folders.exists(spark, self.path) and not folders.exists(spark, f"{checkpoint}/offsets"):
             folders.require_only(spark, self.path, (), f"the new stream at {checkpoint}")
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
 
 class BatchLake(BatchTable):
     """A lake whose payment type partitions have one folder per batch."""
@@ -62,18 +67,18 @@ class Snapshots(BatchTable):
     key: Sequence[str]
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = self._snapshot(rows.sparkSession, batch_id - 1).withColumn("batch_id", F.lit(batch_id - 1))
+        earlier = self._last_before(rows.sparkSession, batch_id).withColumn("batch_id", F.lit(batch_id - 1))
         changes = rows.select(*self.layout, F.lit(batch_id).alias("batch_id"))
         super().write(_latest(earlier.unionByName(changes), self.layout, self.key), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        names = folders.names_in(spark, self.path)
-        batch_ids = sorted((int(name.split("=")[1]) for name in names if name.startswith("batch_id=")), reverse=True)
-        complete = (n for n in batch_ids if folders.exists(spark, f"{self.path}/batch_id={n}/_SUCCESS"))
-        return self._snapshot(spark, next(complete, -1))
+        return self._last_before(spark, max(folders.partition_numbers(spark, self.path, "batch_id"), default=0) + 1)
 
-    def _snapshot(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        return folders.read_parquet(spark, f"{self.path}/batch_id={batch_id}", self.layout)
+    def _last_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        for folder in map(self._folder, reversed(range(batch_id))):
+            if folders.is_complete(spark, folder):
+                return folders.read_parquet(spark, folder, self.layout)
+        return small_table(spark, [], self.layout)
 
 
 def _latest(rows: DataFrame, layout: Layout, key: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.schema import ADDRESS, MESSAGE, TRIP, VERDICT, Layout, ddl
-from tripsieve.sources import folders
+from tripsieve.sources import folders, splits
 from tripsieve.sources.topics import FolderTopic
 
 TRIPS: Layout = {"row_id": "bigint", **TRIP}
@@ -39,8 +39,9 @@ class Dataset:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(self.path(name))
 
     def spread(self, name: str) -> DataFrame:
-        """The table, ready for costly work per row; see ``folders.spread``."""
-        return folders.spread(self.table(name), self.path(name), _UNIQUE_KEYS.get(name, ()))
+        """The table, ready for costly work per row; see ``splits.spread``."""
+        table = self.table(name)
+        return splits.spread(table, table.inputFiles(), _UNIQUE_KEYS.get(name, ()))
 
     def topic(self) -> FolderTopic:
         """``trip_messages`` as the detector's input topic."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripsieve.functions.json_text import utf8_text
 from tripsieve.functions.times import ISO_FORMAT
 from tripsieve.schema import TRIP, ddl
 from tripsieve.sources import folders
@@ -31,5 +32,5 @@ def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
     prefix = system.makeQualified(target).toString().rstrip("/") + "/"
     return files.select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+        utf8_text(F.col("content")).alias("file_text"),
     )

@@ -1,6 +1,6 @@
 """Folder operations through Hadoop's file system, so that any path Spark can read works."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tripsieve.schema import Layout, ddl
 from tripsieve.sources.literals import small_table
 
-_ROW_GROUP_BYTES = 128 << 20
-_WORTH_A_TASK_BYTES = 1 << 20
+# Parquet's default row group size, and Spark's default for one input partition.
+ROW_GROUP_BYTES = 128 << 20
+
+# Writer options that ask for Spark's end-of-job marker even on clusters that have it switched off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def resolve(spark: SparkSession, path: str):
@@ -23,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write with ``MARK_COMPLETE`` has finished there."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, target = resolve(spark, path)
     return system.isFile(target)
@@ -41,6 +49,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The sorted values of the integer ``column`` by which a folder is partitioned."""
+    prefix = f"{column}="
+    return sorted(int(name.removeprefix(prefix)) for name in names_in(spark, path) if name.startswith(prefix))
+
+
 def measure(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of files at or under a path, and their total bytes."""
     system, target = resolve(spark, path)
@@ -69,22 +83,10 @@ def stream_parquet(spark: SparkSession, path: str, layout: Layout, **options: st
     Unless the options limit it otherwise, a batch takes about one row group per core.
     """
     if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(spark.sparkContext.defaultParallelism * _ROW_GROUP_BYTES))
+        options.setdefault("maxBytesPerTrigger", str(spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES))
     reader = spark.readStream.schema(ddl(layout)).options(recursiveFileLookup=True, **options)
     if is_file(spark, path):
         # The file source takes only folders and patterns.
         folder, separator, name = path.rpartition("/")
         return reader.parquet(f"{folder}{separator}{{{name}}}")
     return reader.parquet(path)
-
-
-def spread(df: DataFrame, path: str, unique_key: Sequence[str] = ()) -> DataFrame:
-    """Deal out the rows read from ``path`` if it is too small to keep every core busy.
-
-    Parquet splits only between row groups, so a table of a few files may be read by one or two
-    tasks however costly its rows are. A large table is left alone and is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    files, size = measure(df.sparkSession, path)
-    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
-    return df.repartition(tasks, *unique_key) if tasks > 2 * max(files, size // _ROW_GROUP_BYTES) else df

@@ -21,6 +21,8 @@ OVERFLOW_COLUMN = "payment_type_overflow"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A file name has 255 bytes, and escaping can triple the text.
 _MAX_NAME_BYTES = 80
+# About 200 MB of trips.
+_MAX_FILE_ROWS = 4_000_000
 
 
 def writer(trips: DataFrame, partitions: Sequence[str] = ("payment_type",)) -> DataFrameWriter:
@@ -29,7 +31,15 @@ def writer(trips: DataFrame, partitions: Sequence[str] = ("payment_type",)) -> D
     placed = trips.withColumns(
         {OVERFLOW_COLUMN: F.when(_overflows(payment_type), payment_type), "payment_type": _partition_of(payment_type)}
     )
-    return placed.write.format("parquet").partitionBy(*partitions)
+    return placed.write.format("parquet").option("maxRecordsPerFile", _MAX_FILE_ROWS).partitionBy(*partitions)
+
+
+def clustered(trips: DataFrame) -> DataFrame:
+    """Arrange distinct trips so that they are written as few, evenly sized files that each cover a span of time.
+
+    Ranges split a common payment type over many tasks, and leave a rare one in a single file.
+    """
+    return trips.repartitionByRange("payment_type", "pickup_datetime", "trip_id")
 
 
 def append(trips: DataFrame, path: str) -> None:
@@ -61,7 +71,7 @@ class VersionedLake:
     def current(self, spark: SparkSession) -> str:
         """The folder of the newest complete version."""
         for number in reversed(self.numbers(spark)):
-            if folders.exists(spark, f"{self._path(number)}/_SUCCESS"):
+            if folders.is_complete(spark, self._path(number)):
                 return self._path(number)
         raise FileNotFoundError(f"There is no complete lake version in {self.root}")
 
@@ -69,14 +79,10 @@ class VersionedLake:
         return read(spark, self.current(spark), layout)
 
     def publish(self, trips: DataFrame) -> DataFrame:
-        """Write ``trips`` as the next version, in evenly sized files, and return them as stored.
-
-        The rebalance merges rare payment types into single files and splits the common ones.
-        """
+        """Write ``trips`` as the next version, and return them as stored."""
         spark = trips.sparkSession
         path = self._path(max(self.numbers(spark), default=0) + 1)
-        balanced = writer(trips.hint("rebalance", "payment_type"))
-        balanced.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        writer(trips).options(**folders.MARK_COMPLETE).save(path)
         return read(spark, path, dict(trips.dtypes))
 
     def numbers(self, spark: SparkSession) -> list[int]:

@@ -1,5 +1,6 @@
 """Message topics: Kafka, or a folder of Parquet files with the same columns (``schema.MESSAGE``)."""
 
+import ast
 import json
 import time
 from collections.abc import Mapping
@@ -12,7 +13,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from tripsieve.functions.times import from_instant
 from tripsieve.schema import ADDRESS, MESSAGE, ddl
-from tripsieve.sources import folders
+from tripsieve.sources import folders, splits
 from tripsieve.sources.literals import small_table
 from tripsieve.sources.scratch import lookup_table
 
@@ -66,7 +67,8 @@ class KafkaTopic:
         records.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        latest, reached = (json.loads(offsets)[self.name] for offsets in (source.latestOffset, source.endOffset))
+        # Progress reports hold the offsets as printed dictionaries, not as JSON.
+        latest, reached = (ast.literal_eval(text)[self.name] for text in (source.latestOffset, source.endOffset))
         return sum(latest.values()) - sum(reached.values())
 
     def reader_options(self, start: Start) -> dict[str, str]:
@@ -108,7 +110,7 @@ class FolderTopic:
             messages = messages.join(ends, "partition_no", "left").where("last_offset IS NULL OR msg_offset > last_offset")
         elif start != "earliest":
             raise ValueError(f"Cannot start a stream at {start!r}")
-        return folders.spread(messages.select(*MESSAGE), self.path, tuple(ADDRESS))
+        return splits.spread(messages.select(*MESSAGE), self.read(spark).inputFiles(), tuple(ADDRESS))
 
     def publish(self, messages: DataFrame) -> None:
         # Each writing task is a partition. Its offsets count on from the clock in nanoseconds, so
@@ -127,9 +129,9 @@ class FolderTopic:
 
     def _ends_at_first_start(self, spark: SparkSession, path: str) -> DataFrame:
         """The last offsets as of the first start, kept so that a restart skips nothing newer."""
-        if not folders.exists(spark, f"{path}/_SUCCESS"):
+        if not folders.is_complete(spark, path):
             ends = self.read(spark).groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
-            ends.write.parquet(path, mode="append")
+            ends.write.options(**folders.MARK_COMPLETE).parquet(path, mode="append")
         recorded = folders.read_parquet(spark, path, {"partition_no": "bigint", "last_offset": "bigint"})
         return lookup_table(recorded.groupBy("partition_no").agg(F.min("last_offset").alias("last_offset")))
 

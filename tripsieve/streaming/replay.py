@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripsieve.functions.times import period_no
 from tripsieve.operators.ordering import MAX_BUCKETS, with_range_bucket
 from tripsieve.schema import ADDRESS, MESSAGE
-from tripsieve.sources import folders, scratch
+from tripsieve.sources import folders, scratch, splits
 from tripsieve.sources.topics import FolderTopic
 
 # A stateful job holds a whole part in its state before the watermark moves, so parts stay small.
@@ -30,8 +30,7 @@ class Replay:
         folders.make_folder(self._spark, self.topic.path)
         writer = messages.select(*MESSAGE, "part_no").write.option("parquet.enable.dictionary", False)
         writer.parquet(self._staged, partitionBy="part_no")
-        names = folders.names_in(self._spark, self._staged)
-        self._waiting = sorted(int(name.split("=")[1]) for name in names if name.startswith("part_no="))
+        self._waiting = folders.partition_numbers(self._spark, self._staged, "part_no")
 
     @classmethod
     def by_arrival(cls, spark: SparkSession, archive: FolderTopic, min_parts: int = 2) -> "Replay":
@@ -40,7 +39,7 @@ class Replay:
         parts = math.ceil(size / (spark.sparkContext.defaultParallelism * PART_BYTES_PER_CORE))
         parts = min(max(parts, min_parts), MAX_BUCKETS)
         messages = with_range_bucket(archive.read(spark), period_no(F.col("broker_time"), 1), parts, "part_no")
-        return cls(folders.spread(messages, archive.path, tuple(ADDRESS)))
+        return cls(splits.spread(messages, messages.inputFiles(), tuple(ADDRESS)))
 
     def deliver_next(self) -> bool:
         """Add the next part to the topic, all at once. False if none was left."""
