@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import hand_built_forest
+from tests.hostile import write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,11 @@ def data_dir(data_root):
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark, data_dir, tmp_path_factory):
+    return write_hostile_tables(spark, str(tmp_path_factory.mktemp("tables") / "hostile data"), models_from=data_dir)
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
@@ -26,7 +27,8 @@ def column(df, name: str, order_by: str | None = None) -> list:
 def duck(data_dir: str, sql: str):
     with duckdb.connect() as connection:
         for name in (*TABLES, "forest_models", "forest_nodes"):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = Path(data_dir, f"{name}.parquet")
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -184,9 +184,9 @@ def test_learning_depends_on_neither_partitioning_nor_held_out_labels(spark):
 def test_ties_count_half_and_one_class_gives_no_ranking(spark, forest):
     points = [[450] * 7] * 3 + [[1] * 7] * 3
     labels = F.lit(["odd", "odd", "normal", "Normal", "normal", "normal"])[F.expr("int(row_id)")]
-    matrix = matrix_table(spark, points).withColumn("label", labels)
-    assert list(evaluation.ranking_quality(matrix, [forest]).first()) == pytest.approx([1, 3, 3, 6 / 9, 11 / 18])
-    assert list(evaluation.ranking_quality(matrix.where("row_id < 2"), [forest]).first()) == [1, 2, 0, None, None]
+    scored = scoring.score_with_each(matrix_table(spark, points), [forest], "row_id", labels.alias("label"))
+    assert list(evaluation.ranking_quality(scored, [1]).first()) == pytest.approx([1, 3, 3, 6 / 9, 11 / 18])
+    assert list(evaluation.ranking_quality(scored.where("row_id < 2"), [1]).first()) == [1, 2, 0, None, None]
 
 
 def test_constant_scores_have_no_correlation_and_one_model_has_no_pair(spark, forest):

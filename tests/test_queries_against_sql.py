@@ -1,22 +1,36 @@
 """Every query whose result SQL can state gives the same columns, types and rows as DuckDB."""
 
-from pathlib import Path
-
 import pytest
 
-from tests.support import assert_same_rows, duck
-from tripsieve.plans import catalog, statements
+from tests.support import assert_same_rows, duck, records
+from tripsieve.forest.store import MODELS_TABLE, NODES_TABLE
+from tripsieve.plans import statements
+from tripsieve.plans.catalog import QUERIES
+from tripsieve.sources.dataset import TABLES
 
-STATED = [name for name in catalog.QUERIES if name in statements.names()]
+STATED = [name for name in QUERIES if name in statements.names()]
 
 
-@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+@pytest.mark.parametrize("tables", ["data_dir", "hostile_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_root, name, size):
-    data_dir = f"{data_root}/{size}"
-    if size == "odd" and not Path(data_dir).exists():
-        pytest.skip("There is no folder of odd rows")
-    actual = catalog.QUERIES[name](spark, data_dir).toArrow()
-    expected = duck(data_dir, statements.statement(name))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+def test_query_matches_its_statement(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    actual, expected = QUERIES[name](spark, data_dir).toArrow(), duck(data_dir, statements.statement(name))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
+
+
+@pytest.fixture(scope="module")
+def resplit_dir(spark, hostile_dir, tmp_path_factory):
+    """The same hostile rows, in another order and other files."""
+    folder = tmp_path_factory.mktemp("resplit")
+    for name in (*(f"{table}.parquet" for table in TABLES), MODELS_TABLE, NODES_TABLE):
+        spark.read.parquet(f"{hostile_dir}/{name}").repartition(5).write.parquet(f"{folder}/{name}")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*STATED, "stream_batch_latency")])
+def test_other_queries_do_not_depend_on_how_the_input_is_split(spark, hostile_dir, resplit_dir, name):
+    first, second = (records(QUERIES[name](spark, folder).drop("processed_at")) for folder in (hostile_dir, resplit_dir))
+    assert first
+    assert_same_rows(first, second)

@@ -8,12 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import SourceProgress
 
 from tests.builders import NAN, OVERPRICED, at, lake_table, message, messages_table, payload, scored, trip, trips_table
 from tests.support import assert_same_rows, column, duck, keyed, physical_plan, records, stated
 from tripsieve.jobs import backfill, imports, publish
 from tripsieve.jobs.backfill import Backfill
-from tripsieve.jobs.merge import merge_messages
+from tripsieve.jobs.rewrite import merge_messages
 from tripsieve.operators import upkeep, wire
 from tripsieve.plans.intake import queries
 from tripsieve.schema import TRIP
@@ -72,7 +73,9 @@ def test_kafka_options_and_columns(spark):
     position = {"assign": '{"taxi.trips": [2]}', "startingOffsets": '{"taxi.trips": {"2": 7}}'}
     assert topic.reader_options(start) == common | position
     assert topic.writer_options().items() >= {"topic": "taxi.trips", "kafka.acks": "all", "kafka.retries": "3"}.items()
-    source = SimpleNamespace(latestOffset='{"taxi.trips": {"0": 9, "1": 4}}', endOffset='{"taxi.trips": {"0": 6, "1": 4}}')
+    offsets = {f"{name}Offset": {"taxi.trips": {"0": n, "1": 4}} for name, n in {"start": 0, "end": 6, "latest": 9}.items()}
+    rates = dict.fromkeys(("numInputRows", "inputRowsPerSecond", "processedRowsPerSecond"), 6)
+    source = SourceProgress.fromJson({"description": "Kafka"} | offsets | rates)
     assert topic.backlog(spark, source, consumed=0) == 3
     layout = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "key": "binary", "value": "binary"}
     record = small_table(spark, [(2, 7, at().replace(tzinfo=UTC), b"k", b"v")], layout)
@@ -95,6 +98,7 @@ def test_a_broken_file_is_set_aside_whole(spark, folder):
 
     sound = {"a b/one.json": array(payload(), payload(fare_amount="15", tip_amount=NAN), b"{}"), "none.json": b"[]"}
     broken = [array(payload())[:-3], payload(), array(payload(), b"null"), array(b'"{}"'), array() + b"x", b"null", b"\xff"]
+    broken += [array() + b', "note": 1', array() + b"," + array()]
     files = sound | {f"broken{n}.json": text for n, text in enumerate(broken)}
     Path(folder, "in/a b").mkdir(parents=True)
     for name, text in files.items():
