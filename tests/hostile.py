@@ -50,12 +50,15 @@ def write_hostile_tables(spark, folder: str, models_from: str, seed: int = 0) ->
     def lake_row() -> dict:
         verdict = {"is_anomaly": rng.random() < 0.4, "anomaly_score": rng.choice([-0.001, -0.375, -0.7, -0.705])}
         holes = dict.fromkeys(name for name in NULLABLE_IN_LAKE if rng.random() < 0.1)
-        return sound_trip() | verdict | holes | mostly({}, [{"pickup_latitude": NAN}], 0.05) | {"batch_id": rng.randrange(4)}
+        holes |= mostly({}, [{"pickup_latitude": NAN}], 0.05)
+        return sound_trip() | verdict | holes | {"batch_id": rng.randrange(4)}
 
     def sent(offset: int) -> dict:
-        value = payload(**raw_trip() | mostly({}, [{"vendor_id": 3}, {"fare_amount": "1"}, {"passenger_count": 9.9}], 0.1))
+        mistyped = [{"vendor_id": 3}, {"fare_amount": "1"}, {"passenger_count": 9.9}]
+        value = payload(**raw_trip() | mostly({}, mistyped, 0.1))
         value = mostly(value, [None, b"", b"[]", b"{}", value[:99], value + b"}"], 0.1)
-        return message(offset, value, near(near(MIDNIGHT) + timedelta(days=mostly(0, [-3, 1, 2], 0.3))), mostly(0, [1, 7]))
+        arrival = near(near(MIDNIGHT) + timedelta(days=mostly(0, [-3, 1, 2], 0.3)))
+        return message(offset, value, arrival, partition=mostly(0, [1, 7]))
 
     keys = rng.sample(range(-500, 500), 800) + [2**62, -(2**62)]
     lake = [lake_row() for _ in range(500)]

@@ -10,7 +10,8 @@ def test_defaults():
     parse = build_parser().parse_args
     detect, train, publish = parse(["detect"]), parse(["train", "--trips", "t"]), parse(["publish", "--trips", "t"])
     assert (detect.trigger, detect.starting_offsets, detect.broker) == ("30 seconds", "latest", "localhost:9092")
-    assert (detect.input_topic, detect.normal_topic, detect.alerts_topic) == ("taxi.trips", "taxi.normal", "taxi.anomalies")
+    topics = (detect.input_topic, detect.normal_topic, detect.alerts_topic)
+    assert topics == ("taxi.trips", "taxi.normal", "taxi.anomalies")
     assert (train.trees, train.contamination, train.seed, train.normal, train.anomalous) == (100, 0.05, 42, 5000, 250)
     assert publish.limit == 10_000
 
@@ -20,7 +21,7 @@ def test_a_missing_model_ends_with_a_plain_message(spark, folder):
         main(["detect", "--model", folder, "--topics-dir", folder, "--output", folder])
 
 
-def test_a_days_work_from_the_command_line(spark, data_root, folder):
+def test_a_days_work_from_the_command_line(spark, data_root, folder, capsys):
     trips, model = f"--trips {data_root}/sf0.001/trips.parquet", f"--model {folder}/model"
     topics = f"--topics-dir {folder}/topics"
 
@@ -38,6 +39,8 @@ def test_a_days_work_from_the_command_line(spark, data_root, folder):
     run(f"detect {model} {topics} --output {folder}/out --starting-offsets earliest --catch-up")
     assert rows("out/lake") == rows("topics/taxi.anomalies") + rows("topics/taxi.normal") == 300
     assert column(spark.read.parquet(f"{folder}/out/progress"), "messages") == [300]
+    run(f"reconcile {topics} --output {folder}/out")
+    assert capsys.readouterr().out.count("as_expected|  300") == 2
 
     run(f"compact --lake {folder}/out/lake --output {folder}/tidy")
     compacted = rows("tidy/v000001")
@@ -67,3 +70,5 @@ def test_a_days_work_from_the_command_line(spark, data_root, folder):
     run(f"export-json {trips} --output {folder}/export")
     run(f"query validate_trips --data {data_root}/sf0.001 --output {folder}/valid")
     assert rows("results") == rows("history/lake") == spark.read.text(f"{folder}/export").count() == rows("valid")
+    run(f"export-json {trips} --output {folder}/export --limit 50")
+    assert spark.read.text(f"{folder}/export").count() == 50

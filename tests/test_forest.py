@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
@@ -178,7 +179,8 @@ def test_senseless_or_oversized_settings_are_refused(settings):
 
 def test_partial_scores_equal_those_of_the_shorter_forests(spark, points, fitted):
     counts = [1, 30, 500]
-    shorter = F.array(*(scoring.score(fitted.first_trees(count)) for count in counts))
+    forests = [replace(fitted, nodes=fitted.nodes.filter(pc.field("tree_no") < count)) for count in counts]
+    shorter = F.array(*map(scoring.score, forests))
     both = matrix_table(spark, points).select(scoring.partial_scores(fitted, counts), shorter).collect()
     assert all(partial == whole for partial, whole in both)
 
@@ -210,12 +212,11 @@ def test_a_saved_model_loads_equal_and_replaces_the_earlier_one(spark, folder, f
     assert spark.read.parquet(f"{folder}/new/model/{store.NODES_TABLE}").count() == len(fitted.nodes)
 
 
-def test_releases_stand_side_by_side_and_each_is_checked_for_size(spark, folder, fitted, forest, monkeypatch):
+def test_releases_stand_side_by_side_and_loading_is_checked_for_size(spark, folder, fitted, forest, monkeypatch):
     models = ModelStore(spark, folder)
     assert [models.release(fitted), models.release(forest)] == [1, 2]
-    monkeypatch.setattr(store, "MAX_NODES", len(fitted.nodes))
     assert [version.n_trees for version in models.all()] == [100, 2]
-    monkeypatch.setattr(store, "MAX_NODES", 100)
+    monkeypatch.setattr(store, "MAX_LOADED_NODES", 100)
     assert models.newest().model_id == 2
     with pytest.raises(ModelError, match="more than 100 nodes"):
         models.all()
@@ -238,7 +239,8 @@ def test_each_group_gets_the_forest_that_it_would_get_alone(spark, points, monke
     fleet = F.expr("CASE WHEN row_id < 150 THEN 'hot' WHEN row_id < 209 THEN '' ELSE 'lone' END")
     matrix = matrix_table(spark, points).withColumn("fleet", fleet)
     populations = grouped.group_populations(matrix, "fleet").where("population > 1")
-    scores = keyed(grouped.grow_by_group(matrix, "row_id", "fleet", populations, settings).score(matrix, "row_id"), "row_id")
+    forests = grouped.grow_by_group(matrix, "row_id", "fleet", populations, settings)
+    scores = keyed(forests.score(matrix, "row_id"), "row_id")
     assert len(scores) == 209
     for name in ("hot", ""):
         rows = matrix.where(F.col("fleet") == name)

@@ -22,7 +22,8 @@ def evaluate(spark, expression, kind, *inputs):
 @pytest.mark.parametrize("places", [1, 2])
 def test_rounding_agrees_with_python_at_and_around_ties(spark, places):
     rng = random.Random(0)
-    ties = [(rng.randrange(-(10**digits), 10**digits) + 0.5) / 10**places for digits in range(1, 17) for _ in range(800)]
+    wholes = [rng.randrange(-(10**digits), 10**digits) for digits in range(1, 17) for _ in range(800)]
+    ties = [(whole + 0.5) / 10**places for whole in wholes]
     values = [near for tie in ties for near in (math.nextafter(tie, -INF), tie, math.nextafter(tie, INF))]
     values += [rng.uniform(-1, 1) * 10.0**power for power in range(-20, 308) for _ in range(20)]
     values += [2.675, 2.665, 0.125, 0.375, -0.004, -0.005, 0.0, 1.7e308, 5e-324]

@@ -82,7 +82,9 @@ def test_the_training_set_is_an_even_well_mixed_sample(spark, data_dir):
     planted = [row for row in rows.values() if row["label"] != "normal"]
     assert len(planted) == 250
     assert within_chance(sum(row["draw_no"] < 2625 for row in planted), 250, 0.5)
-    assert all(RANGES[row["label"]][2][0] <= row["duration_seconds"] / 60 <= RANGES[row["label"]][2][1] for row in planted)
+    for row in planted:
+        *_, (shortest, longest) = RANGES[row["label"]]
+        assert shortest <= row["duration_seconds"] / 60 <= longest
     assert sum(all(row[name] == own[row_id][name] for name in FEATURES) for row_id, row in rows.items()) == 5000
     tenths = Counter(place * 10 // len(own) for place, row_id in enumerate(sorted(own)) if row_id in rows)
     assert all(within_chance(tenths[tenth], 5250, 0.1) for tenth in range(10))
@@ -105,7 +107,8 @@ def test_training_saves_a_working_model_and_a_sample(spark, data_dir, folder):
 
 def test_the_trained_detector_ranks_planted_trips_first(spark, data_dir):
     rows = records(queries.train_detector(spark, data_dir))
-    scores, planted = np.array([row["anomaly_score"] for row in rows]), np.array([row["label"] != "normal" for row in rows])
+    scores = np.array([row["anomaly_score"] for row in rows])
+    planted = np.array([row["label"] != "normal" for row in rows])
     (threshold,) = {row["threshold"] for row in rows}
     assert threshold == pytest.approx(np.quantile(scores, 0.05), abs=1e-15)
     assert [row["is_anomaly"] for row in rows] == list(scores < threshold)

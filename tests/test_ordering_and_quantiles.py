@@ -71,7 +71,12 @@ def test_an_empty_table_has_no_quantiles(spark):
     assert quantiles.quantiles(small_table(spark, [], GROUPED_VALUES), "value", {"q": 0.5}).collect() == []
 
 
-def test_numbering_follows_sparse_and_extreme_keys(spark):
+@pytest.fixture(params=[2, 250_000], ids=["many buckets", "few buckets"])
+def any_bucket_limit(request, monkeypatch):
+    monkeypatch.setattr(ordering, "BROADCAST_BUCKETS", request.param)
+
+
+def test_numbering_follows_sparse_and_extreme_keys(spark, any_bucket_limit):
     rng = random.Random(0)
     keys = sorted({-(2**63), 2**63 - 1, 2**63 - 2, *range(500), *(rng.getrandbits(62) for _ in range(500))})
     df = small_table(spark, [[key] for key in rng.sample(keys, len(keys))], {"key": "bigint"})
@@ -79,9 +84,9 @@ def test_numbering_follows_sparse_and_extreme_keys(spark):
     assert ordering.numbered_by_key(df.limit(0), "key", "place").collect() == []
 
 
-def test_running_totals_continue_across_buckets_but_not_groups(spark):
+def test_running_totals_continue_across_buckets_but_not_groups(spark, any_bucket_limit):
     df = spark.range(300).selectExpr("id", "nullif(id % 2, 0) AS side", "id div 7 AS bucket")
-    summed = ordering.with_running_totals(df, {"total": F.col("id")}, order=["id"], bucket="bucket", by=["side"])
+    summed = ordering.with_running_totals(df, {"total": F.col("id")}, order=["id"], bucket=F.col("bucket"), by=["side"])
     totals = column(summed, "total", "id")
     assert (totals[0::2], totals[1::2]) == (list(accumulate(range(0, 300, 2))), list(accumulate(range(1, 300, 2))))
 
@@ -122,7 +127,8 @@ def test_components_of_a_random_layered_graph(spark, monkeypatch, slab_layers):
         while frontier:
             expected |= dict.fromkeys(frontier, root)
             frontier = set().union(*(neighbours[node] for node in frontier)) - expected.keys()
-    df = small_table(spark, [(*edge, edge[0] // width) for edge in edges], dict.fromkeys(("low", "high", "layer"), "bigint"))
+    layout = dict.fromkeys(("low", "high", "layer"), "bigint")
+    df = small_table(spark, [(low, high, low // width) for low, high in edges], layout)
     found = keyed(components.connected_components(df, layers), "node")
     assert {node: row["root"] for node, row in found.items()} == expected
     assert len(set(expected.values())) > 10

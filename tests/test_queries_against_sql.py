@@ -31,6 +31,6 @@ def resplit_dir(spark, hostile_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*STATED, "stream_batch_latency")])
 def test_other_queries_do_not_depend_on_how_the_input_is_split(spark, hostile_dir, resplit_dir, name):
-    first, second = (records(QUERIES[name](spark, folder).drop("processed_at")) for folder in (hostile_dir, resplit_dir))
+    first, second = (records(QUERIES[name](spark, path).drop("processed_at")) for path in (hostile_dir, resplit_dir))
     assert first
     assert_same_rows(first, second)

@@ -6,10 +6,10 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import INF, NAN, alert, at, lake_table, matrix_table, message, messages_table, scored
 from tests.support import assert_same_rows, column, duck, keyed, records, stated, within_chance
+from tripsieve.operators import detection
 from tripsieve.plans import inputs
 from tripsieve.plans.monitoring import queries as monitoring
 from tripsieve.reports import contents, feed, places, trimming, vendors
@@ -110,15 +110,16 @@ def test_an_infinite_value_leaves_its_feature_untrimmed(spark):
 def test_distinct_estimates_are_close_and_unmoved_by_repeats(spark):
     trips = spark.range(400_000).selectExpr(
         "string(id div 2) AS trip_id",
-        "timestampadd(MICROSECOND, id, timestampadd(DAY, int(log10(id + 1)), TIMESTAMP_NTZ '2025-05-01')) AS pickup_datetime",
+        "timestampadd(DAY, int(log10(id + 1)), TIMESTAMP_NTZ '2025-05-01') AS midnight",
+        "timestampadd(MICROSECOND, id, midnight) AS pickup_datetime",
         "id % 20 = 19 AS is_anomaly",
     )
-    exact = trips.rollup(contents.pickup_day()).agg(F.count("*").alias("trips"), F.count_if("is_anomaly").alias("flagged"))
+    exact = trips.rollup(contents.pickup_day()).agg(*detection.tally())
     estimates = keyed(contents.distinct_trip_estimates(trips), "pickup_day")
     for day, row in keyed(exact, "pickup_day").items():
         assert estimates[day]["lake_rows"] == row["trips"]
         assert estimates[day]["distinct_trips"] == pytest.approx(row["trips"], rel=0.03)
-        assert estimates[day]["distinct_anomalies"] == pytest.approx(row["flagged"], rel=0.03)
+        assert estimates[day]["distinct_anomalies"] == pytest.approx(row["anomalies"], rel=0.03)
     variants = (trips.coalesce(1), trips.union(trips).repartition(3))
     assert_same_rows(*(records(contents.distinct_trip_estimates(rows).drop("lake_rows")) for rows in variants))
 
@@ -141,7 +142,10 @@ def test_estimated_tails_are_within_their_rank_error(spark, data_dir):
 
 def test_the_daily_sample_is_fair_and_ignores_repeats(spark, data_dir):
     sql = "SELECT trip_id, pickup_datetime, bool_or(is_anomaly) AS flagged FROM scored_trips GROUP BY ALL"
-    trips = {(t["trip_id"], t["pickup_datetime"]): (t["pickup_datetime"].date(), t["flagged"]) for t in duck(data_dir, sql).to_pylist()}
+    trips = {
+        (row["trip_id"], row["pickup_datetime"]): (row["pickup_datetime"].date(), row["flagged"])
+        for row in duck(data_dir, sql).to_pylist()
+    }
     sizes, lake = Counter(trips.values()), inputs.scored_trips(spark, data_dir)
     sample = records(contents.daily_sample(lake))
     places_drawn = sorted((row["pickup_day"], row["is_anomaly"], row["draw_no"]) for row in sample)

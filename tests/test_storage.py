@@ -73,7 +73,8 @@ def test_kafka_options_and_columns(spark):
     position = {"assign": '{"taxi.trips": [2]}', "startingOffsets": '{"taxi.trips": {"2": 7}}'}
     assert topic.reader_options(start) == common | position
     assert topic.writer_options().items() >= {"topic": "taxi.trips", "kafka.acks": "all", "kafka.retries": "3"}.items()
-    offsets = {f"{name}Offset": {"taxi.trips": {"0": n, "1": 4}} for name, n in {"start": 0, "end": 6, "latest": 9}.items()}
+    reached = {"startOffset": 0, "endOffset": 6, "latestOffset": 9}
+    offsets = {name: {"taxi.trips": {"0": offset, "1": 4}} for name, offset in reached.items()}
     rates = dict.fromkeys(("numInputRows", "inputRowsPerSecond", "processedRowsPerSecond"), 6)
     source = SourceProgress.fromJson({"description": "Kafka"} | offsets | rates)
     assert topic.backlog(spark, source, consumed=0) == 3
@@ -83,7 +84,8 @@ def test_kafka_options_and_columns(spark):
 
 
 def test_an_export_is_lossless_and_replaces_only_an_earlier_export(spark, folder):
-    trips = [trip(trip_id=None, vendor_id="", payment_type=" e\u0301\n", pickup_datetime=at(microseconds=7), tip_amount=1 / 3)]
+    texts = {"trip_id": None, "vendor_id": "", "payment_type": " e\u0301\n"}
+    trips = [trip(**texts, pickup_datetime=at(microseconds=7), tip_amount=1 / 3)]
     for copies in (5, 2):
         exports.write_json_lines(trips_table(spark, trips * copies), folder)
     assert records(exports.read_json_lines(spark, folder)) == trips * 2
@@ -97,13 +99,14 @@ def test_a_broken_file_is_set_aside_whole(spark, folder):
         return b"[\n  " + b",\n  ".join(items) + b"\n]\n"
 
     sound = {"a b/one.json": array(payload(), payload(fare_amount="15", tip_amount=NAN), b"{}"), "none.json": b"[]"}
-    broken = [array(payload())[:-3], payload(), array(payload(), b"null"), array(b'"{}"'), array() + b"x", b"null", b"\xff"]
-    broken += [array() + b', "note": 1', array() + b"," + array()]
+    broken = [array(payload())[:-3], payload(), array(payload(), b"null"), array(b'"{}"'), b"null", b"\xff"]
+    broken += [array() + b"x", array() + b', "note": 1', array() + b"," + array()]
     files = sound | {f"broken{n}.json": text for n, text in enumerate(broken)}
     Path(folder, "in/a b").mkdir(parents=True)
     for name, text in files.items():
         Path(folder, "in", name).write_bytes(text)
-    imported = imports.import_files(exports.read_array_files(spark, f"{folder}/in"), f"{folder}/trips", f"{folder}/broken")
+    texts = exports.read_array_files(spark, f"{folder}/in")
+    imported = imports.import_files(texts, f"{folder}/trips", f"{folder}/broken")
     expected = [trip(is_valid=True), trip(fare_amount=None, tip_amount=NAN, is_valid=False), dict.fromkeys(TRIP)]
     assert_same_rows(
         records(imported),
@@ -115,10 +118,12 @@ def test_a_broken_file_is_set_aside_whole(spark, folder):
 def test_imported_items_equal_the_same_objects_sent_as_messages(spark, data_dir):
     items = []
     for file in duck(data_dir, "FROM trip_exports WHERE json_valid(file_text)").to_pylist():
-        items += [(file["file_name"], n, json.dumps(item).encode()) for n, item in enumerate(json.loads(file["file_text"]))]
+        for item_no, item in enumerate(json.loads(file["file_text"])):
+            items.append((file["file_name"], item_no, json.dumps(item).encode()))
     checked = keyed(wire.check(messages_table(spark, [value for *_, value in items])), "msg_offset")
     expected = [
-        {"file_name": name, "item_no": item_no, "is_valid": checked[n]["reasons"] is None} | {f: checked[n][f] for f in TRIP}
+        {"file_name": name, "item_no": item_no, "is_valid": checked[n]["reasons"] is None}
+        | {field: checked[n][field] for field in TRIP}
         for n, (name, item_no, _) in enumerate(items)
     ]
     assert len(expected) > 500
@@ -191,9 +196,10 @@ def test_a_backfill_skips_finished_months_and_redoes_one_cleanly(spark, folder,
     assert column(spark.read.parquet(job.rejects_path), "reasons") == ["pickup_datetime:missing"]
 
 
-def test_a_month_that_was_written_but_not_recorded_is_not_doubled(spark, folder, forest):
+@pytest.mark.parametrize("left_in", ["", "_temporary/0/task_1_0001_m_000000/"], ids=["job done", "task done"])
+def test_what_a_crashed_backfill_wrote_but_did_not_record_is_not_doubled(spark, folder, forest, left_in):
     job, trips = Backfill(spark, folder), trips_table(spark, [trip()])
-    lake.append(trips, f"{job.lake_path}/pickup_month=2024-06-01")
+    lake.append(trips, f"{job.lake_path}/{left_in}pickup_month=2024-06-01")
     job.run(trips, forest)
     assert column(job.read(), "is_anomaly") == [False]
 
@@ -214,5 +220,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_a_small_lookup_table_is_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
-    plans = [scratch.lookup_table(spark.range(rows))._jdf.queryExecution().analyzed().toString() for rows in (10, 50_000)]
+    tables = [scratch.lookup_table(spark.range(rows)) for rows in (10, 50_000)]
+    plans = [table._jdf.queryExecution().analyzed().toString() for table in tables]
     assert ["broadcast" in plan for plan in plans] == [True, False]

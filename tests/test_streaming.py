@@ -6,7 +6,18 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import OVERPRICED, alert, at, lake_table, message, messages_table, payload, scored, trip, trips_table
+from tests.builders import (
+    OVERPRICED,
+    alert,
+    at,
+    lake_table,
+    message,
+    messages_table,
+    payload,
+    scored,
+    trip,
+    trips_table,
+)
 from tests.support import assert_same_rows, column, keyed, records, stated
 from tripsieve.forest.store import ModelStore
 from tripsieve.jobs.publish import start_publisher
@@ -16,9 +27,9 @@ from tripsieve.schema import SCORED_TRIP, TRIP
 from tripsieve.sources import folders
 from tripsieve.sources.dataset import SCORED_TRIPS, TRIPS, Dataset
 from tripsieve.sources.topics import FolderTopic, offsets_at
-from tripsieve.streaming import bursts, dedup, releases, totals, windows
+from tripsieve.streaming import bursts, dedup, releases, replay, totals, windows
 from tripsieve.streaming.detector import BatchReport, InvalidMessageError, Outputs, start_detector
-from tripsieve.streaming.replay import Replay
+from tripsieve.streaming.reconcile import reconcile
 from tripsieve.streaming.runs import Schedule
 
 
@@ -77,7 +88,8 @@ def state_rows(run) -> int:
 
 
 def test_each_message_reaches_the_lake_and_one_topic_or_the_rejects(spark, send, detect, outputs):
-    send(payload(trip_id="a"), payload(trip_id="b", **OVERPRICED), payload(trip_id="a"), message(3, b"\xff{", key=b"\x00k"))
+    garbled = message(3, b"\xff{", key=b"\x00k")
+    send(payload(trip_id="a"), payload(trip_id="b", **OVERPRICED), payload(trip_id="a"), garbled)
     assert detect() == [BatchReport(batch_id=0, total=3, anomalies=1, rejected=1, rate_pct=33.3)]
     lake = keyed(outputs.lake.read(spark), "msg_offset")
     assert {name: lake[1][name] for name in TRIP} == trip(trip_id="b", **OVERPRICED)
@@ -89,7 +101,7 @@ def test_each_message_reaches_the_lake_and_one_topic_or_the_rejects(spark, send,
     sent = records(wire.unpack(outputs.alerts.read(spark), SCORED_TRIP))
     assert sent == [{"msg_key": "b"} | {name: lake[1][name] for name in SCORED_TRIP}]
     assert column(outputs.normal.read(spark), "msg_key") == [b"a", b"a"]
-    reject = message(3, b"\xff{", key=b"\x00k") | {"reasons": "malformed", "batch_id": 0}
+    reject = garbled | {"reasons": "malformed", "batch_id": 0}
     assert records(outputs.rejects.read(spark)) == [reject]
     assert list(outputs.metrics.read(spark).first()) == [3, 1, 1, 33.3, 0]
 
@@ -104,7 +116,8 @@ def test_outputs_without_rows_are_not_touched(send, detect, folder):
 
 
 def test_no_valid_message_stops_the_detector(spark, send, detect, outputs):
-    payment_types = ["card", "CARD", "02", "a/b=50%", "..", "é", "e\u0301", "x" * 3000, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
+    payment_types = ["card", "CARD", "02", "a/b=50%", "..", "é", "e\u0301"]
+    payment_types += ["x" * 3000, "a\0b", "__HIVE_DEFAULT_PARTITION__"]
     extreme = payload(fare_amount=1.7e308, trip_distance=0, pickup_datetime="0001-01-01T00:00:00", payment_type="")
     send(*(payload(payment_type=text) for text in payment_types), extreme)
     detect()
@@ -128,6 +141,23 @@ def test_a_replayed_batch_is_stored_once_and_finished_ones_are_left_alone(spark,
     assert set(Path(folder, "out").rglob("*")) == files
 
 
+def test_reconciliation_finds_lost_doubled_and_stray_messages(spark, send, detect, topic, outputs):
+    send(payload(trip_id="a"), payload(trip_id="b"), None)
+    detect()
+    send(message(3, payload()), message(4, payload()))
+    outputs.rejects.write(wire.refused(wire.check(messages_table(spark, [message(2, None)]))), batch_id=9)
+    for target in (outputs.normal, outputs.alerts):
+        target.publish(messages_table(spark, [message(0, None, key=b"a")]))
+    assert set(map(tuple, reconcile(spark, topic, outputs).collect())) == {
+        ("stored", "as_expected", 3, False),
+        ("stored", "missing", 2, True),
+        ("stored", "repeated", 1, True),
+        ("routed", "as_expected", 2, False),
+        ("routed", "repeated", 1, False),
+        ("routed", "unknown", 1, True),
+    }
+
+
 def test_a_new_checkpoint_cannot_overwrite_an_old_lake(spark, send, detect, topic, forest, outputs, folder):
     send(payload())
     detect()
@@ -177,7 +207,8 @@ def test_a_running_detector_picks_up_a_streaming_publisher(spark, topic, forest,
 def test_dedup_follows_chains_across_restarts_and_forgets_old_trips(spark, send, topic, forest, schedule, folder):
     rng = random.Random(5)
     minutes = sorted(rng.randrange(0, 1500, 10) for _ in range(150))
-    feed = [(n, at(minutes=minute), rng.choice("abc"), rng.choice([at(), at(days=-400)])) for n, minute in enumerate(minutes)]
+    pickups = [at(), at(days=-400)]
+    feed = [(n, at(minutes=minute), rng.choice("abc"), rng.choice(pickups)) for n, minute in enumerate(minutes)]
     expected, last_seen = [], {}
     for offset, arrival, *key in feed:
         if tuple(key) not in last_seen or (arrival - last_seen[tuple(key)]).total_seconds() > 3600:
@@ -194,7 +225,7 @@ def test_dedup_follows_chains_across_restarts_and_forgets_old_trips(spark, send,
     assert state_rows(run) <= 3 * len(last_seen)
 
 
-def test_dedup_draws_the_line_at_exactly_an_hour_and_ignores_invalid_messages(spark, send, topic, forest, schedule, folder):
+def test_dedup_reaches_exactly_an_hour_and_ignores_invalid_messages(spark, send, topic, forest, schedule, folder):
     send(
         message(0, payload(tip_amount=-1), at(minutes=-1)),
         message(1, payload(), partition=1),
@@ -236,7 +267,8 @@ def test_a_late_alert_joins_two_bursts_and_a_repeat_counts_once(spark, schedule,
         return sorted(tuple(row.values())[1:] for row in records(bursts.read_bursts(spark, summaries)))
 
     first, middle, last, apart = at(), at(minutes=30), at(minutes=60), at(minutes=90, microseconds=1)
-    before = bursts_after(*(alert(pickup_datetime=time) for time in (first, last, apart)), scored(pickup_datetime=middle))
+    alerts = [alert(pickup_datetime=time) for time in (first, last, apart)]
+    before = bursts_after(*alerts, scored(pickup_datetime=middle))
     assert before == [(time, time, 1, -0.7) for time in (first, last, apart)]
     after = bursts_after(alert(pickup_datetime=middle), alert(anomaly_score=-0.9), alert())
     assert after == [(first, last, 3, -0.9), (apart, apart, 1, -0.7)]
@@ -258,7 +290,8 @@ def test_vendor_totals_survive_a_replayed_batch(spark, send, topic, forest, sche
 
 def test_slices_add_up_across_batches_however_late(spark, send, topic, forest, schedule, folder):
     table = totals.slice_table(f"{folder}/slices")
-    for batch in ([message(0, payload()), message(1, None, at(days=9))], [message(2, payload(**OVERPRICED), at(seconds=29))]):
+    late = message(2, payload(**OVERPRICED), at(seconds=29))
+    for batch in ([message(0, payload()), message(1, None, at(days=9))], [late]):
         send(*batch)
         totals.start_slice_counts(spark, topic, forest, table, schedule).wait()
     slices = sorted(tuple(row.values()) for row in records(totals.read_slices(spark, table)))
@@ -280,11 +313,12 @@ def test_each_message_gets_the_model_in_force_on_its_arrival(spark, send, topic,
 
 def test_a_replay_delivers_every_message_in_order_of_arrival(spark, data_dir):
     archive = Dataset(spark, data_dir).topic()
-    arrivals, replay, sizes = column(archive.read(spark), "broker_time"), Replay.by_arrival(spark, archive, 4), []
-    while replay.deliver_next():
-        delivered = column(replay.topic.read(spark), "broker_time")
-        assert delivered == arrivals[: len(delivered)]
-        sizes.append(len(delivered))
+    arrivals, sizes = column(archive.read(spark), "broker_time"), []
+    with replay.by_arrival(spark, archive, min_parts=4) as feed:
+        while feed.deliver_next():
+            delivered = column(feed.topic.read(spark), "broker_time")
+            assert delivered == arrivals[: len(delivered)]
+            sizes.append(len(delivered))
     assert (len(sizes), sizes[-1]) == (4, len(arrivals))
 
 

@@ -48,7 +48,9 @@ def test_validating_again_changes_nothing(mixed):
 def test_every_faulty_field_is_named_with_its_first_broken_rule(mixed):
     found = validation.broken_rules(mixed).select("row_id", "field_name", "broken_rule", "faults").collect()
     assert sorted(map(tuple, found)) == sorted(
-        (row_id, name, rule, len(changes)) for row_id, (changes, rule) in enumerate(INVALID, len(VALID)) for name in changes
+        (row_id, name, rule, len(changes))
+        for row_id, (changes, rule) in enumerate(INVALID, len(VALID))
+        for name in changes
     )
 
 
@@ -83,7 +85,9 @@ def test_only_lists_of_seven_finite_values_are_usable(spark):
 
 def test_new_ids_avoid_given_ids_that_look_like_them(spark):
     given = [None, None, "TXN-0000000000000001", "TXN-00000000000000000", "", "txn-a", "txn-a"]
-    ids = column(identifiers.with_trip_ids(trips_table(spark, [trip(trip_id=id_) for id_ in given])), "trip_id", "row_id")
+    trips = trips_table(spark, [trip(trip_id=trip_id) for trip_id in given])
+    assert column(identifiers.with_trip_ids(trips, min_digits=8), "trip_id", "row_id")[1] == "TXN-00000001"
+    ids = column(identifiers.with_trip_ids(trips), "trip_id", "row_id")
     assert ids == ["TXN-000000000000000000", "TXN-000000000000000001", *given[2:]]
 
 

@@ -49,7 +49,8 @@ def test_anything_but_one_json_object_is_malformed(spark):
 
 def test_a_value_of_the_wrong_type_spoils_only_its_own_field(spark):
     odd = ["1.5", "NaN", "-Infinity", "", True, [1.5], {"usd": 2}, None, NAN, INF, -INF, 2, 10**30, 'say "s" \\']
-    assert_decodes_like_python(spark, [payload(**{name: value}) for name in ("tip_amount", "vendor_id") for value in odd])
+    values = [payload(**{name: value}) for name in ("tip_amount", "vendor_id") for value in odd]
+    assert_decodes_like_python(spark, values)
 
 
 def test_only_exact_top_level_keys_count_and_the_last_one_wins(spark):
@@ -122,7 +123,8 @@ def test_filters_do_not_repeat_the_parsing(spark, data_dir, pick):
 
 def test_the_key_census_types_values_by_how_they_are_written(spark):
     values = [
-        b'{"a": "1", "b": NaN, "c": "NaN", "d": {"x": 1}, "e": "[1]", "f": [], "g": null, "h": false, "trip_id": "true"}',
+        b'{"a": "1", "b": NaN, "c": "NaN", "d": {"x": 1}, "e": "[1]", '
+        b'"f": [], "g": null, "h": false, "trip_id": "true"}',
         b'{"a": true, "a": 1, "": -Infinity, "\\u00e9": "x"}',
         b'{"a": 2}',
         *MALFORMED,

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.cli.options import (
+    DETECTOR_OUTPUT,
     Options,
     Parser,
     add_command,
+    detector_outputs,
     load_forest,
     model_option,
     open_topic,
@@ -20,10 +22,11 @@ from tripsieve.jobs import imports, rewrite
 from tripsieve.jobs import publish as publishing
 from tripsieve.jobs import train as training
 from tripsieve.jobs.backfill import Backfill
-from tripsieve.operators import detection, validation
+from tripsieve.operators import detection, sampling, validation
 from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources import exports, lake
 from tripsieve.sources.lake import VersionedLake
+from tripsieve.streaming import reconcile as reconciliation
 
 
 def add_commands(commands) -> None:
@@ -42,7 +45,8 @@ def add_commands(commands) -> None:
     parser.add_argument("--spike-rate", type=float, default=0.0, help="share of trips to turn into fare spikes")
 
     add_command(commands, score, trips_option, model_option, output_option)
-    add_command(commands, export_json, trips_option, output_option)
+    parser = add_command(commands, export_json, trips_option, output_option)
+    parser.add_argument("--limit", type=int, default=0, help="earliest trips to export; 0 for all")
     add_command(commands, import_json, output_option).add_argument("--files", required=True, help="folder to import")
 
     parser = add_command(commands, backfill, trips_option, model_option, output_option)
@@ -55,6 +59,9 @@ def add_commands(commands) -> None:
     parser = add_command(commands, merge, _lake_option, model_option, topic_options)
     parser.add_argument("--rejects", required=True, help="table for the invalid messages")
 
+    parser = add_command(commands, reconcile, topic_options)
+    parser.add_argument("--output", default=DETECTOR_OUTPUT, help="the detector's output folder")
+
     parser = add_command(commands, query)
     parser.add_argument("name", choices=list(QUERIES), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("--data", required=True, help="data folder")
@@ -88,7 +95,8 @@ def score(spark: SparkSession, options: Options) -> None:
 
 def export_json(spark: SparkSession, options: Options) -> None:
     """Write the valid trips as JSON lines."""
-    exports.write_json_lines(validation.valid_trips(read_trips(spark, options)), options.output)
+    trips = validation.valid_trips(read_trips(spark, options))
+    exports.write_json_lines(sampling.earliest(trips, options.limit) if options.limit else trips, options.output)
 
 
 def import_json(spark: SparkSession, options: Options) -> None:
@@ -128,6 +136,11 @@ def merge(spark: SparkSession, options: Options) -> None:
     rewrite.merge_messages(VersionedLake(options.lake), messages, load_forest(spark, options), options.rejects)
 
 
+def reconcile(spark: SparkSession, options: Options) -> None:
+    """Compare a detector's outputs with its input topic, to find lost or doubled messages."""
+    reconciliation.reconcile(spark, open_topic(options, options.input_topic), detector_outputs(options)).show()
+
+
 def query(spark: SparkSession, options: Options) -> None:
     """Run a ready-made query over a data folder."""
     result = QUERIES[options.name](spark, options.data)

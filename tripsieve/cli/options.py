@@ -11,6 +11,9 @@ from tripsieve.schema import ddl
 from tripsieve.sources import topics
 from tripsieve.sources.dataset import TRIPS
 from tripsieve.sources.topics import FolderTopic, KafkaTopic, Topic
+from tripsieve.streaming.detector import Outputs
+
+DETECTOR_OUTPUT = "data/output"
 
 Options = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -69,3 +72,8 @@ def open_topic(options: Options, name: str) -> Topic:
     if options.topics_dir:
         return FolderTopic(f"{options.topics_dir}/{name}", dict(options.topic_option))
     return KafkaTopic(name, options.broker, dict(options.topic_option))
+
+
+def detector_outputs(options: Options) -> Outputs:
+    alerts, normal = open_topic(options, options.alerts_topic), open_topic(options, options.normal_topic)
+    return Outputs.under(options.output, alerts, normal)

@@ -1,14 +1,18 @@
 """The commands that run a stream, until they are interrupted or, with ``--catch-up``, until the input is done."""
 
+import signal
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import SparkSession
 
 from tripsieve.cli.options import (
+    DETECTOR_OUTPUT,
     Options,
     Parser,
     add_command,
+    detector_outputs,
     load_forest,
     model_option,
     open_topic,
@@ -25,13 +29,13 @@ from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.dataset import TRIPS
 from tripsieve.sources.topics import FolderTopic, Topic, offsets_at
 from tripsieve.streaming import bursts, dedup, progress, releases, totals, windows
-from tripsieve.streaming.detector import Outputs, start_detector, start_quarantine
+from tripsieve.streaming.detector import start_detector, start_quarantine
 from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, Schedule
 
 
 def add_commands(commands) -> None:
     parser = add_command(commands, detect, model_option, topic_options, _schedule_options)
-    parser.add_argument("--output", default="data/output", help="folder of the lake, rejects, metrics and progress")
+    parser.add_argument("--output", default=DETECTOR_OUTPUT, help="folder of the lake, rejects, metrics and progress")
     parser.add_argument("--strict", action="store_true", help="stop at an invalid message instead of setting it aside")
     start = parser.add_mutually_exclusive_group()
     start.add_argument("--starting-offsets", default="latest", choices=["earliest", "latest"], help="for a new stream")
@@ -48,8 +52,7 @@ def add_commands(commands) -> None:
 def detect(spark: SparkSession, options: Options) -> None:
     """Check and score the input topic, store every trip in the lake, and route it to an output topic."""
     forest, topic = load_forest(spark, options), _source(spark, options, options.input_topic)
-    alerts, normal = open_topic(options, options.alerts_topic), open_topic(options, options.normal_topic)
-    outputs = Outputs.under(options.output, alerts, normal)
+    outputs = detector_outputs(options)
     start = offsets_at(topic.read(spark), options.starting_time) if options.starting_time else options.starting_offsets
     run = start_detector(spark, topic, forest, outputs, _schedule(options), start=start, strict=options.strict)
     with _until_interrupted(run):
@@ -132,8 +135,16 @@ def _wait(run: Run) -> None:
 
 @contextmanager
 def _until_interrupted(run: Run) -> Iterator[None]:
+    """Stop the stream on SIGINT or SIGTERM. A batch that is cut short is replayed at the next start."""
+
+    def stop(*_: object) -> None:
+        # The interrupted thread is in the middle of a call to the JVM and cannot make another.
+        Thread(target=run.query.stop).start()
+
+    earlier = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
-        with suppress(KeyboardInterrupt):
-            yield
+        yield
     finally:
         run.query.stop()
+        for number, handler in earlier.items():
+            signal.signal(number, handler)

@@ -69,7 +69,7 @@ def describe_leaves(nodes: pa.Table, width: int) -> Leaves:
         children = np.concatenate([left, right])
         parents = children[~is_leaf[children]]
     kept = by_address[(reached & is_leaf & (above < up_to).all(axis=1))[by_address]]
-    path_length = column["node_depth"][kept] + expected_depth(size[kept])
+    path_length = column["node_depth"][kept] + np.rint(expected_depth(size[kept]) / _UNIT) * _UNIT
     return Leaves(tree_no[kept], node_no[kept], path_length, above[kept], up_to[kept], credit[kept])
 
 

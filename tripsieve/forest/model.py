@@ -1,7 +1,7 @@
 """The settings of a fit, and the fitted forest."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from tripsieve.functions.draws import DEFAULT_SEED
 from tripsieve.schema import NODE
 
 # Forests are broadcast. Their size follows from their settings and not from the data, and no
-# forest with more nodes than this (32 MB) is fitted or loaded.
+# forest with more nodes than this (32 MB) is fitted.
 MAX_NODES = 1_000_000
 
 
@@ -73,11 +73,6 @@ class Forest:
     def leaves(self) -> pa.Table:
         return self.nodes.filter(pc.field("feature_no").is_null() | pc.field("split_value").is_null())
 
-    def first_trees(self, count: int) -> "Forest":
-        """The forest of the ``count`` lowest-numbered trees (all, if fewer), with the same threshold."""
-        numbers = pc.unique(self.nodes["tree_no"]).sort()[:count]
-        return replace(self, nodes=self.nodes.filter(pc.field("tree_no").isin(numbers)), n_trees=len(numbers))
-
     def require_fitted(self) -> "Forest":
         """Return the forest if it has all its trees and a threshold."""
         roots = self.nodes.filter(pc.field("node_no") == 1).num_rows

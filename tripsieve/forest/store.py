@@ -18,6 +18,9 @@ NODES_TABLE = "forest_nodes.parquet"
 # The most model descriptions that are read from one folder.
 MAX_VERSIONS = 100_000
 
+# The most nodes that are loaded, and so broadcast, at once: some 600 forests of the default size.
+MAX_LOADED_NODES = 4 * MAX_NODES
+
 
 class ModelStore:
     """The versions of a model in one folder; a higher ``model_id`` is newer."""
@@ -52,13 +55,11 @@ class ModelStore:
         return self._require_some(versions)
 
     def load(self, versions: Sequence[Row]) -> list[Forest]:
-        """Fetch the trees of some ``versions``, never more than ``MAX_NODES`` nodes at a time."""
+        """Fetch the trees of some ``versions``."""
         wanted = self._nodes().where(F.col("model_id").isin([version.model_id for version in versions]))
-        nodes = wanted.limit(MAX_NODES + 1).toArrow()
-        if len(nodes) > MAX_NODES:
-            if len(versions) == 1:
-                raise ModelError(f"Model {versions[0].model_id} has more than {MAX_NODES} nodes")
-            return [forest for version in versions for forest in self.load([version])]
+        nodes = wanted.limit(MAX_LOADED_NODES + 1).toArrow()
+        if len(nodes) > MAX_LOADED_NODES:
+            raise ModelError(f"These models have more than {MAX_LOADED_NODES} nodes; load fewer versions at a time")
         return [
             Forest(
                 nodes.filter(pc.field("model_id") == version.model_id).select(list(NODE)), **version.asDict()

@@ -10,7 +10,7 @@ from tripsieve.forest.model import Forest
 from tripsieve.functions.times import month_start
 from tripsieve.operators import detection, validation
 from tripsieve.schema import SCORED_TRIP, Layout
-from tripsieve.sources import folders, lake
+from tripsieve.sources import folders, lake, splits
 from tripsieve.sources.literals import small_table
 
 log = logging.getLogger(__name__)
@@ -59,8 +59,10 @@ class Backfill:
             rows = _scored_months(trips, forest, [month]).drop("pickup_month")
             lake.writer(rows).option("partitionOverwriteMode", "static").save(self._month_path(month), mode="overwrite")
         if fresh := sorted(set(months) - set(begun)):
-            rows = _scored_months(trips, forest, fresh)
-            lake.writer(rows, ["pickup_month", "payment_type"]).save(self.lake_path, mode="append")
+            # There is nothing to replace here, but an append would also commit the finished tasks
+            # that a crashed run has left behind.
+            writer = lake.writer(_scored_months(trips, forest, fresh), ["pickup_month", "payment_type"])
+            writer.option("partitionOverwriteMode", "dynamic").save(self.lake_path, mode="overwrite")
         entries = small_table(self._spark, [[month] for month in months], {"month": "string"})
         entries.select(F.col("month").cast("date")).coalesce(1).write.parquet(self._ledger_path, mode="append")
         log.info("Finished %s", ", ".join(months))
@@ -87,4 +89,4 @@ def _scored_months(trips: DataFrame, forest: Forest, months: Sequence[str]) -> D
     # The plain range lets the scan skip the files of other months.
     in_range = trips.where((pickup >= start) & (pickup < end)).withColumn("pickup_month", month_start(pickup))
     chosen = in_range.where(F.array_contains(days, F.col("pickup_month")))
-    return detection.score_trips(validation.valid_trips(chosen), forest).select(*HISTORY)
+    return detection.score_trips(splits.spread(validation.valid_trips(chosen), ["row_id"]), forest).select(*HISTORY)

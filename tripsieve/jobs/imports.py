@@ -12,7 +12,7 @@ IMPORTED: Layout = {"file_name": "string", "item_no": "int", **TRIP, "is_valid":
 
 
 def import_files(files: DataFrame, trips_path: str, broken_path: str) -> DataFrame:
-    """Append the trips of rows of ``file_name`` and ``file_text`` to a table, and return that table.
+    """Write the trips in rows of ``file_name`` and ``file_text`` as a new table, and return that table.
 
     A file that is not one JSON array of objects gives no trips and is listed at ``broken_path``.
     Trips that break the record's rules are kept and marked.
@@ -20,6 +20,6 @@ def import_files(files: DataFrame, trips_path: str, broken_path: str) -> DataFra
     sized = files.withColumn("file_bytes", F.octet_length("file_text"))
     with cached(wire.coerce(wire.decode_arrays(sized, F.col("file_text")).drop("file_text"))) as parsed:
         trips = parsed.where("item_no IS NOT NULL").withColumn("is_valid", validation.is_valid(id_required=True))
-        trips.select(*IMPORTED).write.parquet(trips_path, mode="append")
-        parsed.where("malformed").select("file_name", "file_bytes").write.parquet(broken_path, mode="append")
+        trips.select(*IMPORTED).write.parquet(trips_path)
+        parsed.where("malformed").select("file_name", "file_bytes").write.parquet(broken_path)
     return folders.read_parquet(files.sparkSession, trips_path, IMPORTED)

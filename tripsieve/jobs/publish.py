@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripsieve.functions.draws import DEFAULT_SEED
-from tripsieve.operators import detection, identifiers, injection, ordering, validation, wire
+from tripsieve.operators import detection, identifiers, injection, sampling, validation, wire
+from tripsieve.sources import splits
+from tripsieve.sources.scratch import cached
 from tripsieve.sources.topics import Topic
 from tripsieve.streaming.runs import Run, Schedule
 
@@ -25,8 +27,7 @@ def outgoing_trips(
     """
     chosen = validation.valid_trips(identifiers.with_trip_ids(trips))
     if limit:
-        first = ordering.first_rows(chosen, limit, "pickup_datetime", "row_id", "send_no")
-        chosen = first.withColumn("send_no", F.col("send_no") + 1)
+        chosen = sampling.earliest(chosen, limit).withColumn("send_no", F.col("place") + 1)
     return injection.inject_fare_spikes(chosen, spike_rate, seed) if spike_rate else chosen
 
 
@@ -40,11 +41,16 @@ def publish(outgoing: DataFrame, topic: Topic) -> int:
 
 def start_publisher(trips: DataFrame, topic: Topic, schedule: Schedule, spike_rate: float = 0.0) -> Run:
     """Publish a stream of raw trips as they come, each at least once."""
-    return Run(trips, lambda batch, _: publish(outgoing_trips(batch, 0, spike_rate), topic), schedule)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            publish(outgoing_trips(rows, limit=0, spike_rate=spike_rate), topic)
+
+    return Run(trips, handle, schedule)
 
 
 def route(scored: DataFrame, alerts: Topic, normal: Topic) -> None:
     """Send each scored row, with all its columns, to one of the topics. A topic without rows is not touched."""
     for topic, rows in ((alerts, detection.anomalies(scored)), (normal, detection.normals(scored))):
         if not rows.isEmpty():
-            topic.publish(wire.encode(rows, rows.columns))
+            topic.publish(wire.encode(splits.spread(rows), rows.columns))

@@ -1 +1 @@
-"""Judge, inspect and improve detectors on trips."""
+"""Evaluate, inspect and improve detectors on trips."""

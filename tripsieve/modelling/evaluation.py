@@ -12,6 +12,9 @@ from tripsieve.operators.injection import NORMAL
 from tripsieve.sources.literals import small_table
 from tripsieve.sources.scratch import stored
 
+# Distinct scores are ranked in this many stretches of equal width.
+SCORE_BUCKETS = 1 << 15
+
 
 def labelled(matrix: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows that have a decided ``label`` under their ``row_id``."""
@@ -46,10 +49,10 @@ def ranking_quality(scored: DataFrame, model_ids: Iterable[int]) -> DataFrame:
         F.count_if(positive).alias("hits"), F.count_if(~positive).alias("misses")
     )
     running = ordering.with_running_totals(
-        stored(steps).withColumn("bucket", F.floor(F.col("anomaly_score") * ordering.MAX_BUCKETS)),
+        stored(steps),
         {"hits_so_far": F.col("hits"), "misses_so_far": F.col("misses")},
         order=["anomaly_score"],
-        bucket="bucket",
+        bucket=F.floor(F.col("anomaly_score") * SCORE_BUCKETS),
         by=["model_id"],
     )
     sums = running.groupBy("model_id").agg(

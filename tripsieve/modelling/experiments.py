@@ -19,7 +19,10 @@ from tripsieve.sources.scratch import stored
 
 
 def fit_and_flag(
-    matrix: DataFrame, keep: Sequence[str], settings: ForestSettings = training.DEFAULTS, fit_on: DataFrame | None = None
+    matrix: DataFrame,
+    keep: Sequence[str],
+    settings: ForestSettings = training.DEFAULTS,
+    fit_on: DataFrame | None = None,
 ) -> DataFrame:
     """Grow a forest on the matrix (or on ``fit_on``) and flag the strangest share of the matrix, scoring it once.
 
@@ -31,7 +34,9 @@ def fit_and_flag(
     return scoring.flag(scored.withColumn("threshold", F.lit(threshold)), threshold)
 
 
-def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
+def refit_without_anomalies(
+    matrix: DataFrame, fits: int = 4, settings: ForestSettings = training.DEFAULTS
+) -> DataFrame:
     """Fit repeatedly, each time without the rows that the previous forest flagged.
 
     Anomalies in the training data mask their own kind. Every forest scores all rows, so a row

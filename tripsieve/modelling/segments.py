@@ -13,7 +13,7 @@ from tripsieve.sources.scratch import lookup_table, stored
 
 
 def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
-    """Judge each vendor's trips by a forest fitted on them alone, and save all forests in a new ``folder``.
+    """Score each vendor's trips by a forest fitted on them alone, and save all forests in a new ``folder``.
 
     Vendors with too few trips to fill a tree's sample share a forest that is fitted, and
     calibrated, on all trips. In the saved ``nodes`` and ``thresholds`` its ``forest_vendor`` is null.
@@ -39,10 +39,10 @@ def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = tr
     ).write.parquet(f"{folder}/thresholds")
 
     used = scores.join(large, "vendor_id", "left").where("isnull(forest_vendor) = isnull(population)")
-    judged = join_groups(used, limits, ["forest_vendor"]).selectExpr(
+    verdicts = join_groups(used, limits, ["forest_vendor"]).selectExpr(
         "row_id", "vendor_id", "forest_vendor IS NOT NULL AS own_model", "anomaly_score", "threshold"
     )
-    return scoring.flag(judged, F.col("threshold"))
+    return scoring.flag(verdicts, F.col("threshold"))
 
 
 def monthly_backtest(matrix: DataFrame, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
@@ -53,14 +53,15 @@ def monthly_backtest(matrix: DataFrame, settings: ForestSettings = training.DEFA
     trainable = lookup_table(months.where("population >= 2").join(preceding, "forest_month", "left_semi"))
     forests = grow_by_group(by_month, "row_id", "forest_month", trainable, settings)
 
-    # A trip meets its own month's forest to set that threshold, and the previous one to be judged.
+    # A trip meets its own month's forest to set that threshold, and the previous one for its verdict.
     both = F.explode(F.array("pickup_month", F.add_months("pickup_month", -1))).alias("forest_month")
     scores = stored(forests.score(matrix.select("row_id", "pickup_month", *FEATURES, both), "row_id", "pickup_month"))
     own_month = F.col("forest_month") == F.col("pickup_month")
-    limits = quantiles(scores.where(own_month), "anomaly_score", {"threshold": settings.contamination}, ["forest_month"])
-    judged = (
+    training_scores = scores.where(own_month)
+    limits = quantiles(training_scores, "anomaly_score", {"threshold": settings.contamination}, ["forest_month"])
+    verdicts = (
         scores.where(~own_month)
         .join(lookup_table(limits), "forest_month")
         .selectExpr("row_id", "pickup_month", "n AS training_trips", "anomaly_score", "threshold")
     )
-    return scoring.flag(judged, F.col("threshold"))
+    return scoring.flag(verdicts, F.col("threshold"))

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring
 from tripsieve.forest.model import Forest
 from tripsieve.operators.injection import NORMAL
 from tripsieve.operators.quantiles import quantiles
+from tripsieve.sources import splits
 from tripsieve.sources.literals import small_table
 from tripsieve.sources.scratch import stored
 
@@ -51,7 +52,7 @@ def contamination_sweep(
     found = quantiles(scores, "anomaly_score", {f"p{percent}": percent / 100 for percent in percents}).first()
     positive = F.col("label") != NORMAL
 
-    def setting(percent: int):
+    def setting(percent: int) -> Column:
         threshold = F.lit(found[f"p{percent}"] if found else None).cast("double")
         flagged = F.col("anomaly_score") < threshold
         return F.struct(
@@ -76,8 +77,6 @@ def estimated_thresholds(
     matrix: DataFrame, forest: Forest, by: str, contamination: float = 0.05, accuracy: int = 5000
 ) -> DataFrame:
     """A one-scan estimate of the threshold per group and (null group) overall, off by 1 / ``accuracy`` in rank."""
-    return (
-        matrix.select(by, scoring.score(forest).alias("anomaly_score"))
-        .rollup(by)
-        .agg(F.count("*").alias("trips"), F.percentile_approx("anomaly_score", contamination, accuracy).alias("threshold"))
-    )
+    scores = splits.gathered_for_sketches(matrix.select(by, scoring.score(forest).alias("anomaly_score")))
+    estimate = F.percentile_approx("anomaly_score", contamination, accuracy)
+    return scores.rollup(by).agg(F.count("*").alias("trips"), estimate.alias("threshold"))

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ID_PREFIX = "TXN-"
-_KEY_DIGITS = 16
 
 
-def with_trip_ids(trips: DataFrame, key: str = "row_id") -> DataFrame:
+def with_trip_ids(trips: DataFrame, key: str = "row_id", min_digits: int = 16) -> DataFrame:
     """Replace each null ``trip_id`` by ``TXN-`` and the row's unique integer key in hexadecimal.
 
     Random digits would collide sooner or later. These cannot collide with each other, and they
     are padded to a length that no given id of the same form has, so they miss those too. It takes
-    a scan of the id column and no shuffle of the trips.
+    a scan of two columns and no shuffle of the trips.
     """
-    trip_id = F.col("trip_id")
-    digits = F.octet_length(trip_id) - len(ID_PREFIX)
-    lookalikes = trips.where((digits >= _KEY_DIGITS) & trip_id.rlike(rf"\A{ID_PREFIX}[0-9A-F]+\z"))
-    taken = set(lookalikes.agg(F.collect_set(digits)).first()[0])
-    width = next(width for width in count(_KEY_DIGITS) if width not in taken)
-    new_id = F.concat(F.lit(ID_PREFIX), F.lpad(F.hex(F.col(key).cast("bigint")), width, "0"))
-    return trips.withColumn("trip_id", F.coalesce(trip_id, new_id))
+    trip_id, key_digits = F.col("trip_id"), F.hex(F.col(key).cast("bigint"))
+    length = F.octet_length(trip_id) - len(ID_PREFIX)
+    is_lookalike = (length >= min_digits) & trip_id.rlike(rf"\A{ID_PREFIX}[0-9A-F]+\z")
+    taken, needed = trips.agg(
+        F.collect_set(F.when(is_lookalike, length)), F.max(F.when(trip_id.isNull(), F.length(key_digits)))
+    ).first()
+    width = next(width for width in count(max(min_digits, needed or 0)) if width not in taken)
+    return trips.withColumn("trip_id", F.coalesce(trip_id, F.concat(F.lit(ID_PREFIX), F.lpad(key_digits, width, "0"))))

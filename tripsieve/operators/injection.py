@@ -57,7 +57,8 @@ def inject(
     def new_values(pattern: Pattern) -> Column:
         dropoff = F.col("dropoff_datetime")
         if pattern.minutes:
-            dropoff = F.timestamp_add("MINUTE", draws.whole_between(draw["minutes"], *pattern.minutes), "pickup_datetime")
+            minutes = draws.whole_between(draw["minutes"], *pattern.minutes)
+            dropoff = F.timestamp_add("MINUTE", minutes, "pickup_datetime")
         return F.struct(
             F.lit(pattern.label).alias("label"),
             dropoff.alias("dropoff"),

@@ -1,13 +1,11 @@
 """Numbering and running totals over whole tables, without sending the rows through one task.
 
-The order is cut into a bounded number of consecutive buckets. Each bucket is summed on its own,
-and only the bucket totals meet in one place to give every bucket its starting value.
+The order is cut into consecutive buckets of bounded size. Each bucket is summed on its own, and
+the buckets' sums give every bucket its starting value.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,60 +14,55 @@ from tripsieve.operators.joins import join_groups
 from tripsieve.sources import splits
 from tripsieve.sources.scratch import stored
 
-MAX_BUCKETS = 1 << 16
+# The most bucket sums that are added up in one task and broadcast.
+BROADCAST_BUCKETS = 250_000
+
+# Consecutive integers are bucketed by all but so many of their lowest bits.
+BUCKET_BITS = 13
 
 # The most rows that first_rows sorts in a single task.
 TOP_ROWS = 250_000
 
 
-def bucket_count(df: DataFrame) -> int:
-    """Enough buckets to load the session's shuffle partitions evenly."""
-    return min(16 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-
-
-def with_range_bucket(df: DataFrame, value: Column, buckets: int, name: str) -> DataFrame:
-    """Add a bucket number that never falls as ``value`` rises; the buckets are about equally full."""
-    values = df.withColumn("_value", value.cast("double"))
-    cuts = values.approxQuantile("_value", [step / buckets for step in range(1, buckets)], 0.1 / buckets)
-    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_value", outputCol=name).transform(values)
-    return bucketed.withColumn(name, F.col(name).cast("int")).drop("_value")
-
-
 def with_running_totals(
-    df: DataFrame, totals: Mapping[str, Column], *, order: Sequence[str], bucket: str, by: Sequence[str] = ()
+    df: DataFrame, totals: Mapping[str, Column], *, order: Sequence[str], bucket: Column, by: Sequence[str] = ()
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the group's rows up to and including this one.
 
-    ``bucket`` names a column that never falls along ``order``. One row per group and bucket is
-    broadcast, so the number of groups must not grow with the data.
+    ``bucket`` is an integer that never falls along ``order``. The input is read twice and shuffled
+    once. If there are too many buckets for one task, their sums get running totals in the same way.
     """
-    keys = [*by, bucket]
-    earlier_buckets = Window.partitionBy(*by).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    within_bucket = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    starts = (
-        df.groupBy(*keys)
-        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
-        .select(*keys, *(F.zeroifnull(F.sum(name).over(earlier_buckets)).alias(name) for name in totals))
-    )
-    local = df.withColumns({f"_{name}": F.sum(amount).over(within_bucket) for name, amount in totals.items()})
+    keys, rows = [*by, "_bucket"], df.withColumn("_bucket", F.zeroifnull(bucket).cast("bigint"))
+    amounts = {name: F.col(f"_sum_{name}") for name in totals}
+    sums = stored(rows.groupBy(*keys).agg(*(F.sum(amount).alias(f"_sum_{name}") for name, amount in totals.items())))
+    count, low, high = sums.agg(F.count("*"), F.min("_bucket"), F.max("_bucket")).first()
+    if count <= BROADCAST_BUCKETS:
+        ends = F.broadcast(_summed_within(sums, amounts, by, ["_bucket"]))
+    elif high - low < BROADCAST_BUCKETS:
+        ends = _summed_within(sums, amounts, by, ["_bucket"])
+    else:
+        wider = F.shiftright("_inner", BUCKET_BITS)
+        inner = sums.withColumnRenamed("_bucket", "_inner")
+        ends = with_running_totals(inner, amounts, order=["_inner"], bucket=wider, by=by)
+        ends = ends.withColumnRenamed("_inner", "_bucket")
+    starts = ends.select(*keys, *((F.col(name) - amounts[name]).alias(f"_start_{name}") for name in totals))
     return (
-        join_groups(local, F.broadcast(starts), keys)
-        .withColumns({name: F.col(name) + F.col(f"_{name}") for name in totals})
-        .drop(*(f"_{name}" for name in totals))
+        join_groups(_summed_within(rows, totals, keys, order), starts, keys)
+        .withColumns({name: F.col(name) + F.col(f"_start_{name}") for name in totals})
+        .select(*df.columns, *totals)
     )
 
 
 def numbered_by_key(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add each row's place, from 0, in the order of a unique numeric ``key``."""
-    return _numbered(with_range_bucket(df, F.col(key), bucket_count(df), "_bucket"), [key], name)
+    """Add each row's place, from 0, in the order of a unique integer ``key``."""
+    return _numbered(df, [key], F.shiftright(key, BUCKET_BITS), name)
 
 
 def shuffled(df: DataFrame, key: str, name: str, seed: int = draws.DEFAULT_SEED) -> DataFrame:
     """Add each row's place, from 0, in a random order fixed by ``seed`` and the unique ``key``."""
-    draw = draws.uniform(seed, "shuffle", key)
-    bucketed = df.withColumns({"_draw": draw, "_bucket": F.floor(draw * bucket_count(df))})
-    return _numbered(bucketed, ["_draw", key], name).drop("_draw")
+    buckets = 64 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = df.withColumn("_draw", draws.uniform(seed, "shuffle", key))
+    return _numbered(drawn, ["_draw", key], F.floor(F.col("_draw") * buckets), name).drop("_draw")
 
 
 def first_rows(df: DataFrame, limit: int, lead: str, key: str, name: str) -> DataFrame:
@@ -83,24 +76,29 @@ def first_rows(df: DataFrame, limit: int, lead: str, key: str, name: str) -> Dat
         candidates = df if splits.at_most(df, TOP_ROWS // limit) else _within_reach(df, limit, lead, key)
         top = candidates.orderBy(lead, key).limit(limit)
         return top.withColumn(name, (F.row_number().over(Window.orderBy(lead, key)) - 1).cast("bigint"))
+    candidates = _within_reach(df, limit, lead, key) if limit else df
     # Range boundaries come from a sample, so they are fixed by storing the rows before counting them.
-    ranges = stored(df.repartitionByRange(lead, key).withColumn("_bucket", F.spark_partition_id()))
-    numbered = _numbered(ranges, [lead, key], name)
+    ranges = stored(candidates.repartitionByRange(lead, key).withColumn("_range", F.spark_partition_id()))
+    numbered = _numbered(ranges, [lead, key], F.col("_range"), name).drop("_range")
     return numbered.where(F.col(name) < limit) if limit else numbered
 
 
 def _within_reach(df: DataFrame, limit: int, lead: str, key: str) -> DataFrame:
-    """Leave out rows that cannot be among the first ``limit``.
+    """Leave out most rows that cannot be among the first ``limit``.
 
-    A plain top-k sends ``limit`` rows from every input partition to one task. If the rows are
-    dealt into piles, the ``limit`` lowest pile minima are ``limit`` different rows, so nothing
-    beyond the last of them is needed.
+    A plain top-k sends ``limit`` rows from every input partition to one task. If the rows are dealt
+    into ``limit`` piles, the piles' minima are that many different rows, so nothing beyond the
+    greatest of them is needed. About ``limit * ln(limit)`` rows remain.
     """
-    minima = df.groupBy(F.pmod(F.xxhash64(key), F.lit(2 * limit))).agg(F.min(lead).alias(lead))
-    piles, reach = minima.orderBy(lead).limit(limit).agg(F.count("*"), F.max(lead).cast("string")).first()
+    minima = df.groupBy(F.pmod(F.xxhash64(key), F.lit(limit))).agg(F.min(lead).alias(lead))
+    piles, reach = minima.agg(F.count("*"), F.max(lead).cast("string")).first()
     return df.where(F.col(lead) <= F.lit(reach).cast(df.schema[lead].dataType)) if piles == limit else df
 
 
-def _numbered(bucketed: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    counted = with_running_totals(bucketed, {name: F.lit(1)}, order=order, bucket="_bucket")
-    return counted.withColumn(name, F.col(name) - 1).drop("_bucket")
+def _summed_within(df: DataFrame, totals: Mapping[str, Column], by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.withColumns({name: F.sum(amount).over(so_far) for name, amount in totals.items()})
+
+
+def _numbered(df: DataFrame, order: Sequence[str], bucket: Column, name: str) -> DataFrame:
+    return with_running_totals(df, {name: F.lit(1)}, order=order, bucket=bucket).withColumn(name, F.col(name) - 1)

@@ -1,4 +1,4 @@
-"""Seeded samples of valid trips for training and for demonstration files."""
+"""Selections of valid trips: the earliest for a trial load, and seeded samples for training."""
 
 import random
 
@@ -11,6 +11,11 @@ from tripsieve.operators import features, injection, ordering
 from tripsieve.sources.scratch import stored
 
 
+def earliest(trips: DataFrame, limit: int, key: str = "row_id") -> DataFrame:
+    """The ``limit`` trips with the earliest pickup, ties to the lower ``key``, each with its ``place`` from 0."""
+    return ordering.first_rows(trips, limit, "pickup_datetime", key, "place")
+
+
 def draw_rows(df: DataFrame, size: int, seed: int = DEFAULT_SEED, key: str = "row_id") -> DataFrame:
     """Draw ``size`` rows (all, if fewer) uniformly and without replacement, numbered by ``draw_no``."""
     if size < 1:

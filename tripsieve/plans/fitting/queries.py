@@ -35,7 +35,8 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's place in a repeatable random order of the whole trips table."""
-    return ordering.shuffled(Dataset(spark, data_dir).table("trips").select("row_id", "trip_id"), "row_id", "shuffle_no")
+    trips = Dataset(spark, data_dir).table("trips")
+    return ordering.shuffled(trips.select("row_id", "trip_id"), "row_id", "shuffle_no")
 
 
 def forest_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,8 @@ def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pattern_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's anomaly pattern, as predicted from the labelled trips before ``HOLDOUT_FROM``."""
-    matrix = inputs.trip_matrix(spark, data_dir, "pickup_datetime").join(inputs.labels(spark, data_dir), "row_id", "left")
+    labels = inputs.labels(spark, data_dir)
+    matrix = inputs.trip_matrix(spark, data_dir, "pickup_datetime").join(labels, "row_id", "left")
     early = F.col("pickup_datetime") < F.lit(HOLDOUT_FROM).cast("timestamp_ntz")
     split = F.when(F.isnull("label"), "unlabelled").when(early, "train").otherwise("test")
     predicted = patterns.predict_labels(matrix, F.isnotnull("label") & early)

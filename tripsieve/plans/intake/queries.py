@@ -85,7 +85,7 @@ def route_scored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the alert and normal topics from the lake, and return what both hold."""
     folder = new_folder(spark, "route")
     topics = {name: FolderTopic(f"{folder}/{name}") for name in (ALERTS_TOPIC, NORMAL_TOPIC)}
-    publish.route(Dataset(spark, data_dir).spread("scored_trips"), topics[ALERTS_TOPIC], topics[NORMAL_TOPIC])
+    publish.route(Dataset(spark, data_dir).table("scored_trips"), topics[ALERTS_TOPIC], topics[NORMAL_TOPIC])
     alerts, normal = (
         wire.unpack(topic.read(spark), SCORED_TRIPS).select(F.lit(name).alias("topic"), "*")
         for name, topic in topics.items()

@@ -1,6 +1,7 @@
 -- The fares far from their route's median.
 -- uses: pickup_cells
-SELECT trip_id, pickup_datetime, fare_amount, is_anomaly, route_trips, route_median, fare_amount / route_median AS fare_ratio
+SELECT trip_id, pickup_datetime, fare_amount, is_anomaly, route_trips, route_median,
+    fare_amount / route_median AS fare_ratio
 FROM (
     SELECT *, count(*) OVER route AS route_trips,
         (quantile_disc(fare_amount, 0.5) OVER route - quantile_disc(-fare_amount, 0.5) OVER route) / 2 AS route_median

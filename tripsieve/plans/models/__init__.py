@@ -1 +1 @@
-"""Scoring with stored models, and judging them."""
+"""Scoring with stored models, and evaluating them."""

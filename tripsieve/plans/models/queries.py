@@ -1,4 +1,4 @@
-"""Queries that score with the data folder's stored models, or judge them. "The model" is the newest."""
+"""Queries that score with the data folder's stored models, or evaluate them. "The model" is the newest."""
 
 from pyspark.sql import DataFrame, SparkSession
 

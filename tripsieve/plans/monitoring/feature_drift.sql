@@ -19,7 +19,8 @@ counts AS (
     FROM readings JOIN totals USING (feature_name)
     GROUP BY ALL),
 shares AS (
-    SELECT *, (coalesce(in_base, 0) + 0.5) / (base_trips + 5) AS base, (coalesce(in_feed, 0) + 0.5) / (feed_trips + 5) AS feed
+    SELECT *, (coalesce(in_base, 0) + 0.5) / (base_trips + 5) AS base,
+        (coalesce(in_feed, 0) + 0.5) / (feed_trips + 5) AS feed
     FROM (SELECT * FROM totals, range(10) AS bins(bin)) LEFT JOIN counts USING (feature_name, bin))
 SELECT feature_name, base_trips, feed_trips, base_mean, feed_mean, sum((feed - base) * ln(feed / base)) AS psi
 FROM shares

@@ -5,6 +5,7 @@ trusting it with a live feed.
 """
 
 import math
+from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,10 @@ from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.dataset import Dataset
 from tripsieve.sources.scratch import new_folder, stored
 from tripsieve.sources.topics import TRIPS_TOPIC, FolderTopic, offsets_at
-from tripsieve.streaming import bursts, dedup, progress, releases, totals, windows
+from tripsieve.streaming import bursts, dedup, progress, releases, replay, totals, windows
 from tripsieve.streaming.detector import BatchReport, InvalidMessageError, Outputs, start_detector, start_quarantine
-from tripsieve.streaming.replay import Replay
-from tripsieve.streaming.runs import Schedule
+from tripsieve.streaming.reconcile import reconcile
+from tripsieve.streaming.runs import Run, Schedule
 
 REPLAY_FROM = "2025-06-13 00:00:00"
 
@@ -47,20 +48,28 @@ def detect_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.lake.read(spark).drop("batch_id")
 
 
+def reconcile_detector_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the detector, then check that every message was stored once and every trip reached its topic."""
+    folder, topic = new_folder(spark, "detector"), Dataset(spark, data_dir).topic()
+    outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
+    start_detector(spark, topic, forest, outputs, Schedule.catch_up(folder)).wait()
+    return reconcile(spark, topic, outputs)
+
+
 def resume_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the detector at the worst moment, let more messages arrive, restart it, and return its lake."""
     folder = new_folder(spark, "detector")
     outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
-    replay = Replay.by_arrival(spark, Dataset(spark, data_dir).topic())
 
     def stop(report: BatchReport) -> None:
         raise PlannedStop(f"Stopping on purpose after writing batch {report.batch_id}")
 
-    replay.deliver_next()
-    with suppress(PlannedStop):
-        start_detector(spark, replay.topic, forest, outputs, schedule, on_batch=stop).wait()
-    replay.deliver_rest()
-    start_detector(spark, replay.topic, forest, outputs, schedule).wait()
+    with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
+        feed.deliver_next()
+        with suppress(PlannedStop):
+            start_detector(spark, feed.topic, forest, outputs, schedule, on_batch=stop).wait()
+        feed.deliver_rest()
+        start_detector(spark, feed.topic, forest, outputs, schedule).wait()
     return outputs.lake.read(spark).select(*ADDRESS, "trip_id", *VERDICT)
 
 
@@ -83,11 +92,12 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "quarantine")
     rejects = BatchTable(f"{folder}/rejects", REJECTED_MESSAGE)
     start_quarantine(spark, Dataset(spark, data_dir).topic(), rejects, Schedule.catch_up(folder)).wait()
-    return rejects.read(spark).selectExpr(*ADDRESS, "broker_time", "bigint(length(msg_value)) AS value_bytes", "reasons")
+    size = F.length("msg_value").cast("bigint").alias("value_bytes")
+    return rejects.read(spark).select(*ADDRESS, "broker_time", size, "reasons")
 
 
 def replay_from_offsets(spark: SparkSession, data_dir: str, moment: str = REPLAY_FROM) -> DataFrame:
-    """Run a fresh detector from the offsets that the topic had reached at ``moment``, and account for each partition."""
+    """Run a fresh detector from the topic's offsets at ``moment``, and account for each partition."""
     folder, topic = new_folder(spark, "reprocess"), Dataset(spark, data_dir).topic()
     outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
     start = offsets_at(topic.read(spark), moment)
@@ -116,11 +126,12 @@ def stream_stop_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, messages = new_folder(spark, "strict"), Dataset(spark, data_dir).spread("trip_messages")
     outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
     first_fault = stored(wire.refused(wire.check(messages)).agg(F.min("broker_time").alias("time"))).scalar()
-    replay = Replay(messages.withColumn("part_no", F.when(F.col("broker_time") >= first_fault, 1).otherwise(0)))
+    part_no = F.when(F.col("broker_time") >= first_fault, 1).otherwise(0)
     stop = None
     try:
-        while replay.deliver_next():
-            start_detector(spark, replay.topic, forest, outputs, schedule, strict=True).wait()
+        with replay.in_parts(messages.withColumn("part_no", part_no)) as feed:
+            while feed.deliver_next():
+                start_detector(spark, feed.topic, forest, outputs, schedule, strict=True).wait()
     except InvalidMessageError as error:
         stop = error
     details = {name: F.lit(getattr(stop, name, None)).cast(kind) for name, kind in STRICT_STOP.items()}
@@ -135,13 +146,13 @@ def stream_stop_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_latency(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Let the detector work off the topic as a backlog of about ``batches`` batches, and return their timings."""
     folder, forest = new_folder(spark, "detector"), ModelStore(spark, data_dir).newest()
-    replay = Replay.by_arrival(spark, Dataset(spark, data_dir).topic(), min_parts=batches)
-    parts = replay.deliver_rest()
-    files, _ = folders.measure(spark, replay.topic.path)
-    topic = FolderTopic(replay.topic.path, {"maxFilesPerTrigger": str(math.ceil(files / parts) if parts else 1)})
     table = progress.progress_table(f"{folder}/progress")
-    run = start_detector(spark, topic, forest, Outputs.under(folder), Schedule.catch_up(folder))
-    progress.watch(spark, run, topic, table)
+    with replay.by_arrival(spark, Dataset(spark, data_dir).topic(), min_parts=batches) as feed:
+        parts = feed.deliver_rest()
+        files, _ = folders.measure(spark, feed.topic.path)
+        topic = FolderTopic(feed.topic.path, {"maxFilesPerTrigger": str(math.ceil(files / parts) if parts else 1)})
+        run = start_detector(spark, topic, forest, Outputs.under(folder), Schedule.catch_up(folder))
+        progress.watch(spark, run, topic, table)
     return table.read(spark).select("batch_id", *progress.PROGRESS)
 
 
@@ -155,28 +166,25 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored messages that are no repeats within an hour. The stream restarts for each part of the feed."""
-    folder, forest = new_folder(spark, "dedup"), ModelStore(spark, data_dir).newest()
-    kept, replay = dedup.kept_table(f"{folder}/kept"), Replay.by_arrival(spark, Dataset(spark, data_dir).topic())
-    while replay.deliver_next():
-        dedup.start_dedup(spark, replay.topic, forest, kept, Schedule.catch_up(folder)).wait()
+    folder = new_folder(spark, "dedup")
+    kept = dedup.kept_table(f"{folder}/kept")
+    _run_part_by_part(spark, data_dir, dedup.start_dedup, kept, folder)
     return kept.read(spark).select(*ADDRESS, *TRIP_KEY, "tip_amount", *VERDICT)
 
 
 def stream_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly rates per payment type over sliding hours of pickup time."""
-    folder, forest = new_folder(spark, "windows"), ModelStore(spark, data_dir).newest()
-    tables, replay = windows.WindowTables.under(folder), Replay.by_arrival(spark, Dataset(spark, data_dir).topic())
-    while replay.deliver_next():
-        windows.start_window_rates(spark, replay.topic, forest, tables, Schedule.catch_up(folder)).wait()
+    folder = new_folder(spark, "windows")
+    tables = windows.WindowTables.under(folder)
+    _run_part_by_part(spark, data_dir, windows.start_window_rates, tables, folder)
     return tables.rates.read(spark)
 
 
 def stream_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's running totals and latest alert. The stream restarts for each part of the feed."""
-    folder, forest = new_folder(spark, "totals"), ModelStore(spark, data_dir).newest()
-    table, replay = totals.vendor_table(f"{folder}/totals"), Replay.by_arrival(spark, Dataset(spark, data_dir).topic())
-    while replay.deliver_next():
-        totals.start_vendor_totals(spark, replay.topic, forest, table, Schedule.catch_up(folder)).wait()
+    folder = new_folder(spark, "totals")
+    table = totals.vendor_table(f"{folder}/totals")
+    _run_part_by_part(spark, data_dir, totals.start_vendor_totals, table, folder)
     return table.read(spark)
 
 
@@ -194,3 +202,11 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     table = releases.scored_table(f"{folder}/scored")
     releases.start_scoring(spark, Dataset(spark, data_dir).topic(), store, table, Schedule.catch_up(folder)).wait()
     return table.read(spark).select(*ADDRESS, "trip_id", "model_id", *VERDICT)
+
+
+def _run_part_by_part(spark: SparkSession, data_dir: str, start: Callable[..., Run], output, folder: str) -> None:
+    """Replay the topic in order of arrival, and restart the stream from its checkpoint for each part."""
+    forest = ModelStore(spark, data_dir).newest()
+    with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
+        while feed.deliver_next():
+            start(spark, feed.topic, forest, output, Schedule.catch_up(folder)).wait()

@@ -8,6 +8,7 @@ from tripsieve.functions.numbers import fixed_point_text
 from tripsieve.functions.times import whole_minutes_between
 from tripsieve.operators import detection
 from tripsieve.schema import TRIP_KEY
+from tripsieve.sources import splits
 
 # The layout of an alert line.
 ALERT_LINE = "Anomaly: trip_id=%s fare=$%s distance=%smi duration=%dmin score=%s"
@@ -106,7 +107,8 @@ def distinct_trip_estimates(lake: DataFrame) -> DataFrame:
     A trip lies in one day only, so the days' estimates add up to that of the whole lake.
     """
     trip = F.xxhash64(*TRIP_KEY)
-    days = lake.groupBy(pickup_day()).agg(
+    by_day = splits.gathered_for_sketches(lake).groupBy(pickup_day())
+    days = by_day.agg(
         F.count("*").alias("lake_rows"),
         F.hll_sketch_agg(trip, _SKETCH_BITS).alias("distinct_trips"),
         F.hll_sketch_agg(F.when(F.col("is_anomaly"), trip), _SKETCH_BITS).alias("distinct_anomalies"),

@@ -7,6 +7,7 @@ from tripsieve.operators.features import one_per_row, with_names
 from tripsieve.operators.joins import join_groups
 from tripsieve.operators.quantiles import medians, nearest_rank, values_at_ranks
 from tripsieve.schema import FEATURES
+from tripsieve.sources import splits
 
 TAILS = {"p01": 0.01, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -30,7 +31,7 @@ def profile(matrix: DataFrame, by: str) -> DataFrame:
 def approximate_tails(matrix: DataFrame, by: str, accuracy: int = 2000) -> DataFrame:
     """Estimates of the ``TAILS`` of each feature in each group, off by at most 1 / ``accuracy`` in rank."""
     sketches = (F.percentile_approx(name, list(TAILS.values()), accuracy).alias(name) for name in FEATURES)
-    groups = matrix.groupBy(by).agg(F.count("*").alias("trips"), *sketches)
+    groups = splits.gathered_for_sketches(matrix).groupBy(by).agg(F.count("*").alias("trips"), *sketches)
     estimates = (F.col("feature_value")[place].alias(name) for place, name in enumerate(TAILS))
     return with_names(one_per_row(groups, by, "trips").select(by, "feature_no", "trips", *estimates))
 

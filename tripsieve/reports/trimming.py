@@ -2,35 +2,31 @@
 
 Done literally, every trim is a scan. But what remains is always an interval, and its mean and
 deviation follow from the count, mean and variance of the buckets of a histogram. The trims are
-therefore worked out on a histogram of bounded size. Where a limit falls inside a bucket, Spark cuts
-that bucket finer, for all trims and features in one scan, until every limit falls between two
+therefore worked out on a histogram of bounded size. Where a limit falls inside a bucket, that
+bucket is cut finer, for all trims and features in one scan, until every limit falls between two
 buckets. The result is exact and takes a handful of scans.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.functions.buckets import coarse_bucket, fine_bucket
-from tripsieve.operators.features import one_per_row
-from tripsieve.schema import FEATURES, Layout
-from tripsieve.sources.literals import small_table
+from tripsieve.operators.features import one_per_row, with_names
+from tripsieve.schema import Layout, ddl
+from tripsieve.sources.scratch import stored
 
-LIMITS: Layout = {
-    "feature_name": "string",
+_BUCKET: Layout = {"feature_no": "int", "coarse": "int", "low": "double", "high": "double"}
+_SUMMARY: Layout = {**_BUCKET, "n": "bigint", "mean": "double", "variance": "double"}
+_OUTCOME: Layout = {
+    "is_kept": "boolean",
+    "is_unclear": "boolean",
     "rounds": "int",
-    "kept": "bigint",
-    "removed": "bigint",
     "mean_value": "double",
     "stddev_value": "double",
-    "min_value": "double",
-    "max_value": "double",
 }
 
-_BUCKET: Layout = {"feature_no": "int", "coarse": "int", "low": "double", "high": "double"}
 _PIECES = 256
 # Settling one limit nudges the later ones, so a bucket's neighbours are cut along with it.
 _NEIGHBOURS = 2
@@ -41,24 +37,25 @@ def trimmed_limits(matrix: DataFrame, deviations: float = 3.0, max_trims: int =
 
     ``rounds`` counts the trims that removed something.
     """
+
+    def trim(buckets: pd.DataFrame) -> pd.DataFrame:
+        return _trim_whole_buckets(buckets.sort_values("low"), deviations, max_trims)
+
     values = one_per_row(matrix).withColumn("coarse", coarse_bucket(F.col("feature_value")))
+    piece = fine_bucket(F.col("feature_value"), F.col("low"), F.col("high"), _PIECES)
     histogram = _summarize(values)
     while True:
-        limits, unclear = [], []
-        for feature_no, buckets in histogram.sort_values("low").groupby("feature_no"):
-            figures, cut_through = _trim(buckets, deviations, max_trims)
-            limits.append((FEATURES[feature_no], *figures))
-            unclear.extend(buckets.index[cut_through])
-        if not unclear:
-            return small_table(matrix.sparkSession, limits, LIMITS)
-        wanted = small_table(matrix.sparkSession, histogram.loc[unclear, list(_BUCKET)].itertuples(index=False), _BUCKET)
-        inside = values.join(F.broadcast(wanted), ["feature_no", "coarse"]).where("feature_value BETWEEN low AND high")
-        piece = fine_bucket(F.col("feature_value"), F.col("low"), F.col("high"), _PIECES)
+        outcome = stored(histogram.groupBy("feature_no").applyInPandas(trim, ddl({**_SUMMARY, **_OUTCOME})))
+        # Each limit of each trim makes at most five buckets unclear.
+        unclear = outcome.where("is_unclear").select(*_BUCKET)
+        if unclear.isEmpty():
+            return _describe_kept(outcome)
+        inside = values.join(F.broadcast(unclear), ["feature_no", "coarse"]).where("feature_value BETWEEN low AND high")
         finer = _summarize(inside, F.col("low").alias("parent"), piece)
-        histogram = pd.concat([histogram.drop(unclear), finer], ignore_index=True)
+        histogram = outcome.where("NOT is_unclear").select(*_SUMMARY).union(finer)
 
 
-def _summarize(values: DataFrame, *finer: Column) -> pd.DataFrame:
+def _summarize(values: DataFrame, *finer: Column) -> DataFrame:
     buckets = values.groupBy("feature_no", "coarse", *finer).agg(
         F.min("feature_value").alias("low"),
         F.max("feature_value").alias("high"),
@@ -66,11 +63,11 @@ def _summarize(values: DataFrame, *finer: Column) -> pd.DataFrame:
         F.avg("feature_value").alias("mean"),
         F.var_pop("feature_value").alias("variance"),
     )
-    return buckets.select(*_BUCKET, "n", "mean", "variance").toArrow().to_pandas()
+    return buckets.select(*_SUMMARY)
 
 
-def _trim(buckets: pd.DataFrame, deviations: float, max_trims: int) -> tuple[Sequence, np.ndarray]:
-    """Trim one feature's ordered buckets whole, and mark those that a limit cut through."""
+def _trim_whole_buckets(buckets: pd.DataFrame, deviations: float, max_trims: int) -> pd.DataFrame:
+    """Trim one feature's ordered buckets by their means, and mark those that a limit cut through."""
     low, high, n, means, variances = (buckets[name].to_numpy() for name in ("low", "high", "n", "mean", "variance"))
     means = means.clip(low, high)
     kept, cut_through = np.ones(len(n), bool), np.zeros(len(n), bool)
@@ -87,5 +84,17 @@ def _trim(buckets: pd.DataFrame, deviations: float, max_trims: int) -> tuple[Seq
             if not beyond.any():
                 break
             kept &= ~beyond
-    figures = (trims, n[kept].sum(), n[~kept].sum(), mean, stddev, low[kept][0], high[kept][-1])
-    return figures, cut_through & (low < high)
+    unclear = cut_through & (low < high)
+    return buckets.assign(is_kept=kept, is_unclear=unclear, rounds=trims, mean_value=mean, stddev_value=stddev)
+
+
+def _describe_kept(outcome: DataFrame) -> DataFrame:
+    features = outcome.groupBy("feature_no", "rounds").agg(
+        F.expr("sum(IF(is_kept, n, 0)) AS kept"),
+        F.expr("sum(IF(is_kept, 0, n)) AS removed"),
+        F.expr("max(mean_value) AS mean_value"),
+        F.expr("max(stddev_value) AS stddev_value"),
+        F.expr("min(low) FILTER (WHERE is_kept) AS min_value"),
+        F.expr("max(high) FILTER (WHERE is_kept) AS max_value"),
+    )
+    return with_names(features)

@@ -40,8 +40,7 @@ class Dataset:
 
     def spread(self, name: str) -> DataFrame:
         """The table, ready for costly work per row; see ``splits.spread``."""
-        table = self.table(name)
-        return splits.spread(table, table.inputFiles(), _UNIQUE_KEYS.get(name, ()))
+        return splits.spread(self.table(name), _UNIQUE_KEYS.get(name, ()))
 
     def topic(self) -> FolderTopic:
         """``trip_messages`` as the detector's input topic."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.sources import folders
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 16 << 20
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,6 +38,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+@contextmanager
+def brief_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """Create an empty folder that lasts until the block ends."""
+    path = new_folder(spark, name)
+    try:
+        yield path
+    finally:
+        system, target = folders.resolve(spark, path)
+        system.delete(target, True)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it as a table without lineage."""
     return _write_and_read(df, new_folder(df.sparkSession, "table"))
@@ -46,12 +57,8 @@ def stored(df: DataFrame) -> DataFrame:
 @contextmanager
 def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """As ``stored``, but give the space back when the block ends."""
-    path = new_folder(df.sparkSession, "table")
-    try:
+    with brief_folder(df.sparkSession, "table") as path:
         yield _write_and_read(df, path)
-    finally:
-        system, target = folders.resolve(df.sparkSession, path)
-        system.delete(target, True)
 
 
 @contextmanager

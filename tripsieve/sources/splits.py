@@ -1,4 +1,4 @@
-"""How many pieces a stored table is read in, and what to do if they are too few."""
+"""How many pieces a stored table is read in, and what to do if they are too few or too many."""
 
 import math
 from collections.abc import Sequence
@@ -12,33 +12,47 @@ from tripsieve.sources import folders
 # Less data than this, before compression, is not worth a task of its own.
 MIN_TASK_BYTES = 1 << 20
 
+# The most sketches that one task has to merge for a group.
+MAX_SKETCHES = 20_000
 
-def spread(df: DataFrame, files: Sequence[str], unique_key: Sequence[str] = ()) -> DataFrame:
-    """Deal out the rows read from these Parquet ``files`` if a few tasks would otherwise get most of them.
+
+def spread(df: DataFrame, unique_key: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+    """Deal out rows that were read from Parquet, if a few tasks would otherwise get most of them.
 
     Parquet splits only between row groups, so a table of a few files may be read by one or two
     tasks, however costly its rows are to parse or write. A large table is never shuffled for this.
+    For a stream, give the same files as a table in ``like``.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(files) >= cores:
-        return df
-    sizes = [size for file in files for size in _row_group_sizes(spark, file)]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    files = _files_if_few(df if like is None else like, cores - 1)
+    sizes = [size for file in files for size in _row_group_sizes(df.sparkSession, file)]
     tasks = min(cores, sum(sizes) // MIN_TASK_BYTES)
     return df.repartition(tasks, *unique_key) if tasks * max(sizes, default=0) > 2 * sum(sizes) else df
 
 
+def gathered_for_sketches(df: DataFrame) -> DataFrame:
+    """Let each task of a huge scan cover several pieces, without a shuffle.
+
+    Every task sends a sketch of each group to the one task that merges that group.
+    """
+    return df.coalesce(MAX_SKETCHES)
+
+
 def at_most(df: DataFrame, pieces: int) -> bool:
     """Whether ``df`` is known to come from files that are read in no more than about so many pieces."""
-    files = df.inputFiles()
-    if not files or max(len(files), df.sparkSession.sparkContext.defaultParallelism) > pieces:
-        return False
-    sizes = (folders.measure(df.sparkSession, unquote(file))[1] for file in files)
-    return sum(math.ceil(size / folders.ROW_GROUP_BYTES) for size in sizes) <= pieces
+    sizes = [folders.measure(df.sparkSession, file)[1] for file in _files_if_few(df, min(pieces, 100))]
+    needed = sum(math.ceil(size / folders.ROW_GROUP_BYTES) for size in sizes)
+    return bool(sizes) and max(needed, df.sparkSession.sparkContext.defaultParallelism) <= pieces
+
+
+def _files_if_few(df: DataFrame, limit: int) -> list[str]:
+    # DataFrame.inputFiles would fetch every name from the JVM before they could be counted.
+    files = df._jdf.inputFiles()
+    return [unquote(file) for file in files] if len(files) <= limit else []
 
 
 def _row_group_sizes(spark: SparkSession, file: str) -> list[int]:
-    system, path = folders.resolve(spark, unquote(file))
+    system, path = folders.resolve(spark, file)
     parquet = spark._jvm.org.apache.parquet.hadoop
     source = parquet.util.HadoopInputFile.fromPath(path, system.getConf())
     with closing(parquet.ParquetFileReader.open(source)) as reader:

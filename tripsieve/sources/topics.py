@@ -107,10 +107,10 @@ class FolderTopic:
             messages = messages.join(lookup_table(start), "partition_no").where("msg_offset >= start_offset")
         elif start == "latest":
             ends = self._ends_at_first_start(spark, f"{checkpoint}/topic_ends")
-            messages = messages.join(ends, "partition_no", "left").where("last_offset IS NULL OR msg_offset > last_offset")
+            messages = messages.join(ends, "partition_no", "left").where("(msg_offset > last_offset) IS NOT FALSE")
         elif start != "earliest":
             raise ValueError(f"Cannot start a stream at {start!r}")
-        return splits.spread(messages.select(*MESSAGE), self.read(spark).inputFiles(), tuple(ADDRESS))
+        return splits.spread(messages.select(*MESSAGE), tuple(ADDRESS), like=self.read(spark))
 
     def publish(self, messages: DataFrame) -> None:
         # Each writing task is a partition. Its offsets count on from the clock in nanoseconds, so

@@ -4,12 +4,14 @@ A file stream takes files in no useful order, but jobs with a watermark need tim
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.functions.times import period_no
-from tripsieve.operators.ordering import MAX_BUCKETS, with_range_bucket
 from tripsieve.schema import ADDRESS, MESSAGE
 from tripsieve.sources import folders, scratch, splits
 from tripsieve.sources.topics import FolderTopic
@@ -19,27 +21,12 @@ PART_BYTES_PER_CORE = 16 << 20
 
 
 class Replay:
-    """Messages staged in parts, and the initially empty ``topic`` to which they are delivered."""
-
-    def __init__(self, messages: DataFrame) -> None:
-        """Stage ``messages`` by their integer ``part_no`` column."""
-        self._spark = messages.sparkSession
-        folder = scratch.new_folder(self._spark, "replay")
-        self._staged = f"{folder}/staged"
-        self.topic = FolderTopic(f"{folder}/topic")
-        folders.make_folder(self._spark, self.topic.path)
-        writer = messages.select(*MESSAGE, "part_no").write.option("parquet.enable.dictionary", False)
-        writer.parquet(self._staged, partitionBy="part_no")
-        self._waiting = folders.partition_numbers(self._spark, self._staged, "part_no")
-
-    @classmethod
-    def by_arrival(cls, spark: SparkSession, archive: FolderTopic, min_parts: int = 2) -> "Replay":
-        """Cut an archive into consecutive stretches of ``broker_time`` with about equally many messages."""
-        _, size = folders.measure(spark, archive.path)
-        parts = math.ceil(size / (spark.sparkContext.defaultParallelism * PART_BYTES_PER_CORE))
-        parts = min(max(parts, min_parts), MAX_BUCKETS)
-        messages = with_range_bucket(archive.read(spark), period_no(F.col("broker_time"), 1), parts, "part_no")
-        return cls(splits.spread(messages, messages.inputFiles(), tuple(ADDRESS)))
+    """Staged parts of an archive, and the initially empty ``topic`` to which they are delivered."""
+
+    def __init__(self, spark: SparkSession, staged: str, topic: FolderTopic) -> None:
+        self._spark, self._staged, self.topic = spark, staged, topic
+        self._waiting = folders.partition_numbers(spark, staged, "part_no")
+        folders.make_folder(spark, topic.path)
 
     def deliver_next(self) -> bool:
         """Add the next part to the topic, all at once. False if none was left."""
@@ -55,3 +42,24 @@ class Replay:
     def deliver_rest(self) -> int:
         """Add all remaining parts, and tell how many they were."""
         return sum(iter(self.deliver_next, False))
+
+
+@contextmanager
+def in_parts(messages: DataFrame) -> Iterator[Replay]:
+    """Stage a copy of ``messages`` by their integer ``part_no``, for as long as the block runs."""
+    with scratch.brief_folder(messages.sparkSession, "replay") as folder:
+        writer = messages.select(*MESSAGE, "part_no").write.option("parquet.enable.dictionary", False)
+        writer.parquet(f"{folder}/staged", partitionBy="part_no")
+        yield Replay(messages.sparkSession, f"{folder}/staged", FolderTopic(f"{folder}/topic"))
+
+
+def by_arrival(spark: SparkSession, archive: FolderTopic, min_parts: int = 2) -> AbstractContextManager[Replay]:
+    """Stage an archive as consecutive stretches of ``broker_time`` with about equally many messages."""
+    _, size = folders.measure(spark, archive.path)
+    parts = max(math.ceil(size / (spark.sparkContext.defaultParallelism * PART_BYTES_PER_CORE)), min_parts)
+    messages = archive.read(spark).withColumn("second", period_no(F.col("broker_time"), 1).cast("double"))
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = splits.gathered_for_sketches(messages).approxQuantile("second", fractions, 0.02 / parts)
+    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts or [0.0])), math.inf], inputCol="second", outputCol="part")
+    numbered = cutter.transform(messages).withColumn("part_no", F.col("part").cast("int"))
+    return in_parts(splits.spread(numbered, tuple(ADDRESS)))
