@@ -18,6 +18,7 @@ from tripsieve.forest.leaves import LeafIndex
 from tripsieve.forest.model import ForestSettings, ModelError
 from tripsieve.forest.store import ModelStore
 from tripsieve.operators import detection, validation
+from tripsieve.operators.joins import Lookup
 from tripsieve.schema import FEATURES
 from tripsieve.sources.literals import small_table
 
@@ -238,7 +239,7 @@ def test_each_group_gets_the_forest_that_it_would_get_alone(spark, points, monke
     settings = ForestSettings(n_trees=30, sample_size=32)
     fleet = F.expr("CASE WHEN row_id < 150 THEN 'hot' WHEN row_id < 209 THEN '' ELSE 'lone' END")
     matrix = matrix_table(spark, points).withColumn("fleet", fleet)
-    populations = grouped.group_populations(matrix, "fleet").where("population > 1")
+    populations = Lookup(grouped.group_populations(matrix, "fleet").where("population > 1"), ["fleet"])
     forests = grouped.grow_by_group(matrix, "row_id", "fleet", populations, settings)
     scores = keyed(forests.score(matrix, "row_id"), "row_id")
     assert len(scores) == 209

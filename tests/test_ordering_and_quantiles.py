@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import INF, NAN
 from tests.support import column, keyed, records
-from tripsieve.operators import components, ordering, quantiles
+from tripsieve.operators import components, joins, ordering, quantiles
 from tripsieve.sources import scratch
 from tripsieve.sources.literals import small_table
 
@@ -42,6 +42,7 @@ def test_quantiles_are_exact(values, groups, monkeypatch, crowded):
     if crowded:
         monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 2)
         monkeypatch.setattr(scratch, "BROADCAST_BYTES", 0)
+        monkeypatch.setattr(joins, "HOT_KEYS", 2)
     fractions = {"least": 0.0, "low": 0.05, "middle": 0.5, "greatest": 1.0}
     found = keyed(quantiles.quantiles(values, "value", fractions, ["name"]), "name")
     assert found.keys() == groups.keys()

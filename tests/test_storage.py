@@ -220,6 +220,6 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_a_small_lookup_table_is_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
-    tables = [scratch.lookup_table(spark.range(rows)) for rows in (10, 50_000)]
+    tables = [scratch.broadcast_if_small(spark.range(rows)) for rows in (10, 50_000)]
     plans = [table._jdf.queryExecution().analyzed().toString() for table in tables]
     assert ["broadcast" in plan for plan in plans] == [True, False]

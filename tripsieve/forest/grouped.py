@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tripsieve.forest import scoring, training
 from tripsieve.forest.leaves import LeafIndex
 from tripsieve.forest.model import Forest, ForestSettings
+from tripsieve.operators.joins import Lookup
 from tripsieve.schema import FEATURES, NODE, ddl
-from tripsieve.sources.scratch import lookup_table, stored
+from tripsieve.sources.scratch import stored
 
 # Forests with at most this many nodes between them are broadcast; more meet their rows in a shuffle.
 BROADCAST_NODES = 100_000
@@ -27,7 +28,7 @@ class GroupForests:
 
     by: str
     nodes: DataFrame
-    populations: DataFrame
+    populations: Lookup
     settings: ForestSettings
     feature_names: Sequence[str]
 
@@ -61,11 +62,11 @@ class GroupForests:
             return shard.select([by, *keep]).append_column("anomaly_score", pa.array(scores))
 
         sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
-        shards = lookup_table(sizes.join(self.populations, by, "left_semi"))
-        dealt = rows.join(shards, by).withColumn("_shard", F.pmod(F.xxhash64(*keep), "_shards")).drop("_shards")
+        shards = Lookup(sizes.join(self.populations.table, by, "left_semi"), [by])
+        dealt = shards.attach(rows).withColumn("_shard", F.pmod(F.xxhash64(*keep), "_shards")).drop("_shards")
         # The nodes are spread out first, so that many tasks share the copying of a hot group's forest.
         copies = (
-            self.nodes.join(shards, by)
+            self.nodes.join(shards.table, by)
             .repartition("tree_no", "node_no")
             .select(by, *NODE, F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"))
         )
@@ -77,12 +78,12 @@ def grow_by_group(
     matrix: DataFrame,
     key: str,
     by: str,
-    populations: DataFrame,
+    populations: Lookup,
     settings: ForestSettings = training.DEFAULTS,
     feature_names: Sequence[str] = FEATURES,
 ) -> GroupForests:
     """Grow a forest for each group listed in ``populations``, on that group's rows alone."""
-    nodes = training.grow_nodes(matrix.join(populations, by), key, settings, feature_names, [by])
+    nodes = training.grow_nodes(populations.attach(matrix), key, settings, feature_names, [by])
     return GroupForests(by, stored(nodes), populations, settings, feature_names)
 
 

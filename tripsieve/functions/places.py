@@ -9,9 +9,8 @@ LATITUDES = (40.68, 40.85)
 
 
 def in_service_area(end: str) -> Column:
-    """Whether that end of the trip lies in the service area. Null and NaN lie outside."""
-    inside = F.col(f"{end}_longitude").between(*LONGITUDES) & F.col(f"{end}_latitude").between(*LATITUDES)
-    return inside.eqNullSafe(True)
+    """Whether that end of the trip lies in the service area. NaN lies outside, and null gives null."""
+    return F.col(f"{end}_longitude").between(*LONGITUDES) & F.col(f"{end}_latitude").between(*LATITUDES)
 
 
 def grid_cell(end: str, cells_per_degree: int) -> tuple[Column, Column]:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tripsieve.forest import scoring, training
 from tripsieve.forest.grouped import group_populations, grow_by_group
 from tripsieve.forest.model import ForestSettings
-from tripsieve.operators.joins import join_groups
+from tripsieve.operators.joins import Lookup
 from tripsieve.operators.quantiles import quantiles
 from tripsieve.schema import FEATURES
-from tripsieve.sources.scratch import lookup_table, stored
+from tripsieve.sources.scratch import stored
 
 
 def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
@@ -19,18 +19,19 @@ def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = tr
     calibrated, on all trips. In the saved ``nodes`` and ``thresholds`` its ``forest_vendor`` is null.
     """
     shared = training.grow(matrix, "row_id", settings)
-    large = lookup_table(group_populations(matrix, "vendor_id").where(F.col("population") >= settings.sample_size))
+    vendors = group_populations(matrix, "vendor_id")
+    large = Lookup(vendors.where(F.col("population") >= settings.sample_size), ["vendor_id"])
     own = grow_by_group(matrix, "row_id", "vendor_id", large, settings)
 
     own_scores = own.score(matrix, "row_id").withColumn("forest_vendor", F.col("vendor_id"))
     shared_scores = matrix.select("vendor_id", "row_id", scoring.score(shared).alias("anomaly_score"))
     scores = stored(own_scores.unionByName(shared_scores, allowMissingColumns=True))
-    limits = lookup_table(quantiles(scores, "anomaly_score", {"threshold": settings.contamination}, ["forest_vendor"]))
+    limits = _thresholds(scores, "forest_vendor", settings)
 
     own.nodes.withColumnRenamed("vendor_id", "forest_vendor").unionByName(
         matrix.sparkSession.createDataFrame(shared.nodes), allowMissingColumns=True
     ).write.parquet(f"{folder}/nodes")
-    limits.select(
+    limits.table.select(
         "forest_vendor",
         F.col("n").alias("training_trips"),
         F.lit(settings.n_trees).alias("n_trees"),
@@ -38,8 +39,8 @@ def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = tr
         "threshold",
     ).write.parquet(f"{folder}/thresholds")
 
-    used = scores.join(large, "vendor_id", "left").where("isnull(forest_vendor) = isnull(population)")
-    verdicts = join_groups(used, limits, ["forest_vendor"]).selectExpr(
+    used = large.attach(scores, "left").where("isnull(forest_vendor) = isnull(population)")
+    verdicts = limits.attach(used).selectExpr(
         "row_id", "vendor_id", "forest_vendor IS NOT NULL AS own_model", "anomaly_score", "threshold"
     )
     return scoring.flag(verdicts, F.col("threshold"))
@@ -50,18 +51,19 @@ def monthly_backtest(matrix: DataFrame, settings: ForestSettings = training.DEFA
     by_month = matrix.withColumn("forest_month", F.col("pickup_month"))
     months = group_populations(by_month, "forest_month")
     preceding = months.select(F.add_months("forest_month", -1).alias("forest_month"))
-    trainable = lookup_table(months.where("population >= 2").join(preceding, "forest_month", "left_semi"))
-    forests = grow_by_group(by_month, "row_id", "forest_month", trainable, settings)
+    trainable = months.where("population >= 2").join(preceding, "forest_month", "left_semi")
+    forests = grow_by_group(by_month, "row_id", "forest_month", Lookup(trainable, ["forest_month"]), settings)
 
     # A trip meets its own month's forest to set that threshold, and the previous one for its verdict.
     both = F.explode(F.array("pickup_month", F.add_months("pickup_month", -1))).alias("forest_month")
     scores = stored(forests.score(matrix.select("row_id", "pickup_month", *FEATURES, both), "row_id", "pickup_month"))
     own_month = F.col("forest_month") == F.col("pickup_month")
-    training_scores = scores.where(own_month)
-    limits = quantiles(training_scores, "anomaly_score", {"threshold": settings.contamination}, ["forest_month"])
-    verdicts = (
-        scores.where(~own_month)
-        .join(lookup_table(limits), "forest_month")
-        .selectExpr("row_id", "pickup_month", "n AS training_trips", "anomaly_score", "threshold")
+    limits = _thresholds(scores.where(own_month), "forest_month", settings)
+    verdicts = limits.attach(scores.where(~own_month)).selectExpr(
+        "row_id", "pickup_month", "n AS training_trips", "anomaly_score", "threshold"
     )
     return scoring.flag(verdicts, F.col("threshold"))
+
+
+def _thresholds(training_scores: DataFrame, by: str, settings: ForestSettings) -> Lookup:
+    return Lookup(quantiles(training_scores, "anomaly_score", {"threshold": settings.contamination}, [by]), [by])

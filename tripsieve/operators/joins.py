@@ -1,10 +1,15 @@
-"""Joins in which null is a key like any other, as it is in ``groupBy``."""
+"""Join rows to facts about their groups. Null is a key like any other here, as it is in ``groupBy``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripsieve.sources.scratch import measured, stored
+
+# So many of the most frequent keys bypass a shuffle join. Any other key has at most 1 / HOT_KEYS of the rows.
+HOT_KEYS = 10_000
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, null matching null, and keep the left side's copy of them."""
@@ -13,3 +18,26 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     equals = {key: "<=>" if left.schema[key].nullable else "=" for key in keys}
     condition = F.expr(" AND ".join(f"`{key}` {equals[key]} `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+class Lookup:
+    """A stored ``table`` with a few rows per key, to be joined to rows among which a key may be hot."""
+
+    def __init__(self, df: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self.table, self._is_small = measured(df)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join of ``rows`` with the table.
+
+        A small table is broadcast. Of a large one, only the entries of the most frequent keys are,
+        and the remaining rows, none of whose keys is hot, meet theirs in a shuffle.
+        """
+        keys = self._keys
+        if self._is_small:
+            return join_groups(rows, F.broadcast(self.table), keys, how)
+        frequent = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
+        hot = F.broadcast(stored(frequent.select(*keys)))
+        hot_entries = F.broadcast(join_groups(self.table, hot, keys, "left_semi"))
+        hot_part = join_groups(join_groups(rows, hot, keys, "left_semi"), hot_entries, keys, how)
+        return hot_part.union(join_groups(join_groups(rows, hot, keys, "left_anti"), self.table, keys, how))

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions.buckets import coarse_bucket, fine_bucket
-from tripsieve.operators.joins import join_groups
-from tripsieve.sources.scratch import lookup_table
+from tripsieve.operators.joins import Lookup
 
 # A bucket with at most this many rows is sorted rather than cut again.
 SORTABLE_ROWS = 1_000_000
@@ -32,10 +31,10 @@ def values_at_ranks(df: DataFrame, value: str, ranks: Mapping[str, Rank], by: Se
         .where("_value IS NOT NULL AND NOT isnan(_value)")
         .withColumn("_coarse", coarse_bucket(F.col("_value")))
     )
-    brackets, fullest = _settle(_first_brackets(values, ranks, by))
+    brackets, fullest = _settle(_first_brackets(values, ranks, by), by)
     while fullest > SORTABLE_ROWS:
         piece = fine_bucket(F.col("_value"), F.col("_low"), F.col("_high"))
-        brackets, fullest = _settle(_narrow(values, brackets, by, piece))
+        brackets, fullest = _settle(_narrow(values, brackets, by, piece), by)
     found = _narrow(values, brackets, by, F.col("_value"))
     picks = (F.max(F.when(F.col("_target") == name, F.col("_low"))).alias(name) for name in ranks)
     return found.groupBy(*by, "n").agg(*picks)
@@ -85,8 +84,8 @@ def _first_brackets(values: DataFrame, ranks: Mapping[str, Rank], by: Sequence[s
     return _holding_rank(histogram.select("*", F.inline(F.array(*wanted))))
 
 
-def _narrow(values: DataFrame, brackets: DataFrame, by: Sequence[str], bucket: Column) -> DataFrame:
-    inside = join_groups(values, brackets, [*by, "_coarse"]).where("_value BETWEEN _low AND _high")
+def _narrow(values: DataFrame, brackets: Lookup, by: Sequence[str], bucket: Column) -> DataFrame:
+    inside = brackets.attach(values).where("_value BETWEEN _low AND _high")
     histogram = _histogram(inside.withColumn("_fine", bucket), [*by, "_coarse", "n", "_target", "_rank"], "_fine")
     return _holding_rank(histogram).drop("_fine")
 
@@ -97,8 +96,8 @@ def _holding_rank(histogram: DataFrame) -> DataFrame:
     return moved.where("_rank >= 0 AND _rank < _rows")
 
 
-def _settle(brackets: DataFrame) -> tuple[DataFrame, int]:
+def _settle(brackets: DataFrame, by: Sequence[str]) -> tuple[Lookup, int]:
     """Store the brackets, and tell how many rows the fullest undecided one holds."""
     seen = Observation()
-    table = lookup_table(brackets.observe(seen, F.expr("max(IF(_low < _high, _rows, 0)) AS fullest")))
-    return table, seen.get["fullest"] or 0
+    observed = brackets.observe(seen, F.expr("max(IF(_low < _high, _rows, 0)) AS fullest"))
+    return Lookup(observed, [*by, "_coarse"]), seen.get["fullest"] or 0

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripsieve.forest.model import Forest
 from tripsieve.operators import detection
 from tripsieve.schema import ARRIVAL_ORDER, TRIP, TRIP_KEY, VERDICT
-from tripsieve.sources.scratch import lookup_table
+from tripsieve.sources.scratch import broadcast_if_small
 
 
 def compact(lake: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def merge(lake: DataFrame, scored_messages: DataFrame) -> DataFrame:
     others = [name for name in columns if name not in key]
     last = F.max(F.struct(*ARRIVAL_ORDER, *others)).alias("last")
     changes = scored_messages.groupBy(*key).agg(last).select(*key, "last.*")
-    changed_keys = lookup_table(scored_messages.select(*key).distinct())
+    changed_keys = broadcast_if_small(scored_messages.select(*key).distinct())
     replaced = lake.join(changed_keys, key, "left_semi").select(*key, F.lit("updated").alias("action")).distinct()
     kept = lake.join(changed_keys, key, "left_anti").select(*columns, F.lit("kept").alias("merge_action"))
     action = F.coalesce("action", F.lit("inserted")).alias("merge_action")

@@ -10,9 +10,10 @@ from tripsieve.functions.places import LATITUDES, LONGITUDES, grid_cell, in_serv
 from tripsieve.functions.times import period_no, period_start
 from tripsieve.operators import detection
 from tripsieve.operators.components import connected_components
+from tripsieve.operators.joins import Lookup
 from tripsieve.operators.quantiles import medians
 from tripsieve.schema import TRIP_KEY
-from tripsieve.sources.scratch import lookup_table, stored
+from tripsieve.sources.scratch import stored
 
 # Cells per degree: about a city block, and about a neighbourhood.
 BLOCKS = 1000
@@ -84,9 +85,9 @@ def incidents(lake: DataFrame) -> DataFrame:
         .where(in_service_area("pickup"))
         .withColumn("node", hour * _HOUR_STRIDE + (x - _X_ORIGIN) * _X_STRIDE + (y - _Y_ORIGIN))
     )
-    roots = lookup_table(_least_connected_cells(stored(alerts.select("node").distinct())))
+    roots = Lookup(_least_connected_cells(stored(alerts.select("node").distinct())), ["node"])
     return (
-        alerts.join(roots, "node", "left")
+        roots.attach(alerts, "left")
         .groupBy(F.coalesce("root", "node").alias("root"))
         .agg(
             F.max("node").alias("last_node"),

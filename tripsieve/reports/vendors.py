@@ -36,7 +36,7 @@ def ranking(lake: DataFrame) -> DataFrame:
             (F.expr("sum(anomalies * vendors)").over(everyone) / F.sum("trips").over(everyone)).alias("overall_rate"),
         )
     )
-    return vendors.join(levels, "anomalies").selectExpr(
+    return vendors.join(F.broadcast(levels), "anomalies").selectExpr(
         "vendor_id",
         "trips",
         "anomalies",

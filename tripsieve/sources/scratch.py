@@ -70,16 +70,21 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def lookup_table(df: DataFrame) -> DataFrame:
-    """Store the smaller side of a join, and mark it for broadcast if its measured size allows.
+def measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Store ``df``, and tell whether it is small enough to broadcast.
 
-    It is written unpacked, so its bytes on disk reflect its size in memory. A larger table joins
-    through a shuffle, in which adaptive execution splits any hot key.
+    It is written unpacked, so its bytes on disk reflect its size in memory.
     """
     path = new_folder(df.sparkSession, "lookup")
     table = _write_and_read(df, path, compression="none")
     _, size = folders.measure(df.sparkSession, path)
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return table, size <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Store one side of a join, and mark it for broadcast if its size allows."""
+    table, is_small = measured(df)
+    return F.broadcast(table) if is_small else table
 
 
 def _write_and_read(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:

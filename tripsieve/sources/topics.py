@@ -15,7 +15,7 @@ from tripsieve.functions.times import from_instant
 from tripsieve.schema import ADDRESS, MESSAGE, ddl
 from tripsieve.sources import folders, splits
 from tripsieve.sources.literals import small_table
-from tripsieve.sources.scratch import lookup_table
+from tripsieve.sources.scratch import broadcast_if_small
 
 # The default broker and topic names.
 BROKER = "localhost:9092"
@@ -104,7 +104,7 @@ class FolderTopic:
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         messages = folders.stream_parquet(spark, self.path, MESSAGE, **self.options)
         if isinstance(start, DataFrame):
-            messages = messages.join(lookup_table(start), "partition_no").where("msg_offset >= start_offset")
+            messages = messages.join(broadcast_if_small(start), "partition_no").where("msg_offset >= start_offset")
         elif start == "latest":
             ends = self._ends_at_first_start(spark, f"{checkpoint}/topic_ends")
             messages = messages.join(ends, "partition_no", "left").where("(msg_offset > last_offset) IS NOT FALSE")
@@ -133,7 +133,7 @@ class FolderTopic:
             ends = self.read(spark).groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
             ends.write.options(**folders.MARK_COMPLETE).parquet(path, mode="append")
         recorded = folders.read_parquet(spark, path, {"partition_no": "bigint", "last_offset": "bigint"})
-        return lookup_table(recorded.groupBy("partition_no").agg(F.min("last_offset").alias("last_offset")))
+        return broadcast_if_small(recorded.groupBy("partition_no").agg(F.min("last_offset").alias("last_offset")))
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
