@@ -95,6 +95,7 @@ def test_vendors_get_their_own_forests_and_small_ones_share(spark, data_dir, tri
     assert set(result.threshold[~result.own_model]) == {training.fit(matrix, "row_id").threshold}
     roots = column(spark.read.parquet(f"{folder}/nodes").where("node_no = 1"), "forest_vendor")
     assert Counter(roots) == dict.fromkeys(saved, 100)
+    assert frame(segments.score_by_vendor(matrix, folder)).equals(result)
     assert result.is_anomaly[trips.blatant].mean() >= 0.8
 
 

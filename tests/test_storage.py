@@ -17,6 +17,7 @@ from tripsieve.jobs.backfill import Backfill
 from tripsieve.jobs.rewrite import merge_messages
 from tripsieve.operators import upkeep, wire
 from tripsieve.plans.intake import queries
+from tripsieve.plans.streams.queries import publish_trip_stream
 from tripsieve.schema import TRIP
 from tripsieve.sources import exports, lake, scratch, topics
 from tripsieve.sources.dataset import SCORED_TRIPS
@@ -25,13 +26,14 @@ from tripsieve.sources.literals import small_table
 from tripsieve.sources.topics import FolderTopic, KafkaTopic
 
 
-def test_every_valid_trip_is_published_under_its_id(spark, data_dir):
+@pytest.mark.parametrize("publisher", [queries.publish_trips, publish_trip_stream])
+def test_every_valid_trip_is_published_under_its_id(spark, data_dir, publisher):
     ids = keyed(queries.assign_trip_ids(spark, data_dir), "row_id")
     expected = [
         {name: row[name] for name in TRIP} | dict.fromkeys(("msg_key", "trip_id"), ids[row["row_id"]]["trip_id"])
         for row in stated(data_dir, "validate_trips")
     ]
-    assert_same_rows(records(queries.publish_trips(spark, data_dir)), expected)
+    assert_same_rows(records(publisher(spark, data_dir)), expected)
 
 
 def test_the_trial_load_takes_the_earliest_trips(spark, data_dir):
@@ -77,7 +79,7 @@ def test_kafka_options_and_columns(spark):
     offsets = {name: {"taxi.trips": {"0": offset, "1": 4}} for name, offset in reached.items()}
     rates = dict.fromkeys(("numInputRows", "inputRowsPerSecond", "processedRowsPerSecond"), 6)
     source = SourceProgress.fromJson({"description": "Kafka"} | offsets | rates)
-    assert topic.backlog(spark, source, consumed=0) == 3
+    assert topic.backlog_meter(spark, checkpoint="")(source, 0) == 3
     layout = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "key": "binary", "value": "binary"}
     record = small_table(spark, [(2, 7, at().replace(tzinfo=UTC), b"k", b"v")], layout)
     assert records(topics.from_kafka_columns(record)) == [message(7, b"v", at(), 2, b"k")]

@@ -16,8 +16,7 @@ from tripsieve.cli.options import (
     topic_options,
     trips_option,
 )
-from tripsieve.forest.model import ForestSettings
-from tripsieve.forest.training import DEFAULTS
+from tripsieve.forest.model import DEFAULTS, ForestSettings
 from tripsieve.jobs import imports, rewrite
 from tripsieve.jobs import publish as publishing
 from tripsieve.jobs import train as training

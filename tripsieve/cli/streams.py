@@ -28,8 +28,9 @@ from tripsieve.sources import folders
 from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.dataset import TRIPS
 from tripsieve.sources.topics import FolderTopic, Topic, offsets_at
-from tripsieve.streaming import bursts, dedup, progress, releases, totals, windows
+from tripsieve.streaming import bursts, dedup, releases, totals, windows
 from tripsieve.streaming.detector import start_detector, start_quarantine
+from tripsieve.streaming.progress import ProgressLog
 from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, Schedule
 
 
@@ -41,7 +42,10 @@ def add_commands(commands) -> None:
     start.add_argument("--starting-offsets", default="latest", choices=["earliest", "latest"], help="for a new stream")
     start.add_argument("--starting-time", help="start a new stream with what arrived from this UTC time on")
 
-    for run in (deduplicate, window_rates, vendor_totals, slice_metrics, score_releases):
+    parser = add_command(commands, deduplicate, model_option, topic_options, output_option, _schedule_options)
+    parser.add_argument("--max-lag", default=dedup.MAX_LAG, help="how far one partition may be read behind another")
+
+    for run in (window_rates, vendor_totals, slice_metrics, score_releases):
         add_command(commands, run, model_option, topic_options, output_option, _schedule_options)
     for run in (quarantine, alert_bursts):
         add_command(commands, run, topic_options, output_option, _schedule_options)
@@ -52,17 +56,18 @@ def add_commands(commands) -> None:
 def detect(spark: SparkSession, options: Options) -> None:
     """Check and score the input topic, store every trip in the lake, and route it to an output topic."""
     forest, topic = load_forest(spark, options), _source(spark, options, options.input_topic)
-    outputs = detector_outputs(options)
+    outputs, schedule = detector_outputs(options), _schedule(options)
     start = offsets_at(topic.read(spark), options.starting_time) if options.starting_time else options.starting_offsets
-    run = start_detector(spark, topic, forest, outputs, _schedule(options), start=start, strict=options.strict)
+    log = ProgressLog(spark, f"{options.output}/progress", topic.backlog_meter(spark, schedule.checkpoint, start))
+    run = start_detector(spark, topic, forest, outputs, schedule, start=start, strict=options.strict, on_batch=log.note)
     with _until_interrupted(run):
-        progress.watch(spark, run, topic, progress.progress_table(f"{options.output}/progress"))
+        log.watch(run)
 
 
 def deduplicate(spark: SparkSession, options: Options) -> None:
     """Score the input topic without the trips that are repeated within an hour."""
     table, topic = dedup.kept_table(f"{options.output}/kept"), _source(spark, options, options.input_topic)
-    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), table, _schedule(options)))
+    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), table, _schedule(options), options.max_lag))
 
 
 def window_rates(spark: SparkSession, options: Options) -> None:

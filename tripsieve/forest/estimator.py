@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
-from tripsieve.forest.model import Forest, ForestSettings
+from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings
 from tripsieve.operators import features
 from tripsieve.schema import FEATURES
 
@@ -44,10 +44,10 @@ class IsolationForest(Estimator[IsolationForestModel], HasFeaturesCol, HasSeed):
         self._setDefault(
             keyCol="row_id",
             featureNames=list(FEATURES),
-            numTrees=training.DEFAULTS.n_trees,
-            sampleSize=training.DEFAULTS.sample_size,
-            contamination=training.DEFAULTS.contamination,
-            seed=training.DEFAULTS.seed,
+            numTrees=DEFAULTS.n_trees,
+            sampleSize=DEFAULTS.sample_size,
+            contamination=DEFAULTS.contamination,
+            seed=DEFAULTS.seed,
         )
         self._set(**params)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
 from tripsieve.forest.leaves import LeafIndex
-from tripsieve.forest.model import Forest, ForestSettings
+from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings
 from tripsieve.operators.joins import Lookup
 from tripsieve.schema import FEATURES, NODE, ddl
 from tripsieve.sources.scratch import stored
@@ -24,12 +24,10 @@ SHARD_ROWS = 50_000
 
 @dataclass(frozen=True)
 class GroupForests:
-    """Forests told apart by the non-null column ``by``: their ``nodes``, and each one's training ``population``."""
+    """The stored ``nodes`` of forests that the non-null column ``by`` tells apart."""
 
     by: str
     nodes: DataFrame
-    populations: Lookup
-    settings: ForestSettings
     feature_names: Sequence[str]
 
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
@@ -45,10 +43,7 @@ class GroupForests:
     def _score_in_place(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         nodes = self.nodes.toArrow()
         groups = pc.unique(nodes[self.by])
-        forests = [
-            Forest.grown(nodes.filter(pc.field(self.by) == group), self.feature_names, self.settings)
-            for group in groups
-        ]
+        forests = [Forest.grown(nodes.filter(pc.field(self.by) == group), self.feature_names) for group in groups]
         positions = rows.sparkSession.createDataFrame(pa.table({self.by: groups, "_position": range(len(groups))}))
         score = scoring.score_by_choice(forests, F.col("_position"))
         return rows.join(F.broadcast(positions), self.by).select(self.by, *keep, score.alias("anomaly_score"))
@@ -62,7 +57,7 @@ class GroupForests:
             return shard.select([by, *keep]).append_column("anomaly_score", pa.array(scores))
 
         sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
-        shards = Lookup(sizes.join(self.populations.table, by, "left_semi"), [by])
+        shards = Lookup(sizes.join(self.nodes.where("tree_no = 0 AND node_no = 1"), by, "left_semi"), [by])
         dealt = shards.attach(rows).withColumn("_shard", F.pmod(F.xxhash64(*keep), "_shards")).drop("_shards")
         # The nodes are spread out first, so that many tasks share the copying of a hot group's forest.
         copies = (
@@ -79,12 +74,12 @@ def grow_by_group(
     key: str,
     by: str,
     populations: Lookup,
-    settings: ForestSettings = training.DEFAULTS,
+    settings: ForestSettings = DEFAULTS,
     feature_names: Sequence[str] = FEATURES,
 ) -> GroupForests:
     """Grow a forest for each group listed in ``populations``, on that group's rows alone."""
     nodes = training.grow_nodes(populations.attach(matrix), key, settings, feature_names, [by])
-    return GroupForests(by, stored(nodes), populations, settings, feature_names)
+    return GroupForests(by, stored(nodes), feature_names)
 
 
 def group_populations(matrix: DataFrame, by: str) -> DataFrame:

@@ -37,6 +37,9 @@ class ForestSettings:
             raise ValueError(f"These settings allow more than {MAX_NODES} nodes; use fewer or smaller trees")
 
 
+DEFAULTS = ForestSettings()
+
+
 @dataclass(frozen=True, eq=False)
 class Forest:
     """A forest's nodes (``schema.NODE``) and description (``schema.MODEL``).
@@ -56,13 +59,13 @@ class Forest:
 
     @classmethod
     def grown(
-        cls, nodes: pa.Table, feature_names: Sequence[str], settings: ForestSettings, model_id: int = 1
+        cls, nodes: pa.Table, feature_names: Sequence[str], settings: ForestSettings = DEFAULTS, model_id: int = 1
     ) -> "Forest":
         """Describe freshly grown nodes. A short table gives smaller samples than the settings ask for."""
         return cls(
             nodes=nodes.select(list(NODE)),
             feature_names=tuple(feature_names),
-            n_trees=settings.n_trees,
+            n_trees=pc.count_distinct(nodes["tree_no"]).as_py(),
             sample_size=pc.max(nodes["node_size"]).as_py(),
             contamination=settings.contamination,
             random_state=settings.seed,

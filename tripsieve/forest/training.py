@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring
 from tripsieve.forest.growth import grow_trees
-from tripsieve.forest.model import Forest, ForestSettings, ModelError
+from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings, ModelError
 from tripsieve.functions import draws
 from tripsieve.operators.quantiles import quantiles
 from tripsieve.schema import FEATURES, NODE, ddl
@@ -27,8 +27,6 @@ from tripsieve.sources.scratch import stored_briefly
 
 GROVE_TREES = 25
 
-DEFAULTS = ForestSettings()
-
 
 def fit(
     matrix: DataFrame, key: str, settings: ForestSettings = DEFAULTS, feature_names: Sequence[str] = FEATURES

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripsieve.forest import training
-from tripsieve.forest.model import ForestSettings
+from tripsieve.forest.model import DEFAULTS, ForestSettings
 from tripsieve.forest.store import ModelStore
 from tripsieve.operators import sampling, validation
 from tripsieve.sources import exports
@@ -24,7 +24,7 @@ class TrainingSettings:
 
     model_path: str
     sample_path: str | None = None
-    forest: ForestSettings = training.DEFAULTS
+    forest: ForestSettings = DEFAULTS
     n_normal: int = 5000
     n_anomalous: int = 250
     keep_earlier: bool = False

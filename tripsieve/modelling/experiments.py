@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
-from tripsieve.forest.model import ForestSettings
+from tripsieve.forest.model import DEFAULTS, ForestSettings
 from tripsieve.modelling import evaluation, thresholds
 from tripsieve.schema import FEATURES
 from tripsieve.sources.literals import small_table
@@ -21,7 +21,7 @@ from tripsieve.sources.scratch import stored
 def fit_and_flag(
     matrix: DataFrame,
     keep: Sequence[str],
-    settings: ForestSettings = training.DEFAULTS,
+    settings: ForestSettings = DEFAULTS,
     fit_on: DataFrame | None = None,
 ) -> DataFrame:
     """Grow a forest on the matrix (or on ``fit_on``) and flag the strangest share of the matrix, scoring it once.
@@ -34,9 +34,7 @@ def fit_and_flag(
     return scoring.flag(scored.withColumn("threshold", F.lit(threshold)), threshold)
 
 
-def refit_without_anomalies(
-    matrix: DataFrame, fits: int = 4, settings: ForestSettings = training.DEFAULTS
-) -> DataFrame:
+def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Fit repeatedly, each time without the rows that the previous forest flagged.
 
     Anomalies in the training data mask their own kind. Every forest scores all rows, so a row
@@ -59,7 +57,7 @@ def refit_without_anomalies(
     )
 
 
-def seed_votes(matrix: DataFrame, seeds: int = 5, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
+def seed_votes(matrix: DataFrame, seeds: int = 5, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Fit under consecutive seeds and count, per row, the forests that flag it. The majority decides."""
     variants = [replace(settings, seed=settings.seed + step) for step in range(seeds)]
     forests = training.grow_each(matrix, "row_id", variants)
@@ -83,7 +81,7 @@ def tune(
     labels: DataFrame,
     tree_counts: Sequence[int] = (50, 100, 200),
     sample_sizes: Sequence[int] = (64, 256, 1024),
-    settings: ForestSettings = training.DEFAULTS,
+    settings: ForestSettings = DEFAULTS,
 ) -> DataFrame:
     """The ROC AUC on the labelled rows of every combination of settings; of equals, the cheapest is best.
 

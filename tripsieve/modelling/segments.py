@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
-from tripsieve.forest.grouped import group_populations, grow_by_group
-from tripsieve.forest.model import ForestSettings
+from tripsieve.forest.grouped import GroupForests, group_populations, grow_by_group
+from tripsieve.forest.model import DEFAULTS, ForestSettings
 from tripsieve.operators.joins import Lookup
 from tripsieve.operators.quantiles import quantiles
-from tripsieve.schema import FEATURES
+from tripsieve.schema import FEATURES, NODE
 from tripsieve.sources.scratch import stored
 
 
-def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
+def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Score each vendor's trips by a forest fitted on them alone, and save all forests in a new ``folder``.
 
     Vendors with too few trips to fill a tree's sample share a forest that is fitted, and
@@ -40,13 +40,22 @@ def vendor_forests(matrix: DataFrame, folder: str, settings: ForestSettings = tr
     ).write.parquet(f"{folder}/thresholds")
 
     used = large.attach(scores, "left").where("isnull(forest_vendor) = isnull(population)")
-    verdicts = limits.attach(used).selectExpr(
-        "row_id", "vendor_id", "forest_vendor IS NOT NULL AS own_model", "anomaly_score", "threshold"
-    )
-    return scoring.flag(verdicts, F.col("threshold"))
+    return _vendor_verdicts(limits.attach(used))
+
 
+def score_by_vendor(matrix: DataFrame, folder: str) -> DataFrame:
+    """Score other trips with the forests that ``vendor_forests`` saved. Unknown vendors get the shared one."""
+    nodes, limits = (matrix.sparkSession.read.parquet(f"{folder}/{name}") for name in ("nodes", "thresholds"))
+    # Forests are looked up by a name that, unlike the vendor, is never null.
+    name = F.coalesce(F.concat(F.lit("vendor "), "forest_vendor"), F.lit("shared")).alias("forest")
+    own = Lookup(limits.selectExpr("forest_vendor AS vendor_id", "forest_vendor"), ["vendor_id"])
+    thresholds = Lookup(limits.select(name, "forest_vendor", "threshold"), ["forest"])
+    forests = GroupForests("forest", nodes.select(name, *NODE), FEATURES)
+    scores = forests.score(own.attach(matrix, "left").select("*", name), "row_id", "vendor_id")
+    return _vendor_verdicts(thresholds.attach(scores))
 
-def monthly_backtest(matrix: DataFrame, settings: ForestSettings = training.DEFAULTS) -> DataFrame:
+
+def monthly_backtest(matrix: DataFrame, settings: ForestSettings = DEFAULTS) -> DataFrame:
     """Score each ``pickup_month`` with a forest fitted and calibrated on the calendar month before it."""
     by_month = matrix.withColumn("forest_month", F.col("pickup_month"))
     months = group_populations(by_month, "forest_month")
@@ -65,5 +74,10 @@ def monthly_backtest(matrix: DataFrame, settings: ForestSettings = training.DEFA
     return scoring.flag(verdicts, F.col("threshold"))
 
 
+def _vendor_verdicts(scores: DataFrame) -> DataFrame:
+    columns = ("row_id", "vendor_id", "forest_vendor IS NOT NULL AS own_model", "anomaly_score", "threshold")
+    return scoring.flag(scores.selectExpr(*columns), F.col("threshold"))
+
+
 def _thresholds(training_scores: DataFrame, by: str, settings: ForestSettings) -> Lookup:
     return Lookup(quantiles(training_scores, "anomaly_score", {"threshold": settings.contamination}, [by]), [by])

@@ -87,6 +87,14 @@ def train_publish_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the trips table as its files arrive, publish the valid trips, and return what the topic holds."""
+    folder = new_folder(spark, "publisher")
+    topic = FolderTopic(f"{folder}/{TRIPS_TOPIC}")
+    publish.start_publisher(Dataset(spark, data_dir).stream("trips"), topic, Schedule.catch_up(folder)).wait()
+    return wire.unpack(topic.read(spark))
+
+
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the topic's invalid messages, and list them with their size and reasons."""
     folder = new_folder(spark, "quarantine")
@@ -146,14 +154,14 @@ def stream_stop_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_batch_latency(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Let the detector work off the topic as a backlog of about ``batches`` batches, and return their timings."""
     folder, forest = new_folder(spark, "detector"), ModelStore(spark, data_dir).newest()
-    table = progress.progress_table(f"{folder}/progress")
+    schedule = Schedule.catch_up(folder)
     with replay.by_arrival(spark, Dataset(spark, data_dir).topic(), min_parts=batches) as feed:
         parts = feed.deliver_rest()
         files, _ = folders.measure(spark, feed.topic.path)
         topic = FolderTopic(feed.topic.path, {"maxFilesPerTrigger": str(math.ceil(files / parts) if parts else 1)})
-        run = start_detector(spark, topic, forest, Outputs.under(folder), Schedule.catch_up(folder))
-        progress.watch(spark, run, topic, table)
-    return table.read(spark).select("batch_id", *progress.PROGRESS)
+        log = progress.ProgressLog(spark, f"{folder}/progress", topic.backlog_meter(spark, schedule.checkpoint))
+        log.watch(start_detector(spark, topic, forest, Outputs.under(folder), schedule, on_batch=log.note))
+    return log.table.read(spark).select("batch_id", *progress.PROGRESS)
 
 
 def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

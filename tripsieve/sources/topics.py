@@ -3,7 +3,7 @@
 import ast
 import json
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
@@ -30,6 +30,9 @@ PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.block.
 # just those partitions, each from its own offset.
 Start = Literal["earliest", "latest"] | DataFrame
 
+# How many messages still wait, given a stream's latest report on its source and how many it has consumed.
+BacklogMeter = Callable[[SourceProgress, int], int]
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -41,8 +44,8 @@ class Topic(Protocol):
     def publish(self, messages: DataFrame) -> None:
         """Append rows of ``msg_key`` and ``msg_value``."""
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        """How many messages still wait for a stream that has ``consumed`` so many and reports ``source``."""
+    def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
+        """A measure of how far behind the ``stream`` with these arguments is."""
 
 
 @dataclass(frozen=True)
@@ -66,10 +69,14 @@ class KafkaTopic:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
         records.write.format("kafka").options(**self.writer_options()).mode("append").save()
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        # Progress reports hold the offsets as printed dictionaries, not as JSON.
-        latest, reached = (ast.literal_eval(text)[self.name] for text in (source.latestOffset, source.endOffset))
-        return sum(latest.values()) - sum(reached.values())
+    def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
+        def offsets_behind(source: SourceProgress, consumed: int) -> int:
+            # Progress reports hold the offsets as printed dictionaries, not as JSON. That of a
+            # replayed batch has no latest offsets.
+            latest, reached = map(ast.literal_eval, (source.latestOffset, source.endOffset))
+            return sum((latest or reached)[self.name].values()) - sum(reached[self.name].values())
+
+        return offsets_behind
 
     def reader_options(self, start: Start) -> dict[str, str]:
         if isinstance(start, DataFrame):
@@ -103,14 +110,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         messages = folders.stream_parquet(spark, self.path, MESSAGE, **self.options)
-        if isinstance(start, DataFrame):
-            messages = messages.join(broadcast_if_small(start), "partition_no").where("msg_offset >= start_offset")
-        elif start == "latest":
-            ends = self._ends_at_first_start(spark, f"{checkpoint}/topic_ends")
-            messages = messages.join(ends, "partition_no", "left").where("(msg_offset > last_offset) IS NOT FALSE")
-        elif start != "earliest":
-            raise ValueError(f"Cannot start a stream at {start!r}")
-        return splits.spread(messages.select(*MESSAGE), tuple(ADDRESS), like=self.read(spark))
+        wanted = self._from_start(messages, checkpoint, start)
+        return splits.spread(wanted, tuple(ADDRESS), like=self.read(spark))
 
     def publish(self, messages: DataFrame) -> None:
         # Each writing task is a partition. Its offsets count on from the clock in nanoseconds, so
@@ -124,8 +125,18 @@ class FolderTopic:
             "msg_value",
         ).write.option("parquet.enable.dictionary", False).parquet(self.path, mode="append")
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        return self.read(spark).count() - consumed
+    def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
+        return lambda source, consumed: self._from_start(self.read(spark), checkpoint, start).count() - consumed
+
+    def _from_start(self, messages: DataFrame, checkpoint: str, start: Start) -> DataFrame:
+        if isinstance(start, DataFrame):
+            messages = messages.join(broadcast_if_small(start), "partition_no").where("msg_offset >= start_offset")
+        elif start == "latest":
+            ends = self._ends_at_first_start(messages.sparkSession, f"{checkpoint}/topic_ends")
+            messages = messages.join(ends, "partition_no", "left").where("(msg_offset > last_offset) IS NOT FALSE")
+        elif start != "earliest":
+            raise ValueError(f"Cannot start a stream at {start!r}")
+        return messages.select(*MESSAGE)
 
     def _ends_at_first_start(self, spark: SparkSession, path: str) -> DataFrame:
         """The last offsets as of the first start, kept so that a restart skips nothing newer."""

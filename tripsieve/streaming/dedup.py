@@ -11,8 +11,10 @@ from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.topics import Topic
 from tripsieve.streaming.runs import Run, Schedule
 
+MAX_LAG = "10 minutes"
 
-def drop_repeats(trips: DataFrame, minutes: int = 60, max_lag: str = "10 minutes") -> DataFrame:
+
+def drop_repeats(trips: DataFrame, minutes: int = 60, max_lag: str = MAX_LAG) -> DataFrame:
     """Drop each valid message whose trip's previous message, kept or not, came at most ``minutes`` earlier.
 
     ``dropDuplicatesWithinWatermark`` neither renews its memory on a repeat nor says which copy it
@@ -48,8 +50,10 @@ def kept_table(path: str) -> BatchTable:
     return BatchTable(path, {**ADDRESS, **SCORED_TRIP})
 
 
-def start_dedup(spark: SparkSession, topic: Topic, forest: Forest, kept: BatchTable, schedule: Schedule) -> Run:
+def start_dedup(
+    spark: SparkSession, topic: Topic, forest: Forest, kept: BatchTable, schedule: Schedule, max_lag: str = MAX_LAG
+) -> Run:
     """Score the messages that are no repeats, and write them to ``kept``."""
     kept.require_checkpoint(spark, schedule.checkpoint)
-    trips = drop_repeats(wire.valid_messages(topic.stream(spark, schedule.checkpoint)))
+    trips = drop_repeats(wire.valid_messages(topic.stream(spark, schedule.checkpoint)), max_lag=max_lag)
     return Run(detection.score_trips(trips, forest), kept.write, schedule, mode="update")

@@ -1,16 +1,19 @@
-"""Record the processing time, throughput and backlog of every micro-batch."""
+"""Record the processing time, throughput and backlog of every micro-batch of the detector."""
 
 from datetime import datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tripsieve.schema import Layout
 from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.literals import small_table
-from tripsieve.sources.topics import Topic
+from tripsieve.sources.topics import BacklogMeter
+from tripsieve.streaming.detector import BatchReport, log_batch
 from tripsieve.streaming.runs import Run
 
+# ``processing_ms`` covers the whole batch, and ``writing_ms`` the part spent on the messages themselves.
 PROGRESS: Layout = {
     "started_at": "timestamp_ntz",
     "messages": "bigint",
@@ -21,30 +24,41 @@ PROGRESS: Layout = {
 }
 
 
-def progress_table(path: str) -> BatchTable:
-    return BatchTable(path, PROGRESS)
+class ProgressLog:
+    """Give ``note`` to the detector as its ``on_batch``, and then ``watch`` its run.
 
+    Times come from Spark's progress reports. Message counts come from the detector, because
+    Spark's own include the rows that were read again after a failure.
+    """
 
-def watch(spark: SparkSession, run: Run, topic: Topic, table: BatchTable, poll_seconds: float = 2.0) -> None:
-    """Wait for a stream to end, and meanwhile write a row for each batch that read messages.
+    def __init__(self, spark: SparkSession, path: str, backlog: BacklogMeter) -> None:
+        self.table = BatchTable(path, PROGRESS)
+        self._spark, self._backlog = spark, backlog
+        self._unrecorded: dict[int, int] = {}
+        (self._consumed,) = self.table.read(spark).agg(F.zeroifnull(F.sum("messages"))).first()
 
-    ``processing_ms`` covers the whole batch, and ``writing_ms`` the part spent on the messages
-    themselves. The rows are written from the waiting thread and do not hold up the stream.
-    """
-    recorded, consumed = table.read(spark).agg(F.max("batch_id"), F.zeroifnull(F.sum("messages"))).first()
-    ended = False
-    while not ended:
-        ended = run.wait(poll_seconds)
-        for batch in run.query.recentProgress:
-            if not batch.numInputRows or (recorded is not None and batch.batchId <= recorded):
-                continue
-            recorded, consumed = batch.batchId, consumed + batch.numInputRows
-            row = {
-                "started_at": datetime.fromisoformat(batch.timestamp).replace(tzinfo=None),
-                "messages": batch.numInputRows,
-                "processing_ms": batch.durationMs["triggerExecution"],
-                "writing_ms": batch.durationMs["addBatch"],
-                "messages_per_second": batch.processedRowsPerSecond,
-                "backlog_messages": topic.backlog(spark, batch.sources[0], consumed),
-            }
-            table.write(small_table(spark, [[row[name] for name in PROGRESS]], PROGRESS), batch.batchId)
+    def note(self, report: BatchReport) -> None:
+        log_batch(report)
+        self._unrecorded[report.batch_id] = report.total + report.rejected
+
+    def watch(self, run: Run, poll_seconds: float = 2.0) -> None:
+        """Wait for the stream to end, and meanwhile write a row per batch without holding the stream up."""
+        ended = False
+        while not ended:
+            ended = run.wait(poll_seconds)
+            for batch in run.query.recentProgress if self._unrecorded else ():
+                if batch.batchId in self._unrecorded and "addBatch" in batch.durationMs:
+                    self._record(batch, self._unrecorded.pop(batch.batchId))
+
+    def _record(self, batch: StreamingQueryProgress, messages: int) -> None:
+        self._consumed += messages
+        elapsed = batch.durationMs["triggerExecution"]
+        row = {
+            "started_at": datetime.fromisoformat(batch.timestamp).replace(tzinfo=None),
+            "messages": messages,
+            "processing_ms": elapsed,
+            "writing_ms": batch.durationMs["addBatch"],
+            "messages_per_second": 1000 * messages / max(elapsed, 1),
+            "backlog_messages": self._backlog(batch.sources[0], self._consumed),
+        }
+        self.table.write(small_table(self._spark, [[row[name] for name in PROGRESS]], PROGRESS), batch.batchId)
