@@ -255,7 +255,8 @@ def test_windows_count_every_timely_trip_and_set_the_others_aside(spark, send, t
         at(hours=hours, minutes=-15 * back): trips for hours, trips in {-1: 2, 1: 1, 24: 1}.items() for back in range(4)
     }
     assert column(tables.untimely.read(spark), "msg_offset") == [0, 4]
-    assert state_rows(run) == 4
+    assert state_rows(run.runs[0]) == 4
+    assert not run.runs[1].query.lastProgress.stateOperators
 
 
 def test_a_late_alert_joins_two_bursts_and_a_repeat_counts_once(spark, schedule, folder):

@@ -31,7 +31,7 @@ from tripsieve.sources.topics import FolderTopic, Topic, offsets_at
 from tripsieve.streaming import bursts, dedup, releases, totals, windows
 from tripsieve.streaming.detector import start_detector, start_quarantine
 from tripsieve.streaming.progress import ProgressLog
-from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, Schedule
+from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, RunGroup, Schedule
 
 
 def add_commands(commands) -> None:
@@ -133,23 +133,23 @@ def _source(spark: SparkSession, options: Options, name: str) -> Topic:
     return topic
 
 
-def _wait(run: Run) -> None:
+def _wait(run: Run | RunGroup) -> None:
     with _until_interrupted(run):
         run.wait()
 
 
 @contextmanager
-def _until_interrupted(run: Run) -> Iterator[None]:
+def _until_interrupted(run: Run | RunGroup) -> Iterator[None]:
     """Stop the stream on SIGINT or SIGTERM. A batch that is cut short is replayed at the next start."""
 
     def stop(*_: object) -> None:
         # The interrupted thread is in the middle of a call to the JVM and cannot make another.
-        Thread(target=run.query.stop).start()
+        Thread(target=run.stop).start()
 
     earlier = {number: signal.signal(number, stop) for number in (signal.SIGINT, signal.SIGTERM)}
     try:
         yield
     finally:
-        run.query.stop()
+        run.stop()
         for number, handler in earlier.items():
             signal.signal(number, handler)

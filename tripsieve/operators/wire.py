@@ -74,6 +74,16 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return accepted(check(messages))
 
 
+def with_pickup_time(messages: DataFrame) -> DataFrame:
+    """Add just ``pickup_datetime``, to pick messages at a fraction of the cost of checking them all.
+
+    It is right for every valid message, and says nothing about which those are.
+    """
+    fields = F.from_json(F.col("msg_value").cast("string"), "pickup_datetime string")
+    peeked = messages.select("*", F.inline(F.array(fields)))
+    return peeked.withColumn("pickup_datetime", _record_types()["pickup_datetime"])
+
+
 def encode(rows: DataFrame, fields: Iterable[str] = TRIP) -> DataFrame:
     """Make messages keyed by trip id, with ``fields`` as one UTF-8 JSON object."""
     value = F.to_json(F.struct(*fields), {"timestampNTZFormat": ISO_FORMAT})

@@ -16,7 +16,7 @@ from tripsieve.jobs import publish
 from tripsieve.jobs.train import TrainingSettings, train
 from tripsieve.operators import injection, wire
 from tripsieve.schema import ADDRESS, REJECTED_MESSAGE, TRIP_KEY, VERDICT, Layout
-from tripsieve.sources import folders
+from tripsieve.sources import folders, splits
 from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.dataset import Dataset
 from tripsieve.sources.scratch import new_folder, stored
@@ -24,7 +24,7 @@ from tripsieve.sources.topics import TRIPS_TOPIC, FolderTopic, offsets_at
 from tripsieve.streaming import bursts, dedup, progress, releases, replay, totals, windows
 from tripsieve.streaming.detector import BatchReport, InvalidMessageError, Outputs, start_detector, start_quarantine
 from tripsieve.streaming.reconcile import reconcile
-from tripsieve.streaming.runs import Run, Schedule
+from tripsieve.streaming.runs import Schedule
 
 REPLAY_FROM = "2025-06-13 00:00:00"
 
@@ -89,9 +89,10 @@ def train_publish_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the trips table as its files arrive, publish the valid trips, and return what the topic holds."""
-    folder = new_folder(spark, "publisher")
+    folder, data = new_folder(spark, "publisher"), Dataset(spark, data_dir)
+    trips = splits.spread(data.stream("trips"), ["row_id"], like=data.table("trips"))
     topic = FolderTopic(f"{folder}/{TRIPS_TOPIC}")
-    publish.start_publisher(Dataset(spark, data_dir).stream("trips"), topic, Schedule.catch_up(folder)).wait()
+    publish.start_publisher(trips, topic, Schedule.catch_up(folder)).wait()
     return wire.unpack(topic.read(spark))
 
 
@@ -212,7 +213,7 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).select(*ADDRESS, "trip_id", "model_id", *VERDICT)
 
 
-def _run_part_by_part(spark: SparkSession, data_dir: str, start: Callable[..., Run], output, folder: str) -> None:
+def _run_part_by_part(spark: SparkSession, data_dir: str, start: Callable, output, folder: str) -> None:
     """Replay the topic in order of arrival, and restart the stream from its checkpoint for each part."""
     forest = ModelStore(spark, data_dir).newest()
     with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:

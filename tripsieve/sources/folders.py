@@ -14,6 +14,10 @@ ROW_GROUP_BYTES = 128 << 20
 # Writer options that ask for Spark's end-of-job marker even on clusters that have it switched off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Writer options for files whose rows are costly to process: small row groups, so that even one
+# file spreads over many tasks, and no dictionaries, which mostly distinct values would outgrow.
+FINELY_SPLIT = {"parquet.block.size": str(4 << 20), "parquet.enable.dictionary": "false"}
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""

@@ -88,5 +88,5 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def _write_and_read(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
-    df.write.option("parquet.enable.dictionary", False).parquet(path, mode="append", compression=compression)
+    df.write.options(**folders.FINELY_SPLIT).parquet(path, mode="append", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

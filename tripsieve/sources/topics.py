@@ -123,7 +123,7 @@ class FolderTopic:
             from_instant(F.current_timestamp()).alias("broker_time"),
             "msg_key",
             "msg_value",
-        ).write.option("parquet.enable.dictionary", False).parquet(self.path, mode="append")
+        ).write.options(**folders.FINELY_SPLIT).parquet(self.path, mode="append")
 
     def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
         return lambda source, consumed: self._from_start(self.read(spark), checkpoint, start).count() - consumed

@@ -48,7 +48,7 @@ class Replay:
 def in_parts(messages: DataFrame) -> Iterator[Replay]:
     """Stage a copy of ``messages`` by their integer ``part_no``, for as long as the block runs."""
     with scratch.brief_folder(messages.sparkSession, "replay") as folder:
-        writer = messages.select(*MESSAGE, "part_no").write.option("parquet.enable.dictionary", False)
+        writer = messages.select(*MESSAGE, "part_no").write.options(**folders.FINELY_SPLIT)
         writer.parquet(f"{folder}/staged", partitionBy="part_no")
         yield Replay(messages.sparkSession, f"{folder}/staged", FolderTopic(f"{folder}/topic"))
 

@@ -28,6 +28,10 @@ class Schedule:
         """Work off the available input, with the checkpoint inside ``folder``."""
         return cls(f"{folder}/checkpoint", interval=None)
 
+    def part(self, name: str) -> "Schedule":
+        """The schedule of one of a job's several streams."""
+        return Schedule(f"{self.checkpoint}/{name}", self.interval)
+
 
 class Run:
     """A started stream that hands each micro-batch to ``handler``."""
@@ -48,6 +52,9 @@ class Run:
                 raise
             raise self._failure from error
 
+    def stop(self) -> None:
+        self.query.stop()
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
             self._handler(batch, batch_id)
@@ -56,6 +63,25 @@ class Run:
             raise
 
 
+class RunGroup:
+    """The streams of one job. If one fails, the others are stopped."""
+
+    def __init__(self, *runs: Run) -> None:
+        self.runs = runs
+
+    def wait(self) -> None:
+        waiting = self.runs
+        try:
+            while waiting:
+                waiting = [run for run in waiting if not run.wait(seconds=1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for run in self.runs:
+            run.stop()
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all have ended."""
     with ThreadPoolExecutor() as pool:

@@ -2,17 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.forest.model import Forest
 from tripsieve.functions.times import from_instant, seconds_between, to_instant
-from tripsieve.operators import detection
+from tripsieve.operators import detection, wire
 from tripsieve.schema import ADDRESS, SCORED_TRIP, Layout
 from tripsieve.sources.batches import BatchTable, ChangeLog
-from tripsieve.sources.scratch import cached
 from tripsieve.sources.topics import Topic
-from tripsieve.streaming.runs import Run, Schedule
+from tripsieve.streaming.runs import Run, RunGroup, Schedule
 
 # A trip whose pickup is further than this from its arrival is untimely.
 TOLERANCE_SECONDS = 3600
@@ -41,39 +40,38 @@ class WindowTables:
 
 def start_window_rates(
     spark: SparkSession, topic: Topic, forest: Forest, tables: WindowTables, schedule: Schedule
-) -> Run:
-    """Upsert the windows that each batch changes, and set its untimely trips aside."""
-    tables.rates.require_checkpoint(spark, schedule.checkpoint)
+) -> RunGroup:
+    """Upsert the windows that each batch changes, and set untimely trips aside.
+
+    The untimely trips take a stateless stream of their own, so a flood of them costs no state.
+    """
+    for_rates, for_untimely = schedule.part("rates"), schedule.part("untimely")
+    tables.rates.require_checkpoint(spark, for_rates.checkpoint)
+    tables.untimely.require_checkpoint(spark, for_untimely.checkpoint)
+
+    trips = wire.valid_messages(topic.stream(spark, for_rates.checkpoint))
+    rates = _sliding_rates(detection.score_trips(trips.where(_is_timely()), forest))
+    suspects = wire.with_pickup_time(topic.stream(spark, for_untimely.checkpoint)).where(~_is_timely())
+    untimely = detection.score_messages(suspects.drop("pickup_datetime"), forest)
+    return RunGroup(
+        Run(rates, tables.rates.write, for_rates, mode="update"), Run(untimely, tables.untimely.write, for_untimely)
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as groups:
-            if groups.count():
-                tables.rates.write(groups.where("untimely IS NULL"), batch_id)
-                once_each = groups.where("untimely IS NOT NULL AND extract(MINUTE FROM window_start) = 0")
-                tables.untimely.write(once_each.select("untimely.*"), batch_id)
 
-    scored = detection.score_messages(topic.stream(spark, schedule.checkpoint), forest)
-    return Run(_window_groups(scored), handle, schedule, mode="update")
+def _is_timely() -> Column:
+    return F.abs(seconds_between(F.col("pickup_datetime"), F.col("broker_time"))) <= TOLERANCE_SECONDS
 
 
-def _window_groups(scored: DataFrame) -> DataFrame:
-    """Aggregate the timely trips. Each untimely one passes as a group of its own, so the feed is decoded once.
+def _sliding_rates(timely: DataFrame) -> DataFrame:
+    """Aggregate timely trips, and forget the windows that the watermark has passed.
 
-    Only timely pickups move the watermark. The newest is at most the tolerance ahead of the feed and
-    the next at most the tolerance behind it, so with twice the tolerance no timely trip is ever late.
+    The newest pickup is at most the tolerance ahead of the feed, and the next at most the tolerance
+    behind it, so with a delay of twice the tolerance no timely trip is ever late.
     """
-    pickup, arrival = F.col("pickup_datetime"), F.col("broker_time")
-    timely = F.abs(seconds_between(pickup, arrival)) <= TOLERANCE_SECONDS
     return (
-        scored.select(
-            to_instant(F.when(timely, pickup).otherwise(arrival)).alias("event_time"),
-            F.when(~timely, F.struct(*UNTIMELY)).alias("untimely"),
-            "payment_type",
-            "is_anomaly",
-            "anomaly_score",
-        )
+        timely.withColumn("event_time", to_instant(F.col("pickup_datetime")))
         .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS} seconds")
-        .groupBy(F.window("event_time", "1 hour", "15 minutes"), "payment_type", "untimely")
+        .groupBy(F.window("event_time", "1 hour", "15 minutes"), "payment_type")
         .agg(*detection.tally(), F.min("anomaly_score").alias("worst_score"))
         .withColumns({"window_start": from_instant(F.col("window.start")), "anomaly_rate": F.expr("anomalies / trips")})
     )
