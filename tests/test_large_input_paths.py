@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, physical_plan, records
 from tripsieve.forest import grouped
 from tripsieve.operators import components, joins, ordering, quantiles
 from tripsieve.plans.catalog import QUERIES
-from tripsieve.sources import scratch, splits
+from tripsieve.sources import folders, scratch, splits
 from tripsieve.streaming import replay
 
 TINY_LIMITS = [
@@ -21,20 +21,27 @@ TINY_LIMITS = [
     (components, "SLAB_LAYERS", 8),
     (splits, "MAX_SKETCHES", 1),
     (replay, "PART_BYTES_PER_CORE", 3000),
+    (folders, "ROW_GROUP_BYTES", 1),
 ]
 AFFECTED = [
     "anomaly_incidents",
     "approx_distinct_trips",
     "arrival_delay_profile",
+    "detect_trip_stream",
     "detector_ranking_quality",
     "feature_drift",
     "inject_anomalies",
     "monthly_retrain_backtest",
     "publish_first_trips",
+    "quarantine_messages",
     "replay_from_offsets",
     "route_fare_outliers",
     "shuffle_trips",
+    "stream_alert_bursts",
+    "stream_batch_metrics",
     "stream_dedup_trips",
+    "stream_model_swap",
+    "stream_vendor_totals",
     "stream_window_rates",
     "training_set",
     "upsert_lake",

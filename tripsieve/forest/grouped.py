@@ -15,12 +15,16 @@ from tripsieve.operators.joins import Lookup
 from tripsieve.schema import FEATURES, NODE, ddl
 from tripsieve.sources.scratch import stored
 
-# Forests with at most this many nodes between them are broadcast; more meet their rows in a shuffle.
+# Up to so many forests, with so many nodes between them, are broadcast; more meet their rows in a shuffle.
+BROADCAST_FORESTS = 32
 BROADCAST_NODES = 100_000
 
 # A group is scored in shards of about this many rows, so a hot group spreads over many tasks.
 SHARD_ROWS = 50_000
 
+# Holds for exactly one node of each forest.
+_FIRST_ROOT = "tree_no = 0 AND node_no = 1"
+
 
 @dataclass(frozen=True)
 class GroupForests:
@@ -36,7 +40,8 @@ class GroupForests:
         Returns ``by``, ``keep`` and ``anomaly_score``. The ``keep`` columns must tell a group's rows apart.
         """
         rows = rows.select(self.by, *keep, *self.feature_names)
-        if 0 < self.nodes.count() <= BROADCAST_NODES:
+        forests, nodes = self.nodes.agg(F.count_if(F.expr(_FIRST_ROOT)), F.count("*")).first()
+        if 0 < forests <= BROADCAST_FORESTS and nodes <= BROADCAST_NODES:
             return self._score_in_place(rows, keep)
         return self._score_in_shards(rows, keep)
 
@@ -57,7 +62,7 @@ class GroupForests:
             return shard.select([by, *keep]).append_column("anomaly_score", pa.array(scores))
 
         sizes = rows.groupBy(by).agg(F.ceil(F.count("*") / SHARD_ROWS).alias("_shards"))
-        shards = Lookup(sizes.join(self.nodes.where("tree_no = 0 AND node_no = 1"), by, "left_semi"), [by])
+        shards = Lookup(sizes.join(self.nodes.where(_FIRST_ROOT), by, "left_semi"), [by])
         dealt = shards.attach(rows).withColumn("_shard", F.pmod(F.xxhash64(*keep), "_shards")).drop("_shards")
         # The nodes are spread out first, so that many tasks share the copying of a hot group's forest.
         copies = (

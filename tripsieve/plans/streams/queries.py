@@ -65,11 +65,13 @@ def resume_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         raise PlannedStop(f"Stopping on purpose after writing batch {report.batch_id}")
 
     with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
+        # The detector needs no order, so it reads the topic in batches of the usual size.
+        topic = FolderTopic(feed.topic.path)
         feed.deliver_next()
         with suppress(PlannedStop):
-            start_detector(spark, feed.topic, forest, outputs, schedule, on_batch=stop).wait()
+            start_detector(spark, topic, forest, outputs, schedule, on_batch=stop).wait()
         feed.deliver_rest()
-        start_detector(spark, feed.topic, forest, outputs, schedule).wait()
+        start_detector(spark, topic, forest, outputs, schedule).wait()
     return outputs.lake.read(spark).select(*ADDRESS, "trip_id", *VERDICT)
 
 

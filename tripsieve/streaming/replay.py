@@ -19,6 +19,9 @@ from tripsieve.sources.topics import FolderTopic
 # A stateful job holds a whole part in its state before the watermark moves, so parts stay small.
 PART_BYTES_PER_CORE = 16 << 20
 
+# The files of a part are in no order among themselves, so a batch must take all of them.
+_WHOLE_PARTS = {"maxFilesPerTrigger": str(2**31 - 1)}
+
 
 class Replay:
     """Staged parts of an archive, and the initially empty ``topic`` to which they are delivered."""
@@ -50,7 +53,7 @@ def in_parts(messages: DataFrame) -> Iterator[Replay]:
     with scratch.brief_folder(messages.sparkSession, "replay") as folder:
         writer = messages.select(*MESSAGE, "part_no").write.options(**folders.FINELY_SPLIT)
         writer.parquet(f"{folder}/staged", partitionBy="part_no")
-        yield Replay(messages.sparkSession, f"{folder}/staged", FolderTopic(f"{folder}/topic"))
+        yield Replay(messages.sparkSession, f"{folder}/staged", FolderTopic(f"{folder}/topic", _WHOLE_PARTS))
 
 
 def by_arrival(spark: SparkSession, archive: FolderTopic, min_parts: int = 2) -> AbstractContextManager[Replay]:
