@@ -1,9 +1,14 @@
+from pathlib import Path
+
 import pytest
 
+from tests.builders import messages_table, payload
 from tests.support import column
 from tripsieve.cli import build_parser, main
 from tripsieve.forest.store import ModelStore
+from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources.lake import VersionedLake
+from tripsieve.sources.topics import FolderTopic
 
 
 def test_defaults():
@@ -16,6 +21,11 @@ def test_defaults():
     assert publish.limit == 10_000
 
 
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []
+
+
 def test_a_missing_model_ends_with_a_plain_message(spark, folder):
     with pytest.raises(SystemExit, match="There is no model"):
         main(["detect", "--model", folder, "--topics-dir", folder, "--output", folder])
@@ -72,3 +82,18 @@ def test_a_days_work_from_the_command_line(spark, data_root, folder, capsys):
     assert rows("results") == rows("history/lake") == spark.read.text(f"{folder}/export").count() == rows("valid")
     run(f"export-json {trips} --output {folder}/export --limit 50")
     assert spark.read.text(f"{folder}/export").count() == 50
+
+
+def test_files_come_in_and_bad_messages_are_set_aside(spark, folder):
+    Path(folder, "files").mkdir()
+    Path(folder, "files/one.json").write_bytes(b"[" + payload() + b"]")
+    main(["import-json", "--files", f"{folder}/files", "--output", f"{folder}/imported"])
+    imported = spark.read.parquet(f"{folder}/imported/trips")
+    imported.selectExpr("bigint(item_no) AS row_id", "*").write.parquet(f"{folder}/trips")
+
+    topic, stream = FolderTopic(f"{folder}/taxi.trips"), ["--topics-dir", folder, "--catch-up"]
+    main(["publish-stream", "--trips", f"{folder}/trips", "--output", f"{folder}/publisher", *stream])
+    topic.publish(messages_table(spark, [None]))
+    main(["quarantine", "--output", f"{folder}/quarantine", *stream])
+    assert topic.read(spark).count() == 2
+    assert column(spark.read.parquet(f"{folder}/quarantine/rejects"), "reasons") == ["malformed"]

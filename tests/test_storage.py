@@ -198,6 +198,18 @@ def test_a_backfill_skips_finished_months_and_redoes_one_cleanly(spark, folder,
     assert column(spark.read.parquet(job.rejects_path), "reasons") == ["pickup_datetime:missing"]
 
 
+def test_a_redo_that_fails_leaves_its_month_pending(spark, folder, forest):
+    job, trips = Backfill(spark, folder), trips_table(spark, [trip()])
+    job.run(trips, forest)
+    with pytest.raises(ValueError, match="first day"):
+        job.write_months(trips, forest, ["2024-06-01/.."])
+    failing = trips.repartition(1).withColumn("row_id", F.expr("1 div spark_partition_id()"))
+    with pytest.raises(PySparkException):
+        job.write_months(failing, forest, ["2024-06-01"])
+    assert job.run(trips, forest) == ["2024-06-01"]
+    assert job.read().count() == 1
+
+
 @pytest.mark.parametrize("left_in", ["", "_temporary/0/task_1_0001_m_000000/"], ids=["job done", "task done"])
 def test_what_a_crashed_backfill_wrote_but_did_not_record_is_not_doubled(spark, folder, forest, left_in):
     job, trips = Backfill(spark, folder), trips_table(spark, [trip()])

@@ -31,5 +31,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tripsieve").setLevel(options.log_level)
     try:
         options.command(SparkSession.builder.appName("tripsieve").getOrCreate(), options)
-    except (ModelError, InvalidMessageError, FileExistsError, FileNotFoundError) as error:
+    except (ModelError, InvalidMessageError, FileExistsError, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"tripsieve: {error}") from error

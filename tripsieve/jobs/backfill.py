@@ -1,6 +1,7 @@
 """Score historical trips into a lake month by month, in a job that can stop and run again."""
 
 import logging
+import re
 from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tripsieve.sources.literals import small_table
 log = logging.getLogger(__name__)
 
 HISTORY: Layout = {"row_id": "bigint", **SCORED_TRIP, "pickup_month": "date"}
+LEDGER: Layout = {"month": "date", "finished": "boolean", "recorded_at": "timestamp"}
 
 # Months are written together until they hold this many trips, so that small ones share a scan.
 STEP_TRIPS = 500_000_000
@@ -35,10 +37,11 @@ class Backfill:
         return lake.read(self._spark, self.lake_path, HISTORY)
 
     def pending_months(self, trips: DataFrame) -> dict[str, int]:
-        """The pickup months that the ledger lacks, oldest first, each with its number of trips."""
+        """The pickup months that are not finished, oldest first, each with its number of trips."""
         month = month_start(F.col("pickup_datetime")).alias("month")
         months = trips.where("pickup_datetime IS NOT NULL").groupBy(month).count()
-        finished = folders.read_parquet(self._spark, self._ledger_path, {"month": "date"})
+        ledger = folders.read_parquet(self._spark, self._ledger_path, LEDGER)
+        finished = ledger.groupBy("month").agg(F.max_by("finished", "recorded_at").alias("finished")).where("finished")
         pending = months.join(finished, "month", "left_anti").selectExpr("string(month)", "count")
         return dict(sorted(pending.collect()))
 
@@ -54,7 +57,12 @@ class Backfill:
 
     def write_months(self, trips: DataFrame, forest: Forest, months: Sequence[str]) -> None:
         """Write these months, in place of whatever the lake holds for them, and record them as finished."""
+        if not all(re.fullmatch(r"\+?\d{4,}-(0[1-9]|1[0-2])-01", month) for month in months):
+            raise ValueError(f"Name each month by its first day, as in 2025-01-01, not {months}")
         begun = [month for month in months if folders.exists(self._spark, self._month_path(month))]
+        if begun:
+            # If this run stops half way, the next one must take these months up again.
+            self._record(begun, finished=False)
         for month in begun:
             rows = _scored_months(trips, forest, [month]).drop("pickup_month")
             lake.writer(rows).option("partitionOverwriteMode", "static").save(self._month_path(month), mode="overwrite")
@@ -63,10 +71,14 @@ class Backfill:
             # that a crashed run has left behind.
             writer = lake.writer(_scored_months(trips, forest, fresh), ["pickup_month", "payment_type"])
             writer.option("partitionOverwriteMode", "dynamic").save(self.lake_path, mode="overwrite")
-        entries = small_table(self._spark, [[month] for month in months], {"month": "string"})
-        entries.select(F.col("month").cast("date")).coalesce(1).write.parquet(self._ledger_path, mode="append")
+        self._record(months, finished=True)
         log.info("Finished %s", ", ".join(months))
 
+    def _record(self, months: Sequence[str], *, finished: bool) -> None:
+        named = small_table(self._spark, [[month] for month in months], {"month": "string"})
+        entries = named.select(F.col("month").cast("date"), F.lit(finished), F.current_timestamp()).toDF(*LEDGER)
+        entries.coalesce(1).write.parquet(self._ledger_path, mode="append")
+
     def _month_path(self, month: str) -> str:
         return f"{self.lake_path}/pickup_month={month}"
 

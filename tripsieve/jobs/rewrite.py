@@ -20,7 +20,10 @@ def rescore(lake: VersionedLake, rows: DataFrame, forest: Forest) -> DataFrame:
 
 
 def merge_messages(lake: VersionedLake, messages: DataFrame, forest: Forest, rejects_path: str) -> DataFrame:
-    """Let corrected and re-sent trips replace their rows, and add new ones. Invalid messages go to the rejects."""
+    """Let corrected and re-sent trips replace their rows, and add new ones. Invalid messages go to the rejects.
+
+    The merged version has the trip fields, the verdict and the ``merge_action``.
+    """
     target = lake.read(messages.sparkSession, {**TRIP, **VERDICT})
     with stored_briefly(detection.assess(messages, forest)) as assessed:
         wire.refused(assessed).write.parquet(rejects_path, mode="append")

@@ -15,7 +15,8 @@ from tripsieve.functions.numbers import signed_log
 from tripsieve.schema import FEATURES
 from tripsieve.sources.scratch import cached, stored
 
-_ROWS_PER_PARTITION = 50_000
+# Training rows fill small partitions until there are enough of them, and then larger ones.
+_SMALL_PARTITION, _ENOUGH_PARTITIONS, _LARGE_PARTITION = 50_000, 256, 1_000_000
 
 
 def cluster(matrix: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -76,4 +77,5 @@ def _log_scaled() -> Column:
 
 def _in_fixed_order(df: DataFrame, key: str, rows: int) -> DataFrame:
     """Lay the rows out by their content alone. MLlib seeds its draws per partition, so this makes fits repeatable."""
-    return df.repartition(math.ceil(rows / _ROWS_PER_PARTITION), key).sortWithinPartitions(key)
+    partitions = max(min(rows / _SMALL_PARTITION, _ENOUGH_PARTITIONS), rows / _LARGE_PARTITION)
+    return df.repartition(math.ceil(partitions), key).sortWithinPartitions(key)
