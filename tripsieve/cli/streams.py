@@ -31,7 +31,7 @@ from tripsieve.sources.topics import FolderTopic, Topic, offsets_at
 from tripsieve.streaming import bursts, dedup, releases, totals, windows
 from tripsieve.streaming.detector import start_detector, start_quarantine
 from tripsieve.streaming.progress import ProgressLog
-from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, RunGroup, Schedule
+from tripsieve.streaming.runs import DEFAULT_INTERVAL, MAX_LAG_MINUTES, Run, RunGroup, Schedule
 
 
 def add_commands(commands) -> None:
@@ -42,10 +42,10 @@ def add_commands(commands) -> None:
     start.add_argument("--starting-offsets", default="latest", choices=["earliest", "latest"], help="for a new stream")
     start.add_argument("--starting-time", help="start a new stream with what arrived from this UTC time on")
 
-    parser = add_command(commands, deduplicate, model_option, topic_options, output_option, _schedule_options)
-    parser.add_argument("--max-lag", default=dedup.MAX_LAG, help="how far one partition may be read behind another")
-
-    for run in (window_rates, vendor_totals, slice_metrics, score_releases):
+    for run in (deduplicate, window_rates):
+        parser = add_command(commands, run, model_option, topic_options, output_option, _schedule_options)
+        parser.add_argument("--lag", type=int, default=MAX_LAG_MINUTES, help="minutes that a partition may fall behind")
+    for run in (vendor_totals, slice_metrics, score_releases):
         add_command(commands, run, model_option, topic_options, output_option, _schedule_options)
     for run in (quarantine, alert_bursts):
         add_command(commands, run, topic_options, output_option, _schedule_options)
@@ -67,13 +67,14 @@ def detect(spark: SparkSession, options: Options) -> None:
 def deduplicate(spark: SparkSession, options: Options) -> None:
     """Score the input topic without the trips that are repeated within an hour."""
     table, topic = dedup.kept_table(f"{options.output}/kept"), _source(spark, options, options.input_topic)
-    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), table, _schedule(options), options.max_lag))
+    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), table, _schedule(options), options.lag))
 
 
 def window_rates(spark: SparkSession, options: Options) -> None:
     """Keep anomaly rates over sliding hours of pickup time."""
     tables, topic = windows.WindowTables.under(options.output), _source(spark, options, options.input_topic)
-    _wait(windows.start_window_rates(spark, topic, load_forest(spark, options), tables, _schedule(options)))
+    forest = load_forest(spark, options)
+    _wait(windows.start_window_rates(spark, topic, forest, tables, _schedule(options), options.lag))
 
 
 def vendor_totals(spark: SparkSession, options: Options) -> None:

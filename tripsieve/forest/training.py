@@ -57,6 +57,7 @@ def grow_each(
         grow_nodes(rows, key, settings, feature_names).withColumn("model_id", F.lit(model_id))
         for model_id, settings in numbered.items()
     )
+    # The settings cap the number of nodes, whatever the size of the table.
     nodes = reduce(DataFrame.union, parts).toArrow()
     return [
         Forest.grown(nodes.filter(pc.field("model_id") == model_id), feature_names, settings, model_id)

@@ -98,6 +98,7 @@ def tune(
     )
     grid = [(number, trees, size) for number, (size, trees) in enumerate(product(sample_sizes, tree_counts))]
     names = small_table(matrix.sparkSession, grid, {"model_id": "bigint", "n_trees": "int", "sample_size": "int"})
+    # This ranks one row per setting.
     best_first = Window.orderBy(F.desc_nulls_last("roc_auc"), "n_trees", "sample_size")
     return (
         evaluation.ranking_quality(scored, range(len(grid)))

@@ -41,6 +41,7 @@ def cluster(matrix: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED) -> D
         F.min("row_id").alias("first_row"),
         F.array(*map(F.avg, coordinates)).alias("centre"),
     )
+    # There is one row per cluster, so ranking and broadcasting them is free.
     largest_first = Window.orderBy(F.desc("cluster_size"), "first_row")
     numbered = groups.withColumn("cluster_no", F.row_number().over(largest_first) - 1)
     distance = F.sqrt(sum((value - F.col("centre")[place]) ** 2 for place, value in enumerate(coordinates)))

@@ -203,7 +203,8 @@ def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scored trips, and group each vendor's alerts into bursts."""
     folder = new_folder(spark, "bursts")
     summaries = bursts.summary_table(f"{folder}/summaries")
-    bursts.start_bursts(Dataset(spark, data_dir).stream("scored_trips"), summaries, Schedule.catch_up(folder)).wait()
+    schedule = Schedule.catch_up(folder, state_partitions=spark.sparkContext.defaultParallelism)
+    bursts.start_bursts(Dataset(spark, data_dir).stream("scored_trips"), summaries, schedule).wait()
     return bursts.read_bursts(spark, summaries)
 
 
@@ -218,6 +219,8 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 def _run_part_by_part(spark: SparkSession, data_dir: str, start: Callable, output, folder: str) -> None:
     """Replay the topic in order of arrival, and restart the stream from its checkpoint for each part."""
     forest = ModelStore(spark, data_dir).newest()
+    # Parts are sized by the number of cores, and so is the state.
+    schedule = Schedule.catch_up(folder, state_partitions=spark.sparkContext.defaultParallelism)
     with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
         while feed.deliver_next():
-            start(spark, feed.topic, forest, output, Schedule.catch_up(folder)).wait()
+            start(spark, feed.topic, forest, output, schedule).wait()

@@ -42,6 +42,7 @@ def drift(base: DataFrame, feed: DataFrame) -> DataFrame:
     Half a trip is added to every bin, so that an empty one has a share. ``feed`` is read once.
     """
     deciles = {f"edge_{k}": nearest_rank(100 * k // _BINS) for k in range(1, _BINS)}
+    # One row per feature.
     found = values_at_ranks(one_per_row(base), "feature_value", deciles, ["feature_no"])
     sides = base.select(*FEATURES, F.lit(True).alias("is_base")).union(feed.select(*FEATURES, F.lit(False)))
     bin_no = F.expr(" + ".join(f"int({edge} < feature_value)" for edge in deciles))

@@ -80,6 +80,7 @@ class KafkaTopic:
 
     def reader_options(self, start: Start) -> dict[str, str]:
         if isinstance(start, DataFrame):
+            # One row per partition of the topic; the connector takes them only as an option.
             offsets = {row.partition_no: row.start_offset for row in start.collect()}
             position = {
                 "assign": json.dumps({self.name: sorted(offsets)}),

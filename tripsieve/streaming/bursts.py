@@ -1,8 +1,8 @@
 """Group a vendor's alerts into bursts, so that a consumer raises one incident instead of many.
 
-A session window would send all of a vendor's alerts to one task. The stream instead keeps one
-summary per vendor and half hour. Alerts within a half hour always belong together, so bursts are
-runs of those summaries, whose number per vendor is bounded by the calendar.
+A session window would send all of a vendor's alerts to one task. The stream instead sums them up
+per vendor and half hour. Alerts within a half hour always belong together, so bursts are runs of
+those summaries, whose number per vendor is bounded by the calendar.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tripsieve.functions.times import period_no, seconds_between
 from tripsieve.operators import detection
 from tripsieve.schema import TRIP_KEY, Layout
-from tripsieve.sources.batches import ChangeLog
+from tripsieve.sources.batches import BatchTable
 from tripsieve.streaming.runs import Run, Schedule
 
 # A longer pause between two pickups starts a new burst.
@@ -27,49 +27,56 @@ SUMMARY: Layout = {
 }
 
 
-def summary_table(path: str) -> ChangeLog:
-    return ChangeLog(path, SUMMARY, key=("vendor_id", "slot_no"))
+def summary_table(path: str) -> BatchTable:
+    return BatchTable(path, SUMMARY)
 
 
-def start_bursts(scored: DataFrame, summaries: ChangeLog, schedule: Schedule) -> Run:
-    """Keep the summaries of a stream of scored trips up to date.
+def start_bursts(scored: DataFrame, summaries: BatchTable, schedule: Schedule) -> Run:
+    """Write what each batch of a stream of scored trips adds to the summaries.
 
-    An alert counts once however late or often it comes, so there is no watermark, and the state
-    grows with the number of alerts.
+    The state remembers in which batch an alert first came, so that it counts once however late or
+    often it is repeated. There is thus no watermark, and the state grows with the number of alerts.
     """
     summaries.require_checkpoint(scored.sparkSession, schedule.checkpoint)
-    # Repeats of an alert may differ in score. Each row therefore also yields a copy without a
-    # score, of which exactly one per alert survives to be counted.
-    score_or_none = F.explode(F.array("anomaly_score", F.lit(None))).alias("anomaly_score")
-    slots = (
+    # In a stream, current_timestamp is the same throughout a batch and its replays.
+    batch_time, pickup = F.current_timestamp(), F.col("pickup_datetime")
+    alerts = (
         detection.anomalies(scored)
-        .select("vendor_id", *TRIP_KEY, score_or_none)
-        .dropDuplicates()
-        .groupBy("vendor_id", period_no(F.col("pickup_datetime"), GAP_SECONDS).alias("slot_no"))
-        .agg(
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-            F.count_if(F.isnull("anomaly_score")).alias("alerts"),
-            F.min("anomaly_score").alias("worst_score"),
+        .withColumn("batch_time", batch_time)
+        .groupBy("vendor_id", *TRIP_KEY)
+        .agg(F.min("batch_time").alias("first_seen"), F.min("anomaly_score").alias("worst_score"))
+        .select(
+            "vendor_id",
+            period_no(pickup, GAP_SECONDS).alias("slot_no"),
+            pickup.alias("first_pickup"),
+            pickup.alias("last_pickup"),
+            (F.col("first_seen") == batch_time).cast("bigint").alias("alerts"),
+            "worst_score",
         )
     )
-    return Run(slots, summaries.write, schedule, mode="update")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        summaries.write(_combined(batch, "slot_no"), batch_id)
+
+    return Run(alerts, handle, schedule, mode="update")
 
-def read_bursts(spark: SparkSession, summaries: ChangeLog) -> DataFrame:
+
+def read_bursts(spark: SparkSession, summaries: BatchTable) -> DataFrame:
     """The bursts as they stand now."""
     in_order = Window.partitionBy("vendor_id").orderBy("slot_no")
     pause = seconds_between(F.lag("last_pickup").over(in_order), F.col("first_pickup"))
-    return (
-        summaries.read(spark)
+    slots = (
+        _combined(summaries.read(spark), "slot_no")
         .withColumn("after_pause", pause > GAP_SECONDS)
         .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-        .groupBy("vendor_id", "burst_no")
-        .agg(
-            F.min("first_pickup").alias("first_pickup"),
-            F.max("last_pickup").alias("last_pickup"),
-            F.sum("alerts").alias("alerts"),
-            F.min("worst_score").alias("worst_score"),
-        )
-        .drop("burst_no")
+    )
+    return _combined(slots, "burst_no").drop("burst_no")
+
+
+def _combined(summaries: DataFrame, by: str) -> DataFrame:
+    return summaries.groupBy("vendor_id", by).agg(
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.sum("alerts").alias("alerts"),
+        F.min("worst_score").alias("worst_score"),
     )

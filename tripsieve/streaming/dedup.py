@@ -9,12 +9,10 @@ from tripsieve.operators import detection, wire
 from tripsieve.schema import ADDRESS, ARRIVAL_ORDER, SCORED_TRIP, TRIP_KEY
 from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.topics import Topic
-from tripsieve.streaming.runs import Run, Schedule
+from tripsieve.streaming.runs import MAX_LAG_MINUTES, Run, Schedule
 
-MAX_LAG = "10 minutes"
 
-
-def drop_repeats(trips: DataFrame, minutes: int = 60, max_lag: str = MAX_LAG) -> DataFrame:
+def drop_repeats(trips: DataFrame, minutes: int = 60, lag: int = MAX_LAG_MINUTES) -> DataFrame:
     """Drop each valid message whose trip's previous message, kept or not, came at most ``minutes`` earlier.
 
     ``dropDuplicatesWithinWatermark`` neither renews its memory on a repeat nor says which copy it
@@ -23,7 +21,7 @@ def drop_repeats(trips: DataFrame, minutes: int = 60, max_lag: str = MAX_LAG) ->
     suppress it. A window of two slots holds both. Copies of a hot trip combine before the
     shuffle, a kept message leaves in the batch that brought it, and the watermark clears the state.
 
-    ``max_lag`` is how far one topic partition may be read behind another in arrival time.
+    ``lag`` is how many minutes one topic partition may be read behind another in arrival time.
     """
     slot = F.expr(f"INTERVAL {minutes} MINUTES")
     carried = [name for name in trips.columns if name not in (*ARRIVAL_ORDER, *TRIP_KEY)]
@@ -32,7 +30,7 @@ def drop_repeats(trips: DataFrame, minutes: int = 60, max_lag: str = MAX_LAG) ->
     candidate = F.struct(*ARRIVAL_ORDER, "batch_time", *carried)
     return (
         trips.withColumns({"arrival": to_instant(F.col("broker_time")), "batch_time": F.current_timestamp()})
-        .withWatermark("arrival", max_lag)
+        .withWatermark("arrival", f"{lag} minutes")
         .withColumn("window", F.window("arrival", f"{2 * minutes} minutes", f"{minutes} minutes"))
         .groupBy("window", *TRIP_KEY)
         .agg(
@@ -51,9 +49,9 @@ def kept_table(path: str) -> BatchTable:
 
 
 def start_dedup(
-    spark: SparkSession, topic: Topic, forest: Forest, kept: BatchTable, schedule: Schedule, max_lag: str = MAX_LAG
+    spark: SparkSession, topic: Topic, forest: Forest, kept: BatchTable, schedule: Schedule, lag: int = MAX_LAG_MINUTES
 ) -> Run:
     """Score the messages that are no repeats, and write them to ``kept``."""
     kept.require_checkpoint(spark, schedule.checkpoint)
-    trips = drop_repeats(wire.valid_messages(topic.stream(spark, schedule.checkpoint)), max_lag=max_lag)
+    trips = drop_repeats(wire.valid_messages(topic.stream(spark, schedule.checkpoint)), lag=lag)
     return Run(detection.score_trips(trips, forest), kept.write, schedule, mode="update")

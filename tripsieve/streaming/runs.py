@@ -1,8 +1,9 @@
 """Start checkpointed streams, wait for them, and write several outputs of a batch at once."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_INTERVAL = "30 seconds"
 
+# Jobs with a watermark allow one topic partition to be read this far behind another in arrival time.
+MAX_LAG_MINUTES = 10
+
 BatchHandler = Callable[[DataFrame, int], object]
 
 
@@ -17,20 +21,23 @@ BatchHandler = Callable[[DataFrame, int], object]
 class Schedule:
     """Where a stream records its progress, and how often it runs a batch.
 
-    Without an ``interval``, it works off the input that is there and then stops.
+    Without an ``interval``, it works off the input that is there and then stops. A stateful
+    stream has as many ``state_partitions`` as the session has shuffle partitions, unless this says
+    otherwise; the number is fixed at its first start.
     """
 
     checkpoint: str
     interval: str | None = DEFAULT_INTERVAL
+    state_partitions: int | None = None
 
     @classmethod
-    def catch_up(cls, folder: str) -> "Schedule":
+    def catch_up(cls, folder: str, state_partitions: int | None = None) -> "Schedule":
         """Work off the available input, with the checkpoint inside ``folder``."""
-        return cls(f"{folder}/checkpoint", interval=None)
+        return cls(f"{folder}/checkpoint", None, state_partitions)
 
     def part(self, name: str) -> "Schedule":
         """The schedule of one of a job's several streams."""
-        return Schedule(f"{self.checkpoint}/{name}", self.interval)
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
 class Run:
@@ -41,7 +48,9 @@ class Run:
         self._failure: Exception | None = None
         trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", schedule.checkpoint)
-        self.query = writer.trigger(**trigger).foreachBatch(self._handle).start()
+        count = schedule.state_partitions
+        with _shuffle_partitions(stream.sparkSession, count) if count else nullcontext():
+            self.query = writer.trigger(**trigger).foreachBatch(self._handle).start()
 
     def wait(self, seconds: float | None = None) -> bool:
         """Wait for the stream to end and tell whether it has. If the handler failed, raise its own error."""
@@ -88,3 +97,15 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for future in futures:
         future.result()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need only differ for that moment."""
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

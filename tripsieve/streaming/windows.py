@@ -11,7 +11,7 @@ from tripsieve.operators import detection, wire
 from tripsieve.schema import ADDRESS, SCORED_TRIP, Layout
 from tripsieve.sources.batches import BatchTable, ChangeLog
 from tripsieve.sources.topics import Topic
-from tripsieve.streaming.runs import Run, RunGroup, Schedule
+from tripsieve.streaming.runs import MAX_LAG_MINUTES, Run, RunGroup, Schedule
 
 # A trip whose pickup is further than this from its arrival is untimely.
 TOLERANCE_SECONDS = 3600
@@ -39,18 +39,24 @@ class WindowTables:
 
 
 def start_window_rates(
-    spark: SparkSession, topic: Topic, forest: Forest, tables: WindowTables, schedule: Schedule
+    spark: SparkSession,
+    topic: Topic,
+    forest: Forest,
+    tables: WindowTables,
+    schedule: Schedule,
+    lag: int = MAX_LAG_MINUTES,
 ) -> RunGroup:
     """Upsert the windows that each batch changes, and set untimely trips aside.
 
     The untimely trips take a stateless stream of their own, so a flood of them costs no state.
+    ``lag`` is how many minutes one topic partition may be read behind another in arrival time.
     """
     for_rates, for_untimely = schedule.part("rates"), schedule.part("untimely")
     tables.rates.require_checkpoint(spark, for_rates.checkpoint)
     tables.untimely.require_checkpoint(spark, for_untimely.checkpoint)
 
     trips = wire.valid_messages(topic.stream(spark, for_rates.checkpoint))
-    rates = _sliding_rates(detection.score_trips(trips.where(_is_timely()), forest))
+    rates = _sliding_rates(detection.score_trips(trips.where(_is_timely()), forest), lag)
     suspects = wire.with_pickup_time(topic.stream(spark, for_untimely.checkpoint)).where(~_is_timely())
     untimely = detection.score_messages(suspects.drop("pickup_datetime"), forest)
     return RunGroup(
@@ -62,15 +68,15 @@ def _is_timely() -> Column:
     return F.abs(seconds_between(F.col("pickup_datetime"), F.col("broker_time"))) <= TOLERANCE_SECONDS
 
 
-def _sliding_rates(timely: DataFrame) -> DataFrame:
+def _sliding_rates(timely: DataFrame, lag: int) -> DataFrame:
     """Aggregate timely trips, and forget the windows that the watermark has passed.
 
     The newest pickup is at most the tolerance ahead of the feed, and the next at most the tolerance
-    behind it, so with a delay of twice the tolerance no timely trip is ever late.
+    behind it, so with a delay of twice the tolerance, plus the lag, no timely trip is ever late.
     """
     return (
         timely.withColumn("event_time", to_instant(F.col("pickup_datetime")))
-        .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS} seconds")
+        .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 60 * lag} seconds")
         .groupBy(F.window("event_time", "1 hour", "15 minutes"), "payment_type")
         .agg(*detection.tally(), F.min("anomaly_score").alias("worst_score"))
         .withColumns({"window_start": from_instant(F.col("window.start")), "anomaly_rate": F.expr("anomalies / trips")})
