@@ -32,7 +32,10 @@ def round_exact(value: Column, places: int) -> Column:
 
 
 def fixed_point_text(value: Column, places: int) -> Column:
-    """Print a number with exactly ``places`` decimals, without separators or a signed zero."""
+    """Print a number with exactly ``places`` decimals, without separators or a signed zero.
+
+    Digits beyond the 17 that identify a double are printed as zeros.
+    """
     unsigned_zero = round_exact(value, places) + 0.0
     return F.format_string(f"%.{places}f", unsigned_zero)
 

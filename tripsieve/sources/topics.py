@@ -17,6 +17,8 @@ from tripsieve.sources import folders, splits
 from tripsieve.sources.literals import small_table
 from tripsieve.sources.scratch import broadcast_if_small
 
+KAFKA_FORMAT = "kafka"
+
 # The default broker and topic names.
 BROKER = "localhost:9092"
 TRIPS_TOPIC = "taxi.trips"
@@ -60,14 +62,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return from_kafka_columns(spark.read.format("kafka").options(**self.reader_options("earliest")).load())
+        return from_kafka_columns(spark.read.format(KAFKA_FORMAT).options(**self.reader_options("earliest")).load())
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.reader_options(start)).load())
+        return from_kafka_columns(spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options(start)).load())
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.format("kafka").options(**self.writer_options()).mode("append").save()
+        records.write.format(KAFKA_FORMAT).options(**self.writer_options()).mode("append").save()
 
     def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
         def offsets_behind(source: SourceProgress, consumed: int) -> int:

@@ -93,8 +93,14 @@ class RunGroup:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all have ended."""
+
+    def in_session(action: Callable[[], object]) -> None:
+        # A new thread has no active session, without which Spark overlooks the session's data sources.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        action()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
     for future in futures:
         future.result()
 
