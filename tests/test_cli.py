@@ -93,7 +93,8 @@ def test_files_come_in_and_bad_messages_are_set_aside(spark, folder):
 
     topic, stream = FolderTopic(f"{folder}/taxi.trips"), ["--topics-dir", folder, "--catch-up"]
     main(["publish-stream", "--trips", f"{folder}/trips", "--output", f"{folder}/publisher", *stream])
-    topic.publish(messages_table(spark, [None]))
+    topic.publish(messages_table(spark, [None, payload(tip_amount="3")]))
     main(["quarantine", "--output", f"{folder}/quarantine", *stream])
-    assert topic.read(spark).count() == 2
-    assert column(spark.read.parquet(f"{folder}/quarantine/rejects"), "reasons") == ["malformed"]
+    main(["repair", "--rejects", f"{folder}/quarantine/rejects", "--topics-dir", folder])
+    assert topic.read(spark).count() == 4
+    assert column(spark.read.parquet(f"{folder}/quarantine/rejects"), "reasons") == ["malformed", "tip_amount:missing"]

@@ -22,6 +22,7 @@ from tripsieve.jobs import publish as publishing
 from tripsieve.jobs import train as training
 from tripsieve.jobs.backfill import Backfill
 from tripsieve.operators import detection, sampling, validation
+from tripsieve.operators.repair import mended_trips
 from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources import exports, lake
 from tripsieve.sources.lake import VersionedLake
@@ -58,6 +59,8 @@ def add_commands(commands) -> None:
     parser = add_command(commands, merge, _lake_option, model_option, topic_options)
     parser.add_argument("--rejects", required=True, help="table for the invalid messages")
 
+    add_command(commands, repair, topic_options).add_argument("--rejects", required=True, help="rejected messages")
+
     parser = add_command(commands, reconcile, topic_options)
     parser.add_argument("--output", default=DETECTOR_OUTPUT, help="the detector's output folder")
 
@@ -135,6 +138,11 @@ def merge(spark: SparkSession, options: Options) -> None:
     rewrite.merge_messages(VersionedLake(options.lake), messages, load_forest(spark, options), options.rejects)
 
 
+def repair(spark: SparkSession, options: Options) -> None:
+    """Send the rejects that only have quoted numbers or miscased keys to the input topic again, mended."""
+    publishing.publish(mended_trips(spark.read.parquet(options.rejects)), open_topic(options, options.input_topic))
+
+
 def reconcile(spark: SparkSession, options: Options) -> None:
     """Compare a detector's outputs with its input topic, to find lost or doubled messages."""
     reconciliation.reconcile(spark, open_topic(options, options.input_topic), detector_outputs(options)).show()

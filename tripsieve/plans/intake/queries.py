@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.jobs import imports, publish
-from tripsieve.operators import features, identifiers, validation, wire
+from tripsieve.operators import features, identifiers, repair, validation, wire
 from tripsieve.schema import ADDRESS, TRIP, WIRE_TRIP
 from tripsieve.sources import exports
 from tripsieve.sources.dataset import SCORED_TRIPS, Dataset
@@ -81,6 +81,14 @@ def publish_first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return first.selectExpr("send_no", "row_id", "pickup_datetime", "trip_id AS msg_key")
 
 
+def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the invalid messages that only have quoted numbers or miscased keys, send them again, and list them."""
+    rejects = wire.refused(wire.check(Dataset(spark, data_dir).spread("trip_messages")))
+    mended = stored(repair.mended_trips(rejects))
+    publish.publish(mended, FolderTopic(f"{new_folder(spark, 'repair')}/{TRIPS_TOPIC}"))
+    return mended
+
+
 def route_scored_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill the alert and normal topics from the lake, and return what both hold."""
     folder = new_folder(spark, "route")
