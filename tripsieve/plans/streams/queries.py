@@ -4,7 +4,6 @@ Several are drills: they stop and restart their stream on the way, as an operato
 trusting it with a live feed.
 """
 
-import math
 from collections.abc import Callable
 from contextlib import suppress
 
@@ -155,15 +154,13 @@ def stream_stop_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_batch_latency(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Let the detector work off the topic as a backlog of about ``batches`` batches, and return their timings."""
-    folder, forest = new_folder(spark, "detector"), ModelStore(spark, data_dir).newest()
-    schedule = Schedule.catch_up(folder)
-    with replay.by_arrival(spark, Dataset(spark, data_dir).topic(), min_parts=batches) as feed:
-        parts = feed.deliver_rest()
-        files, _ = folders.measure(spark, feed.topic.path)
-        topic = FolderTopic(feed.topic.path, {"maxFilesPerTrigger": str(math.ceil(files / parts) if parts else 1)})
-        log = progress.ProgressLog(spark, f"{folder}/progress", topic.backlog_meter(spark, schedule.checkpoint))
-        log.watch(start_detector(spark, topic, forest, Outputs.under(folder), schedule, on_batch=log.note))
+    """Let the detector work off the archived topic in a few batches, and return each one's time and backlog."""
+    folder, archive = new_folder(spark, "detector"), Dataset(spark, data_dir).topic()
+    outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
+    log = progress.ProgressLog(spark, f"{folder}/progress", archive.backlog_meter(spark, schedule.checkpoint))
+    with replay.by_arrival(spark, archive, min_parts=batches) as feed:
+        while feed.deliver_next():
+            log.watch(start_detector(spark, feed.topic, forest, outputs, schedule, on_batch=log.note))
     return log.table.read(spark).select("batch_id", *progress.PROGRESS)
 
 
