@@ -1,6 +1,7 @@
 """Topics, exports, the lake and its upkeep. The broken files here are made up for the test."""
 
 import json
+import tempfile
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -232,6 +233,15 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(folder, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", folder)
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert scratch.shared_root(session) == scratch.shared_root(session)
+    assert [Path(path).parent for path in chosen[1:]] == [Path(folder)]
+
+
 def test_only_a_small_lookup_table_is_marked_for_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", 100_000)
     tables = [scratch.broadcast_if_small(spark.range(rows)) for rows in (10, 50_000)]

@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run inside tasks travel with the task, so executors need NumPy and
-# PyArrow but no copy of this package.
+# The few helpers that run inside tasks travel with the task, so executors need NumPy, pandas
+# and PyArrow but no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

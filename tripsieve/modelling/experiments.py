@@ -1,9 +1,11 @@
 """Other ways to fit: on the table itself, again without its anomalies, under several seeds or settings.
 
-Each function takes a feature matrix with a unique ``row_id`` and reads it several times.
+Each function takes a feature matrix with a unique ``row_id`` and reads it several times. The results
+rest on stored scores, and no longer need the matrix.
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from itertools import product
 
@@ -11,27 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring, training
-from tripsieve.forest.model import DEFAULTS, ForestSettings
+from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings
 from tripsieve.modelling import evaluation, thresholds
 from tripsieve.schema import FEATURES
 from tripsieve.sources.literals import small_table
-from tripsieve.sources.scratch import stored
+from tripsieve.sources.scratch import stored, stored_briefly
 
 
-def fit_and_flag(
-    matrix: DataFrame,
-    keep: Sequence[str],
-    settings: ForestSettings = DEFAULTS,
-    fit_on: DataFrame | None = None,
-) -> DataFrame:
-    """Grow a forest on the matrix (or on ``fit_on``) and flag the strangest share of the matrix, scoring it once.
+def fit_and_flag(matrix: DataFrame, keep: Sequence[str], settings: ForestSettings = DEFAULTS) -> DataFrame:
+    """Grow a forest on the matrix and flag its strangest share, scoring it once.
 
     Returns ``keep``, ``anomaly_score``, ``threshold`` and ``is_anomaly``.
     """
-    forest = training.grow(matrix if fit_on is None else fit_on, "row_id", settings)
-    scored = stored(matrix.select(*keep, scoring.score(forest).alias("anomaly_score")))
-    threshold = training.calibrate(forest, scored).threshold
-    return scoring.flag(scored.withColumn("threshold", F.lit(threshold)), threshold)
+    forest = training.grow(matrix, "row_id", settings)
+    return _flag_strangest(stored(_scores(matrix, keep, forest)), forest)
 
 
 def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSettings = DEFAULTS) -> DataFrame:
@@ -42,11 +37,16 @@ def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSe
     """
     rows = matrix.select("row_id", *FEATURES, F.array().cast("array<boolean>").alias("flags"))
     unflagged = rows
-    for fit_no in range(1, fits + 1):
-        carried = FEATURES if fit_no < fits else ()
-        scored = fit_and_flag(rows, ["row_id", "flags", *carried], settings, fit_on=unflagged)
-        rows = scored.withColumn("flags", F.array_append("flags", F.col("is_anomaly")))
-        unflagged = scored.where("NOT is_anomaly")
+    with ExitStack() as earlier_passes:
+        for fit_no in range(1, fits + 1):
+            forest = training.grow(unflagged, "row_id", settings)
+            scores = _scores(rows, ["row_id", "flags", *FEATURES], forest)
+            if fit_no < fits:
+                table = earlier_passes.enter_context(stored_briefly(scores))
+            else:
+                table = stored(scores.drop(*FEATURES))
+            rows = _flag_strangest(table, forest).withColumn("flags", F.array_append("flags", F.col("is_anomaly")))
+            unflagged = rows.where("NOT is_anomaly")
     return rows.selectExpr(
         "row_id",
         "flags[0] AS first_flag",
@@ -106,3 +106,12 @@ def tune(
         .select("n_trees", "sample_size", "positives", "negatives", "roc_auc")
         .withColumn("is_best", F.row_number().over(best_first) == 1)
     )
+
+
+def _scores(matrix: DataFrame, keep: Sequence[str], forest: Forest) -> DataFrame:
+    return matrix.select(*keep, scoring.score(forest).alias("anomaly_score"))
+
+
+def _flag_strangest(scores: DataFrame, forest: Forest) -> DataFrame:
+    threshold = training.calibrate(forest, scores).threshold
+    return scoring.flag(scores.withColumn("threshold", F.lit(threshold)), threshold)

@@ -12,7 +12,7 @@ from tripsieve.operators import detection, injection, ordering, sampling
 from tripsieve.plans import inputs
 from tripsieve.schema import TRIP
 from tripsieve.sources.dataset import Dataset
-from tripsieve.sources.scratch import new_folder, stored
+from tripsieve.sources.scratch import new_folder, stored_briefly
 
 # Labelled trips from this day on are held out from the pattern classifier.
 HOLDOUT_FROM = "2025-04-01"
@@ -87,18 +87,20 @@ def refit_without_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of five differently seeded forests flag each trip."""
-    return experiments.seed_votes(stored(inputs.trip_matrix(spark, data_dir)))
+    with stored_briefly(inputs.trip_matrix(spark, data_dir)) as matrix:
+        return experiments.seed_votes(matrix)
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each of nine combinations of tree count and sample size ranks the labelled trips."""
-    return experiments.tune(stored(inputs.trip_matrix(spark, data_dir)), inputs.labels(spark, data_dir))
+    with stored_briefly(inputs.trip_matrix(spark, data_dir)) as matrix:
+        return experiments.tune(matrix, inputs.labels(spark, data_dir))
 
 
 def vendor_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's verdict from its vendor's own forest, or from the shared one for small vendors."""
-    matrix = stored(inputs.trip_matrix(spark, data_dir, "vendor_id"))
-    return segments.vendor_forests(matrix, new_folder(spark, "vendor-forests"))
+    with stored_briefly(inputs.trip_matrix(spark, data_dir, "vendor_id")) as matrix:
+        return segments.vendor_forests(matrix, new_folder(spark, "vendor-forests"))
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
