@@ -102,14 +102,15 @@ class BytePairCodec:
         return bpe_round_trip(whole_text(text))
 
     def _encoded(self, batches: Iterable[pa.Array]) -> Iterator[pa.ListArray]:
-        encoder: Encoder = partial(_transduce, Transducer(self._ranks.value), regex.compile(self._pattern))
+        encoder: Encoder = partial(_transduce, Transducer(self._ranks.value), self._pattern)
         if self._pattern == SPLIT_PATTERN:
             encoder = WordCache(encoder)
         return (encoder(texts[rows]) for texts in batches for rows in slices(texts, ENCODING_SLICE_BYTES))
 
 
-def _transduce(transducer: Transducer, pattern: regex.Pattern, texts: pa.Array) -> pa.ListArray:
-    split = (lambda text: [match[0] for match in pattern.finditer(text)]) if pattern.groups else pattern.findall
+def _transduce(transducer: Transducer, pattern: str, texts: pa.Array) -> pa.ListArray:
+    splitter = regex.compile(pattern)
+    split = (lambda text: [match[0] for match in splitter.finditer(text)]) if splitter.groups else splitter.findall
     ids, bounds = [], [0]
     for text in strings(texts):
         for piece in split(text):

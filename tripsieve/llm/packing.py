@@ -21,7 +21,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 1024,
     groups: int = 128,
-    small_share: float = 1 / 16,
+    small_share: float = 1 / 4,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:

@@ -85,14 +85,14 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint, value_start: bi
 def find_secrets(
     docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = 256, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Add to every row, or replace, the column ``spans``: its findings by start, then by kind as listed.
+    """The id and the ``spans`` of every row: its findings by start, then by kind as listed.
 
     A span has a ``kind``, the ``start`` and exclusive ``end`` of the whole match in code points, and
     the ``value_start`` of its sensitive part. Spans of different kinds may overlap. Parts belong
     together if they lie in one scope with at most ``reach`` code points between them.
 
     Null and empty texts have no spans, and long ones are scanned whole. Rows with null or repeated
-    ids get the spans of their own text, other columns stay as they are, and no rows give none.
+    ids get the spans of their own text, other columns are ignored, and no rows give none.
     """
     rows = identified(docs, id_col, text_col)
     names = F.lit([kind.name for kind in kinds])
@@ -101,7 +101,8 @@ def find_secrets(
     with workspace(docs.sparkSession) as work:
         spans = _findings(work, rows, kinds, reach).groupBy(*IDENTITY).agg(named.cast(_SPANS).alias("spans"))
         spans = scratch.broadcast_if_small(work.gathered(spans))
-    return unwrapped(rows.join(spans, IDENTITY, "left"), {"spans": F.coalesce("spans", F.array().cast(_SPANS))})
+    or_none = F.coalesce("spans", F.array().cast(_SPANS))
+    return rows.join(spans, IDENTITY, "left").select(F.col("id").alias(id_col), or_none.alias("spans"))
 
 
 def redact_secrets(
@@ -114,7 +115,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Every row, with ``marker`` in place of each value that ``find_secrets`` reports.
 
-    Values that overlap or touch share a marker. Texts without findings, also null ones, stay as they are.
+    Values that overlap or touch share a marker. Other columns, and texts without findings (also
+    null ones), stay as they are.
     """
     rows = identified(docs, id_col, text_col)
     before = Window.partitionBy(*IDENTITY).orderBy("value_start", "kind").rowsBetween(Window.unboundedPreceding, -1)
