@@ -7,7 +7,18 @@ ids, the query reports their checksums, by which two runs or two tools can be co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.llm import bpe, exact_dedup, packing, quality, secret_scan, token_store
+from tripsieve.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    token_store,
+)
 from tripsieve.llm.tokens import SharedTokenizer, vocabulary_file
 from tripsieve.sources import scratch, splits
 
@@ -38,6 +49,30 @@ def packed(docs: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the paragraphs and passages that an earlier one has, and what was cut."""
+    cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    count = F.size("removed").cast("long")
+    return cut.select("doc_id", count.alias("n_removed"), length.alias("removed_chars"), "removed", "text")
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that occur earlier, exactly or nearly, and their numbers."""
+    cut = line_dedup.remove_repeated_lines(table(spark, data_dir, "documents"))
+    return cut.select("doc_id", F.size("removed_lines").cast("long").alias("n_removed"), "removed_lines", "text")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies by the Jaccard similarity of its five-word shingles."""
+    return jaccard_join.similar_documents(table(spark, data_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near copies by cosine, and whether it is the one that stays."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packed(table(spark, data_dir, "documents")).drop("ids")

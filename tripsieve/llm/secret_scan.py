@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.documents import IDENTITY, identified, unwrapped
+from tripsieve.llm.spans import cut_out, merged
 from tripsieve.llm.workspace import Workspace, workspace
 from tripsieve.sources import scratch
 
@@ -112,33 +113,19 @@ def redact_secrets(
     reach: int = 256,
     id_col: str = "doc_id",
     text_col: str = "text",
+    length_col: str | None = None,
 ) -> DataFrame:
     """Every row, with ``marker`` in place of each value that ``find_secrets`` reports.
 
-    Values that overlap or touch share a marker. Other columns, and texts without findings (also
-    null ones), stay as they are.
+    Values that overlap or touch share a marker. Where a text changes, ``length_col`` gets its new
+    number of code points. Other columns, and texts without findings (also null ones), stay as they are.
     """
     rows = identified(docs, id_col, text_col)
-    before = Window.partitionBy(*IDENTITY).orderBy("value_start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    clean = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("value_start").alias("end"))
-    opens_a_gap = F.col("covered").isNull() | (F.col("covered") < F.col("value_start"))
     with workspace(docs.sparkSession) as work:
-        findings = _findings(work, rows, kinds, reach).withColumn("covered", F.max("end").over(before))
-        edits = findings.groupBy(*IDENTITY).agg(
-            F.sort_array(F.collect_list(F.when(opens_a_gap, clean))).alias("stretches"), F.max("end").alias("tail")
-        )
-        edits = scratch.broadcast_if_small(work.gathered(edits))
-
-    def spelled(stretch: Column) -> Column:
-        # Unlike substring, which walks the text from its beginning, this is linear for any number of findings.
-        places = F.when(stretch.start < stretch.end, F.sequence(stretch.start, stretch.end - 1))
-        return F.concat_ws("", F.transform(places, lambda place: F.col("characters")[place]))
-
-    tail = F.struct(F.col("tail").alias("start"), F.size("characters").cast("long").alias("end"))
-    redacted = F.array_join(F.transform(F.concat("stretches", F.array(tail)), spelled), marker)
-    characters = F.when(F.col("tail").isNotNull(), F.split("text", ""))
-    edited = rows.join(edits, IDENTITY, "left").withColumn("characters", characters)
-    return unwrapped(edited, {text_col: F.coalesce(redacted, F.col("row")[text_col])})
+        values = _findings(work, rows, kinds, reach).select(*IDENTITY, F.col("value_start").alias("start"), "end")
+        redacted = cut_out(rows, work.gathered(merged(values)), marker)
+    changes = {text_col: F.col("edited")} | ({length_col: F.length("edited")} if length_col else {})
+    return unwrapped(redacted, {name: F.coalesce(value, F.col("row")[name]) for name, value in changes.items()})
 
 
 def _findings(work: Workspace, rows: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
