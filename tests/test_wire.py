@@ -17,6 +17,8 @@ MALFORMED = [
     *(payload()[:-1], payload() + b" x", payload() + b"]", payload() * 2, payload() + b"," + payload()),
     *(b"{'trip_id': 'a'}", b'{"trip_id": "a",}', b'{"fare_amount": 01}', b'{"trip_id": "\xff"}', b'{"x": "\\q"}'),
     *(b'{"fare_amount": "1", "trip_id": "a\tb"}', b'{"fare_amount": "1", "x": [1}', b'{"fare_amount": NaN'),
+    *(payload() + b'],"closed":true}', payload() + b'],"x":[1', payload() + b',{}]}', b'{}],"values":[{},' + payload()),
+    *(b'{1: 2, "tip_amount": "x"}', b'{"tip_amount": "x", "a": 1.}', b'{"' + b"k" * 60_000 + b'\\q": 1}'),
 ]
 
 
@@ -66,6 +68,20 @@ def test_only_exact_top_level_keys_count_and_the_last_one_wins(spark):
     assert_decodes_like_python(spark, values)
 
 
+def test_a_number_in_a_text_field_keeps_its_digits(spark):
+    spellings = ["2", "2.50", "-0", "1e400", "12345678901234567890.5", "1E+2", '[1.10,"n1",{"s":-2e0}]']
+    values = [f'{{"trip_id": {spelling}}}'.encode() for spelling in spellings]
+    assert column(wire.decode(messages_table(spark, values)), "trip_id", "msg_offset") == spellings
+
+
+def test_huge_keys_and_numbers_are_ignored_and_deep_nesting_is_named(spark):
+    extras = [b'"' + b"k" * 60_000 + b'" : 1', b'"x": ' + b"7" * 1100]
+    extras += [b'"x": ' + b"[" * depth + b"]" * depth for depth in (900, 1100)]
+    values = [payload()[:-1] + b", " + extra + b"}" for extra in extras] + [b"[" * 5000]
+    reasons = column(wire.check(messages_table(spark, values)), "reasons", "msg_offset")
+    assert reasons == [None, None, None, "nested_too_deeply", "malformed"]
+
+
 def test_randomly_damaged_messages_decode_like_python(spark):
     rng = random.Random(1)
     values = []

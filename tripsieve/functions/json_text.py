@@ -1,17 +1,67 @@
 """Strict JSON reading on top of ``from_json``.
 
-On its own, ``from_json`` ignores text after the first value and cannot tell ``"2"`` from ``2`` in
-a string column. An envelope around the text solves the first, a tag on every string the second.
+On its own, ``from_json`` ignores text after the first value, cannot tell ``"2"`` from ``2`` in a
+string column, and prints a number anew when it hands it over as a string. An envelope around the
+text solves the first, and a tag on every string and number the others.
 """
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripsieve.schema import Layout, ddl
+
 STRING_TAG = "s"
+NUMBER_TAG = "n"
+
+# Spark's parser gives up on text that nests deeper than this within the envelope.
+MAX_DEPTH = 998
 
 # The rest of a string after its opening quote. The closing quote is optional, so that cut-off
 # text is still scanned only once.
-_STRING_BODY = r'((?s:[^"\\]++|\\.)*+"?)'
+_STRING_BODY = r'(?s:[^"\\]++|\\.)*+"?'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
+# The parser refuses keys of 50,000 characters. Longer ones than this are cut to half of it.
+_LONG_KEY = 48_000
+
+# No sender knows this, so no text can close the envelope and forge another.
+_SEAL = uuid.uuid4().hex[:16]
+
+
+@dataclass(frozen=True)
+class Shape:
+    """An object of ``fields``, or a map of strings if there are none; with ``in_array``, an array of such objects."""
+
+    fields: Layout | None = None
+    in_array: bool = False
+
+    def parse(self, text: Column, *, bare_nan: bool = True) -> Column:
+        """Parse JSON text between two seals, for ``sound_value``. ``bare_nan`` admits NaN and the infinities.
+
+        The result's ``fault`` field is set if the text is broken or some part does not fit its type.
+        """
+        kind = f"struct<{ddl(self.fields)}>" if self.fields else "map<string, string>"
+        seal = f'{{"{self._seal_key}":"{_SEAL}"}}'
+        if self.in_array:
+            kind, seal = f"array<{kind}>", f"[{seal}]"
+        envelope = F.concat(F.lit(f'{{"values":[{seal},'), text, F.lit(f",{seal}]}}"))
+        options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False, "allowNonNumericNumbers": bare_nan}
+        return F.from_json(envelope, f"values array<{kind}>, fault string", options)
+
+    def sound_value(self, parsed: Column) -> Column:
+        """The parsed value; null unless the text was exactly one value of this shape."""
+        values = parsed["values"]
+        first, last = (F.get(F.get(values, at), 0) if self.in_array else F.get(values, at) for at in (0, 2))
+        is_sealed = (F.size(values) == 3) & (first[self._seal_key] == _SEAL) & (last[self._seal_key] == _SEAL)
+        return F.when(parsed["fault"].isNull() & is_sealed, F.get(values, 1))
+
+    @property
+    def _seal_key(self) -> str:
+        return next((name for name, kind in (self.fields or {}).items() if kind == "string"), "seal")
 
 
 def utf8_text(payload: Column) -> Column:
@@ -19,29 +69,31 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse(text: Column, value_type: str, *, bare_nan: bool = True) -> Column:
-    """Parse JSON text, for ``sound_value`` to unwrap. ``bare_nan`` admits NaN and the infinities.
-
-    The result's ``fault`` field is set if the text is broken or some part does not fit ``value_type``.
-    """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    options = {"columnNameOfCorruptRecord": "fault", "allowSingleQuotes": False, "allowNonNumericNumbers": bare_nan}
-    return F.from_json(envelope, f"values array<{value_type}>, closed boolean, fault string", options)
+def tag_values(text: Column) -> Column:
+    """Start every JSON string, keys included, with ``STRING_TAG``, and quote every number after a ``NUMBER_TAG``."""
+    # Each match goes on where the last one ended and passes over whole strings, so none begins inside one.
+    not_a_long_key = rf'[^"]++|"{_CHARACTER}{{0,{_LONG_KEY}}}+"|"{_CHARACTER}*+"(?!\s*+:)'
+    long_key = rf'\G((?:{not_a_long_key})*+"{_CHARACTER}{{{_LONG_KEY // 2}}}+){_CHARACTER}++"'
+    text = F.when(F.octet_length(text) > _LONG_KEY, F.regexp_replace(text, long_key, '$1"')).otherwise(text)
+    text = F.regexp_replace(text, f'"({_STRING_BODY})', f'"{STRING_TAG}$1')
+    number = rf'\G((?:[^"\d-]++|"{_STRING_BODY}|-(?!\d))*+)({_NUMBER})(?!\s*+:)'
+    return F.regexp_replace(text, number, f'$1"{NUMBER_TAG}$2"')
 
 
-def sound_value(parsed: Column) -> Column:
-    """The parsed value; null unless the text was exactly one value of the expected type."""
-    values = parsed["values"]
-    return F.when(parsed["closed"] & parsed["fault"].isNull() & (F.size(values) == 1), F.get(values, 0))
+def may_be_reprinted(value: Column) -> Column:
+    """Whether a string from untagged text may be the parser's own spelling of a number or a container."""
+    return value.rlike(r'\A(?:[\[{"]|0\z|-?\d++\.\d)').eqNullSafe(True)
 
 
-def tag_strings(text: Column) -> Column:
-    """Start every JSON string, keys included, with ``STRING_TAG``."""
-    return F.regexp_replace(text, f'"{_STRING_BODY}', f'"{STRING_TAG}$1')
+def nests_too_deeply(text: Column) -> Column:
+    """Whether a text's brackets are balanced but open about ``MAX_DEPTH`` times in a row."""
+    brackets = F.translate(F.regexp_replace(text, rf'"{_STRING_BODY}|[^"\[\]{{}}]++', ""), "{}", "[]")
+    is_balanced = 2 * F.length(F.replace(brackets, F.lit("]"))) == F.length(brackets)
+    return is_balanced & F.replace(brackets, F.lit("[]")).contains("[" * MAX_DEPTH)
 
 
 def untag(tagged: Column) -> Column:
-    """The original text of a tagged string."""
+    """The original text of a tagged string or number."""
     return F.substr(tagged, F.lit(len(STRING_TAG) + 1))
 
 
@@ -60,13 +112,14 @@ def json_type(tagged: Column) -> Column:
 
 def as_number(tagged: Column) -> Column:
     """A value from tagged text as a double; null unless it was written as a number."""
-    return _unquoted(tagged).try_cast("double")
+    return F.when(tagged.startswith(NUMBER_TAG), untag(tagged)).otherwise(_unquoted(tagged)).try_cast("double")
 
 
 def as_text(tagged: Column) -> Column:
-    """A value from tagged text as text: a string's content, or any other value's JSON."""
-    without_inner_tags = F.regexp_replace(_unquoted(tagged), f'"{STRING_TAG}{_STRING_BODY}', '"$1')
-    return F.when(tagged.startswith(STRING_TAG), untag(tagged)).otherwise(without_inner_tags)
+    """A value from tagged text as text: a string's content, or any other value's JSON, numbers as they were written."""
+    inner_tag = f'"{NUMBER_TAG}([^"]*+)"|("){STRING_TAG}({_STRING_BODY})'
+    is_tagged = tagged.startswith(STRING_TAG) | tagged.startswith(NUMBER_TAG)
+    return F.when(is_tagged, untag(tagged)).otherwise(F.regexp_replace(_unquoted(tagged), inner_tag, "$1$2$3"))
 
 
 def _unquoted(tagged: Column) -> Column:

@@ -16,8 +16,9 @@ def mended_trips(rejects: DataFrame) -> DataFrame:
     A number may be in quotes, and a key may be in the wrong case if the message has no other
     spelling of it.
     """
-    parsed = json_text.parse(json_text.tag_strings(json_text.utf8_text(F.col("msg_value"))), "map<string, string>")
-    entries = F.map_entries(json_text.sound_value(F.col("_parsed")))
+    any_object = json_text.Shape()
+    parsed = any_object.parse(json_text.tag_values(json_text.utf8_text(F.col("msg_value"))))
+    entries = F.map_entries(any_object.sound_value(F.col("_parsed")))
     # As in wire.decode, the generators keep the final filter from repeating the work below them.
     fields = F.inline_outer(F.array(F.struct(*(_lenient(name).alias(name) for name in WIRE_TRIP))))
     reread = rejects.withColumn("_parsed", parsed).withColumn("_entries", entries).select(*ADDRESS, "reasons", fields)

@@ -1,7 +1,8 @@
 """Trips to and from JSON: decode, give types, check and encode. Everything stays in the JVM."""
 
 from collections.abc import Iterable
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,8 +52,13 @@ def coerce(decoded: DataFrame) -> DataFrame:
 
 
 def check(messages: DataFrame) -> DataFrame:
-    """Decode and coerce every message, and add the ``reasons`` to refuse it: null if it is valid."""
-    reasons = F.when(F.col("malformed"), "malformed").when(
+    """Decode and coerce every message, and add the ``reasons`` to refuse it: null if it is valid.
+
+    A message that Spark's parser cannot read for its depth alone is ``nested_too_deeply``, not ``malformed``.
+    """
+    value = F.col("msg_value")
+    is_too_deep = (F.octet_length(value) > 2 * json_text.MAX_DEPTH) & json_text.nests_too_deeply(value.cast("string"))
+    reasons = F.when(F.col("malformed"), F.when(is_too_deep, "nested_too_deeply").otherwise("malformed")).when(
         ~validation.is_valid(id_required=True), validation.reasons(id_required=True)
     )
     # As in decode, the generator keeps a filter on the verdict from repeating the work below it.
@@ -74,16 +80,6 @@ def valid_messages(messages: DataFrame) -> DataFrame:
     return accepted(check(messages))
 
 
-def with_pickup_time(messages: DataFrame) -> DataFrame:
-    """Add just ``pickup_datetime``, to pick messages at a fraction of the cost of checking them all.
-
-    It is right for every valid message, and says nothing about which those are.
-    """
-    fields = F.from_json(F.col("msg_value").cast("string"), "pickup_datetime string")
-    peeked = messages.select("*", F.inline(F.array(fields)))
-    return peeked.withColumn("pickup_datetime", _record_types()["pickup_datetime"])
-
-
 def encode(rows: DataFrame, fields: Iterable[str] = TRIP) -> DataFrame:
     """Make messages keyed by trip id, with ``fields`` as one UTF-8 JSON object."""
     value = F.to_json(F.struct(*fields), {"timestampNTZFormat": ISO_FORMAT})
@@ -106,20 +102,26 @@ def _read_json(df: DataFrame, text: Column, name: str, *, in_array: bool) -> Dat
 def _readings(in_array: bool) -> tuple[Column, Column]:
     """Clean text is parsed once, straight into its types.
 
-    Only text that the parser objects to is read again, to see how each value was written.
+    Only text that the parser objects to, or whose digits it may have changed, is read again to see
+    how each value was written.
     """
     text, typed = F.col("_text"), F.col("_typed")
-    shape = "array<struct<{}>>" if in_array else "struct<{}>"
+    plain, tagged = json_text.Shape(WIRE_TRIP, in_array), json_text.Shape(_TAGGED_TRIP, in_array)
+
+    def is_doubtful(trip: Column) -> Column:
+        texts = (trip[name] for name, kind in WIRE_TRIP.items() if kind == "string")
+        return reduce(or_, map(json_text.may_be_reprinted, texts))
 
     def second_reading(parsed: Column) -> Column:
-        value = json_text.sound_value(parsed)
+        value = tagged.sound_value(parsed)
         return F.transform(value if in_array else F.array(value), _untagged)
 
-    tagged = json_text.parse(json_text.tag_strings(text), shape.format(ddl(_TAGGED_TRIP)))
+    unchecked = F.get(typed["values"], 1)
+    in_doubt = typed["fault"].isNotNull() | (F.exists(unchecked, is_doubtful) if in_array else is_doubtful(unchecked))
     # Passing a value through a one-element array computes it once, however often it is then used.
-    trips = F.transform(F.array(tagged), second_reading)[0]
-    outcome = F.when(typed["fault"].isNull(), json_text.sound_value(typed)).otherwise(trips if in_array else trips[0])
-    return json_text.parse(text, shape.format(ddl(WIRE_TRIP)), bare_nan=False), outcome
+    trips = F.transform(F.array(tagged.parse(json_text.tag_values(text))), second_reading)[0]
+    outcome = F.when(in_doubt, trips if in_array else trips[0]).otherwise(plain.sound_value(typed))
+    return plain.parse(text, bare_nan=False), outcome
 
 
 def _untagged(trip: Column) -> Column:

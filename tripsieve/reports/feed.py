@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsieve.functions.json_text import json_type, parse, sound_value, tag_strings, untag, utf8_text
+from tripsieve.functions.json_text import Shape, json_type, tag_values, untag, utf8_text
 from tripsieve.functions.times import seconds_between
 from tripsieve.operators import wire
 from tripsieve.operators.quantiles import nearest_rank, values_at_ranks
@@ -36,10 +36,10 @@ def key_census(messages: DataFrame) -> DataFrame:
     Messages are first grouped by their shape, so only the few different shapes are taken apart.
     Of a key that is repeated within a message, the last counts.
     """
-    parsed = parse(tag_strings(utf8_text(F.col("msg_value"))), "map<string, string>")
+    parsed = Shape().parse(tag_values(utf8_text(F.col("msg_value"))))
     shapes = (
         messages.select("broker_time", parsed.alias("parsed"))
-        .select("broker_time", sound_value(F.col("parsed")).alias("fields"))
+        .select("broker_time", Shape().sound_value(F.col("parsed")).alias("fields"))
         .groupBy(F.map_keys("fields").alias("keys"), F.transform(F.map_values("fields"), json_type).alias("types"))
         .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
     )
