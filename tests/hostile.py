@@ -71,6 +71,13 @@ def write_hostile_tables(spark, folder: str, models_from: str, seed: int = 0) ->
         "feature_rows": [{"vector_id": key, "features": mostly(v, [None], 0.02)} for key, v in zip(keys, vectors)],
         "trip_exports": [{"file_name": str(n), "file_text": f"[{payload(**raw_trip()).decode()}]"} for n in range(20)],
     }
+    first_sent = rows["trip_messages"][:90]
+    rows |= {
+        "run_messages": first_sent[:80],
+        "run_lake": [source | row for source, row in zip(first_sent[20:], lake)],
+        "run_rejects": first_sent[5:25],
+        "run_outputs": [message(0, payload(**row)) | {"topic": mostly("taxi.normal", TEXTS)} for row in lake[:80]],
+    }
     for name, layout in TABLES.items():
         table(spark, rows[name], layout).coalesce(3).write.parquet(f"{folder}/{name}.parquet")
     for name in (MODELS_TABLE, NODES_TABLE):

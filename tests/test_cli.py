@@ -61,6 +61,9 @@ def test_a_days_work_from_the_command_line(spark, data_root, folder, capsys):
     assert rows("tidy/v000005") == compacted
     run(f"route --lake {folder}/tidy --topics-dir {folder}/refill")
     assert rows("refill/taxi.anomalies") + rows("refill/taxi.normal") == compacted
+    labels = f"--labels {data_root}/sf0.001/trip_labels.parquet"
+    run(f"retrain --lake {folder}/tidy {trips} {labels} {model} --output {folder}/trial")
+    assert rows("trial/decision") == 2
 
     streams = {
         f"deduplicate {model}": "kept",
@@ -78,9 +81,11 @@ def test_a_days_work_from_the_command_line(spark, data_root, folder, capsys):
     run(f"backfill {trips} {model} --output {folder}/history")
     run(f"backfill {trips} {model} --output {folder}/history --redo 2025-02")
     run(f"export-json {trips} --output {folder}/export")
+    run(f"import-json --files {folder}/export --output {folder}/imported")
     run(f"query validate_trips --data {data_root}/sf0.001 --output {folder}/valid")
-    assert rows("results") == rows("history/lake") == spark.read.text(f"{folder}/export").count() == rows("valid")
-    run(f"export-json {trips} --output {folder}/export --limit 50")
+    assert rows("results") == rows("history/lake") == rows("imported/trips") == rows("valid")
+    assert rows("imported/broken_files") == 0
+    run(f"export-json {trips} --output {folder}/export --limit 50 --lines")
     assert spark.read.text(f"{folder}/export").count() == 50
 
 
@@ -95,6 +100,7 @@ def test_files_come_in_and_bad_messages_are_set_aside(spark, folder):
     main(["publish-stream", "--trips", f"{folder}/trips", "--output", f"{folder}/publisher", *stream])
     topic.publish(messages_table(spark, [None, payload(tip_amount="3")]))
     main(["quarantine", "--output", f"{folder}/quarantine", *stream])
-    main(["repair", "--rejects", f"{folder}/quarantine/rejects", "--topics-dir", folder])
+    for _ in range(2):
+        main(["repair", "--rejects", f"{folder}/quarantine/rejects", "--topics-dir", folder])
     assert topic.read(spark).count() == 4
     assert column(spark.read.parquet(f"{folder}/quarantine/rejects"), "reasons") == ["malformed", "tip_amount:missing"]

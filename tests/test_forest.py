@@ -2,11 +2,13 @@ import math
 from collections import Counter, defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 import numpy as np
 import pyarrow.compute as pc
 import pytest
 from pyspark.ml import Pipeline
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.builders import INF, OVERPRICED, matrix_table, node_table, trip, trips_table
@@ -223,6 +225,25 @@ def test_releases_stand_side_by_side_and_loading_is_checked_for_size(spark, fold
         models.all()
 
 
+@pytest.mark.parametrize(("failing_write", "trees"), [(1, 2), (2, 2), (3, 100), (4, 100)])
+def test_a_failed_save_leaves_a_whole_model(spark, folder, forest, fitted, monkeypatch, failing_write, trees):
+    models, writes, write = ModelStore(spark, folder), count(1), DataFrameWriter.parquet
+    models.save(forest)
+
+    def break_off(writer, path, mode):
+        if next(writes) == failing_write:
+            write(spark.range(0).write, path, mode)
+            raise OSError("made-up failure")
+        write(writer, path, mode)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", break_off)
+    with pytest.raises(OSError, match="made-up"):
+        models.save(fitted)
+    assert models.newest().n_trees == trees
+    models.save(replace(forest, threshold=-0.25))
+    assert [version.threshold for version in models.all()] == [-0.25]
+
+
 def test_missing_and_unfitted_models_fail_clearly(spark, folder, forest):
     models = ModelStore(spark, folder)
     for unfitted in (replace(forest, threshold=None), replace(forest, nodes=node_table([]))):

@@ -1,6 +1,6 @@
 import math
 import random
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +43,14 @@ def test_fixed_point_text_has_no_separators_and_no_negative_zero(spark):
     assert texts == ["0.2", "0.3", "0.5", "0.0", "-12.5", "1234567.0"]
 
 
+def test_fixed_point_text_prints_the_exact_digits_of_huge_values(spark):
+    draw = random.Random(4)
+    values = [1000000000000000.125, 1e23, -1.7976931348623157e308, 2.0**63, 0.999, -9.995, 99999999999999.99]
+    values += [draw.uniform(-10, 10) * 10.0**exponent for exponent in (*range(25), *range(25, 308, 9))]
+    texts = evaluate(spark, lambda value: numbers.fixed_point_text(value, 2), "double", values)
+    assert texts == [f"{value:.2f}" for value in values]
+
+
 def test_percent_rounds_to_one_place_and_survives_a_zero_total(spark):
     assert evaluate(spark, numbers.percent, "bigint", [2, 1, 0, 7], [41, 16, 0, 142]) == [4.9, 6.2, 0.0, 4.9]
 
@@ -82,7 +90,10 @@ def test_durations_are_signed_and_ignore_daylight_saving(spark):
 
 def test_instants_round_trip_through_the_gaps_and_overlaps_of_the_session_zone(spark):
     moments = [datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2025, 11, 2, 1, 30), datetime(1900, 1, 1, 0, 0, 0, 999999)]
-    assert evaluate(spark, lambda time: times.from_instant(times.to_instant(time)), "timestamp_ntz", moments) == moments
+    instants = [moment.replace(tzinfo=UTC) for moment in moments]
+    assert evaluate(spark, times.from_instant, "timestamp", instants) == moments
+    since_year_one = [(moment - datetime.min) // timedelta(microseconds=1) for moment in moments]
+    assert evaluate(spark, times.microsecond_no, "timestamp_ntz", moments) == since_year_one
 
 
 def test_periods_start_on_the_clock(spark):

@@ -7,6 +7,7 @@ from tests.builders import matrix_table, trip, trips_table
 from tests.support import column, keyed, records, stated, within_chance
 from tripsieve.forest import scoring
 from tripsieve.forest.store import ModelStore
+from tripsieve.jobs.imports import import_files
 from tripsieve.jobs.train import TrainingSettings, train
 from tripsieve.operators import injection, sampling
 from tripsieve.plans import inputs
@@ -101,7 +102,8 @@ def test_training_saves_a_working_model_and_a_sample(spark, data_dir, folder):
     probes = matrix_table(spark, [[15, 3.5, 1200, 2, 3, 4.29, 0.75], [450, 0.2, 480, 2, 3, 2250, 56.25]])
     verdicts = scoring.classify(probes, ModelStore(spark, f"{folder}/model").newest())
     assert column(verdicts, "is_anomaly", "row_id") == [False, True]
-    sample = exports.read_json_lines(spark, f"{folder}/sample")
+    files = exports.read_array_files(spark, f"{folder}/sample")
+    sample = import_files(files, f"{folder}/trips", f"{folder}/broken").select(*TRIP)
     assert (sample.count(), sample.exceptAll(inputs.valid_trips(spark, data_dir).select(*TRIP)).count()) == (50, 5)
 
 

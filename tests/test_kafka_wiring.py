@@ -69,6 +69,7 @@ def stand_in_connector() -> type[DataSource]:
             return Reader(self.options, "subscribe")
 
         def streamReader(self, schema):
+            assert int(self.options["maxOffsetsPerTrigger"]) > 0
             return StreamReader(self.options, "subscribe")
 
         def writer(self, schema, overwrite):

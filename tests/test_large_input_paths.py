@@ -4,11 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, records
-from tripsieve.forest import grouped
+from tripsieve.forest import grouped, store
 from tripsieve.operators import components, joins, ordering, quantiles
 from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources import folders, scratch, splits
-from tripsieve.streaming import replay
 
 TINY_LIMITS = [
     (scratch, "BROADCAST_BYTES", 0),
@@ -20,21 +19,28 @@ TINY_LIMITS = [
     (grouped, "SHARD_ROWS", 100),
     (components, "SLAB_LAYERS", 8),
     (splits, "MAX_SKETCHES", 1),
-    (replay, "PART_BYTES_PER_CORE", 3000),
+    (store, "MAX_LOADED_NODES", 100),
     (folders, "ROW_GROUP_BYTES", 1),
 ]
 AFFECTED = [
     "anomaly_incidents",
+    "anomaly_rate_by_payment",
     "approx_distinct_trips",
     "arrival_delay_profile",
+    "calibrate_threshold",
+    "compare_models",
     "detect_trip_stream",
     "detector_ranking_quality",
+    "evaluate_detector",
     "feature_drift",
+    "forest_fit",
     "inject_anomalies",
+    "model_save_load",
     "monthly_retrain_backtest",
     "publish_first_trips",
     "quarantine_messages",
     "replay_from_offsets",
+    "resume_trip_stream",
     "route_fare_outliers",
     "shuffle_trips",
     "stream_alert_bursts",

@@ -193,5 +193,5 @@ def test_ties_count_half_and_one_class_gives_no_ranking(spark, forest):
 def test_constant_scores_have_no_correlation_and_one_model_has_no_pair(spark, forest):
     matrix = matrix_table(spark, np.random.default_rng(0).random((333, len(FEATURES))))
     newer = replace(training.fit(matrix, "row_id"), model_id=2)
-    assert inspection.compare(matrix, [forest, newer]).first().score_correlation is None
-    assert inspection.compare(matrix, [forest]).collect() == []
+    assert inspection.compare(matrix, [forest], [newer]).first().score_correlation is None
+    assert inspection.compare(matrix, [forest], [forest]).collect() == []

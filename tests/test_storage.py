@@ -13,7 +13,7 @@ from pyspark.sql.streaming.listener import SourceProgress
 
 from tests.builders import NAN, OVERPRICED, at, lake_table, message, messages_table, payload, scored, trip, trips_table
 from tests.support import assert_same_rows, column, duck, keyed, physical_plan, records, stated
-from tripsieve.jobs import backfill, imports, publish
+from tripsieve.jobs import imports, publish
 from tripsieve.jobs.backfill import Backfill
 from tripsieve.jobs.rewrite import merge_messages
 from tripsieve.operators import upkeep, wire
@@ -75,6 +75,8 @@ def test_kafka_options_and_columns(spark):
     start = topics.offsets_at(messages_table(spark, [message(7, None, partition=2)]), "2024-01-01")
     position = {"assign": '{"taxi.trips": [2]}', "startingOffsets": '{"taxi.trips": {"2": 7}}'}
     assert topic.reader_options(start) == common | position
+    by_time = {"startingTimestamp": "86400000", "startingOffsetsByTimestampStrategy": "latest"}
+    assert topic.reader_options(datetime(1970, 1, 2)) == common | {"subscribe": "taxi.trips"} | by_time
     assert topic.writer_options().items() >= {"topic": "taxi.trips", "kafka.acks": "all", "kafka.retries": "3"}.items()
     reached = {"startOffset": 0, "endOffset": 6, "latestOffset": 9}
     offsets = {name: {"taxi.trips": {"0": offset, "1": 4}} for name, offset in reached.items()}
@@ -103,8 +105,10 @@ def test_a_broken_file_is_set_aside_whole(spark, folder):
 
     sound = {"a b/one.json": array(payload(), payload(fare_amount="15", tip_amount=NAN), b"{}"), "none.json": b"[]"}
     broken = [array(payload())[:-3], payload(), array(payload(), b"null"), array(b'"{}"'), b"null", b"\xff"]
-    broken += [array() + b"x", array() + b', "note": 1', array() + b"," + array()]
-    files = sound | {f"broken{n}.json": text for n, text in enumerate(broken)}
+    broken += [array() + b"x", array() + b', "note": 1', array() + b"," + array(), array() + b'],"x":[1', b""]
+    sound |= {"UPPER.JSON": b"[]", "notes.txt": b"[]", "_SUCCESS": b""}
+    hidden = dict.fromkeys(("_c.json", "a b/.d.json"), array(payload()))
+    files = sound | hidden | {f"broken{n}.json": text for n, text in enumerate(broken)}
     Path(folder, "in/a b").mkdir(parents=True)
     for name, text in files.items():
         Path(folder, "in", name).write_bytes(text)
@@ -115,7 +119,27 @@ def test_a_broken_file_is_set_aside_whole(spark, folder):
         records(imported),
         [{"file_name": "a b/one.json", "item_no": n, "is_valid": False} | row for n, row in enumerate(expected)],
     )
-    assert set(column(spark.read.parquet(f"{folder}/broken"), "file_name")) == files.keys() - sound.keys()
+    assert column(spark.read.parquet(f"{folder}/broken"), "file_name") == sorted(files.keys() - sound.keys())
+    assert column(texts, "file_name") == sorted(files.keys() - {"_SUCCESS"})
+
+
+def test_an_array_export_replaces_the_last_and_is_imported_whole(spark, folder):
+    texts = {"trip_id": None, "vendor_id": "", "payment_type": ' e\u0301\n"2.50'}
+    trips = [trip(**texts, pickup_datetime=at(microseconds=7), tip_amount=1 / 3), trip(trip_id="1.10")]
+    for copies in (5, 1):
+        exports.write_array_files(trips_table(spark, trips * copies).repartition(7), f"{folder}/files")
+    files = exports.read_array_files(spark, f"{folder}/files")
+    imported = imports.import_files(files, f"{folder}/trips", f"{folder}/broken").drop("file_name", "item_no")
+    assert_same_rows(records(imported), [row | {"is_valid": row["trip_id"] is not None} for row in trips])
+    assert spark.read.parquet(f"{folder}/broken").isEmpty()
+
+
+def test_every_valid_trip_survives_export_and_import(spark, data_dir):
+    imported = queries.export_import_trips(spark, data_dir)
+    expected = [{name: row[name] for name in TRIP} for row in stated(data_dir, "validate_trips")]
+    assert_same_rows(records(imported.select(*TRIP)), expected)
+    gaps = imported.groupBy("file_name").agg(F.expr("max(item_no) + 1 - count(DISTINCT item_no) AS gaps"))
+    assert set(column(gaps, "gaps")) == {0}
 
 
 def test_imported_items_equal_the_same_objects_sent_as_messages(spark, data_dir):
@@ -181,11 +205,11 @@ def test_a_merge_takes_each_trips_last_valid_message_and_can_be_repeated(spark,
     assert column(spark.read.parquet(f"{folder}/rejects"), "msg_offset") == [2]
     again = merge_messages(versions, messages, forest, f"{folder}/rejects")
     assert_same_rows(records(again.drop("merge_action")), records(merged.drop("merge_action")))
+    assert column(spark.read.parquet(f"{folder}/rejects"), "msg_offset") == [2]
+    assert set(again.columns) == {*SCORED_TRIPS, "merge_action"} and rows["kept"]["batch_id"] == 1
 
 
-@pytest.mark.parametrize("step_trips", [1, 100])
-def test_a_backfill_skips_finished_months_and_redoes_one_cleanly(spark, folder, forest, monkeypatch, step_trips):
-    monkeypatch.setattr(backfill, "STEP_TRIPS", step_trips)
+def test_a_backfill_skips_finished_months_and_redoes_one_cleanly(spark, folder, forest):
     pickups = [datetime(2024, 12, 31, 23, 59, 59, 999999), datetime(2025, 1, 1), datetime(2025, 3, 1)]
     rows = [*(trip(pickup_datetime=pickup) for pickup in pickups), trip(pickup_datetime=None)]
     job, trips = Backfill(spark, folder), trips_table(spark, rows)
@@ -199,6 +223,17 @@ def test_a_backfill_skips_finished_months_and_redoes_one_cleanly(spark, folder,
     assert column(spark.read.parquet(job.rejects_path), "reasons") == ["pickup_datetime:missing"]
 
 
+def test_a_backfill_keeps_the_months_before_a_failure_and_the_rejects_of_later_ones(spark, folder, forest):
+    rows = [trip(pickup_datetime=datetime(2025, month, 1), tip_amount=tip) for month in (1, 2, 3, 4) for tip in (1, -1)]
+    job, trips = Backfill(spark, folder), trips_table(spark, rows).repartition(1)
+    failing = trips.where("row_id < 6").withColumn("row_id", F.expr("IF(row_id = 4, raise_error('made up'), row_id)"))
+    with pytest.raises(PySparkException):
+        job.run(failing, forest)
+    assert column(job.read(), "row_id") == [0, 2]
+    assert job.run(trips, forest) == ["2025-03-01", "2025-04-01"]
+    assert column(spark.read.parquet(job.rejects_path), "row_id") == [1, 3, 5, 7]
+
+
 def test_a_redo_that_fails_leaves_its_month_pending(spark, folder, forest):
     job, trips = Backfill(spark, folder), trips_table(spark, [trip()])
     job.run(trips, forest)

@@ -1,6 +1,7 @@
 """The streams, fed by hand batch by batch. The broken messages here are made up for the test."""
 
 import random
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -18,19 +19,20 @@ from tests.builders import (
     trip,
     trips_table,
 )
-from tests.support import assert_same_rows, column, keyed, records, stated
+from tests.support import assert_same_rows, column, duck, keyed, records, stated
 from tripsieve.forest.store import ModelStore
-from tripsieve.jobs.publish import start_publisher
+from tripsieve.jobs.publish import clash_table, start_publisher
 from tripsieve.operators import wire
 from tripsieve.plans.streams import queries
-from tripsieve.schema import SCORED_TRIP, TRIP
+from tripsieve.schema import ADDRESS, SCORED_TRIP, TRIP
 from tripsieve.sources import folders
-from tripsieve.sources.dataset import SCORED_TRIPS, TRIPS, Dataset
+from tripsieve.sources.dataset import SCORED_TRIPS, Dataset
 from tripsieve.sources.topics import FolderTopic, offsets_at
 from tripsieve.streaming import bursts, dedup, releases, replay, totals, windows
 from tripsieve.streaming.detector import BatchReport, InvalidMessageError, Outputs, start_detector
+from tripsieve.streaming.progress import ProgressLog
 from tripsieve.streaming.reconcile import reconcile
-from tripsieve.streaming.runs import Schedule
+from tripsieve.streaming.runs import Run, Schedule
 
 
 class Crash(Exception):
@@ -83,10 +85,6 @@ def detect(spark, topic, forest, outputs, schedule):
     return run
 
 
-def state_rows(run) -> int:
-    return run.query.lastProgress.stateOperators[0].numRowsTotal
-
-
 def test_each_message_reaches_the_lake_and_one_topic_or_the_rejects(spark, send, detect, outputs):
     garbled = message(3, b"\xff{", key=b"\x00k")
     send(payload(trip_id="a"), payload(trip_id="b", **OVERPRICED), payload(trip_id="a"), garbled)
@@ -104,6 +102,8 @@ def test_each_message_reaches_the_lake_and_one_topic_or_the_rejects(spark, send,
     reject = garbled | {"reasons": "malformed", "batch_id": 0}
     assert records(outputs.rejects.read(spark)) == [reject]
     assert list(outputs.metrics.read(spark).first()) == [3, 1, 1, 33.3, 0]
+    line = "Anomaly: trip_id=b fare=$450.00 distance=0.2mi duration=20min score=-0.69"
+    assert column(outputs.alert_lines.read(spark), "alert_line") == [line]
 
 
 def test_outputs_without_rows_are_not_touched(send, detect, folder):
@@ -146,8 +146,9 @@ def test_reconciliation_finds_lost_doubled_and_stray_messages(spark, send, detec
     detect()
     send(message(3, payload()), message(4, payload()))
     outputs.rejects.write(wire.refused(wire.check(messages_table(spark, [message(2, None)]))), batch_id=9)
+    again = messages_table(spark, records(outputs.normal.read(spark))[:1])
     for target in (outputs.normal, outputs.alerts):
-        target.publish(messages_table(spark, [message(0, None, key=b"a")]))
+        target.publish(again)
     assert set(map(tuple, reconcile(spark, topic, outputs).collect())) == {
         ("stored", "as_expected", 3, False),
         ("stored", "missing", 2, True),
@@ -158,6 +159,16 @@ def test_reconciliation_finds_lost_doubled_and_stray_messages(spark, send, detec
     }
 
 
+def test_reconciliation_finds_a_lost_trip_under_a_shared_id(spark, send, detect, topic, outputs, folder):
+    send(payload(payment_type=""), payload(tip_amount=4))
+    detect()
+    faulty = replace(outputs, normal=FolderTopic(f"{folder}/faulty"))
+    faulty.normal.publish(messages_table(spark, records(outputs.normal.read(spark))[:1] * 2))
+    for checked, findings in ((outputs, {"as_expected": 2}), (faulty, {"as_expected": 1, "missing": 1, "repeated": 1})):
+        routed = reconcile(spark, topic, checked).where("promise = 'routed'")
+        assert dict(routed.select("finding", "items").collect()) == findings
+
+
 def test_a_new_checkpoint_cannot_overwrite_an_old_lake(spark, send, detect, topic, forest, outputs, folder):
     send(payload())
     detect()
@@ -191,19 +202,44 @@ def test_start_offsets_take_later_messages_whatever_their_time(spark, send, dete
     assert column(outputs.lake.read(spark), "msg_offset") == [2, 3]
 
 
+def test_a_partition_that_is_quiet_at_the_starting_time_is_still_read(spark, send, detect, outputs):
+    send(message(1, payload(), at(hours=-1)), message(2, payload()), message(3, payload(), at(hours=-1), partition=1))
+    detect(start=at())
+    send(message(4, payload(), at(hours=-2), partition=1), message(0, payload(), at(hours=1), partition=2))
+    detect(start=at())
+    assert column(outputs.lake.read(spark), "msg_offset") == [0, 2, 4]
+
+
+def test_streamed_ids_do_not_depend_on_batches_and_later_clashes_are_reported(spark, topic, folder, monkeypatch):
+    monkeypatch.setattr(folders, "ROW_GROUP_BYTES", 1)
+    schedule, given, assigned = Schedule.catch_up(folder), f"TXN-{1:016}", f"TXN-{1:017}"
+    for files in ([(1, None), (2, given)], [(3, assigned), (4, None)]):
+        for row_id, trip_id in files:
+            trips_table(spark, [trip(row_id=row_id, trip_id=trip_id)]).write.parquet(f"{folder}/trips", mode="append")
+        start_publisher(spark, f"{folder}/trips", topic, schedule).wait()
+    assert column(wire.unpack(topic.read(spark)), "trip_id") == [assigned, assigned, f"TXN-{4:017}", given]
+    assert column(clash_table(schedule.checkpoint).read(spark), "row_id") == [3]
+
+
 def test_a_running_detector_picks_up_a_streaming_publisher(spark, topic, forest, outputs, folder):
     detector = start_detector(spark, topic, forest, outputs, Schedule(f"{folder}/live", "100 milliseconds"))
     try:
         for trips in ([trip(trip_id=None), trip(passenger_count=0)], [trip(**OVERPRICED)]):
             trips_table(spark, trips).write.parquet(f"{folder}/trips", mode="append")
-            arriving = folders.stream_parquet(spark, f"{folder}/trips", TRIPS)
-            start_publisher(arriving, topic, Schedule.catch_up(folder)).wait()
+            start_publisher(spark, f"{folder}/trips", topic, Schedule.catch_up(folder)).wait()
             detector.query.processAllAvailable()
     finally:
         detector.query.stop()
     assert column(outputs.lake.read(spark), "is_anomaly", "msg_offset") == [False, True]
 
 
+def remembered(spark, schedule) -> list[str]:
+    """The trips in the de-duplication's memory after its last batch."""
+    memory = dedup.Memory(spark, schedule.checkpoint)
+    last = max(int(path.name) for path in Path(schedule.checkpoint, "commits").glob("[0-9]*"))
+    return column(memory.sightings(memory.clock(last)), "trip_id")
+
+
 def test_dedup_follows_chains_across_restarts_and_forgets_old_trips(spark, send, topic, forest, schedule, folder):
     rng = random.Random(5)
     minutes = sorted(rng.randrange(0, 1500, 10) for _ in range(150))
@@ -214,15 +250,33 @@ def test_dedup_follows_chains_across_restarts_and_forgets_old_trips(spark, send,
         if tuple(key) not in last_seen or (arrival - last_seen[tuple(key)]).total_seconds() > 3600:
             expected.append(offset)
         last_seen[tuple(key)] = arrival
-    kept = dedup.kept_table(f"{folder}/kept")
+    tables = dedup.DedupTables.under(folder)
     for part in (feed[:40], feed[40:43], feed[43:]):
         send(*(message(n, payload(trip_id=name, pickup_datetime=pickup), arrival) for n, arrival, name, pickup in part))
         with pytest.raises(Crash):
-            dedup.start_dedup(spark, topic, forest, crashing_after_write(kept), schedule).wait()
-        run = dedup.start_dedup(spark, topic, forest, kept, schedule)
-        run.wait()
-    assert column(kept.read(spark), "msg_offset") == expected
-    assert state_rows(run) <= 3 * len(last_seen)
+            crashing = replace(tables, kept=crashing_after_write(tables.kept))
+            dedup.start_dedup(spark, topic, forest, crashing, schedule).wait()
+        dedup.start_dedup(spark, topic, forest, tables, schedule).wait()
+    assert column(tables.read(spark), "msg_offset") == expected
+    assert len(remembered(spark, schedule)) <= 2 * len(last_seen)
+
+
+def test_dedup_mends_disorder_within_the_lag_and_sets_aside_the_rest(spark, send, topic, forest, schedule, folder):
+    tables = dedup.DedupTables.under(folder)
+
+    def kept_after(offset, name, **arrival):
+        send(message(offset, payload(trip_id=name), at(**arrival)))
+        dedup.start_dedup(spark, topic, forest, tables, schedule).wait()
+        return column(tables.read(spark), "msg_offset")
+
+    assert kept_after(0, "a", minutes=5) == [0]
+    assert kept_after(1, "a", minutes=3) == [1]
+    assert kept_after(2, "b", minutes=75) == [1, 2]
+    assert remembered(spark, schedule) == ["a", "b"]
+    assert kept_after(3, "b", minutes=75, microseconds=1) == [1, 2]
+    assert remembered(spark, schedule) == ["b", "b"]
+    assert kept_after(4, "a", minutes=65) == [1, 2]
+    assert column(tables.late.read(spark), "msg_offset") == [4]
 
 
 def test_dedup_reaches_exactly_an_hour_and_ignores_invalid_messages(spark, send, topic, forest, schedule, folder):
@@ -233,9 +287,9 @@ def test_dedup_reaches_exactly_an_hour_and_ignores_invalid_messages(spark, send,
         message(3, payload(tip_amount=9), at(hours=1)),
         message(4, payload(), at(hours=2, microseconds=1)),
     )
-    kept = dedup.kept_table(f"{folder}/kept")
-    dedup.start_dedup(spark, topic, forest, kept, schedule).wait()
-    assert column(kept.read(spark), "msg_offset") == [2, 4]
+    tables = dedup.DedupTables.under(folder)
+    dedup.start_dedup(spark, topic, forest, tables, schedule).wait()
+    assert column(tables.read(spark), "msg_offset") == [2, 4]
 
 
 def test_windows_count_every_timely_trip_and_set_the_others_aside(spark, send, topic, forest, schedule, folder):
@@ -250,13 +304,14 @@ def test_windows_count_every_timely_trip_and_set_the_others_aside(spark, send, t
         send(*(message(next(offsets), payload(pickup_datetime=pickup), arrival) for pickup, arrival in batch))
         run = windows.start_window_rates(spark, topic, forest, tables, schedule)
         run.wait()
-    rates = keyed(tables.rates.read(spark), "window_start")
+    rates = keyed(tables.read(spark), "window_start")
     assert {start: row["trips"] for start, row in rates.items()} == {
         at(hours=hours, minutes=-15 * back): trips for hours, trips in {-1: 2, 1: 1, 24: 1}.items() for back in range(4)
     }
     assert column(tables.untimely.read(spark), "msg_offset") == [0, 4]
-    assert state_rows(run.runs[0]) == 4
-    assert not run.runs[1].query.lastProgress.stateOperators
+    assert not run.query.lastProgress.stateOperators
+    recent = keyed(tables.read(spark, since=at(hours=1, minutes=20).isoformat()), "window_start")
+    assert recent == {start: row for start, row in rates.items() if start > at(minutes=20)}
 
 
 def test_a_late_alert_joins_two_bursts_and_a_repeat_counts_once(spark, schedule, folder):
@@ -312,15 +367,24 @@ def test_each_message_gets_the_model_in_force_on_its_arrival(spark, send, topic,
     assert column(table.read(spark), "is_anomaly", "msg_offset") == [False] * 5 + [True]
 
 
-def test_a_replay_delivers_every_message_in_order_of_arrival(spark, data_dir):
-    archive = Dataset(spark, data_dir).topic()
-    arrivals, sizes = column(archive.read(spark), "broker_time"), []
-    with replay.by_arrival(spark, archive, min_parts=4) as feed:
-        while feed.deliver_next():
-            delivered = column(feed.topic.read(spark), "broker_time")
-            assert delivered == arrivals[: len(delivered)]
-            sizes.append(len(delivered))
-    assert (len(sizes), sizes[-1]) == (4, len(arrivals))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_has_several_batches_and_copies_only_a_few_files(spark, folder, schedule, files):
+    archive, sizes = FolderTopic(f"{folder}/archive"), []
+    messages_table(spark, [None] * 60).repartition(files).write.parquet(archive.path)
+    with replay.in_batches(spark, archive, 3) as topic:
+        Run(topic.stream(spark, schedule.checkpoint), lambda batch, _: sizes.append(batch.count()), schedule).wait()
+    assert len(sizes) >= 3 and sum(sizes) == 60
+    assert (topic.path == archive.path) == (files == 6)
+
+
+def test_a_failed_run_loses_no_progress_row(spark, send, topic, forest, outputs, schedule, folder):
+    for offset, value in enumerate([payload(), payload(), None]):
+        send(message(offset, value))
+    one_by_one = replace(topic, options={"maxFilesPerTrigger": "1"})
+    log = ProgressLog(spark, f"{folder}/progress", topic.backlog_meter(spark, schedule.checkpoint))
+    with pytest.raises(InvalidMessageError):
+        log.watch(start_detector(spark, one_by_one, forest, outputs, schedule, strict=True, on_batch=log.note), 600)
+    assert column(log.table.read(spark), "backlog_messages", "batch_id") == [2, 1]
 
 
 def test_batch_timings_account_for_the_whole_backlog(spark, data_dir):
@@ -336,10 +400,33 @@ def test_batch_timings_account_for_the_whole_backlog(spark, data_dir):
 
 def test_the_strict_drill_stops_at_the_first_invalid_arrival(spark, data_dir):
     first = min(stated(data_dir, "quarantine_messages"), key=lambda row: row["broker_time"])
-    earlier = sum(row["broker_time"] < first["broker_time"] for row in stated(data_dir, "validate_messages"))
     (outcome,) = records(queries.stream_stop_on_invalid(spark, data_dir))
     assert all(outcome[name] == first[name] for name in ("partition_no", "msg_offset", "reasons"))
-    assert (outcome["stopped"], outcome["lake_rows"], outcome["rows_of_stopped_batch"]) == (True, earlier, 0)
+    assert outcome["invalid_messages"] == len(stated(data_dir, "quarantine_messages"))
+    assert (outcome["stopped"], outcome["batch_id"], outcome["lake_rows"]) == (True, 0, 0)
+
+
+def test_the_live_alert_lines_are_those_of_the_flagged_trips(spark, data_dir):
+    def line(row):
+        minutes = int((row["dropoff_datetime"] - row["pickup_datetime"]).total_seconds() / 60)
+        figures = f"fare=${row['fare_amount']:z.2f} distance={row['trip_distance']:z.1f}mi duration={minutes}min"
+        return f"Anomaly: trip_id={row['trip_id']} {figures} score={row['anomaly_score']:z.2f}"
+
+    flagged = [row for row in stated(data_dir, "detect_trip_stream") if row["is_anomaly"]]
+    expected = [{name: row[name] for name in (*ADDRESS, "trip_id")} | {"alert_line": line(row)} for row in flagged]
+    assert_same_rows(records(queries.stream_alert_lines(spark, data_dir).drop("batch_id")), expected)
+
+
+def test_a_finished_runs_faults_are_counted(spark, data_dir):
+    def addresses(name):
+        return Counter((row["partition_no"], row["msg_offset"]) for row in duck(data_dir, f"FROM {name}").to_pylist())
+
+    sent, kept = addresses("run_messages"), addresses("run_lake") + addresses("run_rejects")
+    found = {row[:2]: row["items"] for row in queries.reconcile_finished_run(spark, data_dir).collect()}
+    assert found["stored", "as_expected"] == (sent & kept).total()
+    assert found["stored", "missing"] == (sent - kept).total()
+    assert found["routed", "as_expected"] + found["routed", "missing"] == addresses("run_lake").total()
+    assert found["routed", "as_expected"] > 5 * found["routed", "missing"] > 0
 
 
 def test_end_to_end_the_spikes_are_caught_and_no_trip_is_lost(spark, data_dir):

@@ -17,12 +17,14 @@ from tripsieve.cli.options import (
     trips_option,
 )
 from tripsieve.forest.model import DEFAULTS, ForestSettings
+from tripsieve.forest.store import ModelStore
 from tripsieve.jobs import imports, rewrite
 from tripsieve.jobs import publish as publishing
+from tripsieve.jobs import retrain as retraining
 from tripsieve.jobs import train as training
 from tripsieve.jobs.backfill import Backfill
-from tripsieve.operators import detection, sampling, validation
-from tripsieve.operators.repair import mended_trips
+from tripsieve.modelling import evaluation
+from tripsieve.operators import detection, features, sampling, validation
 from tripsieve.plans.catalog import QUERIES
 from tripsieve.sources import exports, lake
 from tripsieve.sources.lake import VersionedLake
@@ -40,6 +42,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--sample", help="folder for a JSON sample of 50 trips (by default inside the model folder)")
     parser.add_argument("--keep-earlier", action="store_true", help="add a version instead of replacing the model")
 
+    parser = add_command(commands, retrain, _lake_option, trips_option, model_option, output_option)
+    parser.add_argument("--labels", required=True, help="Parquet table of row_id and label for some of the trips")
+
     parser = add_command(commands, publish, trips_option, topic_options)
     parser.add_argument("--limit", type=int, default=publishing.DEFAULT_LIMIT, help="earliest trips to send; 0 for all")
     parser.add_argument("--spike-rate", type=float, default=0.0, help="share of trips to turn into fare spikes")
@@ -47,6 +52,7 @@ def add_commands(commands) -> None:
     add_command(commands, score, trips_option, model_option, output_option)
     parser = add_command(commands, export_json, trips_option, output_option)
     parser.add_argument("--limit", type=int, default=0, help="earliest trips to export; 0 for all")
+    parser.add_argument("--lines", action="store_true", help="write one object per line instead of arrays")
     add_command(commands, import_json, output_option).add_argument("--files", required=True, help="folder to import")
 
     parser = add_command(commands, backfill, trips_option, model_option, output_option)
@@ -83,6 +89,13 @@ def train(spark: SparkSession, options: Options) -> None:
     training.train(read_trips(spark, options), settings)
 
 
+def retrain(spark: SparkSession, options: Options) -> None:
+    """Fit a candidate on a lake, and release it as the next version if it ranks the labelled trips better."""
+    matrix = features.trip_matrix(validation.valid_trips(read_trips(spark, options)), "row_id")
+    labelled = evaluation.labelled(matrix, spark.read.parquet(options.labels).select("row_id", "label"))
+    retraining.retrain(ModelStore(spark, options.model), _read_lake(spark, options), labelled, options.output)
+
+
 def publish(spark: SparkSession, options: Options) -> None:
     """Send the valid trips to the input topic as keyed JSON."""
     outgoing = publishing.outgoing_trips(read_trips(spark, options), options.limit, options.spike_rate)
@@ -96,9 +109,10 @@ def score(spark: SparkSession, options: Options) -> None:
 
 
 def export_json(spark: SparkSession, options: Options) -> None:
-    """Write the valid trips as JSON lines."""
+    """Write the valid trips as JSON files that import-json can read."""
     trips = validation.valid_trips(read_trips(spark, options))
-    exports.write_json_lines(sampling.earliest(trips, options.limit) if options.limit else trips, options.output)
+    write = exports.write_json_lines if options.lines else exports.write_array_files
+    write(sampling.earliest(trips, options.limit) if options.limit else trips, options.output)
 
 
 def import_json(spark: SparkSession, options: Options) -> None:
@@ -139,8 +153,9 @@ def merge(spark: SparkSession, options: Options) -> None:
 
 
 def repair(spark: SparkSession, options: Options) -> None:
-    """Send the rejects that only have quoted numbers or miscased keys to the input topic again, mended."""
-    publishing.publish(mended_trips(spark.read.parquet(options.rejects)), open_topic(options, options.input_topic))
+    """Send the rejects that only have quoted numbers or miscased keys to the input topic again, mended and once."""
+    topic = open_topic(options, options.input_topic)
+    publishing.resend_mended(spark.read.parquet(options.rejects), topic, f"{options.rejects.rstrip('/')}_resent")
 
 
 def reconcile(spark: SparkSession, options: Options) -> None:

@@ -3,6 +3,7 @@
 import signal
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from threading import Thread
 
 from pyspark.sql import SparkSession
@@ -26,26 +27,24 @@ from tripsieve.operators import wire
 from tripsieve.schema import REJECTED_MESSAGE, TRIP, VERDICT
 from tripsieve.sources import folders
 from tripsieve.sources.batches import BatchTable
-from tripsieve.sources.dataset import TRIPS
-from tripsieve.sources.topics import FolderTopic, Topic, offsets_at
+from tripsieve.sources.topics import FolderTopic, Topic
 from tripsieve.streaming import bursts, dedup, releases, totals, windows
 from tripsieve.streaming.detector import start_detector, start_quarantine
 from tripsieve.streaming.progress import ProgressLog
-from tripsieve.streaming.runs import DEFAULT_INTERVAL, MAX_LAG_MINUTES, Run, RunGroup, Schedule
+from tripsieve.streaming.runs import DEFAULT_INTERVAL, Run, Schedule
 
 
 def add_commands(commands) -> None:
     parser = add_command(commands, detect, model_option, topic_options, _schedule_options)
-    parser.add_argument("--output", default=DETECTOR_OUTPUT, help="folder of the lake, rejects, metrics and progress")
+    parser.add_argument("--output", default=DETECTOR_OUTPUT, help="folder of the lake and the other tables")
     parser.add_argument("--strict", action="store_true", help="stop at an invalid message instead of setting it aside")
     start = parser.add_mutually_exclusive_group()
     start.add_argument("--starting-offsets", default="latest", choices=["earliest", "latest"], help="for a new stream")
-    start.add_argument("--starting-time", help="start a new stream with what arrived from this UTC time on")
+    start.add_argument("--starting-time", type=datetime.fromisoformat, help="start a new stream at this UTC time")
 
-    for run in (deduplicate, window_rates):
-        parser = add_command(commands, run, model_option, topic_options, output_option, _schedule_options)
-        parser.add_argument("--lag", type=int, default=MAX_LAG_MINUTES, help="minutes that a partition may fall behind")
-    for run in (vendor_totals, slice_metrics, score_releases):
+    parser = add_command(commands, deduplicate, model_option, topic_options, output_option, _schedule_options)
+    parser.add_argument("--lag", type=int, default=dedup.MAX_LAG_MINUTES, help="minutes that a new message may lag")
+    for run in (window_rates, vendor_totals, slice_metrics, score_releases):
         add_command(commands, run, model_option, topic_options, output_option, _schedule_options)
     for run in (quarantine, alert_bursts):
         add_command(commands, run, topic_options, output_option, _schedule_options)
@@ -57,7 +56,7 @@ def detect(spark: SparkSession, options: Options) -> None:
     """Check and score the input topic, store every trip in the lake, and route it to an output topic."""
     forest, topic = load_forest(spark, options), _source(spark, options, options.input_topic)
     outputs, schedule = detector_outputs(options), _schedule(options)
-    start = offsets_at(topic.read(spark), options.starting_time) if options.starting_time else options.starting_offsets
+    start = options.starting_time or options.starting_offsets
     log = ProgressLog(spark, f"{options.output}/progress", topic.backlog_meter(spark, schedule.checkpoint, start))
     run = start_detector(spark, topic, forest, outputs, schedule, start=start, strict=options.strict, on_batch=log.note)
     with _until_interrupted(run):
@@ -66,15 +65,14 @@ def detect(spark: SparkSession, options: Options) -> None:
 
 def deduplicate(spark: SparkSession, options: Options) -> None:
     """Score the input topic without the trips that are repeated within an hour."""
-    table, topic = dedup.kept_table(f"{options.output}/kept"), _source(spark, options, options.input_topic)
-    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), table, _schedule(options), options.lag))
+    tables, topic = dedup.DedupTables.under(options.output), _source(spark, options, options.input_topic)
+    _wait(dedup.start_dedup(spark, topic, load_forest(spark, options), tables, _schedule(options), options.lag))
 
 
 def window_rates(spark: SparkSession, options: Options) -> None:
     """Keep anomaly rates over sliding hours of pickup time."""
     tables, topic = windows.WindowTables.under(options.output), _source(spark, options, options.input_topic)
-    forest = load_forest(spark, options)
-    _wait(windows.start_window_rates(spark, topic, forest, tables, _schedule(options), options.lag))
+    _wait(windows.start_window_rates(spark, topic, load_forest(spark, options), tables, _schedule(options)))
 
 
 def vendor_totals(spark: SparkSession, options: Options) -> None:
@@ -111,8 +109,8 @@ def alert_bursts(spark: SparkSession, options: Options) -> None:
 
 def publish_stream(spark: SparkSession, options: Options) -> None:
     """Follow a folder of trips and publish each new file's valid trips to the input topic."""
-    trips = folders.stream_parquet(spark, options.trips, TRIPS)
-    _wait(start_publisher(trips, open_topic(options, options.input_topic), _schedule(options), options.spike_rate))
+    topic = open_topic(options, options.input_topic)
+    _wait(start_publisher(spark, options.trips, topic, _schedule(options), options.spike_rate))
 
 
 def _schedule_options(parser: Parser) -> None:
@@ -134,13 +132,13 @@ def _source(spark: SparkSession, options: Options, name: str) -> Topic:
     return topic
 
 
-def _wait(run: Run | RunGroup) -> None:
+def _wait(run: Run) -> None:
     with _until_interrupted(run):
         run.wait()
 
 
 @contextmanager
-def _until_interrupted(run: Run | RunGroup) -> Iterator[None]:
+def _until_interrupted(run: Run) -> Iterator[None]:
     """Stop the stream on SIGINT or SIGTERM. A batch that is cut short is replayed at the next start."""
 
     def stop(*_: object) -> None:

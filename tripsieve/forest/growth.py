@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 
-_LARGEST = np.finfo(np.float64).max / 2
+_LARGEST = np.finfo(np.float64).max
 
 
 def grow_trees(samples: np.ndarray, first_tree_no: int, rng: np.random.Generator) -> pa.Table:
@@ -27,8 +27,8 @@ def grow_trees(samples: np.ndarray, first_tree_no: int, rng: np.random.Generator
         feature_no = np.where(low < high, rng.random(low.shape), -1).argmax(axis=1)
         low, high = low[nodes, feature_no], high[nodes, feature_no]
         is_leaf = (low == high) | (depth == depth_limit)
-        # Staying below the greatest value leaves at least one row on each side.
-        split = np.minimum(rng.uniform(low, high), np.nextafter(high, low))
+        # Halving keeps the widest range finite, and staying below the greatest value leaves a row on each side.
+        split = np.clip(2 * rng.uniform(low / 2, high / 2), low, np.nextafter(high, low))
         levels.append(
             pa.table(
                 {

@@ -1,7 +1,10 @@
 """Stored forests. A model folder holds two Parquet tables, so any SQL engine can inspect it."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import reduce
+from itertools import combinations_with_replacement
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,32 +14,41 @@ from tripsieve.forest.model import MAX_NODES, Forest, ModelError
 from tripsieve.schema import MODEL, NODE, ddl
 from tripsieve.sources import folders
 from tripsieve.sources.literals import small_table
+from tripsieve.sources.scratch import stored
 
 MODELS_TABLE = "forest_models.parquet"
 NODES_TABLE = "forest_nodes.parquet"
 
-# The most model descriptions that are read from one folder.
-MAX_VERSIONS = 100_000
-
 # The most nodes that are loaded, and so broadcast, at once: some 600 forests of the default size.
 MAX_LOADED_NODES = 4 * MAX_NODES
 
+# While a model is being replaced, this note names the subfolder with a whole copy of the new one.
+_STAND_IN_NOTE = "_stand_in"
+
 
 class ModelStore:
     """The versions of a model in one folder; a higher ``model_id`` is newer."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
-        self._models_path, self._nodes_path = f"{folder}/{MODELS_TABLE}", f"{folder}/{NODES_TABLE}"
 
     def save(self, forest: Forest) -> None:
-        """Make ``forest`` the folder's only model, creating the folder if need be."""
-        self._write(forest, "overwrite")
+        """Make ``forest`` the folder's only model. Wherever this fails, the old or the new one can be loaded."""
+        spark, note, name = self._spark, f"{self._folder}/{_STAND_IN_NOTE}", f"_saving-{uuid.uuid4().hex}"
+        if not folders.exists(spark, f"{self._tables()}/{MODELS_TABLE}"):
+            self._write(forest, self._folder, "overwrite")
+            return
+        self._write(forest, f"{self._folder}/{name}", "error")
+        folders.write_text(spark, note, name)
+        self._write(forest, self._folder, "overwrite")
+        folders.write_text(spark, note, "")
+        system, own_copy = folders.resolve(spark, f"{self._folder}/{name}")
+        system.delete(own_copy, True)
 
     def release(self, forest: Forest) -> int:
         """Add ``forest`` as the next version and return its id. Readers see it only once it is complete."""
         (model_id,) = self._nodes().agg(F.zeroifnull(F.max("model_id")) + 1).first()
-        self._write(replace(forest, model_id=model_id), "append")
+        self._write(replace(forest, model_id=model_id), self._tables(), "append")
         return model_id
 
     def newest(self) -> Forest:
@@ -44,22 +56,43 @@ class ModelStore:
         return self.load(self._require_some(self._models().orderBy(F.desc("model_id")).take(1)))[0]
 
     def all(self) -> list[Forest]:
-        """Every model, oldest first."""
+        """Every model, oldest first, if they fit in one group. ``for_all`` works for any number."""
         return self.load(self.versions())
 
     def versions(self) -> list[Row]:
         """The descriptions of the models, oldest first, without their trees."""
-        versions = self._models().orderBy("model_id").take(MAX_VERSIONS + 1)
-        if len(versions) > MAX_VERSIONS:
-            raise ModelError(f"{self._folder} holds more than {MAX_VERSIONS} models")
-        return self._require_some(versions)
+        return self._require_some(sorted(self._models().collect(), key=lambda version: version.model_id))
+
+    def groups(self, versions: Sequence[Row] | None = None, at_once: int = 1) -> list[list[Row]]:
+        """Cut some or all versions, in their order, into groups of which ``at_once`` may be loaded together."""
+        versions = self.versions() if versions is None else versions
+        sizes = dict(self._nodes().groupBy("model_id").count().collect()) if len(versions) > 1 else {}
+        groups, room = [], -1
+        for version in versions:
+            size = sizes.get(version.model_id, 0)
+            if size > room:
+                groups.append([])
+                room = MAX_LOADED_NODES // at_once
+            groups[-1].append(version)
+            room -= size
+        return groups
+
+    def for_all(self, report: Callable[[list[Forest]], DataFrame]) -> DataFrame:
+        """The rows that ``report`` gives for all models, which it gets oldest first and a group at a time."""
+        return one_by_one([lambda group=group: report(self.load(group)) for group in self.groups()])
+
+    def for_all_pairs(self, report: Callable[[list[Forest], list[Forest]], DataFrame]) -> DataFrame:
+        """As ``for_all``, for every group together with itself and with each newer one."""
+        pairs = combinations_with_replacement(self.groups(at_once=2), 2)
+        return one_by_one([lambda pair=pair: report(*map(self.load, pair)) for pair in pairs])
 
     def load(self, versions: Sequence[Row]) -> list[Forest]:
-        """Fetch the trees of some ``versions``."""
+        """Fetch the trees of one of the ``groups``."""
         wanted = self._nodes().where(F.col("model_id").isin([version.model_id for version in versions]))
-        nodes = wanted.limit(MAX_LOADED_NODES + 1).toArrow()
-        if len(nodes) > MAX_LOADED_NODES:
-            raise ModelError(f"These models have more than {MAX_LOADED_NODES} nodes; load fewer versions at a time")
+        limit = max(MAX_LOADED_NODES, MAX_NODES) if len(versions) == 1 else MAX_LOADED_NODES
+        nodes = wanted.limit(limit + 1).toArrow()
+        if len(nodes) > limit:
+            raise ModelError(f"These models have more than {limit} nodes; load them in groups")
         return [
             Forest(
                 nodes.filter(pc.field("model_id") == version.model_id).select(list(NODE)), **version.asDict()
@@ -67,24 +100,30 @@ class ModelStore:
             for version in versions
         ]
 
-    def _write(self, forest: Forest, mode: str) -> None:
+    def _write(self, forest: Forest, folder: str, mode: str) -> None:
         nodes = self._spark.createDataFrame(forest.require_fitted().nodes, ddl(NODE))
         nodes = nodes.select(F.lit(forest.model_id).cast("bigint").alias("model_id"), "*")
         description = small_table(self._spark, [[getattr(forest, name) for name in MODEL]], MODEL)
-        # An old description goes first and the new one last, so that an interrupted save never
-        # leaves one model's threshold beside another's trees.
-        if mode == "overwrite" and folders.exists(self._spark, self._models_path):
-            description.limit(0).write.parquet(self._models_path, mode=mode)
-        nodes.coalesce(1).write.parquet(self._nodes_path, mode=mode)
-        description.write.parquet(self._models_path, mode=mode)
+        # The description goes last, because it is what makes a model known.
+        nodes.coalesce(1).write.parquet(f"{folder}/{NODES_TABLE}", mode=mode)
+        description.write.parquet(f"{folder}/{MODELS_TABLE}", mode=mode)
+
+    def _tables(self) -> str:
+        stand_in = folders.read_text(self._spark, f"{self._folder}/{_STAND_IN_NOTE}")
+        return f"{self._folder}/{stand_in}" if stand_in else self._folder
 
     def _models(self) -> DataFrame:
-        return folders.read_parquet(self._spark, self._models_path, MODEL)
+        return folders.read_parquet(self._spark, f"{self._tables()}/{MODELS_TABLE}", MODEL)
 
     def _nodes(self) -> DataFrame:
-        return folders.read_parquet(self._spark, self._nodes_path, {"model_id": "bigint", **NODE})
+        return folders.read_parquet(self._spark, f"{self._tables()}/{NODES_TABLE}", {"model_id": "bigint", **NODE})
 
     def _require_some(self, versions: list[Row]) -> list[Row]:
         if not versions:
             raise ModelError(f"There is no model in {self._folder}; train one first")
         return versions
+
+
+def one_by_one(parts: Sequence[Callable[[], DataFrame]]) -> DataFrame:
+    """The union of results that each load some models. Each is computed before the next loads its own."""
+    return parts[0]() if len(parts) == 1 else reduce(DataFrame.union, (stored(part()) for part in parts))

@@ -21,34 +21,48 @@ from tripsieve.forest import scoring
 from tripsieve.forest.growth import grow_trees
 from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings, ModelError
 from tripsieve.functions import draws
-from tripsieve.operators.quantiles import quantiles
+from tripsieve.operators.quantiles import quantile
 from tripsieve.schema import FEATURES, NODE, ddl
-from tripsieve.sources.scratch import stored_briefly
 
 GROVE_TREES = 25
 
 
 def fit(
-    matrix: DataFrame, key: str, settings: ForestSettings = DEFAULTS, feature_names: Sequence[str] = FEATURES
+    matrix: DataFrame,
+    key: str,
+    settings: ForestSettings = DEFAULTS,
+    feature_names: Sequence[str] = FEATURES,
+    population: int | None = None,
 ) -> Forest:
-    """Grow a forest and set its threshold from the scores of all the rows."""
-    forest = grow(matrix, key, settings, feature_names)
-    with stored_briefly(matrix.select(scoring.score(forest).alias("anomaly_score"))) as scores:
-        return calibrate(forest, scores)
+    """Grow a forest and set its threshold from the scores of all the rows.
+
+    Here and below, a caller that knows the number of rows saves a scan by giving it as ``population``.
+    """
+    population = matrix.count() if population is None else population
+    forest = grow(matrix, key, settings, feature_names, population)
+    return calibrate(forest, matrix.select(scoring.score(forest).alias("anomaly_score")), population, is_stored=False)
 
 
 def grow(
-    matrix: DataFrame, key: str, settings: ForestSettings = DEFAULTS, feature_names: Sequence[str] = FEATURES
+    matrix: DataFrame,
+    key: str,
+    settings: ForestSettings = DEFAULTS,
+    feature_names: Sequence[str] = FEATURES,
+    population: int | None = None,
 ) -> Forest:
     """Grow a forest that can score but has no threshold yet."""
-    return grow_each(matrix, key, [settings], feature_names)[0]
+    return grow_each(matrix, key, [settings], feature_names, population)[0]
 
 
 def grow_each(
-    matrix: DataFrame, key: str, variants: Sequence[ForestSettings], feature_names: Sequence[str] = FEATURES
+    matrix: DataFrame,
+    key: str,
+    variants: Sequence[ForestSettings],
+    feature_names: Sequence[str] = FEATURES,
+    population: int | None = None,
 ) -> list[Forest]:
     """Grow one forest per variant in one job. Their model ids count from 1."""
-    population = matrix.count()
+    population = matrix.count() if population is None else population
     if population < 2:
         raise ModelError(f"A forest needs at least two training rows, but there are {population}")
     rows = matrix.withColumn("population", F.lit(population))
@@ -65,10 +79,10 @@ def grow_each(
     ]
 
 
-def calibrate(forest: Forest, scores: DataFrame) -> Forest:
-    """Set the threshold at the exact contamination quantile of a stored ``anomaly_score`` column."""
-    (found,) = quantiles(scores, "anomaly_score", {"threshold": forest.contamination}).collect()
-    return replace(forest, threshold=found.threshold)
+def calibrate(forest: Forest, scores: DataFrame, population: int, *, is_stored: bool = True) -> Forest:
+    """Set the threshold at the exact contamination quantile of an ``anomaly_score`` column."""
+    threshold = quantile(scores, "anomaly_score", forest.contamination, population, is_stored=is_stored)
+    return replace(forest, threshold=threshold)
 
 
 def grow_nodes(

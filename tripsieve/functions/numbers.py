@@ -32,12 +32,32 @@ def round_exact(value: Column, places: int) -> Column:
 
 
 def fixed_point_text(value: Column, places: int) -> Column:
-    """Print a number with exactly ``places`` decimals, without separators or a signed zero.
+    """Print a number's exact binary value to ``places`` decimals (at least one), without separators or a signed zero.
 
-    Digits beyond the 17 that identify a double are printed as zeros.
+    Java's formatter knows only the 17 digits that identify a double, so both parts are printed as integers.
     """
-    unsigned_zero = round_exact(value, places) + 0.0
-    return F.format_string(f"%.{places}f", unsigned_zero)
+    size = F.abs(value)
+    units = F.rint(round_exact(size % 1, places) * 10**places).cast("bigint")
+    carry = (units == 10**places).cast("bigint")
+    whole = F.when(size < 2.0**63, (size.cast("bigint") + carry).cast("string")).otherwise(_all_digits(size))
+    sign = F.when(round_exact(value, places) < 0, "-").otherwise("")
+    text = F.concat(sign, whole, F.lit("."), F.lpad((units % 10**places).cast("string"), places, "0"))
+    return F.when(is_finite(value), text).otherwise(value.cast("string"))
+
+
+def _all_digits(size: Column) -> Column:
+    """The decimal digits of a huge double: its mantissa is doubled again and again, in groups of nine digits."""
+    group, exponent = 10**9, (F.floor(F.log2(size)) - 55).cast("int")
+    mantissa = (size / F.pow(F.lit(2.0), exponent)).cast("bigint")
+    lowest_first = F.concat(F.array(mantissa % group, F.call_function("div", mantissa, F.lit(group))), F.lit([0] * 33))
+
+    def doubled(groups: Column, _: Column) -> Column:
+        carries = F.array_prepend(F.transform(groups, lambda digits: (2 * digits >= group).cast("bigint")), 0)
+        return F.transform(groups, lambda digits, place: 2 * digits % group + carries[place])
+
+    groups = F.aggregate(F.sequence(F.lit(1), exponent), lowest_first, doubled)
+    padded = F.transform(F.reverse(groups), lambda digits: F.lpad(digits.cast("string"), 9, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
 
 
 def floored_ratio(numerator: Column, divisor: Column, floor: float = 0.01) -> Column:

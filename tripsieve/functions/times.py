@@ -45,6 +45,11 @@ def period_no(time: Column, seconds: int) -> Column:
     return F.floor(_second_no(time) / seconds)
 
 
+def microsecond_no(time: Column) -> Column:
+    """The microseconds since the start of year 1."""
+    return ((time - F.expr(_YEAR_ONE)).cast(_EXACT_SECONDS) * 1_000_000).cast("bigint")
+
+
 def period_start(number: Column, seconds: int) -> Column:
     """The time at which a period numbered by ``period_no`` begins."""
     return F.timestamp_add("SECOND", number * seconds, F.expr(_YEAR_ONE))
@@ -55,11 +60,6 @@ def month_start(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
-def to_instant(time: Column) -> Column:
-    """A zone-less UTC time as a ``timestamp``, the only type that watermarks accept."""
-    return F.timestamp_seconds((time - F.expr(_EPOCH)).cast(_EXACT_SECONDS))
-
-
 def from_instant(instant: Column) -> Column:
     """A ``timestamp`` as a zone-less UTC time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))

@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,93 +13,66 @@ from tripsieve.functions.times import month_start
 from tripsieve.operators import detection, validation
 from tripsieve.schema import SCORED_TRIP, Layout
 from tripsieve.sources import folders, lake, splits
-from tripsieve.sources.literals import small_table
+from tripsieve.streaming.runs import concurrently
 
 log = logging.getLogger(__name__)
 
 HISTORY: Layout = {"row_id": "bigint", **SCORED_TRIP, "pickup_month": "date"}
-LEDGER: Layout = {"month": "date", "finished": "boolean", "recorded_at": "timestamp"}
 
-# Months are written together until they hold this many trips, so that small ones share a scan.
-STEP_TRIPS = 500_000_000
+_FINISHED = "finished"
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Backfill:
-    """A lake partitioned by month and payment type, its rejects, and a ledger of the finished months.
+    """A lake partitioned by month and payment type, its rejects by month, and a note per finished month.
 
     Months are named by their first day, as in ``2025-01-01``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self.lake_path, self.rejects_path, self._ledger_path = f"{folder}/lake", f"{folder}/rejects", f"{folder}/ledger"
+        self.lake_path, self.rejects_path, self._ledger_path = f"{folder}/lake", f"{folder}/rejects", f"{folder}/months"
 
     def read(self) -> DataFrame:
         return lake.read(self._spark, self.lake_path, HISTORY)
 
-    def pending_months(self, trips: DataFrame) -> dict[str, int]:
-        """The pickup months that are not finished, oldest first, each with its number of trips."""
-        month = month_start(F.col("pickup_datetime")).alias("month")
-        months = trips.where("pickup_datetime IS NOT NULL").groupBy(month).count()
-        ledger = folders.read_parquet(self._spark, self._ledger_path, LEDGER)
-        finished = ledger.groupBy("month").agg(F.max_by("finished", "recorded_at").alias("finished")).where("finished")
-        pending = months.join(finished, "month", "left_anti").selectExpr("string(month)", "count")
-        return dict(sorted(pending.collect()))
+    def pending_months(self, trips: DataFrame) -> list[str]:
+        """The pickup months that are not finished, oldest first."""
+        months = trips.select(month_start(F.col("pickup_datetime")).cast("string")).dropna().distinct().collect()
+        return sorted(month for (month,) in months if folders.read_text(self._spark, self._note(month)) != _FINISHED)
 
     def run(self, trips: DataFrame, forest: Forest, max_months: int | None = None) -> list[str]:
-        """Score the pending months, or the oldest ``max_months`` of them, and return those done."""
-        if not folders.is_complete(self._spark, self.rejects_path):
-            rejects = validation.invalid_trips(trips).write.options(**folders.MARK_COMPLETE)
-            rejects.parquet(self.rejects_path, mode="overwrite")
-        chosen = dict(list(self.pending_months(trips).items())[:max_months])
-        for months in _steps(chosen):
-            self.write_months(trips, forest, months)
-        return list(chosen)
+        """Score the pending months, or the oldest ``max_months`` of them, and return those done.
+
+        Trips without a pickup belong to no month, so every run writes their rejects anew.
+        """
+        self._write_rejects(trips.where("pickup_datetime IS NULL"), _NO_MONTH)
+        months = self.pending_months(trips)[:max_months]
+        self.write_months(trips, forest, months)
+        return months
 
     def write_months(self, trips: DataFrame, forest: Forest, months: Sequence[str]) -> None:
-        """Write these months, in place of whatever the lake holds for them, and record them as finished."""
+        """Write each month's trips and rejects in place of what they were, and note it before the next begins."""
         if not all(re.fullmatch(r"\+?\d{4,}-(0[1-9]|1[0-2])-01", month) for month in months):
             raise ValueError(f"Name each month by its first day, as in 2025-01-01, not {months}")
-        begun = [month for month in months if folders.exists(self._spark, self._month_path(month))]
-        if begun:
-            # If this run stops half way, the next one must take these months up again.
-            self._record(begun, finished=False)
-        for month in begun:
-            rows = _scored_months(trips, forest, [month]).drop("pickup_month")
-            lake.writer(rows).option("partitionOverwriteMode", "static").save(self._month_path(month), mode="overwrite")
-        if fresh := sorted(set(months) - set(begun)):
-            # There is nothing to replace here, but an append would also commit the finished tasks
-            # that a crashed run has left behind.
-            writer = lake.writer(_scored_months(trips, forest, fresh), ["pickup_month", "payment_type"])
-            writer.option("partitionOverwriteMode", "dynamic").save(self.lake_path, mode="overwrite")
-        self._record(months, finished=True)
-        log.info("Finished %s", ", ".join(months))
-
-    def _record(self, months: Sequence[str], *, finished: bool) -> None:
-        named = small_table(self._spark, [[month] for month in months], {"month": "string"})
-        entries = named.select(F.col("month").cast("date"), F.lit(finished), F.current_timestamp()).toDF(*LEDGER)
-        entries.coalesce(1).write.parquet(self._ledger_path, mode="append")
-
-    def _month_path(self, month: str) -> str:
-        return f"{self.lake_path}/pickup_month={month}"
-
-
-def _steps(trips_by_month: Mapping[str, int]) -> Iterator[list[str]]:
-    months, trips = [], 0
-    for month, count in trips_by_month.items():
-        months.append(month)
-        trips += count
-        if trips >= STEP_TRIPS:
-            yield months
-            months, trips = [], 0
-    if months:
-        yield months
-
-
-def _scored_months(trips: DataFrame, forest: Forest, months: Sequence[str]) -> DataFrame:
-    pickup, days = F.col("pickup_datetime"), F.lit(list(months)).cast("array<date>")
-    start, end = F.array_min(days).cast("timestamp_ntz"), F.add_months(F.array_max(days), 1).cast("timestamp_ntz")
-    # The plain range lets the scan skip the files of other months.
-    in_range = trips.where((pickup >= start) & (pickup < end)).withColumn("pickup_month", month_start(pickup))
-    chosen = in_range.where(F.array_contains(days, F.col("pickup_month")))
-    return detection.score_trips(splits.spread(validation.valid_trips(chosen), ["row_id"]), forest).select(*HISTORY)
+        for month in months:
+            # If this run stops half way, the next one must take the month up again.
+            folders.write_text(self._spark, self._note(month), "begun")
+            # A plain range lets the scan skip the files of other months.
+            start, end = (F.add_months(F.lit(month).cast("date"), later).cast("timestamp_ntz") for later in (0, 1))
+            rows = trips.where((F.col("pickup_datetime") >= start) & (F.col("pickup_datetime") < end))
+            writes = partial(self._write_trips, rows, forest, month), partial(self._write_rejects, rows, month)
+            concurrently(self._spark, writes)
+            folders.write_text(self._spark, self._note(month), _FINISHED)
+            log.info("Finished %s", month)
+
+    def _write_trips(self, trips: DataFrame, forest: Forest, month: str) -> None:
+        scored = detection.score_trips(splits.spread(validation.valid_trips(trips), ["row_id"]), forest)
+        writer = lake.writer(scored.select("row_id", *SCORED_TRIP)).option("partitionOverwriteMode", "static")
+        writer.save(f"{self.lake_path}/pickup_month={month}", mode="overwrite")
+
+    def _write_rejects(self, trips: DataFrame, month: str) -> None:
+        validation.invalid_trips(trips).write.parquet(f"{self.rejects_path}/pickup_month={month}", mode="overwrite")
+
+    def _note(self, month: str) -> str:
+        return f"{self._ledger_path}/{month}"

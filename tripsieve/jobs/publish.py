@@ -2,13 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.functions.draws import DEFAULT_SEED
-from tripsieve.operators import detection, identifiers, injection, sampling, validation, wire
-from tripsieve.sources import splits
-from tripsieve.sources.scratch import cached
+from tripsieve.operators import detection, identifiers, injection, repair, sampling, validation, wire
+from tripsieve.schema import ADDRESS, ddl
+from tripsieve.sources import folders, splits
+from tripsieve.sources.batches import BatchTable
+from tripsieve.sources.dataset import TRIPS
+from tripsieve.sources.scratch import cached, stored
 from tripsieve.sources.topics import Topic
 from tripsieve.streaming.runs import Run, Schedule
 
@@ -39,14 +42,47 @@ def publish(outgoing: DataFrame, topic: Topic) -> int:
     return sent.get["trips"]
 
 
-def start_publisher(trips: DataFrame, topic: Topic, schedule: Schedule, spike_rate: float = 0.0) -> Run:
-    """Publish a stream of raw trips as they come, each at least once."""
+def clash_table(checkpoint: str) -> BatchTable:
+    """The trips that reached a streaming publisher with an id of the form that it assigns."""
+    return BatchTable(f"{checkpoint}/id_clashes", {"row_id": "bigint", "trip_id": "string"})
+
+
+def start_publisher(spark: SparkSession, path: str, topic: Topic, schedule: Schedule, spike_rate: float = 0.0) -> Run:
+    """Follow a table of raw trips and publish them as their files come, each at least once.
+
+    The form of new ids is chosen at the first start, to miss every id that the table has then, and
+    is kept beside the checkpoint. So an id does not depend on the batches. A later trip that brings
+    an id of that form is published with it, and reported in the log and the ``clash_table``.
+    """
+    table = spark.read.schema(ddl(TRIPS)).parquet(path, recursiveFileLookup=True)
+    note = f"{schedule.checkpoint}/id_digits"
+    if not folders.read_text(spark, note):
+        folders.write_text(spark, note, str(identifiers.free_width(table)))
+    width = int(folders.read_text(spark, note))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
-            publish(outgoing_trips(rows, limit=0, spike_rate=spike_rate), topic)
+            clashes = rows.where(identifiers.given_width(width) == width)
+            if found := clashes.count():
+                clash_table(schedule.checkpoint).write(clashes, batch_id)
+                log.warning("Batch %d: %d given ids may equal assigned ones", batch_id, found)
+            valid = validation.valid_trips(identifiers.with_ids_of_width(rows, width))
+            publish(injection.inject_fare_spikes(valid, spike_rate) if spike_rate else valid, topic)
 
-    return Run(trips, handle, schedule)
+    return Run(splits.spread(folders.stream_parquet(spark, path, TRIPS), ["row_id"], like=table), handle, schedule)
+
+
+def resend_mended(rejects: DataFrame, topic: Topic, sent_path: str) -> DataFrame:
+    """Publish the rejects that can be mended, and return them.
+
+    Their addresses are then noted at ``sent_path``, so that a later run does not send them again.
+    """
+    sent = folders.read_parquet(rejects.sparkSession, sent_path, ADDRESS)
+    mended = stored(repair.mended_trips(rejects).join(sent, list(ADDRESS), "left_anti").dropDuplicates(list(ADDRESS)))
+    if not mended.isEmpty():
+        publish(mended, topic)
+        mended.select(*ADDRESS).write.parquet(sent_path, mode="append")
+    return mended
 
 
 def route(scored: DataFrame, alerts: Topic, normal: Topic) -> None:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from tripsieve.forest.model import Forest
 from tripsieve.operators import detection, upkeep, wire
-from tripsieve.schema import TRIP, VERDICT
+from tripsieve.schema import ADDRESS, VERDICT
+from tripsieve.sources import folders
 from tripsieve.sources.lake import VersionedLake, clustered
 from tripsieve.sources.scratch import stored_briefly
 
@@ -22,9 +23,11 @@ def rescore(lake: VersionedLake, rows: DataFrame, forest: Forest) -> DataFrame:
 def merge_messages(lake: VersionedLake, messages: DataFrame, forest: Forest, rejects_path: str) -> DataFrame:
     """Let corrected and re-sent trips replace their rows, and add new ones. Invalid messages go to the rejects.
 
-    The merged version has the trip fields, the verdict and the ``merge_action``.
+    The merged version has the lake's columns and the ``merge_action``. A message that the rejects
+    hold already is not added again, so a merge can be repeated.
     """
-    target = lake.read(messages.sparkSession, {**TRIP, **VERDICT})
+    spark = messages.sparkSession
+    target, known = lake.read(spark), folders.read_parquet(spark, rejects_path, ADDRESS)
     with stored_briefly(detection.assess(messages, forest)) as assessed:
-        wire.refused(assessed).write.parquet(rejects_path, mode="append")
-        return lake.publish(upkeep.merge(target, wire.accepted(assessed, *VERDICT)))
+        wire.refused(assessed).join(known, list(ADDRESS), "left_anti").write.parquet(rejects_path, mode="append")
+        return lake.publish(upkeep.merge(target, wire.accepted(assessed, "duration_seconds", *VERDICT)))

@@ -10,7 +10,7 @@ from tripsieve.forest.model import DEFAULTS, ForestSettings
 from tripsieve.forest.store import ModelStore
 from tripsieve.operators import sampling, validation
 from tripsieve.sources import exports
-from tripsieve.sources.scratch import stored
+from tripsieve.sources.scratch import counted
 
 log = logging.getLogger(__name__)
 
@@ -36,11 +36,11 @@ def train(trips: DataFrame, settings: TrainingSettings) -> DataFrame:
     The labels are for judging the result; the fit does not see them.
     """
     valid, seed = validation.valid_trips(trips), settings.forest.seed
-    drawn = stored(sampling.draw_rows(valid, settings.n_normal + settings.n_anomalous, seed))
+    drawn, size = counted(sampling.draw_rows(valid, settings.n_normal + settings.n_anomalous, seed))
     if settings.sample_path:
-        exports.write_json_lines(sampling.demonstration_trips(drawn, seed=seed), settings.sample_path)
-    matrix = stored(sampling.labelled_matrix(drawn, settings.n_normal, settings.n_anomalous, seed))
-    forest = training.fit(matrix.drop("label"), "row_id", settings.forest)
+        exports.write_array_files(sampling.demonstration_trips(drawn, seed=seed), settings.sample_path)
+    matrix = sampling.labelled_matrix(drawn, size, settings.n_normal, settings.n_anomalous, seed)
+    forest = training.fit(matrix.drop("label"), "row_id", settings.forest, population=size)
     store = ModelStore(trips.sparkSession, settings.model_path)
     if settings.keep_earlier:
         store.release(forest)

@@ -25,8 +25,9 @@ def fit_and_flag(matrix: DataFrame, keep: Sequence[str], settings: ForestSetting
 
     Returns ``keep``, ``anomaly_score``, ``threshold`` and ``is_anomaly``.
     """
-    forest = training.grow(matrix, "row_id", settings)
-    return _flag_strangest(stored(_scores(matrix, keep, forest)), forest)
+    population = matrix.count()
+    forest = training.grow(matrix, "row_id", settings, population=population)
+    return _flag_strangest(stored(_scores(matrix, keep, forest)), forest, population)
 
 
 def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSettings = DEFAULTS) -> DataFrame:
@@ -36,16 +37,17 @@ def refit_without_anomalies(matrix: DataFrame, fits: int = 4, settings: ForestSe
     that was left out can come back.
     """
     rows = matrix.select("row_id", *FEATURES, F.array().cast("array<boolean>").alias("flags"))
-    unflagged = rows
+    unflagged, population = rows, rows.count()
     with ExitStack() as earlier_passes:
         for fit_no in range(1, fits + 1):
-            forest = training.grow(unflagged, "row_id", settings)
+            forest = training.grow(unflagged, "row_id", settings, population=population if fit_no == 1 else None)
             scores = _scores(rows, ["row_id", "flags", *FEATURES], forest)
             if fit_no < fits:
                 table = earlier_passes.enter_context(stored_briefly(scores))
             else:
                 table = stored(scores.drop(*FEATURES))
-            rows = _flag_strangest(table, forest).withColumn("flags", F.array_append("flags", F.col("is_anomaly")))
+            rows = _flag_strangest(table, forest, population)
+            rows = rows.withColumn("flags", F.array_append("flags", F.col("is_anomaly")))
             unflagged = rows.where("NOT is_anomaly")
     return rows.selectExpr(
         "row_id",
@@ -112,6 +114,6 @@ def _scores(matrix: DataFrame, keep: Sequence[str], forest: Forest) -> DataFrame
     return matrix.select(*keep, scoring.score(forest).alias("anomaly_score"))
 
 
-def _flag_strangest(scores: DataFrame, forest: Forest) -> DataFrame:
-    threshold = training.calibrate(forest, scores).threshold
+def _flag_strangest(scores: DataFrame, forest: Forest, population: int) -> DataFrame:
+    threshold = training.calibrate(forest, scores, population).threshold
     return scoring.flag(scores.withColumn("threshold", F.lit(threshold)), threshold)

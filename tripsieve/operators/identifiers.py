@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ID_PREFIX = "TXN-"
@@ -12,14 +12,29 @@ def with_trip_ids(trips: DataFrame, key: str = "row_id", min_digits: int = 16) -
     """Replace each null ``trip_id`` by ``TXN-`` and the row's unique integer key in hexadecimal.
 
     Random digits would collide sooner or later. These cannot collide with each other, and they
-    are padded to a length that no given id of the same form has, so they miss those too. It takes
-    a scan of two columns and no shuffle of the trips.
+    are padded to a length that no given id of the same form has, so they miss those too.
     """
-    trip_id, key_digits = F.col("trip_id"), F.hex(F.col(key).cast("bigint"))
+    return with_ids_of_width(trips, free_width(trips, key, min_digits), key)
+
+
+def free_width(trips: DataFrame, key: str = "row_id", min_digits: int = 16) -> int:
+    """The fewest digits that hold every key and that no given id has. It takes a scan of two columns."""
+    needed = F.max(F.when(F.isnull("trip_id"), F.length(_key_digits(key))))
+    taken, needed = trips.agg(F.collect_set(given_width(min_digits)), needed).first()
+    return next(width for width in count(max(min_digits, needed or 0)) if width not in taken)
+
+
+def with_ids_of_width(trips: DataFrame, width: int, key: str = "row_id") -> DataFrame:
+    new_id = F.concat(F.lit(ID_PREFIX), F.lpad(_key_digits(key), width, "0"))
+    return trips.withColumn("trip_id", F.coalesce("trip_id", new_id))
+
+
+def given_width(min_digits: int) -> Column:
+    """The digits of a ``trip_id`` that looks like an assigned one with at least so many; null for any other."""
+    trip_id = F.col("trip_id")
     length = F.octet_length(trip_id) - len(ID_PREFIX)
-    is_lookalike = (length >= min_digits) & trip_id.rlike(rf"\A{ID_PREFIX}[0-9A-F]+\z")
-    taken, needed = trips.agg(
-        F.collect_set(F.when(is_lookalike, length)), F.max(F.when(trip_id.isNull(), F.length(key_digits)))
-    ).first()
-    width = next(width for width in count(max(min_digits, needed or 0)) if width not in taken)
-    return trips.withColumn("trip_id", F.coalesce(trip_id, F.concat(F.lit(ID_PREFIX), F.lpad(key_digits, width, "0"))))
+    return F.when((length >= min_digits) & trip_id.rlike(rf"\A{ID_PREFIX}[0-9A-F]+\z"), length)
+
+
+def _key_digits(key: str) -> Column:
+    return F.hex(F.col(key).cast("bigint"))

@@ -7,13 +7,16 @@ sorted. The input is scanned twice, and once more per refinement, so store it fi
 costly to compute. Null and NaN values are ignored.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripsieve.functions.buckets import coarse_bucket, fine_bucket
 from tripsieve.operators.joins import Lookup
+from tripsieve.sources.scratch import stored_briefly
 
 # A bucket with at most this many rows is sorted rather than cut again.
 SORTABLE_ROWS = 1_000_000
@@ -55,6 +58,20 @@ def quantiles(df: DataFrame, value: str, fractions: Mapping[str, float | Column]
     return values_at_ranks(df, value, ranks, by).select(*by, "n", *results)
 
 
+def quantile(df: DataFrame, value: str, fraction: float, rows: int, *, is_stored: bool = True) -> float:
+    """One of the ``quantiles`` of a column with a known number of ``rows``, none of them null or NaN.
+
+    A column that is as short as a sortable bucket needs no histogram, and is computed only once.
+    """
+    if rows > SORTABLE_ROWS:
+        with nullcontext(df) if is_stored else stored_briefly(df.select(value)) as table:
+            return quantiles(table, value, {"found": fraction}).first().found
+    position = (rows - 1) * fraction
+    in_order = F.sort_array(F.collect_list(value))
+    below, above = df.agg(in_order[math.floor(position)], in_order[math.ceil(position)]).first()
+    return below if below == above else below + (above - below) * (position % 1)
+
+
 def medians(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Each group's size ``n`` and ``median``, the mean of the two middle values for an even size."""
     middle = {"lower": lambda n: F.shiftright(n - 1, 1), "upper": lambda n: F.shiftright(n, 1)}

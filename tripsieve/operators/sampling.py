@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripsieve.functions import draws
 from tripsieve.functions.draws import DEFAULT_SEED
 from tripsieve.operators import features, injection, ordering
-from tripsieve.sources.scratch import stored
+from tripsieve.sources.scratch import counted
 
 
 def earliest(trips: DataFrame, limit: int, key: str = "row_id") -> DataFrame:
@@ -28,15 +28,14 @@ def training_set(
     trips: DataFrame, n_normal: int = 5000, n_anomalous: int = 250, seed: int = DEFAULT_SEED, key: str = "row_id"
 ) -> DataFrame:
     """A labelled feature matrix of untouched and injected trips, with its random order in ``draw_no``."""
-    drawn = stored(draw_rows(trips, n_normal + n_anomalous, seed, key))
-    return labelled_matrix(drawn, n_normal, n_anomalous, seed, key)
+    drawn, size = counted(draw_rows(trips, n_normal + n_anomalous, seed, key))
+    return labelled_matrix(drawn, size, n_normal, n_anomalous, seed, key)
 
 
 def labelled_matrix(
-    drawn: DataFrame, n_normal: int, n_anomalous: int, seed: int = DEFAULT_SEED, key: str = "row_id"
+    drawn: DataFrame, size: int, n_normal: int, n_anomalous: int, seed: int = DEFAULT_SEED, key: str = "row_id"
 ) -> DataFrame:
-    """Turn a stored ``draw_rows`` sample into a training set. A short sample keeps the proportion of the two kinds."""
-    size = drawn.count()
+    """Turn ``size`` stored ``draw_rows`` into a training set. A short sample keeps the proportion of the two kinds."""
     places = random.Random(seed).sample(range(size), size * n_anomalous // (n_normal + n_anomalous))
     chosen = F.expr(f"draw_no IN ({', '.join(map(str, places))})") if places else F.lit(False)
     return features.trip_matrix(injection.inject(drawn, chosen, seed=seed, key=key), "draw_no", key, "label")

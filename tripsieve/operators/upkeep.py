@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.forest.model import Forest
 from tripsieve.operators import detection
-from tripsieve.schema import ARRIVAL_ORDER, TRIP, TRIP_KEY, VERDICT
+from tripsieve.schema import ARRIVAL_ORDER, TRIP_KEY
 from tripsieve.sources.scratch import broadcast_if_small
 
 
@@ -28,17 +28,19 @@ def compact(lake: DataFrame) -> DataFrame:
 def merge(lake: DataFrame, scored_messages: DataFrame) -> DataFrame:
     """Insert or replace each trip of a compacted lake by its last message, and name the ``merge_action``.
 
+    All the lake's columns stay. Those that a message cannot fill, such as ``batch_id``, are null in its row.
     ``scored_messages`` is read twice. As long as its keys can be broadcast, the lake is not shuffled.
     """
-    key, columns = list(TRIP_KEY), [*TRIP, *VERDICT]
-    others = [name for name in columns if name not in key]
+    key, columns = list(TRIP_KEY), [name for name in lake.columns if name != "merge_action"]
+    known = [name for name in columns if name in scored_messages.columns]
+    others = [name for name in known if name not in (*key, *ARRIVAL_ORDER)]
     last = F.max(F.struct(*ARRIVAL_ORDER, *others)).alias("last")
     changes = scored_messages.groupBy(*key).agg(last).select(*key, "last.*")
     changed_keys = broadcast_if_small(scored_messages.select(*key).distinct())
     replaced = lake.join(changed_keys, key, "left_semi").select(*key, F.lit("updated").alias("action")).distinct()
     kept = lake.join(changed_keys, key, "left_anti").select(*columns, F.lit("kept").alias("merge_action"))
     action = F.coalesce("action", F.lit("inserted")).alias("merge_action")
-    return kept.unionByName(changes.join(replaced, key, "left").select(*columns, action))
+    return kept.unionByName(changes.join(replaced, key, "left").select(*known, action), allowMissingColumns=True)
 
 
 def rescore(lake: DataFrame, forest: Forest) -> DataFrame:

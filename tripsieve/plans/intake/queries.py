@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.jobs import imports, publish
-from tripsieve.operators import features, identifiers, repair, validation, wire
+from tripsieve.operators import features, identifiers, validation, wire
 from tripsieve.schema import ADDRESS, TRIP, WIRE_TRIP
 from tripsieve.sources import exports
 from tripsieve.sources.dataset import SCORED_TRIPS, Dataset
@@ -67,6 +67,14 @@ def export_trips_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.read_json_lines(spark, folder)
 
 
+def export_import_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the valid trips as files of JSON arrays, and return the table that the importer makes of them."""
+    folder = new_folder(spark, "export")
+    exports.write_array_files(validation.valid_trips(Dataset(spark, data_dir).spread("trips")), f"{folder}/files")
+    files = exports.read_array_files(spark, f"{folder}/files")
+    return imports.import_files(files, f"{folder}/trips", f"{folder}/broken_files")
+
+
 def publish_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every valid trip to the input topic, and return what the topic holds."""
     topic = FolderTopic(f"{new_folder(spark, 'publish')}/{TRIPS_TOPIC}")
@@ -84,9 +92,8 @@ def publish_first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_quarantined_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mend the invalid messages that only have quoted numbers or miscased keys, send them again, and list them."""
     rejects = wire.refused(wire.check(Dataset(spark, data_dir).spread("trip_messages")))
-    mended = stored(repair.mended_trips(rejects))
-    publish.publish(mended, FolderTopic(f"{new_folder(spark, 'repair')}/{TRIPS_TOPIC}"))
-    return mended
+    folder = new_folder(spark, "repair")
+    return publish.resend_mended(rejects, FolderTopic(f"{folder}/{TRIPS_TOPIC}"), f"{folder}/resent")
 
 
 def route_scored_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tripsieve.jobs.backfill import Backfill
 from tripsieve.operators import detection
 from tripsieve.plans.inputs import scored_trips
 from tripsieve.reports import contents, places, vendors
-from tripsieve.schema import TRIP_KEY
+from tripsieve.schema import TRIP, TRIP_KEY, VERDICT
 from tripsieve.sources import lake
 from tripsieve.sources.dataset import SCORED_TRIPS, Dataset
 from tripsieve.sources.lake import VersionedLake
@@ -44,7 +44,8 @@ def upsert_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     target = VersionedLake(f"{folder}/lake")
     rewrite.compact(target, scored_trips(spark, data_dir))
     messages = Dataset(spark, data_dir).spread("trip_messages")
-    return rewrite.merge_messages(target, messages, ModelStore(spark, data_dir).newest(), f"{folder}/rejects")
+    merged = rewrite.merge_messages(target, messages, ModelStore(spark, data_dir).newest(), f"{folder}/rejects")
+    return merged.select(*TRIP, *VERDICT, "merge_action")
 
 
 def rescore_lake(spark: SparkSession, data_dir: str) -> DataFrame:

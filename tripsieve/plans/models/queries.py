@@ -1,10 +1,14 @@
 """Queries that score with the data folder's stored models, or evaluate them. "The model" is the newest."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripsieve.forest import scoring
 from tripsieve.forest.estimator import IsolationForestModel
+from tripsieve.forest.model import Forest
 from tripsieve.forest.store import ModelStore
+from tripsieve.jobs.retrain import retrain
 from tripsieve.modelling import evaluation, inspection, patterns, thresholds
 from tripsieve.operators import detection, injection
 from tripsieve.plans import inputs
@@ -27,17 +31,19 @@ def score_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy each model to a folder of its own, and summarise the loaded copy and its verdicts on the feature rows."""
-    folder, copies = new_folder(spark, "models"), []
-    for forest in ModelStore(spark, data_dir).all():
+    folder, matrix = new_folder(spark, "models"), inputs.vector_matrix(spark, data_dir)
+
+    def reloaded(forest: Forest) -> Forest:
         store = ModelStore(spark, f"{folder}/model-{forest.model_id}")
         store.save(forest)
-        copies.append(store.newest())
-    return inspection.summarize(inputs.vector_matrix(spark, data_dir), copies)
+        return store.newest()
+
+    return ModelStore(spark, data_dir).for_all(lambda group: inspection.summarize(matrix, [*map(reloaded, group)]))
 
 
 def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's stored threshold beside the exact one for the current trips."""
-    return thresholds.recalibration(inputs.trip_matrix(spark, data_dir), ModelStore(spark, data_dir).all())
+    return ModelStore(spark, data_dir).for_all(partial(thresholds.recalibration, inputs.trip_matrix(spark, data_dir)))
 
 
 def approx_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +60,17 @@ def contamination_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's recall per labelled pattern, and its false alarms on normal trips."""
-    return evaluation.recall_by_label(_labelled_matrix(spark, data_dir), ModelStore(spark, data_dir).all())
+    return ModelStore(spark, data_dir).for_all(partial(evaluation.recall_by_label, _labelled_matrix(spark, data_dir)))
 
 
 def detector_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each model puts labelled anomalies ahead of normal trips, whatever its threshold."""
-    forests = ModelStore(spark, data_dir).all()
-    scored = scoring.score_with_each(_labelled_matrix(spark, data_dir), forests, "label")
-    return evaluation.ranking_quality(scored, [forest.model_id for forest in forests])
+
+    def quality(forests: list[Forest]) -> DataFrame:
+        scored = scoring.score_with_each(_labelled_matrix(spark, data_dir), forests, "label")
+        return evaluation.ranking_quality(scored, [forest.model_id for forest in forests])
+
+    return ModelStore(spark, data_dir).for_all(quality)
 
 
 def injected_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +81,7 @@ def injected_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each two models agree on the live feed."""
-    return inspection.compare(inputs.feed_matrix(spark, data_dir), ModelStore(spark, data_dir).all())
+    return ModelStore(spark, data_dir).for_all_pairs(partial(inspection.compare, inputs.feed_matrix(spark, data_dir)))
 
 
 def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +105,16 @@ def cluster_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.cluster(detection.anomalies(scored))
 
 
+def retrain_and_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a successor to the model on the lake, and show both on the labelled trips. The better one is ``in_force``.
+
+    The release goes to a copy of the model, so the data folder stays as it is.
+    """
+    folder = new_folder(spark, "retrain")
+    store = ModelStore(spark, f"{folder}/model")
+    store.save(ModelStore(spark, data_dir).newest())
+    return retrain(store, inputs.scored_trips(spark, data_dir), _labelled_matrix(spark, data_dir), f"{folder}/trial")
+
+
 def _labelled_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.labelled(inputs.trip_matrix(spark, data_dir), inputs.labels(spark, data_dir))

@@ -4,7 +4,6 @@ Several are drills: they stop and restart their stream on the way, as an operato
 trusting it with a live feed.
 """
 
-from collections.abc import Callable
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,14 +14,13 @@ from tripsieve.jobs import publish
 from tripsieve.jobs.train import TrainingSettings, train
 from tripsieve.operators import injection, wire
 from tripsieve.schema import ADDRESS, REJECTED_MESSAGE, TRIP_KEY, VERDICT, Layout
-from tripsieve.sources import splits
 from tripsieve.sources.batches import BatchTable
 from tripsieve.sources.dataset import Dataset
-from tripsieve.sources.scratch import new_folder, stored
-from tripsieve.sources.topics import TRIPS_TOPIC, FolderTopic, offsets_at
+from tripsieve.sources.scratch import new_folder
+from tripsieve.sources.topics import ALERTS_TOPIC, NORMAL_TOPIC, TRIPS_TOPIC, FolderTopic, offsets_at
 from tripsieve.streaming import bursts, dedup, progress, releases, replay, totals, windows
-from tripsieve.streaming.detector import BatchReport, InvalidMessageError, Outputs, start_detector, start_quarantine
-from tripsieve.streaming.reconcile import reconcile
+from tripsieve.streaming.detector import InvalidMessageError, Outputs, start_detector, start_quarantine
+from tripsieve.streaming.reconcile import compare_tables, reconcile
 from tripsieve.streaming.runs import Schedule
 
 REPLAY_FROM = "2025-06-13 00:00:00"
@@ -41,35 +39,34 @@ class PlannedStop(Exception):
 
 def detect_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole detector over the topic, and return its lake."""
-    folder = new_folder(spark, "detector")
-    outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
-    start_detector(spark, Dataset(spark, data_dir).topic(), forest, outputs, Schedule.catch_up(folder)).wait()
-    return outputs.lake.read(spark).drop("batch_id")
+    return _detect(spark, data_dir).lake.read(spark).drop("batch_id")
 
 
 def reconcile_detector_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector, then check that every message was stored once and every trip reached its topic."""
-    folder, topic = new_folder(spark, "detector"), Dataset(spark, data_dir).topic()
-    outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
-    start_detector(spark, topic, forest, outputs, Schedule.catch_up(folder)).wait()
-    return reconcile(spark, topic, outputs)
+    return reconcile(spark, Dataset(spark, data_dir).topic(), _detect(spark, data_dir))
+
+
+def reconcile_finished_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what an earlier run of the detector lost, doubled or misrouted, from the ``run_`` tables that it left."""
+    data, is_alert = Dataset(spark, data_dir), F.col("topic") == ALERTS_TOPIC
+    tables = (data.table(f"run_{name}") for name in ("messages", "lake", "rejects"))
+    sent = data.table("run_outputs").where(F.col("topic").isin(ALERTS_TOPIC, NORMAL_TOPIC))
+    return compare_tables(*tables, sent.where(is_alert), sent.where(~is_alert))
+
+
+def stream_alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole detector over the topic, and return the line that it wrote for each flagged trip."""
+    return _detect(spark, data_dir).alert_lines.read(spark).select(*ADDRESS, "trip_id", "batch_id", "alert_line")
 
 
 def resume_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop the detector at the worst moment, let more messages arrive, restart it, and return its lake."""
+    """Stop the detector at the worst moment with messages still to come, restart it, and return its lake."""
     folder = new_folder(spark, "detector")
     outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
-
-    def stop(report: BatchReport) -> None:
-        raise PlannedStop(f"Stopping on purpose after writing batch {report.batch_id}")
-
-    with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
-        # The detector needs no order, so it reads the topic in batches of the usual size.
-        topic = FolderTopic(feed.topic.path)
-        feed.deliver_next()
+    with replay.in_batches(spark, Dataset(spark, data_dir).topic(), 2) as topic:
         with suppress(PlannedStop):
-            start_detector(spark, topic, forest, outputs, schedule, on_batch=stop).wait()
-        feed.deliver_rest()
+            start_detector(spark, topic, forest, outputs, schedule, on_batch=_stop).wait()
         start_detector(spark, topic, forest, outputs, schedule).wait()
     return outputs.lake.read(spark).select(*ADDRESS, "trip_id", *VERDICT)
 
@@ -90,10 +87,9 @@ def train_publish_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_trip_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the trips table as its files arrive, publish the valid trips, and return what the topic holds."""
-    folder, data = new_folder(spark, "publisher"), Dataset(spark, data_dir)
-    trips = splits.spread(data.stream("trips"), ["row_id"], like=data.table("trips"))
+    folder = new_folder(spark, "publisher")
     topic = FolderTopic(f"{folder}/{TRIPS_TOPIC}")
-    publish.start_publisher(trips, topic, Schedule.catch_up(folder)).wait()
+    publish.start_publisher(spark, Dataset(spark, data_dir).path("trips"), topic, Schedule.catch_up(folder)).wait()
     return wire.unpack(topic.read(spark))
 
 
@@ -130,18 +126,13 @@ def replay_from_offsets(spark: SparkSession, data_dir: str, moment: str = REPLAY
 def stream_stop_on_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the strict detector, and report in one row whether it ``stopped``, at which message, and what it wrote.
 
-    The messages that arrive before the first invalid one come as a batch of their own, so
-    ``lake_rows`` shows them stored while ``rows_of_stopped_batch`` must be 0.
+    ``lake_rows`` counts the trips of the batches before the stop, while ``rows_of_stopped_batch`` must be 0.
     """
-    folder, messages = new_folder(spark, "strict"), Dataset(spark, data_dir).spread("trip_messages")
-    outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
-    first_fault = stored(wire.refused(wire.check(messages)).agg(F.min("broker_time").alias("time"))).scalar()
-    part_no = F.when(F.col("broker_time") >= first_fault, 1).otherwise(0)
+    folder, topic = new_folder(spark, "strict"), Dataset(spark, data_dir).topic()
+    outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
     stop = None
     try:
-        with replay.in_parts(messages.withColumn("part_no", part_no)) as feed:
-            while feed.deliver_next():
-                start_detector(spark, feed.topic, forest, outputs, schedule, strict=True).wait()
+        start_detector(spark, topic, forest, outputs, Schedule.catch_up(folder), strict=True).wait()
     except InvalidMessageError as error:
         stop = error
     details = {name: F.lit(getattr(stop, name, None)).cast(kind) for name, kind in STRICT_STOP.items()}
@@ -157,10 +148,9 @@ def stream_batch_latency(spark: SparkSession, data_dir: str, batches: int = 3) -
     """Let the detector work off the archived topic in a few batches, and return each one's time and backlog."""
     folder, archive = new_folder(spark, "detector"), Dataset(spark, data_dir).topic()
     outputs, schedule, forest = Outputs.under(folder), Schedule.catch_up(folder), ModelStore(spark, data_dir).newest()
-    log = progress.ProgressLog(spark, f"{folder}/progress", archive.backlog_meter(spark, schedule.checkpoint))
-    with replay.by_arrival(spark, archive, min_parts=batches) as feed:
-        while feed.deliver_next():
-            log.watch(start_detector(spark, feed.topic, forest, outputs, schedule, on_batch=log.note))
+    with replay.in_batches(spark, archive, batches) as topic:
+        log = progress.ProgressLog(spark, f"{folder}/progress", topic.backlog_meter(spark, schedule.checkpoint))
+        log.watch(start_detector(spark, topic, forest, outputs, schedule, on_batch=log.note))
     return log.table.read(spark).select("batch_id", *progress.PROGRESS)
 
 
@@ -173,26 +163,29 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scored messages that are no repeats within an hour. The stream restarts for each part of the feed."""
-    folder = new_folder(spark, "dedup")
-    kept = dedup.kept_table(f"{folder}/kept")
-    _run_part_by_part(spark, data_dir, dedup.start_dedup, kept, folder)
-    return kept.read(spark).select(*ADDRESS, *TRIP_KEY, "tip_amount", *VERDICT)
+    """The scored messages that are no repeats within an hour."""
+    folder, topic = new_folder(spark, "dedup"), Dataset(spark, data_dir).topic()
+    tables, forest = dedup.DedupTables.under(folder), ModelStore(spark, data_dir).newest()
+    dedup.start_dedup(spark, topic, forest, tables, Schedule.catch_up(folder)).wait()
+    return tables.read(spark).select(*ADDRESS, *TRIP_KEY, "tip_amount", *VERDICT)
 
 
 def stream_window_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly rates per payment type over sliding hours of pickup time."""
-    folder = new_folder(spark, "windows")
-    tables = windows.WindowTables.under(folder)
-    _run_part_by_part(spark, data_dir, windows.start_window_rates, tables, folder)
-    return tables.rates.read(spark)
+    folder, topic = new_folder(spark, "windows"), Dataset(spark, data_dir).topic()
+    tables, forest = windows.WindowTables.under(folder), ModelStore(spark, data_dir).newest()
+    windows.start_window_rates(spark, topic, forest, tables, Schedule.catch_up(folder)).wait()
+    return tables.read(spark)
 
 
 def stream_vendor_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's running totals and latest alert. The stream restarts for each part of the feed."""
-    folder = new_folder(spark, "totals")
-    table = totals.vendor_table(f"{folder}/totals")
-    _run_part_by_part(spark, data_dir, totals.start_vendor_totals, table, folder)
+    """Each vendor's running totals and latest alert. The stream is stopped after its first batch and restarted."""
+    folder, topic = new_folder(spark, "totals"), Dataset(spark, data_dir).topic()
+    table, forest = totals.vendor_table(f"{folder}/totals"), ModelStore(spark, data_dir).newest()
+    schedule = Schedule.catch_up(folder, state_partitions=spark.sparkContext.defaultParallelism)
+    with suppress(PlannedStop):
+        totals.start_vendor_totals(spark, topic, forest, table, schedule, on_batch=_stop).wait()
+    totals.start_vendor_totals(spark, topic, forest, table, schedule).wait()
     return table.read(spark)
 
 
@@ -200,8 +193,7 @@ def stream_alert_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the scored trips, and group each vendor's alerts into bursts."""
     folder = new_folder(spark, "bursts")
     summaries = bursts.summary_table(f"{folder}/summaries")
-    schedule = Schedule.catch_up(folder, state_partitions=spark.sparkContext.defaultParallelism)
-    bursts.start_bursts(Dataset(spark, data_dir).stream("scored_trips"), summaries, schedule).wait()
+    bursts.start_bursts(Dataset(spark, data_dir).stream("scored_trips"), summaries, Schedule.catch_up(folder)).wait()
     return bursts.read_bursts(spark, summaries)
 
 
@@ -213,11 +205,12 @@ def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark).select(*ADDRESS, "trip_id", "model_id", *VERDICT)
 
 
-def _run_part_by_part(spark: SparkSession, data_dir: str, start: Callable, output, folder: str) -> None:
-    """Replay the topic in order of arrival, and restart the stream from its checkpoint for each part."""
-    forest = ModelStore(spark, data_dir).newest()
-    # Parts are sized by the number of cores, and so is the state.
-    schedule = Schedule.catch_up(folder, state_partitions=spark.sparkContext.defaultParallelism)
-    with replay.by_arrival(spark, Dataset(spark, data_dir).topic()) as feed:
-        while feed.deliver_next():
-            start(spark, feed.topic, forest, output, schedule).wait()
+def _detect(spark: SparkSession, data_dir: str) -> Outputs:
+    folder = new_folder(spark, "detector")
+    outputs, forest = Outputs.under(folder), ModelStore(spark, data_dir).newest()
+    start_detector(spark, Dataset(spark, data_dir).topic(), forest, outputs, Schedule.catch_up(folder)).wait()
+    return outputs
+
+
+def _stop(batch: object) -> None:
+    raise PlannedStop(f"Stopping on purpose after writing {batch}")

@@ -4,13 +4,13 @@ Each micro-batch has a folder of its own, which a replay of that batch writes an
 holds every batch exactly once, wherever the stream was interrupted.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Container, Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.schema import Layout
+from tripsieve.schema import Layout, ddl
 from tripsieve.sources import folders, lake
 from tripsieve.sources.literals import small_table
 
@@ -24,64 +24,105 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = rows.selectExpr(*self.layout).write.options(**folders.MARK_COMPLETE)
-        writer.parquet(self._folder(batch_id), mode="overwrite")
+        writer.parquet(self.folder(batch_id), mode="overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return folders.read_parquet(spark, self.path, {**self.layout, "batch_id": "bigint"})
 
+    def read_batches(self, spark: SparkSession, batch_ids: Iterable[int]) -> DataFrame:
+        """Some batches that have been written, without listing the others."""
+        return self._read_folders(spark, [self.folder(batch_id) for batch_id in batch_ids])
+
     def require_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Refuse to start a new stream on a used table: its batch ids would begin again and replace data."""
         if folders.exists(spark, self.path) and not folders.exists(spark, f"{checkpoint}/offsets"):
             folders.require_only(spark, self.path, (), f"the new stream at {checkpoint}")
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    def _read_folders(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        layout = {**self.layout, "batch_id": "bigint"}
+        if not paths:
+            return small_table(spark, [], layout)
+        return spark.read.schema(ddl(layout)).option("basePath", self.path).parquet(*paths).select(*layout)
+
 
 class BatchLake(BatchTable):
     """A lake whose payment type partitions have one folder per batch."""
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         stamped = rows.selectExpr(*self.layout, f"{batch_id}L AS batch_id")
-        writer = lake.writer(stamped, ["payment_type", "batch_id"])
+        writer = lake.writer(lake.clustered(stamped), ["payment_type", "batch_id"])
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return lake.read(spark, self.path, {**self.layout, "batch_id": "bigint"})
 
 
+class DailyTable(BatchTable):
+    """A table whose ``day`` partitions have one folder per batch, so that a few days can be read by themselves."""
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        stamped = rows.selectExpr(*self.layout, f"{batch_id}L AS batch_id").hint("rebalance", "day")
+        writer = stamped.write.partitionBy("day", "batch_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def read_days(self, spark: SparkSession, days: Iterable[int]) -> DataFrame:
+        paths = (f"{self.path}/day={day}" for day in days)
+        return self._read_folders(spark, [path for path in paths if folders.exists(spark, path)])
+
+
 @dataclass(frozen=True)
-class ChangeLog(BatchTable):
-    """An upserted table that is merged when read, for tables too large to rewrite after each batch."""
+class ExpiringTable(BatchTable):
+    """A table whose old batches can be given back.
 
-    key: Sequence[str]
+    Only folders that this object has created are removed, so each restart leaves a few behind.
+    """
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return _latest(super().read(spark), self.layout, self.key)
+    created: set[int] = field(default_factory=set, kw_only=True, repr=False, compare=False)
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        if not folders.exists(rows.sparkSession, self.folder(batch_id)):
+            self.created.add(batch_id)
+        super().write(rows, batch_id)
+
+    def expire(self, spark: SparkSession, keep: Container[int]) -> None:
+        for batch_id in [batch_id for batch_id in self.created if batch_id not in keep]:
+            system, target = folders.resolve(spark, self.folder(batch_id))
+            system.delete(target, True)
+            self.created.remove(batch_id)
 
 
 @dataclass(frozen=True)
-class Snapshots(BatchTable):
-    """An upserted table that is merged when written: each batch's folder holds the whole table."""
+class ChangeLog(ExpiringTable):
+    """An upserted table. A batch writes the rows that it changed, and every ``compact_every``-th the whole table.
+
+    Readers merge the changes since the last whole table. The generation before that one stays for
+    readers that are under way.
+    """
 
     key: Sequence[str]
+    compact_every: int = 10
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = self._last_before(rows.sparkSession, batch_id).withColumn("batch_id", F.lit(batch_id - 1))
-        changes = rows.select(*self.layout, F.lit(batch_id).alias("batch_id"))
-        super().write(_latest(earlier.unionByName(changes), self.layout, self.key), batch_id)
+        spark, compacts = rows.sparkSession, batch_id and batch_id % self.compact_every == 0
+        if compacts:
+            changes = rows.select(*self.layout, F.lit(batch_id).alias("batch_id"))
+            rows = self._merged(self._log(spark, batch_id - 1).unionByName(changes))
+        super().write(rows, batch_id)
+        if compacts:
+            self.expire(spark, keep=range(batch_id - self.compact_every, batch_id + 1))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._last_before(spark, max(folders.partition_numbers(spark, self.path, "batch_id"), default=0) + 1)
-
-    def _last_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        for folder in map(self._folder, reversed(range(batch_id))):
-            if folders.is_complete(spark, folder):
-                return folders.read_parquet(spark, folder, self.layout)
-        return small_table(spark, [], self.layout)
+        newest_first = reversed(folders.partition_numbers(spark, self.path, "batch_id"))
+        last = next((batch_id for batch_id in newest_first if folders.is_complete(spark, self.folder(batch_id))), None)
+        return self._merged(self.read_batches(spark, []) if last is None else self._log(spark, last))
 
+    def _log(self, spark: SparkSession, last: int) -> DataFrame:
+        return self.read_batches(spark, range(last - last % self.compact_every, last + 1))
 
-def _latest(rows: DataFrame, layout: Layout, key: Sequence[str]) -> DataFrame:
-    """Per ``key``, the row of the last batch that has one. No batch has a key twice."""
-    values = (F.max_by(name, "batch_id").alias(name) for name in layout if name not in key)
-    return rows.groupBy(*key).agg(*values).select(*layout)
+    def _merged(self, log: DataFrame) -> DataFrame:
+        """Per key, the row of the last batch that has one. No batch has a key twice."""
+        values = (F.max_by(name, "batch_id").alias(name) for name in self.layout if name not in self.key)
+        return log.groupBy(*self.key).agg(*values).select(*self.layout)

@@ -16,6 +16,10 @@ TABLES: dict[str, Layout] = {
     "trip_labels": {"row_id": "bigint", "label": "string"},
     "trip_exports": {"file_name": "string", "file_text": "string"},
     "feature_rows": {"vector_id": "bigint", "features": "array<double>"},
+    "run_messages": MESSAGE,
+    "run_lake": {**ADDRESS, **SCORED_TRIPS},
+    "run_rejects": MESSAGE,
+    "run_outputs": {"topic": "string", "broker_time": "timestamp_ntz", "msg_key": "binary", "msg_value": "binary"},
 }
 
 _UNIQUE_KEYS = {

@@ -1,5 +1,11 @@
 """Trips as JSON files."""
 
+import re
+from collections.abc import Iterator
+from itertools import chain
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,8 +13,14 @@ from tripsieve.functions.json_text import utf8_text
 from tripsieve.functions.times import ISO_FORMAT
 from tripsieve.schema import TRIP, ddl
 from tripsieve.sources import folders
+from tripsieve.sources.literals import small_table
+
+_EXPORT_FILES = ("part-*.json", "part-*.txt", "_SUCCESS", "_temporary", ".*.crc")
+_JSON_OPTIONS = {"timestampNTZFormat": ISO_FORMAT, "ignoreNullFields": "false"}
 
-_EXPORT_FILES = ("part-*.json", "_SUCCESS", "_temporary", ".*.crc")
+# The names that Spark's file listing passes over, and the one of them that holds no data.
+_HIDDEN = re.compile(r"(^|/)(\.|_(?!metadata|common_metadata)[^=/]*(/|$))|\._COPYING_(/|$)")
+_MARKER = re.compile(r"(^|/)_SUCCESS$")
 
 
 def write_json_lines(trips: DataFrame, folder: str) -> None:
@@ -17,7 +29,7 @@ def write_json_lines(trips: DataFrame, folder: str) -> None:
     A folder that holds anything else is refused.
     """
     folders.require_only(trips.sparkSession, folder, _EXPORT_FILES, "a trip export")
-    trips.select(*TRIP).write.options(timestampNTZFormat=ISO_FORMAT, ignoreNullFields=False).json(folder, "overwrite")
+    trips.select(*TRIP).write.options(**_JSON_OPTIONS).json(folder, "overwrite")
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,12 +37,33 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(folder, schema=ddl(TRIP), mode="FAILFAST")
 
 
+def write_array_files(trips: DataFrame, folder: str) -> None:
+    """As ``write_json_lines``, but each file is one JSON array, which ``read_array_files`` can import.
+
+    A file holds one Arrow batch of trips, by default 10,000 at most, so nothing is shuffled.
+    """
+
+    def to_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = ("[\n  " + ",\n  ".join(batch[0].to_numpy(zero_copy_only=False)) + "\n]" for batch in batches)
+        # The first task leaves a file even if it has no rows, and that must be an array too.
+        first = [next(texts, "[]")] if TaskContext.get().partitionId() == 0 else []
+        return (pa.record_batch({"value": [text]}) for text in chain(first, texts))
+
+    folders.require_only(trips.sparkSession, folder, _EXPORT_FILES, "a trip export")
+    arrays = trips.select(F.to_json(F.struct(*TRIP), _JSON_OPTIONS)).mapInArrow(to_arrays, "value string")
+    arrays.write.option("maxRecordsPerFile", 1).mode("overwrite").text(folder)
+
+
 def read_array_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row of ``file_name`` and ``file_text`` per JSON file; the text is null unless it is UTF-8."""
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.json").load(folder)
+    """One row of ``file_name`` and ``file_text`` for every file under a folder, but for Spark's end-of-job marker.
+
+    The text is null if it is not UTF-8, or if Spark does not read the file: it is empty, or its
+    name or that of a subfolder marks it as hidden or unfinished.
+    """
     system, target = folders.resolve(spark, folder)
     prefix = system.makeQualified(target).toString().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_name"),
-        utf8_text(F.col("content")).alias("file_text"),
-    )
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    texts = files.select(F.substr("path", F.lit(len(prefix) + 1)), utf8_text(F.col("content")))
+    listed = ((path.removeprefix(prefix), size) for path, size in folders.files_under(spark, folder))
+    unread = [[name, None] for name, size in listed if (not size or _HIDDEN.search(name)) and not _MARKER.search(name)]
+    return small_table(spark, unread, {"file_name": "string", "file_text": "string"}).union(texts)

@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system, so that any path Spark can read works."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 from fnmatch import fnmatch
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,31 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def files_under(spark: SparkSession, path: str) -> Iterator[tuple[str, int]]:
+    """The full path and the size of every file in a folder and its subfolders, one at a time."""
+    system, target = resolve(spark, path)
+    files = system.listFiles(target, True)
+    while files.hasNext():
+        status = files.next()
+        yield status.getPath().toString(), status.getLen()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A short note that ``write_text`` left; empty if there is none."""
+    system, target = resolve(spark, path)
+    if not system.exists(target):
+        return ""
+    with closing(system.open(target)) as file:
+        return bytes(file.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Leave a short note without running a job. If this is interrupted, the note is empty."""
+    system, target = resolve(spark, path)
+    with closing(system.create(target, True)) as file:
+        file.write(bytearray(text.encode()))
+
+
 def partition_numbers(spark: SparkSession, path: str, column: str) -> list[int]:
     """The sorted values of the integer ``column`` by which a folder is partitioned."""
     prefix = f"{column}="
@@ -81,13 +107,18 @@ def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.schema(ddl(layout)).parquet(path).select(*layout)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """The usual size of a file stream's batch: about one row group per core."""
+    return spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES
+
+
 def stream_parquet(spark: SparkSession, path: str, layout: Layout, **options: str) -> DataFrame:
     """Read a Parquet file, or a folder into which files keep arriving, as a stream.
 
-    Unless the options limit it otherwise, a batch takes about one row group per core.
+    Unless the options limit it otherwise, a batch takes ``batch_bytes``.
     """
     if "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(spark.sparkContext.defaultParallelism * ROW_GROUP_BYTES))
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
     reader = spark.readStream.schema(ddl(layout)).options(recursiveFileLookup=True, **options)
     if is_file(spark, path):
         # The file source takes only folders and patterns.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.schema import Layout
+from tripsieve.schema import TRIP, VERDICT, Layout
 from tripsieve.sources import folders
 
 OVERFLOW_PARTITION = "__OVERFLOW__"
@@ -35,11 +35,11 @@ def writer(trips: DataFrame, partitions: Sequence[str] = ("payment_type",)) -> D
 
 
 def clustered(trips: DataFrame) -> DataFrame:
-    """Arrange distinct trips so that they are written as few, evenly sized files that each cover a span of time.
+    """Arrange trips so that they are written as few, evenly sized files.
 
-    Ranges split a common payment type over many tasks, and leave a rare one in a single file.
+    Adaptive execution splits a common payment type over many tasks, and leaves a rare one in a single file.
     """
-    return trips.repartitionByRange("payment_type", "pickup_datetime", "trip_id")
+    return trips.hint("rebalance", "payment_type")
 
 
 def append(trips: DataFrame, path: str) -> None:
@@ -49,7 +49,7 @@ def append(trips: DataFrame, path: str) -> None:
 
 def read(spark: SparkSession, path: str, layout: Layout | None = None, payment_type: str | None = None) -> DataFrame:
     """The lake's rows, in the given layout or as stored. With a ``payment_type``, only that partition is opened."""
-    layout = layout or dict(spark.read.parquet(path).dtypes)
+    layout = layout or stored_layout(spark, path)
     rows = folders.read_parquet(spark, path, {**layout, "payment_type": "string", OVERFLOW_COLUMN: "string"})
     restored = F.coalesce(OVERFLOW_COLUMN, "payment_type")
     if payment_type is not None:
@@ -57,6 +57,13 @@ def read(spark: SparkSession, path: str, layout: Layout | None = None, payment_t
     return rows.withColumn("payment_type", restored).drop(OVERFLOW_COLUMN)
 
 
+def stored_layout(spark: SparkSession, path: str) -> Layout:
+    """The columns of a lake. One without rows has no files to tell them, and gets those of any lake."""
+    if spark.read.schema("trip_id string").parquet(path).isEmpty():
+        return {**TRIP, **VERDICT}
+    return dict(spark.read.parquet(path).dtypes)
+
+
 @dataclass(frozen=True)
 class VersionedLake:
     """A lake that is rewritten as a whole, into a new numbered folder each time.
@@ -75,7 +82,7 @@ class VersionedLake:
                 return self._path(number)
         raise FileNotFoundError(f"There is no complete lake version in {self.root}")
 
-    def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
+    def read(self, spark: SparkSession, layout: Layout | None = None) -> DataFrame:
         return read(spark, self.current(spark), layout)
 
     def publish(self, trips: DataFrame) -> DataFrame:

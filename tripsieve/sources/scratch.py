@@ -8,14 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.sources import folders
 
 BROADCAST_BYTES = 16 << 20
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -30,14 +33,29 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """Create an empty folder that lasts until the application ends."""
+    """Create an empty folder that lasts until the enclosing ``scope`` ends, or else the application."""
     path = f"{shared_root(spark).rstrip('/')}/tripsieve-{name}-{uuid.uuid4().hex}"
     system, target = folders.resolve(spark, path)
     system.mkdirs(target)
     system.deleteOnExit(target)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return path
 
 
+@contextmanager
+def scope(spark: SparkSession) -> Iterator[None]:
+    """Give back all scratch space that this thread takes in the block. Use up its DataFrames before it ends."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            _give_back(spark, path)
+
+
 @contextmanager
 def brief_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """Create an empty folder that lasts until the block ends."""
@@ -45,8 +63,7 @@ def brief_folder(spark: SparkSession, name: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, target = folders.resolve(spark, path)
-        system.delete(target, True)
+        _give_back(spark, path)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -54,6 +71,12 @@ def stored(df: DataFrame) -> DataFrame:
     return _write_and_read(df, new_folder(df.sparkSession, "table"))
 
 
+def counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """As ``stored``, with the number of rows, which are counted as they are written."""
+    written = Observation()
+    return stored(df.observe(written, F.count("*").alias("rows"))), written.get.get("rows", 0)
+
+
 @contextmanager
 def stored_briefly(df: DataFrame) -> Iterator[DataFrame]:
     """As ``stored``, but give the space back when the block ends."""
@@ -87,6 +110,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small else table
 
 
+def _give_back(spark: SparkSession, path: str) -> None:
+    system, target = folders.resolve(spark, path)
+    system.delete(target, True)
+    system.cancelDeleteOnExit(target)
+
+
 def _write_and_read(df: DataFrame, path: str, compression: str = "snappy") -> DataFrame:
     df.write.options(**folders.FINELY_SPLIT).parquet(path, mode="append", compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,13 +5,15 @@ import json
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from typing import Literal, Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
-from tripsieve.functions.times import from_instant
+from tripsieve.functions.times import from_instant, microsecond_no
 from tripsieve.schema import ADDRESS, MESSAGE, ddl
 from tripsieve.sources import folders, splits
 from tripsieve.sources.literals import small_table
@@ -28,13 +30,21 @@ ALERTS_TOPIC = "taxi.anomalies"
 # A message counts as sent once every replica has it.
 PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.max.block.ms": "10000"}
 
-# Where a stream without a checkpoint begins. A table of ``partition_no`` and ``start_offset`` reads
+# A batch from Kafka takes so many messages per core at most, unless ``maxOffsetsPerTrigger`` says otherwise.
+BATCH_MESSAGES_PER_CORE = 500_000
+
+# Where a stream without a checkpoint begins. A time (UTC, if it has no zone) starts each partition at its
+# first arrival since then, or else at its end. A table of ``partition_no`` and ``start_offset`` reads
 # just those partitions, each from its own offset.
-Start = Literal["earliest", "latest"] | DataFrame
+Start = Literal["earliest", "latest"] | datetime | DataFrame
 
 # How many messages still wait, given a stream's latest report on its source and how many it has consumed.
 BacklogMeter = Callable[[SourceProgress, int], int]
 
+# The earliest arrival, as a ``microsecond_no``, that a waiting message may have; None if none is known to wait.
+# It is given a stream's latest batch, and how many messages the stream has consumed with it.
+ArrivalMeter = Callable[[DataFrame, int], int | None]
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -49,6 +59,9 @@ class Topic(Protocol):
     def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
         """A measure of how far behind the ``stream`` with these arguments is."""
 
+    def arrival_meter(self, spark: SparkSession) -> ArrivalMeter:
+        """A measure of how far back the unread messages of a ``stream`` from the beginning reach."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -65,7 +78,9 @@ class KafkaTopic:
         return from_kafka_columns(spark.read.format(KAFKA_FORMAT).options(**self.reader_options("earliest")).load())
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
-        return from_kafka_columns(spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options(start)).load())
+        limit = spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE
+        reader = spark.readStream.format(KAFKA_FORMAT).option("maxOffsetsPerTrigger", limit)
+        return from_kafka_columns(reader.options(**self.reader_options(start)).load())
 
     def publish(self, messages: DataFrame) -> None:
         records = messages.selectExpr("msg_key AS key", "msg_value AS value")
@@ -80,6 +95,14 @@ class KafkaTopic:
 
         return offsets_behind
 
+    def arrival_meter(self, spark: SparkSession) -> ArrivalMeter:
+        def slowest_partition(batch: DataFrame, consumed: int) -> int | None:
+            # Every partition that has a backlog takes part in every batch.
+            reached = batch.groupBy("partition_no").agg(F.max("broker_time").alias("time"))
+            return reached.agg(microsecond_no(F.min("time"))).first()[0]
+
+        return slowest_partition
+
     def reader_options(self, start: Start) -> dict[str, str]:
         if isinstance(start, DataFrame):
             # One row per partition of the topic; the connector takes them only as an option.
@@ -88,6 +111,12 @@ class KafkaTopic:
                 "assign": json.dumps({self.name: sorted(offsets)}),
                 "startingOffsets": json.dumps({self.name: offsets}),
             }
+        elif isinstance(start, datetime):
+            position = {
+                "subscribe": self.name,
+                "startingTimestamp": str(round(1000 * _in_utc(start).timestamp())),
+                "startingOffsetsByTimestampStrategy": "latest",
+            }
         else:
             position = {"subscribe": self.name, "startingOffsets": start}
         return {"kafka.bootstrap.servers": self.broker, **position, **self.options}
@@ -113,7 +142,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> DataFrame:
         messages = folders.stream_parquet(spark, self.path, MESSAGE, **self.options)
-        wanted = self._from_start(messages, checkpoint, start)
+        wanted = self._from_start(spark, checkpoint, start)(messages)
         return splits.spread(wanted, tuple(ADDRESS), like=self.read(spark))
 
     def publish(self, messages: DataFrame) -> None:
@@ -129,25 +158,73 @@ class FolderTopic:
         ).write.options(**folders.FINELY_SPLIT).parquet(self.path, mode="append")
 
     def backlog_meter(self, spark: SparkSession, checkpoint: str, start: Start = "earliest") -> BacklogMeter:
-        return lambda source, consumed: self._from_start(self.read(spark), checkpoint, start).count() - consumed
+        inventory = _Inventory(spark, self, self._from_start(spark, checkpoint, start))
+        return lambda source, consumed: inventory.unread(consumed)[0]
 
-    def _from_start(self, messages: DataFrame, checkpoint: str, start: Start) -> DataFrame:
+    def arrival_meter(self, spark: SparkSession) -> ArrivalMeter:
+        inventory = _Inventory(spark, self, lambda messages: messages)
+        return lambda batch, consumed: inventory.unread(consumed)[1]
+
+    def _from_start(self, spark: SparkSession, checkpoint: str, start: Start) -> Callable[[DataFrame], DataFrame]:
+        """A filter for the messages from ``start`` on."""
         if isinstance(start, DataFrame):
-            messages = messages.join(broadcast_if_small(start), "partition_no").where("msg_offset >= start_offset")
-        elif start == "latest":
-            ends = self._ends_at_first_start(messages.sparkSession, f"{checkpoint}/topic_ends")
-            messages = messages.join(ends, "partition_no", "left").where("(msg_offset > last_offset) IS NOT FALSE")
-        elif start != "earliest":
+            offsets, how = broadcast_if_small(start), "inner"
+        elif start == "earliest":
+            return lambda messages: messages
+        elif start == "latest" or isinstance(start, datetime):
+            offsets, how = self._offsets_at_first_start(spark, f"{checkpoint}/start_offsets", start), "left"
+        else:
             raise ValueError(f"Cannot start a stream at {start!r}")
-        return messages.select(*MESSAGE)
 
-    def _ends_at_first_start(self, spark: SparkSession, path: str) -> DataFrame:
-        """The last offsets as of the first start, kept so that a restart skips nothing newer."""
+        def from_offsets(messages: DataFrame) -> DataFrame:
+            wanted = messages.join(offsets, "partition_no", how).where("(msg_offset >= start_offset) IS NOT FALSE")
+            return wanted.select(*messages.columns)
+
+        return from_offsets
+
+    def _offsets_at_first_start(self, spark: SparkSession, path: str, start: Start) -> DataFrame:
+        """Where each partition began, kept so that a restart skips nothing newer."""
         if not folders.is_complete(spark, path):
-            ends = self.read(spark).groupBy("partition_no").agg(F.max("msg_offset").alias("last_offset"))
-            ends.write.options(**folders.MARK_COMPLETE).parquet(path, mode="append")
-        recorded = folders.read_parquet(spark, path, {"partition_no": "bigint", "last_offset": "bigint"})
-        return broadcast_if_small(recorded.groupBy("partition_no").agg(F.min("last_offset").alias("last_offset")))
+            moment = _in_utc(start).replace(tzinfo=None).isoformat() if isinstance(start, datetime) else None
+            first = F.coalesce(_first_offset_since(moment), F.max("msg_offset") + 1)
+            offsets = self.read(spark).groupBy("partition_no").agg(first.alias("start_offset"))
+            offsets.write.options(**folders.MARK_COMPLETE).parquet(path, mode="append")
+        recorded = folders.read_parquet(spark, path, {"partition_no": "bigint", "start_offset": "bigint"})
+        return broadcast_if_small(recorded.groupBy("partition_no").agg(F.min("start_offset").alias("start_offset")))
+
+
+class _Inventory:
+    """What a folder topic's files hold. Each is scanned once; like Spark's file source, this keeps all their names."""
+
+    def __init__(self, spark: SparkSession, topic: FolderTopic, wanted: Callable[[DataFrame], DataFrame]) -> None:
+        self._spark, self._topic, self._wanted = spark, topic, wanted
+        self._scanned: set[str] = set()
+        self._by_age: dict[int, tuple[int, int]] = {}
+
+    def unread(self, consumed: int) -> tuple[int, int | None]:
+        """How many messages follow the first ``consumed``, and the earliest arrival that they may have.
+
+        A stream takes files by their modification time, and equally old ones in any order.
+        """
+        self._scan_new_files()
+        total, arrivals = 0, []
+        for _, (count, earliest) in sorted(self._by_age.items()):
+            total += count
+            if total > consumed:
+                arrivals.append(earliest)
+        return max(total - consumed, 0), min(arrivals, default=None)
+
+    def _scan_new_files(self) -> None:
+        new = set(self._topic.read(self._spark).inputFiles()) - self._scanned
+        if not new:
+            return
+        files = self._spark.read.schema(ddl(MESSAGE)).parquet(*map(unquote, new), recursiveFileLookup=True)
+        messages = self._wanted(files.withColumn("modified", F.unix_micros("_metadata.file_modification_time")))
+        summaries = messages.groupBy("modified").agg(F.count("*"), microsecond_no(F.min("broker_time")))
+        for modified, count, earliest in summaries.collect():
+            counted, known = self._by_age.get(modified, (0, earliest))
+            self._by_age[modified] = counted + count, min(known, earliest)
+        self._scanned |= new
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
@@ -162,9 +239,16 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 def offsets_at(messages: DataFrame, moment: str) -> DataFrame:
-    """Each partition's first offset that arrived at or after ``moment``, as a stream's ``start``."""
-    return (
-        messages.where(F.col("broker_time") >= F.lit(moment).cast("timestamp_ntz"))
-        .groupBy("partition_no")
-        .agg(F.min("msg_offset").alias("start_offset"))
-    )
+    """Each partition's first offset that arrived at or after ``moment``, as the ``start`` of a replay.
+
+    A partition without one is left out. A live stream should start at the time itself.
+    """
+    return messages.groupBy("partition_no").agg(_first_offset_since(moment).alias("start_offset")).dropna()
+
+
+def _first_offset_since(moment: str | None) -> Column:
+    return F.min(F.when(F.col("broker_time") >= F.lit(moment).cast("timestamp_ntz"), F.col("msg_offset")))
+
+
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tripsieve.functions.times import period_no, seconds_between
 from tripsieve.operators import detection
-from tripsieve.schema import TRIP_KEY, Layout
-from tripsieve.sources.batches import BatchTable
+from tripsieve.operators.joins import join_groups
+from tripsieve.schema import TRIP, TRIP_KEY, Layout
+from tripsieve.sources.batches import BatchTable, DailyTable
+from tripsieve.sources.scratch import cached
 from tripsieve.streaming.runs import Run, Schedule
 
 # A longer pause between two pickups starts a new burst.
@@ -26,39 +28,46 @@ SUMMARY: Layout = {
     "worst_score": "double",
 }
 
+_ALERT_KEY = ("vendor_id", *TRIP_KEY)
+_DAY_SECONDS = 86_400
+
 
 def summary_table(path: str) -> BatchTable:
     return BatchTable(path, SUMMARY)
 
 
+def seen_table(checkpoint: str) -> DailyTable:
+    """The alerts that have been counted, by the day of their pickup."""
+    return DailyTable(f"{checkpoint}/seen", {**{name: TRIP[name] for name in _ALERT_KEY}, "day": "bigint"})
+
+
 def start_bursts(scored: DataFrame, summaries: BatchTable, schedule: Schedule) -> Run:
     """Write what each batch of a stream of scored trips adds to the summaries.
 
-    The state remembers in which batch an alert first came, so that it counts once however late or
-    often it is repeated. There is thus no watermark, and the state grows with the number of alerts.
+    An alert counts once, however late or often it is repeated. The stream holds no state for that:
+    a batch looks its alerts up in the ``seen_table``, of which it reads only the days that it touches.
     """
     summaries.require_checkpoint(scored.sparkSession, schedule.checkpoint)
-    # In a stream, current_timestamp is the same throughout a batch and its replays.
-    batch_time, pickup = F.current_timestamp(), F.col("pickup_datetime")
-    alerts = (
-        detection.anomalies(scored)
-        .withColumn("batch_time", batch_time)
-        .groupBy("vendor_id", *TRIP_KEY)
-        .agg(F.min("batch_time").alias("first_seen"), F.min("anomaly_score").alias("worst_score"))
-        .select(
-            "vendor_id",
-            period_no(pickup, GAP_SECONDS).alias("slot_no"),
-            pickup.alias("first_pickup"),
-            pickup.alias("last_pickup"),
-            (F.col("first_seen") == batch_time).cast("bigint").alias("alerts"),
-            "worst_score",
-        )
-    )
+    seen, pickup = seen_table(schedule.checkpoint), F.col("pickup_datetime")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        summaries.write(_combined(batch, "slot_no"), batch_id)
-
-    return Run(alerts, handle, schedule, mode="update")
+        distinct = batch.groupBy(*_ALERT_KEY).agg(F.min("anomaly_score").alias("worst_score"))
+        with cached(distinct.withColumn("day", period_no(pickup, _DAY_SECONDS))) as alerts:
+            days = [day for (day,) in alerts.select("day").distinct().collect()]
+            earlier = seen.read_days(batch.sparkSession, days).where(F.col("batch_id") < batch_id).drop("day")
+            marked = join_groups(alerts, earlier, _ALERT_KEY, "left").withColumn("is_new", F.isnull("batch_id"))
+            additions = marked.withColumns(
+                {
+                    "slot_no": period_no(pickup, GAP_SECONDS),
+                    "first_pickup": pickup,
+                    "last_pickup": pickup,
+                    "alerts": F.col("is_new").cast("bigint"),
+                }
+            )
+            summaries.write(_combined(additions, "slot_no"), batch_id)
+            seen.write(marked.where("is_new"), batch_id)
+
+    return Run(detection.anomalies(scored).select(*_ALERT_KEY, "anomaly_score"), handle, schedule)
 
 
 def read_bursts(spark: SparkSession, summaries: BatchTable) -> DataFrame:

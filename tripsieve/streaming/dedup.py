@@ -1,57 +1,165 @@
-"""Drop retried and re-sent trips from the feed before they are scored."""
+"""Drop retried and re-sent trips from the feed before they are scored.
 
-from pyspark.sql import DataFrame, SparkSession
+A message is a repeat if its trip's previous message, kept or not, arrived at most an hour earlier.
+Spark's own operators cannot decide that: ``dropDuplicatesWithinWatermark`` neither renews its
+memory on a repeat nor says which copy it keeps, and a watermark silently discards what is read
+late. So the job keeps its memory in tables beside the checkpoint.
+
+Every message is judged in the batch that brings it. Reading more can only turn a kept message
+into a repeat, never the reverse, so a copy that is read out of order withdraws the later one.
+"""
+
+import json
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripsieve.forest.model import Forest
-from tripsieve.functions.times import to_instant
+from tripsieve.functions.times import microsecond_no
 from tripsieve.operators import detection, wire
-from tripsieve.schema import ADDRESS, ARRIVAL_ORDER, SCORED_TRIP, TRIP_KEY
-from tripsieve.sources.batches import BatchTable
+from tripsieve.schema import ADDRESS, SCORED_TRIP, TRIP, TRIP_KEY, Layout
+from tripsieve.sources import folders
+from tripsieve.sources.batches import BatchTable, ExpiringTable
+from tripsieve.sources.scratch import cached
 from tripsieve.sources.topics import Topic
-from tripsieve.streaming.runs import MAX_LAG_MINUTES, Run, Schedule
+from tripsieve.streaming.runs import Run, Schedule, concurrently
+
+# How far, in arrival time, a new message may lie behind those that have been read.
+MAX_LAG_MINUTES = 10
+
+_MINUTE = 60_000_000
+_REACH = 60 * _MINUTE
+
+# A trip's messages within one batch and clock hour: the first, whether that was kept, and the time of the last.
+SIGHTING: Layout = {
+    **{name: TRIP[name] for name in TRIP_KEY},
+    **ADDRESS,
+    "first_seen": "bigint",
+    "last_seen": "bigint",
+    "kept": "boolean",
+}
+
+
+@dataclass(frozen=True)
+class DedupTables:
+    """What the job writes. ``late`` has the scored messages that came after their hour was forgotten."""
 
+    kept: BatchTable
+    withdrawn: BatchTable
+    late: BatchTable
 
-def drop_repeats(trips: DataFrame, minutes: int = 60, lag: int = MAX_LAG_MINUTES) -> DataFrame:
-    """Drop each valid message whose trip's previous message, kept or not, came at most ``minutes`` earlier.
+    @classmethod
+    def under(cls, folder: str) -> "DedupTables":
+        scored = {**ADDRESS, **SCORED_TRIP}
+        late = BatchTable(f"{folder}/late", {**scored, "broker_time": "timestamp_ntz"})
+        return cls(BatchTable(f"{folder}/kept", scored), BatchTable(f"{folder}/withdrawn", ADDRESS), late)
 
-    ``dropDuplicatesWithinWatermark`` neither renews its memory on a repeat nor says which copy it
-    keeps, so this is a windowed aggregation. Cut arrival time into slots of that length: only a
-    trip's first message in a slot can stay, and only its last message in the slot before can
-    suppress it. A window of two slots holds both. Copies of a hot trip combine before the
-    shuffle, a kept message leaves in the batch that brought it, and the watermark clears the state.
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The scored messages that are no repeats."""
+        return self.kept.read(spark).join(self.withdrawn.read(spark), list(ADDRESS), "left_anti")
 
-    ``lag`` is how many minutes one topic partition may be read behind another in arrival time.
+
+@dataclass(frozen=True)
+class _Clock:
+    """Where the job stands after a batch. Times are ``microsecond_no``s.
+
+    No message is expected before ``frontier``. ``remembered`` lists the batches whose sightings can
+    still suppress one, each with its last time.
     """
-    slot = F.expr(f"INTERVAL {minutes} MINUTES")
-    carried = [name for name in trips.columns if name not in (*ARRIVAL_ORDER, *TRIP_KEY)]
-    in_second_slot = F.col("arrival") >= F.col("window.start") + slot
-    # In a stream, current_timestamp is the same throughout a batch and its replays.
-    candidate = F.struct(*ARRIVAL_ORDER, "batch_time", *carried)
-    return (
-        trips.withColumns({"arrival": to_instant(F.col("broker_time")), "batch_time": F.current_timestamp()})
-        .withWatermark("arrival", f"{lag} minutes")
-        .withColumn("window", F.window("arrival", f"{2 * minutes} minutes", f"{minutes} minutes"))
-        .groupBy("window", *TRIP_KEY)
-        .agg(
-            F.min(F.when(in_second_slot, candidate)).alias("first"),
-            F.max(F.when(~in_second_slot, F.col("broker_time"))).alias("previous"),
-        )
-        .where(F.col("first.batch_time") == F.current_timestamp())
-        .where(F.col("previous").isNull() | (F.col("first.broker_time") > F.col("previous") + slot))
-        .select(*TRIP_KEY, "first.*")
-        .select(*trips.columns)
-    )
 
+    consumed: int = 0
+    newest: int = 0
+    frontier: int = 0
+    remembered: list[tuple[int, int]] = field(default_factory=list)
+
+
+class Memory:
+    """The sightings of the last hour before the frontier, and all after it, in one folder per batch."""
+
+    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
+        self._spark, self._table = spark, ExpiringTable(f"{checkpoint}/sightings", SIGHTING)
+
+    def clock(self, batch_id: int) -> _Clock:
+        return _Clock(**json.loads(folders.read_text(self._spark, self._note(batch_id)))) if batch_id >= 0 else _Clock()
 
-def kept_table(path: str) -> BatchTable:
-    return BatchTable(path, {**ADDRESS, **SCORED_TRIP})
+    def sightings(self, clock: _Clock) -> DataFrame:
+        rows = self._table.read_batches(self._spark, [batch_id for batch_id, _ in clock.remembered])
+        return rows.where(F.col("last_seen") >= clock.frontier - _REACH).drop("batch_id")
+
+    def record(self, sightings: DataFrame, batch_id: int, before: _Clock, after: _Clock) -> None:
+        """Store a batch's sightings, and forget those that not even a replay of this batch would need."""
+        self._table.write(sightings.where(F.col("last_seen") >= after.frontier - _REACH), batch_id)
+        folders.write_text(self._spark, self._note(batch_id), json.dumps(asdict(after)))
+        self._table.expire(self._spark, keep={batch_id - 1, batch_id, *dict(before.remembered)})
+
+    def _note(self, batch_id: int) -> str:
+        return f"{self._table.folder(batch_id)}/_clock.json"
 
 
 def start_dedup(
-    spark: SparkSession, topic: Topic, forest: Forest, kept: BatchTable, schedule: Schedule, lag: int = MAX_LAG_MINUTES
+    spark: SparkSession,
+    topic: Topic,
+    forest: Forest,
+    tables: DedupTables,
+    schedule: Schedule,
+    lag: int = MAX_LAG_MINUTES,
 ) -> Run:
-    """Score the messages that are no repeats, and write them to ``kept``."""
-    kept.require_checkpoint(spark, schedule.checkpoint)
-    trips = drop_repeats(wire.valid_messages(topic.stream(spark, schedule.checkpoint)), lag=lag)
-    return Run(detection.score_trips(trips, forest), kept.write, schedule, mode="update")
+    """Score the messages that are no repeats, and write them to ``tables``.
+
+    A trip is forgotten an hour and ``lag`` minutes after its last message, unless the topic still
+    holds older messages unread. So the order in which a backlog is read changes nothing.
+    """
+    tables.kept.require_checkpoint(spark, schedule.checkpoint)
+    memory, oldest_unread = Memory(spark, schedule.checkpoint), topic.arrival_meter(spark)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as messages:
+            before = memory.clock(batch_id - 1)
+            count, oldest, newest = messages.agg(F.count("*"), F.min("arrival"), F.max("arrival")).fillna(0).first()
+            after = _advanced(before, batch_id, count, newest, lag, oldest_unread(messages, before.consumed + count))
+
+            trips, is_late = messages.where("is_valid"), F.col("arrival") < before.frontier
+            in_reach = f"last_seen >= {oldest - _REACH} AND first_seen <= {newest + _REACH}"
+            with cached(_judged(trips.where(~is_late), memory.sightings(before).where(in_reach))) as judged:
+                tables.kept.write(detection.score_trips(judged.where("is_new AND kept"), forest), batch_id)
+                writes = [lambda: memory.record(judged.where("is_new"), batch_id, before, after)]
+                if oldest <= before.newest:
+                    writes.append(lambda: tables.withdrawn.write(judged.where("is_withdrawn"), batch_id))
+                if oldest < before.frontier:
+                    late = detection.score_trips(trips.where(is_late), forest)
+                    writes.append(lambda: tables.late.write(late, batch_id))
+                concurrently(batch.sparkSession, writes)
+
+    checked = wire.check(topic.stream(spark, schedule.checkpoint))
+    extras = microsecond_no(F.col("broker_time")).alias("arrival"), F.isnull("reasons").alias("is_valid")
+    return Run(checked.select(*ADDRESS, "broker_time", *TRIP, *extras), handle, schedule)
+
+
+def _advanced(clock: _Clock, batch_id: int, count: int, newest: int, lag: int, oldest_unread: int | None) -> _Clock:
+    present = max(clock.newest, newest)
+    frontier = max(clock.frontier, min(present, present if oldest_unread is None else oldest_unread) - lag * _MINUTE)
+    remembered = [(batch, last) for batch, last in (*clock.remembered, (batch_id, newest)) if last >= frontier - _REACH]
+    return _Clock(clock.consumed + count, present, frontier, remembered)
+
+
+def _judged(trips: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The new sightings with their first message, and the remembered ones, each with its verdict.
+
+    Only a trip's first message in a clock hour can stay. So the copies of a hot trip combine before
+    the shuffle, and a trip brings at most one row per hour and batch to its task.
+    """
+    carried = [F.col("arrival").alias("first_seen"), *ADDRESS, *(name for name in TRIP if name not in TRIP_KEY)]
+    sightings = (
+        trips.groupBy(*TRIP_KEY, F.expr(f"arrival DIV {_REACH}"))
+        .agg(F.min(F.struct(*carried)).alias("first"), F.max("arrival").alias("last_seen"))
+        .selectExpr(*TRIP_KEY, "first.*", "last_seen", "true AS is_new")
+        .unionByName(remembered.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    )
+    earlier = Window.partitionBy(*TRIP_KEY).orderBy("first_seen", *ADDRESS).rowsBetween(Window.unboundedPreceding, -1)
+    is_repeat, repeats_a_new_one = (
+        (F.max(last_seen).over(earlier) >= F.col("first_seen") - _REACH).eqNullSafe(True)
+        for last_seen in (F.col("last_seen"), F.when(F.col("is_new"), F.col("last_seen")))
+    )
+    is_withdrawn = ~F.col("is_new") & F.col("kept") & repeats_a_new_one
+    return sightings.withColumns({"is_withdrawn": is_withdrawn, "kept": ~is_repeat})

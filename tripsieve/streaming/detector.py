@@ -1,8 +1,8 @@
 """The streaming detector: check each message, score it, store it and route it.
 
-A message ends in the lake or in the rejects, exactly once. A scored trip also goes to the alert
-topic or the normal topic, at least once. The work is row by row, so it scales with the number of
-input partitions and no key can be hot.
+A message ends in the lake or in the rejects, exactly once, and a flagged one gets one alert line. A
+scored trip also goes to the alert topic or the normal topic, at least once. The work is row by
+row, so it scales with the number of input partitions and no key can be hot.
 """
 
 import logging
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripsieve.forest.model import Forest
 from tripsieve.operators import detection, wire
+from tripsieve.reports.contents import alert_line
 from tripsieve.schema import ADDRESS, ARRIVAL_ORDER, REJECTED_MESSAGE, SCORED_TRIP, Layout
 from tripsieve.sources.batches import BatchLake, BatchTable
 from tripsieve.sources.scratch import cached
@@ -23,6 +24,7 @@ from tripsieve.streaming.runs import Run, Schedule, concurrently
 log = logging.getLogger(__name__)
 
 METRICS: Layout = {"total": "bigint", "anomalies": "bigint", "rejected": "bigint", "rate_pct": "double"}
+ALERT_LINES: Layout = {**ADDRESS, "trip_id": "string", "alert_line": "string"}
 
 
 @dataclass(frozen=True)
@@ -32,16 +34,18 @@ class Outputs:
     lake: BatchLake
     rejects: BatchTable
     metrics: BatchTable
+    alert_lines: BatchTable
     alerts: Topic
     normal: Topic
 
     @classmethod
     def under(cls, folder: str, alerts: Topic | None = None, normal: Topic | None = None) -> "Outputs":
-        """The three tables inside ``folder``, and the topics as folders there unless they are given."""
+        """The four tables inside ``folder``, and the topics as folders there unless they are given."""
         return cls(
             lake=BatchLake(f"{folder}/lake", {**ADDRESS, **SCORED_TRIP}),
             rejects=BatchTable(f"{folder}/rejects", REJECTED_MESSAGE),
             metrics=BatchTable(f"{folder}/metrics", METRICS),
+            alert_lines=BatchTable(f"{folder}/alert_lines", ALERT_LINES),
             alerts=alerts or FolderTopic(f"{folder}/{ALERTS_TOPIC}"),
             normal=normal or FolderTopic(f"{folder}/{NORMAL_TOPIC}"),
         )
@@ -95,21 +99,31 @@ def start_detector(
 ) -> Run:
     """Start the detector, or resume it from its checkpoint.
 
-    With ``strict``, an invalid message stops the stream before anything of its batch is written.
+    With ``strict``, an invalid message stops the stream before anything of its batch is scored or written.
     ``on_batch`` is called once a batch has been written, before it is recorded as done.
     """
-    for table in (outputs.lake, outputs.rejects, outputs.metrics):
+    for table in (outputs.lake, outputs.rejects, outputs.metrics, outputs.alert_lines):
         table.require_checkpoint(spark, schedule.checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        report = write_batch(batch, batch_id, outputs, strict=strict)
+        report = write_batch(batch, batch_id, outputs)
         if report is not None:
             on_batch(report)
 
-    return Run(detection.assess(topic.stream(spark, schedule.checkpoint, start), forest), handle, schedule)
+    def handle_strictly(batch: DataFrame, batch_id: int) -> None:
+        faults = wire.refused(wire.check(batch))
+        count, first = faults.agg(F.count("*"), F.min(F.struct(*ARRIVAL_ORDER, "reasons"))).first()
+        if count:
+            raise InvalidMessageError(batch_id, count, first.partition_no, first.msg_offset, first.reasons)
+        handle(detection.assess(batch, forest), batch_id)
 
+    messages = topic.stream(spark, schedule.checkpoint, start)
+    if strict:
+        return Run(messages, handle_strictly, schedule)
+    return Run(detection.assess(messages, forest), handle, schedule)
 
-def write_batch(assessed: DataFrame, batch_id: int, outputs: Outputs, *, strict: bool = False) -> BatchReport | None:
+
+def write_batch(assessed: DataFrame, batch_id: int, outputs: Outputs) -> BatchReport | None:
     """Write one batch of assessed messages, computing it once. Outputs that would get no rows are skipped."""
     spark = assessed.sparkSession
     with cached(assessed) as batch:
@@ -117,17 +131,16 @@ def write_batch(assessed: DataFrame, batch_id: int, outputs: Outputs, *, strict:
         if not report.total and not report.rejected:
             return None
         scored, refused = batch.where("reasons IS NULL"), wire.refused(batch)
-        if strict and report.rejected:
-            first = refused.orderBy(*ARRIVAL_ORDER).select(*ADDRESS, "reasons").first()
-            raise InvalidMessageError(batch_id, report.rejected, *first)
         metrics = spark.range(1, numPartitions=1).select(
             *(F.lit(getattr(report, name)).cast(kind).alias(name) for name, kind in METRICS.items())
         )
         alerts = wire.encode(detection.anomalies(scored), SCORED_TRIP)
         normal = wire.encode(detection.normals(scored), SCORED_TRIP)
+        lines = detection.anomalies(scored).withColumn("alert_line", alert_line())
         writes = [
             (report.total, lambda: outputs.lake.write(scored, batch_id)),
             (report.anomalies, lambda: outputs.alerts.publish(alerts)),
+            (report.anomalies, lambda: outputs.alert_lines.write(lines, batch_id)),
             (report.total - report.anomalies, lambda: outputs.normal.publish(normal)),
             (report.rejected, lambda: outputs.rejects.write(refused, batch_id)),
             (1, lambda: outputs.metrics.write(metrics, batch_id)),

@@ -42,13 +42,18 @@ class ProgressLog:
         self._unrecorded[report.batch_id] = report.total + report.rejected
 
     def watch(self, run: Run, poll_seconds: float = 2.0) -> None:
-        """Wait for the stream to end, and meanwhile write a row per batch without holding the stream up."""
+        """Wait for the stream to end, and meanwhile write a row per batch without holding the stream up.
+
+        If the stream fails, the batches that it had finished are still recorded.
+        """
         ended = False
         while not ended:
-            ended = run.wait(poll_seconds)
-            for batch in run.query.recentProgress if self._unrecorded else ():
-                if batch.batchId in self._unrecorded and "addBatch" in batch.durationMs:
-                    self._record(batch, self._unrecorded.pop(batch.batchId))
+            try:
+                ended = run.wait(poll_seconds)
+            finally:
+                for batch in run.query.recentProgress if self._unrecorded else ():
+                    if batch.batchId in self._unrecorded and "addBatch" in batch.durationMs:
+                        self._record(batch, self._unrecorded.pop(batch.batchId))
 
     def _record(self, batch: StreamingQueryProgress, messages: int) -> None:
         self._consumed += messages

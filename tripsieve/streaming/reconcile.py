@@ -5,28 +5,40 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripsieve.schema import ADDRESS
+from tripsieve.functions.times import ISO_FORMAT
+from tripsieve.operators import wire
+from tripsieve.schema import ADDRESS, TRIP, VERDICT
 from tripsieve.sources.topics import Topic
 from tripsieve.streaming.detector import Outputs
 
+_CONTENT = {**TRIP, **VERDICT}
+
 
 def reconcile(spark: SparkSession, topic: Topic, outputs: Outputs) -> DataFrame:
+    """``compare_tables`` for a detector's input and outputs. Messages that it has not reached yet show as missing."""
+    sources = (topic, outputs.lake, outputs.rejects, outputs.alerts, outputs.normal)
+    return compare_tables(*(source.read(spark) for source in sources))
+
+
+def compare_tables(
+    messages: DataFrame, lake: DataFrame, rejects: DataFrame, alerts: DataFrame, normal: DataFrame
+) -> DataFrame:
     """Count the ``items`` with each ``finding``, for two promises.
 
-    ``stored``: every message is in the lake or the rejects exactly once. ``routed``: for every trip
-    id and class, the class's topic has at least as many messages as the lake has rows. A finding
-    is ``as_expected``, ``missing``, ``repeated`` or ``unknown`` (nothing accounts for it), and
-    ``is_fault`` tells whether it breaks the promise. Messages that the stream has not reached yet
-    show as missing.
+    ``stored``: every message is in the lake or the rejects exactly once. ``routed``: every lake row
+    is in the topic of its class at least once. Ids collide, so rows are matched there by all their
+    trip fields and their verdict. A finding is ``as_expected``, ``missing``, ``repeated`` or
+    ``unknown`` (nothing accounts for it), and ``is_fault`` tells whether it breaks the promise.
     """
-    lake = outputs.lake.read(spark)
-    tables = (topic.read(spark), lake, outputs.rejects.read(spark))
-    stored = _compare("stored", *(table.select(*ADDRESS) for table in tables))
+    stored = _compare("stored", *(table.select(*ADDRESS) for table in (messages, lake, rejects)))
+    # An empty payment type reads back from the lake as null.
+    fields = [F.nullif(name, F.lit("")).alias(name) if name == "payment_type" else name for name in _CONTENT]
+    content = F.unhex(F.md5(F.to_json(F.struct(*fields), {"timestampNTZFormat": ISO_FORMAT}))).alias("content")
     routed = _compare(
         "routed",
-        lake.select("trip_id", "is_anomaly"),
-        outputs.alerts.read(spark).selectExpr("string(msg_key)", "true"),
-        outputs.normal.read(spark).selectExpr("string(msg_key)", "false"),
+        lake.select(content, "is_anomaly"),
+        wire.unpack(alerts, _CONTENT).select(content, F.lit(True)),
+        wire.unpack(normal, _CONTENT).select(content, F.lit(False)),
     )
     allowed = F.expr("finding = 'as_expected' OR (promise = 'routed' AND finding = 'repeated')")
     return stored.union(routed).withColumn("is_fault", ~allowed)

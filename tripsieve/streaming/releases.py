@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.forest import scoring
-from tripsieve.forest.store import ModelStore
+from tripsieve.forest.model import Forest
+from tripsieve.forest.store import ModelStore, one_by_one
 from tripsieve.operators import features, wire
 from tripsieve.schema import ADDRESS, SCORED_TRIP
 from tripsieve.sources.batches import BatchTable
@@ -30,14 +32,28 @@ def in_force(versions: Sequence[Row], first: datetime, last: datetime) -> list[R
 def score_as_released(messages: DataFrame, store: ModelStore) -> DataFrame | None:
     """Score each valid message once, with the model in force on its arrival; None if there are no messages.
 
-    Only the models that these messages need are loaded.
+    Only the models that these messages need are loaded, a group at a time.
     """
     first, last = messages.agg(F.min("broker_time"), F.max("broker_time")).first()
     if first is None:
         return None
-    forests = store.load(in_force(store.versions(), first, last))
-    takeovers = (F.lit(forest.trained_at.isoformat()).cast("timestamp_ntz") for forest in forests[1:])
-    position = sum(((F.col("broker_time") >= time).cast("int") for time in takeovers), F.lit(0))
+    groups = store.groups(in_force(store.versions(), first, last))
+    group_no = _takeovers_passed([group[0] for group in groups])
+
+    def score_group(number: int) -> DataFrame:
+        return _score_in_turn(messages.where(group_no == number), store.load(groups[number]))
+
+    return one_by_one([partial(score_group, number) for number in range(len(groups))])
+
+
+def _takeovers_passed(releases: Sequence[Row | Forest]) -> Column:
+    """The position of the release that is in force on a message's arrival."""
+    times = (F.lit(release.trained_at.isoformat()).cast("timestamp_ntz") for release in releases[1:])
+    return F.size(F.array_remove(F.array(F.lit(False), *(F.col("broker_time") >= time for time in times)), False))
+
+
+def _score_in_turn(messages: DataFrame, forests: Sequence[Forest]) -> DataFrame:
+    position = _takeovers_passed(forests)
     scored = wire.valid_messages(messages).withColumns(
         {
             "model_id": F.lit([forest.model_id for forest in forests])[position].cast("bigint"),

@@ -1,68 +1,28 @@
-"""Feed an archive of messages to a stream part by part, in order of arrival.
+"""Read an archived topic in several batches, however small it is, to rehearse or time a stream."""
 
-A file stream takes files in no useful order, but jobs with a watermark need time to move forward.
-"""
-
-import math
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from tripsieve.functions.times import period_no
-from tripsieve.schema import ADDRESS, MESSAGE
-from tripsieve.sources import folders, scratch, splits
+from tripsieve.schema import ARRIVAL_ORDER
+from tripsieve.sources import folders, scratch
 from tripsieve.sources.topics import FolderTopic
 
-# A stateful job holds a whole part in its state before the watermark moves, so parts stay small.
-PART_BYTES_PER_CORE = 16 << 20
-
-# The files of a part are in no order among themselves, so a batch must take all of them.
-_WHOLE_PARTS = {"maxFilesPerTrigger": str(2**31 - 1)}
-
-
-class Replay:
-    """Staged parts of an archive, and the initially empty ``topic`` to which they are delivered."""
-
-    def __init__(self, spark: SparkSession, staged: str, topic: FolderTopic) -> None:
-        self._spark, self._staged, self.topic = spark, staged, topic
-        self._waiting = folders.partition_numbers(spark, staged, "part_no")
-        folders.make_folder(spark, topic.path)
-
-    def deliver_next(self) -> bool:
-        """Add the next part to the topic, all at once. False if none was left."""
-        if not self._waiting:
-            return False
-        part_no = self._waiting.pop(0)
-        system, staged = folders.resolve(self._spark, f"{self._staged}/part_no={part_no}")
-        _, delivered = folders.resolve(self._spark, f"{self.topic.path}/part-{part_no:05d}")
-        if not system.rename(staged, delivered):
-            raise OSError(f"Could not deliver {staged} to {delivered}")
-        return True
-
-    def deliver_rest(self) -> int:
-        """Add all remaining parts, and tell how many they were."""
-        return sum(iter(self.deliver_next, False))
-
 
 @contextmanager
-def in_parts(messages: DataFrame) -> Iterator[Replay]:
-    """Stage a copy of ``messages`` by their integer ``part_no``, for as long as the block runs."""
-    with scratch.brief_folder(messages.sparkSession, "replay") as folder:
-        writer = messages.select(*MESSAGE, "part_no").write.options(**folders.FINELY_SPLIT)
-        writer.parquet(f"{folder}/staged", partitionBy="part_no")
-        yield Replay(messages.sparkSession, f"{folder}/staged", FolderTopic(f"{folder}/topic", _WHOLE_PARTS))
-
-
-def by_arrival(spark: SparkSession, archive: FolderTopic, min_parts: int = 2) -> AbstractContextManager[Replay]:
-    """Stage an archive as consecutive stretches of ``broker_time`` with about equally many messages."""
-    _, size = folders.measure(spark, archive.path)
-    parts = max(math.ceil(size / (spark.sparkContext.defaultParallelism * PART_BYTES_PER_CORE)), min_parts)
-    messages = archive.read(spark).withColumn("second", period_no(F.col("broker_time"), 1).cast("double"))
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = splits.gathered_for_sketches(messages).approxQuantile("second", fractions, 0.02 / parts)
-    cutter = Bucketizer(splits=[-math.inf, *sorted(set(cuts or [0.0])), math.inf], inputCol="second", outputCol="part")
-    numbered = cutter.transform(messages).withColumn("part_no", F.col("part").cast("int"))
-    return in_parts(splits.spread(numbered, tuple(ADDRESS)))
+def in_batches(spark: SparkSession, archive: FolderTopic, batches: int) -> Iterator[FolderTopic]:
+    """The archive as a topic whose batches take that share of it at most, and never more than is usual.
+
+    A batch takes whole files. The archive is read where it lies, unless it has fewer files than
+    batches are wanted; those few are dealt into as many for as long as the block runs.
+    """
+    files, size = folders.measure(spark, archive.path)
+    if files > batches:
+        limit = min(size // batches + 1, folders.batch_bytes(spark))
+        yield FolderTopic(archive.path, {"maxBytesPerTrigger": str(limit)})
+        return
+    with scratch.brief_folder(spark, "replay") as folder:
+        parts = archive.read(spark).repartitionByRange(batches + size // folders.batch_bytes(spark), *ARRIVAL_ORDER)
+        parts.write.options(**folders.FINELY_SPLIT).parquet(folder, mode="append")
+        yield FolderTopic(folder, {"maxFilesPerTrigger": "1"})

@@ -3,16 +3,15 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, nullcontext
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_INTERVAL = "30 seconds"
+from tripsieve.sources import scratch
 
-# Jobs with a watermark allow one topic partition to be read this far behind another in arrival time.
-MAX_LAG_MINUTES = 10
+DEFAULT_INTERVAL = "30 seconds"
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -35,13 +34,9 @@ class Schedule:
         """Work off the available input, with the checkpoint inside ``folder``."""
         return cls(f"{folder}/checkpoint", None, state_partitions)
 
-    def part(self, name: str) -> "Schedule":
-        """The schedule of one of a job's several streams."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
-
 
 class Run:
-    """A started stream that hands each micro-batch to ``handler``."""
+    """A started stream that hands each micro-batch to ``handler``, and then frees the scratch space it took."""
 
     def __init__(self, stream: DataFrame, handler: BatchHandler, schedule: Schedule, mode: str = "append") -> None:
         self._handler = handler
@@ -66,31 +61,13 @@ class Run:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         try:
-            self._handler(batch, batch_id)
+            with scratch.scope(batch.sparkSession):
+                self._handler(batch, batch_id)
         except Exception as error:
             self._failure = error
             raise
 
 
-class RunGroup:
-    """The streams of one job. If one fails, the others are stopped."""
-
-    def __init__(self, *runs: Run) -> None:
-        self.runs = runs
-
-    def wait(self) -> None:
-        waiting = self.runs
-        try:
-            while waiting:
-                waiting = [run for run in waiting if not run.wait(seconds=1)]
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for run in self.runs:
-            run.stop()
-
-
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
     """Run independent Spark actions side by side, and raise the first failure once all have ended."""
 

@@ -1,5 +1,7 @@
 """Running figures of the feed: per vendor, and per 30 seconds of arrival time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tripsieve.forest.model import Forest
 from tripsieve.functions.times import period_no, period_start
 from tripsieve.operators import detection
 from tripsieve.schema import ARRIVAL_ORDER, Layout
-from tripsieve.sources.batches import BatchTable, Snapshots
+from tripsieve.sources.batches import BatchTable, ChangeLog
 from tripsieve.sources.topics import Topic
 from tripsieve.streaming.runs import Run, Schedule
 
@@ -25,15 +27,22 @@ VENDOR_TOTALS: Layout = {
 SLICE_COUNTS: Layout = {"total": "bigint", "anomalies": "bigint", "rejected": "bigint"}
 
 
-def vendor_table(path: str) -> Snapshots:
-    return Snapshots(path, VENDOR_TOTALS, key=("vendor_id",))
+def vendor_table(path: str) -> ChangeLog:
+    return ChangeLog(path, VENDOR_TOTALS, key=("vendor_id",))
 
 
-def start_vendor_totals(spark: SparkSession, topic: Topic, forest: Forest, table: Snapshots, schedule: Schedule) -> Run:
+def start_vendor_totals(
+    spark: SparkSession,
+    topic: Topic,
+    forest: Forest,
+    table: ChangeLog,
+    schedule: Schedule,
+    on_batch: Callable[[int], None] | None = None,
+) -> Run:
     """Upsert the vendors that each batch changes.
 
     The totals live in the stream's state, which is rolled back with a failed batch, so a replay
-    counts nothing twice.
+    counts nothing twice. ``on_batch`` gets the id of each written batch, before it is recorded as done.
     """
     table.require_checkpoint(spark, schedule.checkpoint)
     flagged = F.col("is_anomaly")
@@ -48,7 +57,13 @@ def start_vendor_totals(spark: SparkSession, topic: Topic, forest: Forest, table
         )
         .withColumns({"last_alert_time": F.col("alert.broker_time"), "last_alert_trip": F.col("alert.trip_id")})
     )
-    return Run(totals, table.write, schedule, mode="update")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch, batch_id)
+        if on_batch:
+            on_batch(batch_id)
+
+    return Run(totals, handle, schedule, mode="update")
 
 
 def slice_table(path: str) -> BatchTable:

@@ -1,27 +1,34 @@
-"""Live anomaly rates over hour-long windows of pickup time that start every quarter of an hour."""
+"""Live anomaly rates over hour-long windows of pickup time that start every quarter of an hour.
+
+Counts add up, so each batch writes its share of every quarter of an hour and forgets it. The job
+holds no windows open and has no watermark, and no trip is lost however late it is read.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsieve.forest.model import Forest
-from tripsieve.functions.times import from_instant, seconds_between, to_instant
-from tripsieve.operators import detection, wire
+from tripsieve.functions.times import period_no, period_start, seconds_between
+from tripsieve.operators import detection
 from tripsieve.schema import ADDRESS, SCORED_TRIP, Layout
-from tripsieve.sources.batches import BatchTable, ChangeLog
+from tripsieve.sources.batches import BatchTable
+from tripsieve.sources.scratch import cached
 from tripsieve.sources.topics import Topic
-from tripsieve.streaming.runs import MAX_LAG_MINUTES, Run, RunGroup, Schedule
+from tripsieve.streaming.runs import Run, Schedule
 
 # A trip whose pickup is further than this from its arrival is untimely.
 TOLERANCE_SECONDS = 3600
 
-RATES: Layout = {
-    "window_start": "timestamp_ntz",
+STEP_SECONDS = 900
+WINDOW_STEPS = 4
+
+SHARE: Layout = {
+    "step_no": "bigint",
     "payment_type": "string",
     "trips": "bigint",
     "anomalies": "bigint",
-    "anomaly_rate": "double",
     "worst_score": "double",
 }
 UNTIMELY: Layout = {**ADDRESS, "broker_time": "timestamp_ntz", **SCORED_TRIP}
@@ -29,55 +36,44 @@ UNTIMELY: Layout = {**ADDRESS, "broker_time": "timestamp_ntz", **SCORED_TRIP}
 
 @dataclass(frozen=True)
 class WindowTables:
-    rates: ChangeLog
+    shares: BatchTable
     untimely: BatchTable
 
     @classmethod
     def under(cls, folder: str) -> "WindowTables":
-        rates = ChangeLog(f"{folder}/rates", RATES, key=("window_start", "payment_type"))
-        return cls(rates, BatchTable(f"{folder}/untimely", UNTIMELY))
+        return cls(BatchTable(f"{folder}/shares", SHARE), BatchTable(f"{folder}/untimely", UNTIMELY))
+
+    def read(self, spark: SparkSession, since: str = "0001-01-01") -> DataFrame:
+        """The rates of the windows that end after ``since``. The files of earlier ones are skipped."""
+        first = period_no(F.lit(since).cast("timestamp_ntz"), STEP_SECONDS) - (WINDOW_STEPS - 1)
+        windows = F.sequence(F.greatest(F.col("step_no") - (WINDOW_STEPS - 1), first), "step_no")
+        return (
+            self.shares.read(spark)
+            .where(F.col("step_no") >= first)
+            .withColumn("window_no", F.explode(windows))
+            .groupBy(period_start(F.col("window_no"), STEP_SECONDS).alias("window_start"), "payment_type")
+            .agg(
+                F.expr("sum(trips) AS trips"),
+                F.expr("sum(anomalies) AS anomalies"),
+                F.expr("sum(anomalies) / sum(trips) AS anomaly_rate"),
+                F.expr("min(worst_score) AS worst_score"),
+            )
+        )
 
 
 def start_window_rates(
-    spark: SparkSession,
-    topic: Topic,
-    forest: Forest,
-    tables: WindowTables,
-    schedule: Schedule,
-    lag: int = MAX_LAG_MINUTES,
-) -> RunGroup:
-    """Upsert the windows that each batch changes, and set untimely trips aside.
-
-    The untimely trips take a stateless stream of their own, so a flood of them costs no state.
-    ``lag`` is how many minutes one topic partition may be read behind another in arrival time.
-    """
-    for_rates, for_untimely = schedule.part("rates"), schedule.part("untimely")
-    tables.rates.require_checkpoint(spark, for_rates.checkpoint)
-    tables.untimely.require_checkpoint(spark, for_untimely.checkpoint)
-
-    trips = wire.valid_messages(topic.stream(spark, for_rates.checkpoint))
-    rates = _sliding_rates(detection.score_trips(trips.where(_is_timely()), forest), lag)
-    suspects = wire.with_pickup_time(topic.stream(spark, for_untimely.checkpoint)).where(~_is_timely())
-    untimely = detection.score_messages(suspects.drop("pickup_datetime"), forest)
-    return RunGroup(
-        Run(rates, tables.rates.write, for_rates, mode="update"), Run(untimely, tables.untimely.write, for_untimely)
-    )
-
-
-def _is_timely() -> Column:
-    return F.abs(seconds_between(F.col("pickup_datetime"), F.col("broker_time"))) <= TOLERANCE_SECONDS
-
-
-def _sliding_rates(timely: DataFrame, lag: int) -> DataFrame:
-    """Aggregate timely trips, and forget the windows that the watermark has passed.
-
-    The newest pickup is at most the tolerance ahead of the feed, and the next at most the tolerance
-    behind it, so with a delay of twice the tolerance, plus the lag, no timely trip is ever late.
-    """
-    return (
-        timely.withColumn("event_time", to_instant(F.col("pickup_datetime")))
-        .withWatermark("event_time", f"{2 * TOLERANCE_SECONDS + 60 * lag} seconds")
-        .groupBy(F.window("event_time", "1 hour", "15 minutes"), "payment_type")
-        .agg(*detection.tally(), F.min("anomaly_score").alias("worst_score"))
-        .withColumns({"window_start": from_instant(F.col("window.start")), "anomaly_rate": F.expr("anomalies / trips")})
-    )
+    spark: SparkSession, topic: Topic, forest: Forest, tables: WindowTables, schedule: Schedule
+) -> Run:
+    """Add each batch's timely trips to their windows, and set the untimely ones aside."""
+    for table in (tables.shares, tables.untimely):
+        table.require_checkpoint(spark, schedule.checkpoint)
+    pickup = F.col("pickup_datetime")
+    is_timely = F.abs(seconds_between(pickup, F.col("broker_time"))) <= TOLERANCE_SECONDS
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as trips:
+            steps = trips.where(is_timely).groupBy(period_no(pickup, STEP_SECONDS).alias("step_no"), "payment_type")
+            tables.shares.write(steps.agg(*detection.tally(), F.min("anomaly_score").alias("worst_score")), batch_id)
+            tables.untimely.write(trips.where(~is_timely), batch_id)
+
+    return Run(detection.score_messages(topic.stream(spark, schedule.checkpoint), forest), handle, schedule)
