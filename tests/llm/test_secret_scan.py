@@ -33,7 +33,8 @@ def scanned(spark, texts):
 
 @pytest.mark.usefixtures("large_input_plans")
 def test_strong_spans_match_plain_regexes_on_jumbled_fragments(spark):
-    fragments = ["Token", "api_key", "paſſword", "=", ": ", '"', " ", "\n\n", "😀é", "abc", "AKIA", ACCESS, HEX, HEX[:23]]
+    fragments = ["Token", "api_key", "paſſword", "=", ": ", '"', " ", "\n\n", "😀é", "abc", "AKIA"]
+    fragments += [ACCESS, HEX, HEX[:23]]
     texts = ["".join(random.Random(seed).choices(fragments, k=40)) for seed in range(300)] + [f"{HEX} " * 20_000]
     strong = {kind.name for kind in secret_scan.STRONG_KINDS}
     for text, spans in zip(texts, scanned(spark, texts)):
