@@ -36,10 +36,13 @@ def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def unwrapped(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """The caller's columns of ``identified`` rows again, with ``columns`` added or put in their place."""
-    row = F.col("row")
-    for name, value in columns.items():
-        row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    # Columns are picked by position, since the caller's names may be anything.
+    names = rows.schema["row"].dataType.names
+    changed = {name.lower(): len(names) + at for at, name in enumerate(columns)}
+    wide = rows.select("row.*", *columns.values())
+    names = names + [name for name in columns if name.lower() not in map(str.lower, names)]
+    picks = (f"_{changed.get(name.lower(), at)}" for at, name in enumerate(names))
+    return wide.toDF(*(f"_{at}" for at in range(len(wide.columns)))).select(*picks).toDF(*names)
 
 
 def exceptions(verdicts: DataFrame) -> DataFrame:
