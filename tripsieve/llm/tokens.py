@@ -95,7 +95,8 @@ class SharedTokenizer:
         self.vocabulary_size = tokenizer.get_vocab_size()
         specials = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([_PROBE, f"a {specials} b"])
-        self._by_word = WordCache(partial(_encode_words, tokenizer))(probe).equals(_encode_whole(tokenizer, probe))
+        by_word = (WordCache(partial(encode, tokenizer))(probe) for encode in (_encode_whole, _encode_words))
+        self._by_word = all(map(_encode_whole(tokenizer, probe).equals, by_word))
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
