@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+_TOLERANCE = 1e-6
 _MAX_PIVOTS_PER_SIZE = 50
 
 
@@ -81,17 +81,21 @@ def configurations(demand: dict[int, int], capacity: int) -> list[tuple[list[int
     if not demand:
         return []
     sizes, wanted = np.array(list(demand)), np.array(list(demand.values()), float)
-    basis = np.diag(capacity // sizes)
+    basis, inverse = np.diag(capacity // sizes), np.diag(1 / (capacity // sizes))
+    uses = wanted / (capacity // sizes)
     for _ in range(_MAX_PIVOTS_PER_SIZE * len(sizes)):
-        inverse = np.linalg.inv(basis)
         prices = inverse.sum(axis=0)
         filling = _dearest_filling(sizes, prices, capacity)
         if prices @ filling <= 1 + _TOLERANCE:
             break
-        uses, change = np.maximum(inverse @ wanted, 0), inverse @ filling
+        # The inverse is updated, not solved for: threaded linear algebra crawls on a machine whose cores are busy.
+        change = (inverse * filling).sum(axis=1)
         shrinking = np.flatnonzero(change > _TOLERANCE)
-        basis[:, shrinking[np.argmin(uses[shrinking] / change[shrinking])]] = filling
-    uses = np.floor(np.linalg.solve(basis, wanted) + _TOLERANCE).astype(np.int64).tolist()
+        leaving = shrinking[np.argmin(uses[shrinking] / change[shrinking])]
+        row, amount = inverse[leaving] / change[leaving], uses[leaving] / change[leaving]
+        inverse, uses = inverse - change[:, None] * row, np.maximum(uses - change * amount, 0)
+        basis[:, leaving], inverse[leaving], uses[leaving] = filling, row, amount
+    uses = np.floor(uses + _TOLERANCE).astype(np.int64).tolist()
     fillings = (sorted(np.repeat(sizes, column).tolist(), reverse=True) for column in basis.T)
     return sorted(((filling, count) for filling, count in zip(fillings, uses) if count > 0), reverse=True)
 
