@@ -18,19 +18,18 @@ def components(work: Workspace, links: DataFrame) -> DataFrame:
     longest path, and no node's neighbours are ever gathered.
     """
     links, figures = work.measure(_ordered(links))
-    tasks = figures["rows"] // LINKS_PER_TASK + 1
+    work = work.narrowed(figures["rows"] // LINKS_PER_TASK + 1)
     while True:
         ends = links.toDF("node", "other").union(links.select("b", "a"))
         neighbours = ends.groupBy("node").agg(F.min("other").alias("parent"), F.max("other").alias("largest"))
-        parents, figures = work.measure_lookup(
-            neighbours.where("parent < node").coalesce(tasks), unsettled=F.expr("count_if(largest != parent)")
-        )
+        unsettled = F.expr("count_if(largest != parent)")
+        parents, figures = work.measure_lookup(neighbours.where("parent < node"), unsettled=unsettled)
         parents = parents.drop("largest")
         if not figures["unsettled"]:
             return parents.toDF("node", "component")
         moved = links.join(parents.toDF("a", "above_a"), "a").join(parents.toDF("b", "above_b"), "b", "left")
         moved = moved.selectExpr("IF(above_a = b, a, above_a) AS a", "coalesce(above_b, b) AS b")
-        links = work.store(_ordered(moved).coalesce(tasks))
+        links = work.store(_ordered(moved))
 
 
 def with_component(df: DataFrame, node: str, labels: DataFrame, name: str = "component") -> DataFrame:

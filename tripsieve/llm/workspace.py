@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,6 +23,7 @@ class Workspace:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.scan_tasks: int | None = None
+        self._max_pieces: int | None = None
         self._paths = (f"{folder}/{number}" for number in count())
 
     def store(self, df: DataFrame) -> DataFrame:
@@ -45,11 +47,15 @@ class Workspace:
         is_small = folders.measure(self.spark, path)[1] <= scratch.BROADCAST_BYTES
         return F.broadcast(table) if is_small else table, figures
 
+    def narrowed(self, tasks: int) -> "Workspace":
+        """The same workspace for tables that are known to need so many pieces at most."""
+        narrow = copy(self)
+        narrow._max_pieces = tasks
+        return narrow
+
     def gathered(self, df: DataFrame) -> DataFrame:
         """``df`` in as many pieces as a table of this run may have."""
-        if self.scan_tasks is None:
-            return df
-        return df.coalesce(max(self.scan_tasks, self.spark.sparkContext.defaultParallelism))
+        return df if self._max_pieces is None else df.coalesce(self._max_pieces)
 
     def _write(
         self, df: DataFrame, path: str, compression: str, aggregates: dict[str, Column]
@@ -63,6 +69,7 @@ class Workspace:
         figures = {name: observation.get.get(name) or 0 for name in aggregates}
         if self.scan_tasks is None:
             self.scan_tasks = figures["tasks"]
+            self._max_pieces = max(self.scan_tasks, self.spark.sparkContext.defaultParallelism)
         return self.spark.read.schema(df.schema).parquet(path), figures
 
 
