@@ -20,6 +20,7 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 
 # A larger bucket is salted into parts of about so many nodes.
 BUCKET_PART = 1024
+LINES_PER_TASK = 200_000
 
 _PLACE = [*IDENTITY, "line"]
 _CONTENT = ["digest", "fingerprint"]
@@ -51,16 +52,16 @@ def remove_repeated_lines(
     rows = identified(docs, id_col, text_col)
     keys = simhash.pigeonhole_keys(F.col("fingerprint"), blocks, radius)
     with workspace(docs.sparkSession) as work:
-        lines = work.store(_fingerprinted(rows)).withColumn("place", F.struct(*_PLACE))
+        lines, figures = work.measure(_fingerprinted(rows))
+        work = work.narrowed(max(figures["rows"] // LINES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism))
+        lines = lines.withColumn("place", F.struct(*_PLACE))
         nodes = lines.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), F.min("place").alias("first"))
         nodes = work.store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-        def verified(pairs: DataFrame) -> DataFrame:
-            return _verified(work, rows, nodes, pairs, max_distance, percent)
-
-        followers = _followers(work, nodes.select("node", F.explode(keys).alias("key")))
-        groups = components(work, verified(followers.selectExpr("node AS a", "leader AS b")))
-        bridges = verified(_pairs_across_groups(work, followers, nodes, groups, max_distance))
+        postings = nodes.select("node", "fingerprint", F.explode(keys).alias("key"))
+        with_leaders, followers = _pairs_with_leaders(work, postings, max_distance)
+        groups = components(work, _verified(work, rows, nodes, with_leaders, percent))
+        bridges = _verified(work, rows, nodes, _pairs_across_groups(work, followers, groups, max_distance), percent)
         bridges = with_component(with_component(bridges, "a", groups, "a"), "b", groups, "b")
         merges = components(work, bridges)
 
@@ -90,25 +91,32 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
     return simhash.fingerprints(lines, [*_PLACE, "digest"], F.array_distinct("words"))
 
 
-def _followers(work: Workspace, postings: DataFrame) -> DataFrame:
-    """Every ``node`` of every bucket but its ``leader``, with the bucket's ``key`` and ``size``."""
-    summary = F.count("*").alias("size"), F.min("node").alias("leader"), F.max("node").alias("node")
-    buckets = work.store(postings.groupBy("key").agg(*summary).where("size > 1"))
-    # Most buckets hold two nodes, and their summary names both.
-    larger = postings.join(work.lookup(buckets.where("size > 2").drop("node")), "key").where("node != leader")
-    return buckets.where("size = 2").unionByName(work.store(larger))
-
+def _pairs_with_leaders(work: Workspace, postings: DataFrame, max_distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each node with its buckets' leaders if their fingerprints are near; and the followers of buckets over two.
 
-def _pairs_across_groups(
-    work: Workspace, followers: DataFrame, nodes: DataFrame, groups: DataFrame, max_distance: int
-) -> DataFrame:
+    Most buckets hold two nodes that met by chance. Their summary is enough to tell that, so they never become a pair.
+    """
+    buckets = postings.groupBy("key").agg(
+        F.count("*").alias("size"),
+        F.min("node").alias("leader"),
+        F.max("node").alias("node"),
+        F.min_by("fingerprint", "node").alias("leading"),
+        F.bit_count(F.bit_xor("fingerprint")).alias("distance"),
+    )
+    buckets = work.store(buckets.where(f"size > 2 OR size = 2 AND distance <= {max_distance}"))
+    larger = work.lookup(buckets.where("size > 2").drop("node", "distance"))
+    followers = work.store(postings.join(larger, "key").where("node != leader"))
+    near = followers.where(f"bit_count(fingerprint ^ leading) <= {max_distance}")
+    return buckets.where("size = 2").select("node", "leader").union(near.select("node", "leader")), followers
+
+
+def _pairs_across_groups(work: Workspace, followers: DataFrame, groups: DataFrame, max_distance: int) -> DataFrame:
     """The followers of one bucket that are in different groups, and whose fingerprints are near.
 
     One of any such two is outside the bucket's largest group, so only those strays go looking.
     """
-    members = followers.where("size > 2").join(nodes.select("node", "fingerprint"), "node")
-    members = with_component(members, "node", groups).withColumn("parts", F.ceil(F.col("size") / BUCKET_PART))
-    members = work.store(members)
+    members = followers.select("key", "node", "fingerprint", F.ceil(F.col("size") / BUCKET_PART).alias("parts"))
+    members = work.store(with_component(members, "node", groups))
     largest = members.groupBy("key", "component").count().groupBy("key")
     largest = largest.agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups"))
     members = members.join(work.lookup(largest.where("groups > 1").drop("groups")), "key")
@@ -119,16 +127,12 @@ def _pairs_across_groups(
     return pairs.selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
 
 
-def _verified(
-    work: Workspace, rows: DataFrame, nodes: DataFrame, pairs: DataFrame, max_distance: int, percent: int
-) -> DataFrame:
-    """The pairs of nodes ``(a, b)`` that are linked. Only the lines of near fingerprints are read again."""
-    prints = nodes.select("node", "fingerprint")
-    near = pairs.distinct().join(prints.toDF("a", "print_a"), "a").join(prints.toDF("b", "print_b"), "b")
-    near, figures = work.measure(near.where(f"bit_count(print_a ^ print_b) <= {max_distance}").select("a", "b"))
+def _verified(work: Workspace, rows: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of some pairs of nodes that are linked, as ``(a, b)``. Only their lines are normalised again."""
+    near, figures = work.measure(pairs.toDF("a", "b").distinct())
     if not figures["rows"]:
         return near
-    wanted = nodes.join(near.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    wanted = nodes.join(work.lookup(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "node")
     wanted = wanted.select("node", "first.*").groupBy(*IDENTITY).agg(F.collect_list(F.struct("node", "line")))
     holders = rows.join(work.lookup(wanted.toDF(*IDENTITY, "wanted")), IDENTITY)
     holders = holders.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
