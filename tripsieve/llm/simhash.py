@@ -12,7 +12,11 @@ BITS = 64
 # One long holds two counters, those of the bits i and i + 32.
 _BOTH_HALVES = 1 + (1 << 32)
 
-_PIECE_LENGTH = 40
+# Updating those is costly, so the bits of a bundle of features are first added up in counters of four bits.
+_BUNDLE = 7
+_ALL_NIBBLES = 0x1111_1111_1111_1111
+
+_PIECE_LENGTH = 32
 _ANCHOR_LENGTH = 10
 
 
@@ -22,9 +26,15 @@ def fingerprints(df: DataFrame, keys: Sequence[str], features: Column) -> DataFr
     A key's features must all come from one array, or from repeats of it. They are summed up before
     the shuffle. Keys without features are left out.
     """
-    hashes = df.select(*keys, F.explode(features).alias("feature")).select(*keys, F.xxhash64("feature").alias("hash"))
-    tallies = [F.expr(f"sum((hash >>> {bit}) & {_BOTH_HALVES}) AS ones_{bit}") for bit in range(BITS // 2)]
-    counted = hashes.groupBy(*keys).agg(F.count("*").alias("features"), *tallies)
+    listed = df.select(*keys, features.alias("features"))
+    starts = F.expr(f"IF(size(features) > 0, sequence(0, size(features) - 1, {_BUNDLE}), NULL)")
+    hashes = [f"IF(at + {k} < size(features), xxhash64(features[at + {k}]), 0) AS hash_{k}" for k in range(_BUNDLE)]
+    bundles = listed.withColumn("at", F.explode(starts))
+    bundles = bundles.selectExpr(*keys, f"least(size(features) - at, {_BUNDLE}) AS features", *hashes)
+    nibbles = (" + ".join(f"((hash_{k} >>> {bit}) & {_ALL_NIBBLES})" for k in range(_BUNDLE)) for bit in range(4))
+    bundles = bundles.selectExpr(*keys, "features", *(f"{sums} AS nibbles_{bit}" for bit, sums in enumerate(nibbles)))
+    tallies = (f"sum((nibbles_{bit % 4} >>> {bit - bit % 4}) & {15 * _BOTH_HALVES}) AS ones_{bit}" for bit in range(32))
+    counted = bundles.groupBy(*keys).agg(F.sum("features").alias("features"), *map(F.expr, tallies))
     # With this added, a counter reaches 2^30 exactly if it holds a majority.
     counted = counted.withColumn("handicap", F.expr(f"({(1 << 30) - 1} - features DIV 2) * {_BOTH_HALVES}"))
     majorities = (F.expr(f"(((ones_{bit} + handicap) >> 30) & {_BOTH_HALVES}) << {bit}") for bit in range(BITS // 2))
@@ -56,19 +66,22 @@ def within_edits(left: Column, right: Column, edits: Column) -> Column:
 def _piecewise_distance(left: Column, right: Column) -> Column:
     """An upper bound: cut ``left`` evenly and ``right`` where the same characters follow, and sum over the pieces."""
 
-    def advance(state: Column, start: Column) -> Column:
-        found = F.position(F.substr(left, start + _PIECE_LENGTH, F.lit(_ANCHOR_LENGTH)), right, state.at)
-        end = F.when(start + _PIECE_LENGTH > state.left_length, state.right_length + 1)
-        end = end.when(found.between(state.at, state.at + 3 * _PIECE_LENGTH), found)
-        end = end.otherwise(F.least(state.at + _PIECE_LENGTH, state.right_length + 1))
+    def advance(state: Column, _: Column) -> Column:
+        # The state holds the rest of both strings, because finding a place in one means walking there.
+        anchor = F.substring(state.left, _PIECE_LENGTH + 1, _ANCHOR_LENGTH)
+        found = F.position(anchor, F.substring(state.right, 1, 4 * _PIECE_LENGTH))
 
-        def charged(end: Column) -> Column:
-            ours, theirs = F.substr(left, start, F.lit(_PIECE_LENGTH)), F.substr(right, state.at, end - state.at)
+        def cut_at(found: Column) -> Column:
+            length = F.when(found > 1, found - 1).otherwise(_PIECE_LENGTH)
+            ours, theirs = F.substring(state.left, 1, _PIECE_LENGTH), F.substring(state.right, 1, length)
             cost = F.when(ours == theirs, 0).otherwise(F.levenshtein(ours, theirs))
-            return state.withField("at", end).withField("cost", state.cost + cost)
+            rests = F.substr(state.left, F.lit(_PIECE_LENGTH + 1)), F.substr(state.right, length + 1)
+            return state_of(*rests, state.cost + cost)
+
+        return F.transform(F.array(found), cut_at)[0]
 
-        return F.transform(F.array(end), charged)[0]
+    def state_of(left: Column, right: Column, cost: Column) -> Column:
+        return F.struct(left.alias("left"), right.alias("right"), cost.alias("cost"))
 
-    lengths = F.length(left).alias("left_length"), F.length(right).alias("right_length")
-    starts = F.sequence(F.lit(1), F.greatest(F.length(left), F.lit(1)), F.lit(_PIECE_LENGTH))
-    return F.aggregate(starts, F.struct(F.lit(1).alias("at"), F.lit(0).alias("cost"), *lengths), advance).cost
+    steps = F.sequence(F.lit(0), F.length(left), F.lit(_PIECE_LENGTH))
+    return F.aggregate(steps, state_of(left, right, F.lit(0)), advance, lambda end: end.cost + F.length(end.right))
