@@ -17,6 +17,9 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # The tests write thousands of tiny files, and Hadoop starts a process for each one and for its checksum.
+        .config("spark.driver.extraJavaOptions", "-Djdk.lang.Process.launchMechanism=VFORK -XX:+UseParallelGC")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         # A zone with daylight saving, to show that no result depends on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
