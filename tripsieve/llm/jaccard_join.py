@@ -23,6 +23,9 @@ from tripsieve.llm.words import Words, mix, segment_sums, sliced
 from tripsieve.llm.workspace import Workspace, workspace
 from tripsieve.sources import scratch
 
+# Shingles that fewer items hold count as equally rare. Their order decides only how many sets meet in vain.
+FREQUENT = 16
+
 
 def similar_documents(
     docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text"
@@ -99,10 +102,10 @@ def _ranked_sets(work: Workspace, shared: DataFrame, items: DataFrame, percent:
     """The items that share enough shingles to have a partner, with their sets as ``set_index`` takes them."""
     tallies = shared.groupBy("item").count().join(items, "item")
     shared = shared.join(work.lookup(tallies.where(f"100 * count >= {percent} * n_shingles").select("item")), "item")
-    frequencies = work.lookup(shared.groupBy("key").count().where("count > 1"))
+    frequent = work.lookup(shared.groupBy("key").count().where(F.col("count") >= FREQUENT))
     # The leading bits of a token say how frequent it is, so that ascending order puts the rarest first.
-    token = F.shiftleft(F.floor(F.log2("count")), 57) + F.shiftrightunsigned("key", 7)
-    sets = shared.join(frequencies, "key").groupBy("item").agg(F.sort_array(F.collect_set(token)).alias("tokens"))
+    token = F.shiftleft(F.coalesce(F.floor(F.log2("count")), F.lit(1)), 57) + F.shiftrightunsigned("key", 7)
+    sets = shared.join(frequent, "key", "left").groupBy("item").agg(F.sort_array(F.collect_set(token)).alias("tokens"))
     private = F.array_repeat(F.lit(PRIVATE).cast("long"), F.expr("int(n_shingles - size(tokens))"))
     sets = sets.join(items, "item").where(f"100L * size(tokens) >= {percent} * n_shingles")
     return work.store(sets.withColumn("values", F.concat(private, "tokens")).drop("tokens"))
