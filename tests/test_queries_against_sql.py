@@ -31,6 +31,8 @@ def resplit_dir(spark, hostile_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in (*STATED, "stream_batch_latency")])
 def test_other_queries_do_not_depend_on_how_the_input_is_split(spark, hostile_dir, resplit_dir, name):
-    first, second = (records(QUERIES[name](spark, path).drop("processed_at")) for path in (hostile_dir, resplit_dir))
+    # An export names its files anew each time, and may deal the trips out to them in any way.
+    varying = ("file_name", "item_no") if name == "export_import_trips" else ("processed_at",)
+    first, second = (records(QUERIES[name](spark, path).drop(*varying)) for path in (hostile_dir, resplit_dir))
     assert first
     assert_same_rows(first, second)
