@@ -16,7 +16,8 @@ _BOTH_HALVES = 1 + (1 << 32)
 _BUNDLE = 7
 _ALL_NIBBLES = 0x1111_1111_1111_1111
 
-_PIECE_LENGTH = 32
+# Larger pieces cost more and give a tighter bound on an edit distance.
+_SMALL_PIECE, _LARGE_PIECE = 32, 256
 _ANCHOR_LENGTH = 10
 
 
@@ -59,29 +60,38 @@ def within_edits(left: Column, right: Column, edits: Column) -> Column:
     The full computation is quadratic, so it is left for the pairs that cheaper bounds do not settle.
     """
     may_be = F.abs(F.length(left) - F.length(right)) <= edits
-    is_in_full = F.call_function("levenshtein", left, right, edits) >= 0
-    return may_be & ((_piecewise_distance(left, right) <= edits) | is_in_full)
+    by_small, by_large = (_piecewise_distance(left, right, piece) <= edits for piece in (_SMALL_PIECE, _LARGE_PIECE))
+    in_full = F.call_function("levenshtein", left, right, edits) >= 0
+    return may_be & (by_small | (F.length(left) > 8 * _LARGE_PIECE) & by_large | in_full)
 
 
-def _piecewise_distance(left: Column, right: Column) -> Column:
-    """An upper bound: cut ``left`` evenly and ``right`` where the same characters follow, and sum over the pieces."""
+def _piecewise_distance(left: Column, right: Column, piece: int) -> Column:
+    """An upper bound: the sum over even pieces of the shorter string, and the pieces of the longer that end alike.
+
+    Those may be longer by the ``surplus`` that is left, so the cuts find their way past an inserted passage.
+    """
 
     def advance(state: Column, _: Column) -> Column:
         # The state holds the rest of both strings, because finding a place in one means walking there.
-        anchor = F.substring(state.left, _PIECE_LENGTH + 1, _ANCHOR_LENGTH)
-        found = F.position(anchor, F.substring(state.right, 1, 4 * _PIECE_LENGTH))
+        anchor, in_step = (F.substring(rest, piece + 1, _ANCHOR_LENGTH) for rest in (state.short, state.long))
+        within_reach = F.substring(state.long, 1, 4 * piece + F.greatest(state.surplus, F.lit(0)))
+        # In repetitive text the first match is not the right one, so the expected place goes first.
+        found = F.when(anchor == in_step, piece + 1).otherwise(F.position(anchor, within_reach))
 
         def cut_at(found: Column) -> Column:
-            length = F.when(found > 1, found - 1).otherwise(_PIECE_LENGTH)
-            ours, theirs = F.substring(state.left, 1, _PIECE_LENGTH), F.substring(state.right, 1, length)
+            length = F.when(found > 1, found - 1).otherwise(piece)
+            ours, theirs = F.substring(state.short, 1, piece), F.substring(state.long, 1, length)
             cost = F.when(ours == theirs, 0).otherwise(F.levenshtein(ours, theirs))
-            rests = F.substr(state.left, F.lit(_PIECE_LENGTH + 1)), F.substr(state.right, length + 1)
-            return state_of(*rests, state.cost + cost)
+            rests = F.substr(state.short, F.lit(piece + 1)), F.substr(state.long, length + 1)
+            return state_of(*rests, state.surplus + piece - length, state.cost + cost)
 
         return F.transform(F.array(found), cut_at)[0]
 
-    def state_of(left: Column, right: Column, cost: Column) -> Column:
-        return F.struct(left.alias("left"), right.alias("right"), cost.alias("cost"))
+    def state_of(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, ("short", "long", "surplus", "cost"))))
 
-    steps = F.sequence(F.lit(0), F.length(left), F.lit(_PIECE_LENGTH))
-    return F.aggregate(steps, state_of(left, right, F.lit(0)), advance, lambda end: end.cost + F.length(end.right))
+    surplus = F.length(right) - F.length(left)
+    start = F.when(surplus >= 0, state_of(left, right, surplus, F.lit(0)))
+    start = start.otherwise(state_of(right, left, -surplus, F.lit(0)))
+    steps = F.sequence(F.lit(0), F.least(F.length(left), F.length(right)), F.lit(piece))
+    return F.aggregate(steps, start, advance, lambda end: end.cost + F.length(end.long))
