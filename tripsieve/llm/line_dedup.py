@@ -20,7 +20,7 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 
 # A larger bucket is salted into parts of about so many nodes.
 BUCKET_PART = 1024
-LINES_PER_TASK = 200_000
+LINES_PER_TASK = 50_000
 
 _PLACE = [*IDENTITY, "line"]
 _CONTENT = ["digest", "fingerprint"]
