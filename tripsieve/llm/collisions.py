@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsieve.llm.words import binaries, mix
+from tripsieve.llm.words import binaries, give_back_memory, mix
 
 Postings = dict[str, np.ndarray]
 
@@ -45,11 +45,15 @@ def shared_postings(
             by_key, anywhere = postings["key"].view(np.uint64), postings["item"].view(np.uint64) + task
             yield _packed(postings, is_smallest, by_key, shards, 0)
             yield _packed(postings, is_settled, anywhere, shards, -shards)
+        give_back_memory()
 
     def sieve(shard: pa.Table) -> pa.Table:
         postings = {name: np.frombuffer(b"".join(shard[name].to_numpy()), np.int64) for name in names}
         table = pa.table(postings)
-        return table if shard["shard"][0].as_py() < 0 else table.filter(_compare(postings, skip_smallest)[1])
+        if shard["shard"][0].as_py() >= 0:
+            table = table.filter(_compare(postings, skip_smallest)[1])
+        give_back_memory()
+        return table
 
     # A posting's way depends on its neighbours, so a repeated task must see its rows in the same order.
     ordered = rows.sortWithinPartitions(F.xxhash64(*rows.columns))

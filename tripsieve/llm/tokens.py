@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tripsieve.llm.words import between, binaries, is_space, offsets, utf8
+from tripsieve.llm.words import between, binaries, give_back_memory, is_space, offsets, utf8
 
 # Turns texts into lists of ids.
 Encoder = Callable[[pa.Array], pa.ListArray]
@@ -108,6 +108,7 @@ class SharedTokenizer:
             by_word, whole = WordCache(partial(_encode_words, tokenizer)), partial(_encode_whole, tokenizer)
             shared["encoder"] = by_word if self._by_word else whole
         ids = shared["encoder"](texts)
+        give_back_memory()
         bounds = ids.offsets.to_numpy().astype(np.int64)
         return np.insert(ids.values.to_numpy(), bounds[1:], end_id), bounds + np.arange(len(bounds))
 

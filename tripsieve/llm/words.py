@@ -1,5 +1,7 @@
 """Words and shingles of a batch of texts as 64-bit hashes, computed on Arrow's bytes inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import pairwise
@@ -42,11 +44,19 @@ def segment_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64)
     return sums
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and would hold its peak for good."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts with about ``limit`` bytes, which bounds the arrays that are derived from them."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // limit, prepend=-1)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    give_back_memory()
 
 
 def sliced(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
