@@ -26,8 +26,8 @@ def strong_spans(text):
     return sorted(spans, key=lambda span: span[1])
 
 
-def scanned(spark, texts):
-    found = keyed(secret_scan.find_secrets(documents(spark, enumerate(texts))), "doc_id")
+def scanned(spark, texts, kinds=secret_scan.KINDS):
+    found = keyed(secret_scan.find_secrets(documents(spark, enumerate(texts)), kinds), "doc_id")
     return [found[at]["spans"] for at in range(len(texts))]
 
 
@@ -59,6 +59,15 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         assert [(span["kind"], text[span["value_start"] : span["end"]]) for span in spans] == expected, text
 
 
+def test_searching_only_the_lines_with_a_cue_loses_no_span(spark):
+    fragments = ["token", "pin", "user", "host", "db://", "a:b@", "=", " : ", "'", " ", "\n", "\r\n", "\n\n"]
+    fragments += ["😀", "abc", ACCESS, HEX, RANDOM]
+    texts = ["".join(random.Random(seed).choices(fragments, k=40)) for seed in range(500)]
+    found = scanned(spark, texts)
+    assert found == scanned(spark, texts, [kind._replace(cue="") for kind in secret_scan.KINDS])
+    assert {span["kind"] for spans in found for span in spans} == {kind.name for kind in secret_scan.KINDS}
+
+
 def test_redaction_masks_values_once_and_leaves_all_else(spark):
     secret = [(1, f'😀 token = "{HEX}" é\n'), (2, f"{ACCESS} and {HEX}"), (2, f"{ACCESS} and {HEX}"), (None, HEX)]
     masked = [(1, '😀 token = "***" é\n'), (2, "*** and ***"), (2, "*** and ***"), (None, "***")]

@@ -23,6 +23,7 @@ class Kind(NamedTuple):
 
     Its leftmost non-overlapping matches count if the value, the regex group that ends the match,
     has ``min_length`` characters or more, and ``max_length`` at most. Matches hold no line break.
+    Only lines that match the ``cue`` are searched, so every match must contain this cheaper pattern.
     """
 
     name: str
@@ -32,39 +33,44 @@ class Kind(NamedTuple):
     group: int = 0
     min_length: int = 1
     max_length: int = 2**31 - 1
+    cue: str = ""
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
 _BASE64 = "[A-Za-z0-9+/]"
+_SEPARATOR, _LONG_RUN = "[:=]", f"{_BASE64}{{20}}"
 
 STRONG_KINDS = (
-    Kind("assign", _SECRET_ASSIGNMENT, is_secret=True, group=2, min_length=6),
-    Kind("access", "AKIA[A-Z0-9]{16,}", is_secret=False),
-    Kind("hex", "[0-9a-f]{24,}", is_secret=True),
+    Kind("assign", _SECRET_ASSIGNMENT, is_secret=True, group=2, min_length=6, cue=_SEPARATOR),
+    Kind("access", "AKIA[A-Z0-9]{16,}", is_secret=False, cue=_LONG_RUN),
+    Kind("hex", "[0-9a-f]{24,}", is_secret=True, cue=_LONG_RUN),
 )
 WEAK_KINDS = (
-    Kind("short_assign", _SECRET_ASSIGNMENT, is_secret=True, is_weak=True, group=2, max_length=5),
+    Kind("short_assign", _SECRET_ASSIGNMENT, is_secret=True, is_weak=True, group=2, max_length=5, cue=_SEPARATOR),
     Kind(
         "loose_assign",
         rf"""(?i)(?<![a-z])(pwd|pass|pin|auth|(?<!api_)key){_ASSIGNED}([^\s"',;\[]{{4,}})""",
         is_secret=True,
         is_weak=True,
         group=2,
+        cue=_SEPARATOR,
     ),
     Kind(
         "random",
         rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*[a-z])(?={_BASE64}*[A-Z])(?={_BASE64}*[0-9]){_BASE64}+=*",
         is_secret=True,
         is_weak=True,
+        cue=_LONG_RUN,
     ),
-    Kind("url_password", r"://[^\s:/@]*+:([^\s/@\[]++)(?=@)", is_secret=True, is_weak=True, group=1),
+    Kind("url_password", r"://[^\s:/@]*+:([^\s/@\[]++)(?=@)", is_secret=True, is_weak=True, group=1, cue=_SEPARATOR),
     Kind(
         "identifier",
         rf"(?i)(?<![a-z])(user_?name|user|login|(?:client|account|app|key)_?id){_ASSIGNED}([A-Za-z0-9@_.+-]+)",
         is_secret=False,
         is_weak=True,
         group=2,
+        cue=_SEPARATOR,
     ),
     Kind(
         "endpoint",
@@ -73,6 +79,7 @@ WEAK_KINDS = (
         is_secret=False,
         is_weak=True,
         group=2,
+        cue=_SEPARATOR,
     ),
 )
 KINDS = STRONG_KINDS + WEAK_KINDS
@@ -149,16 +156,25 @@ def _findings(work: Workspace, rows: DataFrame, kinds: Sequence[Kind], reach: in
 
 
 def _parts(rows: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """Every candidate with its place. Places are running sums of the lengths of the matches and their gaps."""
+    """Every candidate with its place. Places are running sums of the lengths of the matches and their gaps.
+
+    A text is read once per cue. A kind's own pattern reads all of it only to measure the gaps, if it has a match.
+    """
 
     def of_kind(field: str) -> Column:
         return F.lit([getattr(kind, field) for kind in kinds])[F.col("kind")]
 
-    values = [F.regexp_extract_all("text", F.lit(kind.pattern), kind.group) for kind in kinds]
-    hits = rows.select(*IDENTITY, "text", F.posexplode(F.array(*values)).alias("kind", "values"))
+    def lines_with(cue: str) -> Column:
+        return F.array_join(F.filter(F.split("text", "\n"), lambda line: line.rlike(cue)), "\n")
+
+    cues = sorted({kind.cue for kind in kinds})
+    by_cue = F.map_from_arrays(F.lit(cues), F.array(*map(lines_with, cues)))
+    values = [F.regexp_extract_all(F.col("by_cue")[kind.cue], F.lit(kind.pattern), kind.group) for kind in kinds]
+    hits = rows.select(*IDENTITY, "text", by_cue.alias("by_cue"))
+    hits = hits.select("*", F.posexplode(F.array(*values)).alias("kind", "values"))
     pieces = F.arrays_zip(
         F.slice(F.split("text", of_kind("pattern")), 1, F.size("values")).alias("gap"),
-        F.regexp_extract_all("text", of_kind("pattern"), 0).alias("match"),
+        F.regexp_extract_all(F.col("by_cue")[of_kind("cue")], of_kind("pattern"), 0).alias("match"),
         F.col("values").alias("value"),
     )
     matches = hits.where(F.size("values") > 0).select(*IDENTITY, "kind", F.posexplode(pieces).alias("number", "piece"))
