@@ -3,10 +3,12 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows, prose
@@ -61,6 +63,15 @@ def test_the_hash_is_perfect_and_minimal(size):
     assert sorted(perfect_hash.slots(prints, pilots, size)) == list(range(size))
 
 
+def test_a_store_opens_by_hadoops_name_for_its_bucket(tmp_path, monkeypatch):
+    manifest = tmp_path / "manifest.json"
+    manifest.write_text(json.dumps({"id_type": "<u2", "shard_tokens": [3], "index_keys": [1]}))
+    # The bucket is made up for the test, and a local file stands in for its object.
+    objects = {"s3://example/tokens/manifest.json": (LocalFileSystem(), str(manifest))}
+    monkeypatch.setattr(token_store, "FileSystem", SimpleNamespace(from_uri=objects.__getitem__))
+    assert token_store.TokenStore.open("s3a://example/tokens").shard_tokens == [3]
+
+
 def test_odd_rows_come_back_by_scan_and_by_key(spark, tmp_path, vocabulary, payload):
     plain = [(7 * at, prose(at, at % 9)) for at in range(60)] + [(2**63 - 1, "last"), (-(2**63), "first")]
     folder = tmp_path / "a store"

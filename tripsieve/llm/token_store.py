@@ -11,6 +11,7 @@ Finding a document takes one pilot, one record and one read of its ids, however
 """
 
 import json
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -239,14 +240,19 @@ def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip_byt
     return np.frombuffer(data, dtype)
 
 
+def _resolve(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop's connector for S3 has a scheme of its own, which PyArrow does not know.
+    return FileSystem.from_uri(re.sub("^s3a://", "s3://", uri))
+
+
 def _opened(folder: str, name: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(f"{folder}/{name}")
+    system, path = _resolve(f"{folder}/{name}")
     return system.open_input_file(path)
 
 
 @contextmanager
 def _created(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    system, path = FileSystem.from_uri(folder)
+    system, path = _resolve(folder)
     draft = f"{path}/.{name}.{uuid.uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as file:
         yield file
