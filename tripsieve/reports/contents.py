@@ -1,5 +1,7 @@
 """What the lake holds: totals by day and batch, alert lines, shared ids and a sample to check by hand."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,7 @@ def batch_summary(lake: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def alert_line() -> Column:
     """A scored trip as one readable line."""
     return F.format_string(

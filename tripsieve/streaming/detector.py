@@ -134,14 +134,12 @@ def write_batch(assessed: DataFrame, batch_id: int, outputs: Outputs) -> BatchRe
         metrics = spark.range(1, numPartitions=1).select(
             *(F.lit(getattr(report, name)).cast(kind).alias(name) for name, kind in METRICS.items())
         )
-        alerts = wire.encode(detection.anomalies(scored), SCORED_TRIP)
-        normal = wire.encode(detection.normals(scored), SCORED_TRIP)
-        lines = detection.anomalies(scored).withColumn("alert_line", alert_line())
+        flagged, normal = detection.anomalies(scored), detection.normals(scored)
         writes = [
             (report.total, lambda: outputs.lake.write(scored, batch_id)),
-            (report.anomalies, lambda: outputs.alerts.publish(alerts)),
-            (report.anomalies, lambda: outputs.alert_lines.write(lines, batch_id)),
-            (report.total - report.anomalies, lambda: outputs.normal.publish(normal)),
+            (report.anomalies, lambda: outputs.alerts.publish(wire.encode(flagged, SCORED_TRIP))),
+            (report.anomalies, lambda: outputs.alert_lines.write(_with_alert_line(flagged), batch_id)),
+            (report.total - report.anomalies, lambda: outputs.normal.publish(wire.encode(normal, SCORED_TRIP))),
             (report.rejected, lambda: outputs.rejects.write(refused, batch_id)),
             (1, lambda: outputs.metrics.write(metrics, batch_id)),
         ]
@@ -153,3 +151,7 @@ def start_quarantine(spark: SparkSession, topic: Topic, rejects: BatchTable, sch
     """Collect only the invalid messages, with their raw key and value. This needs no model."""
     rejects.require_checkpoint(spark, schedule.checkpoint)
     return Run(wire.refused(wire.check(topic.stream(spark, schedule.checkpoint))), rejects.write, schedule)
+
+
+def _with_alert_line(flagged: DataFrame) -> DataFrame:
+    return flagged.withColumn("alert_line", alert_line())
