@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripsieve.forest import training
-from tripsieve.forest.model import DEFAULTS, ForestSettings
+from tripsieve.forest.model import DEFAULTS, Forest, ForestSettings
 from tripsieve.forest.store import ModelStore
 from tripsieve.operators import sampling, validation
 from tripsieve.sources import exports
 from tripsieve.sources.scratch import counted
+from tripsieve.streaming.runs import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,16 @@ def train(trips: DataFrame, settings: TrainingSettings) -> DataFrame:
     """
     valid, seed = validation.valid_trips(trips), settings.forest.seed
     drawn, size = counted(sampling.draw_rows(valid, settings.n_normal + settings.n_anomalous, seed))
-    if settings.sample_path:
-        exports.write_array_files(sampling.demonstration_trips(drawn, seed=seed), settings.sample_path)
     matrix = sampling.labelled_matrix(drawn, size, settings.n_normal, settings.n_anomalous, seed)
-    forest = training.fit(matrix.drop("label"), "row_id", settings.forest, population=size)
+
+    def write_sample() -> None:
+        if settings.sample_path:
+            exports.write_array_files(sampling.demonstration_trips(drawn, seed=seed), settings.sample_path)
+
+    def fit() -> Forest:
+        return training.fit(matrix.drop("label"), "row_id", settings.forest, population=size)
+
+    _, forest = concurrently(trips.sparkSession, [write_sample, fit])
     store = ModelStore(trips.sparkSession, settings.model_path)
     if settings.keep_earlier:
         store.release(forest)

@@ -68,18 +68,17 @@ class Run:
             raise
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, and raise the first failure once all have ended."""
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Run independent Spark actions side by side, and when all have ended give their results or first failure."""
 
-    def in_session(action: Callable[[], object]) -> None:
+    def in_session(action: Callable[[], object]) -> object:
         # A new thread has no active session, without which Spark overlooks the session's data sources.
         spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
-        action()
+        return action()
 
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), action) for action in actions]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
 
 
 @contextmanager
