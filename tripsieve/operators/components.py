@@ -18,11 +18,17 @@ def connected_components(edges: DataFrame, layers: int) -> DataFrame:
 
     Slabs of consecutive layers are solved side by side. Nodes that two slabs share link their
     components, which gives a graph of the same kind with one layer per slab. The number of steps
-    is thus the logarithm of the number of layers, however long the chains are.
+    is thus the logarithm of the number of layers, however long the chains are. The first step has
+    most of the work, so its slabs are thin enough to give every core one.
     """
-    slabs = -(-layers // SLAB_LAYERS)
+    per_core = layers // edges.sparkSession.sparkContext.defaultParallelism
+    return _by_slabs(edges, layers, max(1, min(per_core, SLAB_LAYERS)))
+
+
+def _by_slabs(edges: DataFrame, layers: int, slab_layers: int) -> DataFrame:
+    slabs = -(-layers // slab_layers)
     local = (
-        edges.select("low", "high", F.floor(F.col("layer") / SLAB_LAYERS).alias("slab"))
+        edges.select("low", "high", F.floor(F.col("layer") / slab_layers).alias("slab"))
         .groupBy("slab")
         .applyInArrow(_solve_slab, "node bigint, root bigint, slab bigint")
     )
@@ -32,7 +38,7 @@ def connected_components(edges: DataFrame, layers: int) -> DataFrame:
         local.groupBy("node").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("slab").alias("layer"))
     )
     links = nodes.where("low < high").drop("node").distinct()
-    merged = connected_components(links, slabs).withColumnRenamed("node", "low")
+    merged = _by_slabs(links, slabs, SLAB_LAYERS).withColumnRenamed("node", "low")
     return nodes.join(merged, "low", "left").select("node", F.coalesce("root", "low").alias("root"))
 
 
