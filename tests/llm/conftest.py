@@ -13,6 +13,7 @@ def large_input_plans(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_VALUES", 2048)
     monkeypatch.setattr(tiles, "TILE_ITEMS", 8)
     monkeypatch.setattr(line_dedup, "BUCKET_PART", 8)
+    monkeypatch.setattr(line_dedup, "PASS_POSTINGS", 25_000)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "23"}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -1,11 +1,10 @@
 import random
 from collections import Counter
-from itertools import pairwise
+from functools import cache
 
 import numpy as np
 import pytest
 import regex
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import cluster, documents, edited, has_other_columns, odd_rows, prose
@@ -23,17 +22,27 @@ def edit_distance(left, right):
     return int(row[-1])
 
 
-def fingerprint(words):
-    hashes = [xxhash.xxh64_intdigest(word.encode(), seed=42) for word in set(words)]
-    return sum((2 * sum(each >> bit & 1 for each in hashes) > len(hashes)) << bit for bit in range(64))
+@cache
+def trigrams(line):
+    counts = Counter(line[at : at + 3] for at in range(len(line) - 2))
+    return frozenset(f"{gram}{repeat}" for gram, count in counts.items() for repeat in range(count))
 
 
 def are_linked(ours, theirs):
-    difference = ours[0] ^ theirs[0]
-    if difference.bit_count() > 8:
+    """Edit similarity alone. An edit changes the length by one and spoils three trigrams at most."""
+    longer = max(len(ours), len(theirs))
+    edits = 15 * longer // 100
+    if abs(len(ours) - len(theirs)) > edits or len(trigrams(ours) & trigrams(theirs)) < longer - 2 - 3 * edits:
         return False
-    blocks = sum(difference >> start & (1 << end - start) - 1 > 0 for start, end in pairwise((0, 12, 25, 38, 51, 64)))
-    return blocks <= 3 and 100 * edit_distance(ours[1], theirs[1]) <= 15 * max(len(ours[1]), len(theirs[1]))
+    return ours == theirs or edit_distance(ours, theirs) <= edits
+
+
+def mistyped(line, seed, edits):
+    """The line with so many characters replaced, dropped or added; the typos are made up for the tests."""
+    draw, signs = random.Random(seed), list(line)
+    for at in draw.sample(range(len(signs)), edits):
+        signs[at] = draw.choice(["z", "", signs[at] + "z"])
+    return "".join(signs)
 
 
 def plainly_removed(rows):
@@ -42,7 +51,7 @@ def plainly_removed(rows):
         for number, line in enumerate(text.split("\n")):
             if words := regex.findall(line_dedup.WORD, line.lower()):
                 places.append((key, number))
-                lines.append((fingerprint(words), " ".join(words)))
+                lines.append(" ".join(words))
     for at, group in enumerate(cluster(lines, are_linked)[0]):
         if at != min(group):
             removed[places[at][0]].append(places[at][1])
@@ -67,6 +76,24 @@ def test_the_first_of_equal_or_similar_lines_stays(spark):
     assert result[2]["removed_lines"] == [0, 2, 5]
 
 
+def test_lines_of_any_length_go_by_their_edit_similarity_alone(spark):
+    lines = [prose(seed, words) for seed, words in enumerate([1, 2, 3, 5, 7, 10, 20, 22, 40, 120] * 4)]
+    reworded = [edited(line, at, (line.count(" ") + 1) // 7) for at, line in enumerate(lines)]
+    shortened = [line[len(line) * 15 // 100 :] for line in lines]
+    with_typos = [mistyped(line, at, max(len(line) // 10, 1)) for at, line in enumerate(lines)]
+    rows = list(enumerate(map("\n".join, [lines, reworded, shortened, with_typos])))
+    assert removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))) == plainly_removed(rows)
+
+
+@pytest.mark.parametrize("percent", [75, 85])
+def test_scattered_typos_are_found_right_at_the_threshold(spark, percent):
+    lines = [prose(seed, 2 + seed % 80) for seed in range(800)]
+    with_typos = [mistyped(line, at, len(line) * (100 - percent) // 100) for at, line in enumerate(lines)]
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(with_typos))])
+    removed = removed_lines(line_dedup.remove_repeated_lines(docs, percent))
+    assert removed[1] == [] and len(removed[2]) >= 0.98 * len(lines)
+
+
 @pytest.mark.usefixtures("large_input_plans")
 def test_crowded_buckets_with_unlike_leaders_match_all_pairs(spark):
     words = prose(2, 70).split()

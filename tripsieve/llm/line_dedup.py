@@ -1,17 +1,20 @@
 """Remove lines that occur earlier in the corpus, exactly or nearly, with DataFrame functions alone.
 
-Equal lines are one node. Nodes whose SimHashes share a pigeonhole key form a bucket. Comparing all
-pairs of a bucket is not needed for connected groups: first each node meets its buckets' leaders,
-which joins a crowd of near copies in linear time; then only those pairs meet that this left in
-different groups.
+Equal lines are one node. Nodes that share a pigeonhole key of their SimHashes, or a band of their
+character n-grams, form a bucket. Comparing all pairs of a bucket is not needed for connected groups:
+first each node meets its buckets' leaders, which joins a crowd of near copies in linear time; then
+only those pairs meet that this left in different groups.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripsieve.llm import simhash
 from tripsieve.llm.components import components, with_component
 from tripsieve.llm.documents import IDENTITY, identified, unwrapped
+from tripsieve.llm.gram_bands import SET_BANDS, GramBands
 from tripsieve.llm.workspace import Workspace, workspace
 from tripsieve.operators.joins import Lookup
 from tripsieve.sources import scratch
@@ -21,7 +24,11 @@ WORD = r"[\p{L}\p{N}\p{M}]+"
 # A larger bucket is salted into parts of about so many nodes.
 BUCKET_PART = 1024
 LINES_PER_TASK = 50_000
+# Sets of bands share a pass as long as it shuffles no more postings than this.
+PASS_POSTINGS = 20_000_000
 
+# So many bands join most of a crowd. What they leave is found among the pairs across groups.
+_LEADER_BANDS = 8
 _PLACE = [*IDENTITY, "line"]
 _CONTENT = ["digest", "fingerprint"]
 
@@ -34,14 +41,15 @@ def remove_repeated_lines(
     max_distance: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
+    recall: float = 0.99,
 ) -> DataFrame:
     """Keep the first line of each connected group of similar lines, by id and then line number.
 
     A line is normalised to its lower-case words of letters and digits, joined by single spaces. Two
-    lines are candidates if the SimHashes of their distinct words differ in at most ``radius`` of the
-    ``blocks`` and in at most ``max_distance`` bits; that includes all within ``radius`` bits. They
-    are linked if their edit similarity, 1 - distance / longer length, is ``percent`` or more.
-    SimHash is coarse for short lines, so these are mostly found only when equal.
+    lines are linked if their edit similarity, 1 - distance / longer length, is ``percent`` or more.
+    Candidates for that test come from bands of character n-grams, whose width and number follow from
+    ``percent`` and ``recall`` (see ``GramBands``). Lines are candidates too if the SimHashes of their
+    distinct words differ in at most ``radius`` of the ``blocks`` and in at most ``max_distance`` bits.
 
     Returns every row with the other lines taken out of its text, and their numbers from 0 in
     ``removed_lines``; a column of that name is replaced, and the others stay. Lines without words
@@ -51,17 +59,23 @@ def remove_repeated_lines(
     """
     rows = identified(docs, id_col, text_col)
     keys = simhash.pigeonhole_keys(F.col("fingerprint"), blocks, radius)
+    bands = GramBands(percent, recall)
     with workspace(docs.sparkSession) as work:
         lines, figures = work.measure(_fingerprinted(rows))
         work = work.narrowed(max(figures["rows"] // LINES_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism))
         lines = lines.withColumn("place", F.struct(*_PLACE))
         nodes = lines.groupBy(*_CONTENT).agg(F.count("*").alias("copies"), F.min("place").alias("first"))
         nodes = work.store(nodes.withColumn("node", F.monotonically_increasing_id()))
+        texts = work.store(_normalised(rows, nodes))
+        sketches = work.store(bands.sketches(texts))
 
         postings = nodes.select("node", "fingerprint", F.explode(keys).alias("key"))
         with_leaders, followers = _pairs_with_leaders(work, postings, max_distance)
-        groups = components(work, _verified(work, rows, nodes, with_leaders, percent))
-        bridges = _verified(work, rows, nodes, _pairs_across_groups(work, followers, groups, max_distance), percent)
+        with_leaders = with_leaders.union(_alike(bands, sketches, _band_leaders(work, bands, texts)))
+        groups = components(work, _verified(work, texts, with_leaders, percent))
+        across = _pairs_across_groups(work, followers, groups, max_distance)
+        across = across.union(_band_pairs_across_groups(work, bands, texts, sketches, groups, figures["rows"]))
+        bridges = _verified(work, texts, across, percent)
         bridges = with_component(with_component(bridges, "a", groups, "a"), "b", groups, "b")
         merges = components(work, bridges)
 
@@ -85,9 +99,18 @@ def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(WORD), 0)
 
 
+def _lines(rows: DataFrame) -> DataFrame:
+    return rows.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
+
+
+def _normalised(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``text``."""
+    firsts = _lines(rows).join(nodes.select("node", "first.*"), _PLACE).dropDuplicates(_PLACE)
+    return firsts.select("node", F.array_join(_words(F.col("text")), " ").alias("text"))
+
+
 def _fingerprinted(rows: DataFrame) -> DataFrame:
-    lines = rows.select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = lines.withColumn("words", _words(F.col("text"))).withColumn("digest", F.xxhash64("words"))
+    lines = _lines(rows).withColumn("words", _words(F.col("text"))).withColumn("digest", F.xxhash64("words"))
     return simhash.fingerprints(lines, [*_PLACE, "digest"], F.array_distinct("words"))
 
 
@@ -127,17 +150,59 @@ def _pairs_across_groups(work: Workspace, followers: DataFrame, groups: DataFram
     return pairs.selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b")
 
 
-def _verified(work: Workspace, rows: DataFrame, nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Those of some pairs of nodes that are linked, as ``(a, b)``. Only their lines are normalised again."""
+def _band_leaders(work: Workspace, bands: GramBands, texts: DataFrame) -> DataFrame:
+    """Each node with the leaders of its buckets in the first few bands."""
+    postings = bands.postings(work.store(bands.signed(texts, bands.salts[:1], _LEADER_BANDS)))
+    postings = postings.select("key", F.struct(*postings.drop("key").columns).alias("x"))
+    leaders = postings.groupBy("key").agg(F.min("x").alias("y"), F.count("*").alias("size")).where("size > 1")
+    pairs = postings.join(leaders.hint("merge"), "key").where("x.node != y.node").where(bands.in_reach("x", "y"))
+    return pairs.selectExpr("x.node AS a", "y.node AS b", "x.width AS width")
+
+
+def _band_pairs_across_groups(
+    work: Workspace, bands: GramBands, texts: DataFrame, sketches: DataFrame, groups: DataFrame, lines: int
+) -> DataFrame:
+    """The nodes that share a band, are in different groups and have alike sketches."""
+    members = with_component(texts, "node", groups)
+    crowds = work.lookup(groups.groupBy("component").count().where(F.col("count") ** 2 > BUCKET_PART))
+    step, found = max(PASS_POSTINGS // (SET_BANDS * max(lines, 1)), 1), []
+    for at in range(0, len(bands.salts), step):
+        with workspace(work.spark) as brief:
+            postings = bands.postings(brief.store(bands.signed(members, bands.salts[at : at + step])))
+            pairs = brief.store(_band_mates(brief, bands, postings, crowds))
+            found.append(work.store(_alike(bands, sketches, pairs)))
+    return reduce(lambda pairs, more: pairs.union(more), found)
+
+
+def _band_mates(work: Workspace, bands: GramBands, postings: DataFrame, crowds: DataFrame) -> DataFrame:
+    """The nodes of one bucket that are in different groups. Where a group crowds it, only the strays go looking."""
+    sizes = postings.join(crowds, "component", "left_semi").groupBy("key", "component").count()
+    largest = sizes.where(F.col("count") ** 2 > BUCKET_PART).groupBy("key")
+    parts = F.ceil(F.max("count") / BUCKET_PART).alias("parts")
+    largest = work.lookup(largest.agg(F.max_by("component", "count").alias("largest"), parts))
+    members = postings.join(largest, "key", "left").fillna({"parts": 1})
+    strays = members.where("NOT component <=> largest").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    others = members.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    pairs = strays.alias("x").join(others.hint("merge").alias("y"), ["key", "part"])
+    pairs = pairs.where("x.component < y.component OR y.component = y.largest").where(bands.in_reach("x", "y"))
+    return pairs.selectExpr("greatest(x.node, y.node) AS a", "least(x.node, y.node) AS b", "x.width")
+
+
+def _alike(bands: GramBands, sketches: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Of some pairs of nodes, each with the width at which they met, those whose sketches are alike."""
+    pairs = pairs.toDF("a", "b", "width").distinct()
+    for end in "ab":
+        pairs = pairs.join(sketches.toDF(end, "width", f"sketch_{end}"), [end, "width"])
+    return pairs.where(bands.are_alike("sketch_a", "sketch_b")).select("a", "b")
+
+
+def _verified(work: Workspace, texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of some pairs of nodes that are linked, as ``(a, b)``."""
     near, figures = work.measure(pairs.toDF("a", "b").distinct())
     if not figures["rows"]:
         return near
-    wanted = nodes.join(work.lookup(near.select(F.explode(F.array("a", "b")).alias("node")).distinct()), "node")
-    wanted = wanted.select("node", "first.*").groupBy(*IDENTITY).agg(F.collect_list(F.struct("node", "line")))
-    holders = rows.join(work.lookup(wanted.toDF(*IDENTITY, "wanted")), IDENTITY)
-    holders = holders.select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    texts = holders.select(F.inline(F.transform("wanted", lambda at: F.struct(at.node, F.col("lines")[at.line]))))
-    texts = work.store(texts.toDF("node", "text").withColumn("text", F.array_join(_words(F.col("text")), " ")))
+    wanted = work.lookup(near.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    texts = work.store(texts.join(wanted, "node"))
 
     spelled = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     edits = F.expr(f"int(bigint(greatest(length(text_a), length(text_b))) * {100 - percent} DIV 100)")
