@@ -1,5 +1,6 @@
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -19,21 +20,52 @@ from tests.support import keyed, records
 from tripsieve.llm import queries, substring_dedup
 
 
+def similar_spans(rows, length):
+    """By comparing all pairs of lines: the long runs of later lines, and the similar passages around such lines."""
+    whole = dict(rows)
+    lines = {key: list(re.finditer(rf"{WORD.pattern}(?:[^\n]*{WORD.pattern})?", text)) for key, text in rows}
+    places = [(key, number) for key in sorted(lines) for number in range(len(lines[key]))]
+    groups = cluster([shingles(lines[key][number][0]) for key, number in places], are_similar)[0]
+    leaders = {places[at]: places[min(group)] for at, group in enumerate(groups) if at != min(group)}
+
+    def size(key, numbers):
+        return sum(len(words_of(lines[key][number][0])) for number in numbers)
+
+    def ends(key, number):
+        words = words_of(lines[key][number][0]) if 0 <= number < len(lines[key]) else []
+        return set(enumerate(words[:1] + words[-1:]))
+
+    for (key, is_later), run in groupby(places, lambda place: (place[0], place in leaders)):
+        numbers = [number for _, number in run]
+        if is_later and size(key, numbers) >= length:
+            yield from ((key, lines[key][number].span()) for number in numbers)
+    tracks = defaultdict(list)
+    for (key, number), (source, leading) in leaders.items():
+        chains = tracks[key, source, number - leading]
+        if not chains or size(key, range(chains[-1][-1] + 1, number)) >= length:
+            chains.append([])
+        chains[-1].append(number)
+    for (key, source, shift), chains in tracks.items():
+        for chain in chains:
+            chain += [at for at in (chain[0] - 1, chain[-1] + 1) if ends(key, at) & ends(source, at - shift)]
+            ours = lines[key][min(chain)].start(), lines[key][max(chain)].end()
+            theirs = lines[source][min(chain) - shift].start(), lines[source][max(chain) - shift].end()
+            copy, original = whole[key][slice(*ours)], whole[source][slice(*theirs)]
+            is_apart = key != source or theirs[1] <= ours[0]
+            if is_apart and len(words_of(copy)) >= length and are_similar(shingles(copy), shingles(original)):
+                yield key, ours
+
+
 def plainly_cut(rows, length=50):
     """Each text without its later similar paragraphs and its windows that an earlier text has."""
-    gone, paragraphs, first_holder = {key: set() for key, _ in rows}, [], {}
+    gone, first_holder = {key: set() for key, _ in rows}, {}
     for key, text in sorted(rows):
         places, words = [match.span() for match in WORD.finditer(text)], words_of(text)
         for at in range(len(words) - length + 1):
             if first_holder.setdefault(tuple(words[at : at + length]), key) != key:
                 gone[key].update(range(places[at][0], places[at + length - 1][1]))
-        for line in re.finditer(r"[^\n]+", text):
-            inside = list(WORD.finditer(text, *line.span()))
-            if len(inside) >= length:
-                paragraphs.append((key, range(inside[0].start(), inside[-1].end()), shingles(line[0])))
-    for at, group in enumerate(cluster([paragraph[2] for paragraph in paragraphs], are_similar)[0]):
-        if at != min(group):
-            gone[paragraphs[at][0]].update(paragraphs[at][1])
+    for key, span in similar_spans(rows, length):
+        gone[key].update(range(*span))
     return {key: "".join(sign for at, sign in enumerate(text) if at not in gone[key]) for key, text in rows}
 
 
@@ -70,6 +102,16 @@ def test_similar_paragraphs_and_pasted_passages_go_and_shorter_repeats_stay(spar
     assert keyed(result, "doc_id")[2]["removed"] == [{"start": 6, "end": len(rows[1][1]) - 4}]
 
 
+def test_near_copies_in_short_lines_go_and_isolated_short_repeats_stay(spark):
+    lines = [prose(20 + at, 20) for at in range(5)]
+    new_endings = [f"{line.rsplit(' ', 1)[0]} other" for line in lines]
+    new_middles = [line.replace(line.split()[10], "other") if at in (0, 2) else line for at, line in enumerate(lines)]
+    isolated = [lines[0], lines[1], prose(30, 20), lines[3]]
+    rows = list(enumerate(map("\n".join, [lines, new_endings, ["before", *new_middles, "after"], isolated])))
+    result = substring_dedup.remove_repeats(documents(spark, [*rows, rows[3]])).dropDuplicates(["doc_id", "text"])
+    assert texts(result) == {0: rows[0][1], 1: "\n" * 4, 2: "before\n\nafter", 3: rows[3][1]} == plainly_cut(rows)
+
+
 @pytest.mark.usefixtures("large_input_plans")
 def test_a_crowd_of_variants_and_a_hot_passage_match_the_plain_version(spark):
     base, passage = prose(10, 130), prose(11, 64)

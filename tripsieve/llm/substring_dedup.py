@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripsieve.llm.collisions import Postings, shared_postings
@@ -18,7 +18,10 @@ from tripsieve.llm.words import Words, mix, segment_sums, sliced, slices
 from tripsieve.llm.workspace import Workspace, workspace
 
 _CONTENT = ["digest", "witness"]
-_PARAGRAPH = "doc long, version long, start long, end long, digest long, witness long, bands array<long>"
+_PLACE = [*IDENTITY, "start", "end"]
+# A paragraph's number and range of words in its text, and hashes of its first and last word.
+_OUTLINE = ["number", "first_word", "end_word", "head", "tail"]
+_PARAGRAPH = ", ".join([*(f"{name} long" for name in (*_PLACE, *_OUTLINE, *_CONTENT)), "bands array<long>"])
 
 # Prose has fewer words per byte than this. The figure only sizes the shards of a shuffle.
 _BYTES_PER_WORD = 5
@@ -39,8 +42,12 @@ def remove_repeats(
 
     A paragraph is a line. Paragraphs collide if they agree in a MinHash band (see ``tune_bands``),
     and are linked if the exact Jaccard similarity of their shingles of ``width`` words reaches
-    ``threshold``. Of each component only the paragraph with the smallest id and place stays. A
-    passage that was pasted into a paragraph, or that spans several, hardly changes their
+    ``threshold``. In each component all but the paragraph with the smallest id and place are repeats,
+    however short. Neighbouring repeats are cut if they have ``min_words`` words together, so an
+    isolated short one stays. Edited lines between and beside repeats go with them if that passage as
+    a whole has so many words and reaches the threshold with its source.
+
+    A passage that was pasted into a paragraph, or that spans several, hardly changes their
     similarity, so runs of ``min_words`` words that a smaller id has verbatim are cut as well.
     Words are compared with A to Z in lower case, and the white space around a cut stays.
 
@@ -54,12 +61,14 @@ def remove_repeats(
     bands, band_rows = tune_bands(threshold, recall, max_hashes)
     rows = identified(docs, id_col, text_col)
     with workspace(docs.sparkSession) as work:
-        sign = partial(_sign_paragraphs, min_words, width, bands, band_rows)
+        sign = partial(_sign_paragraphs, width, bands, band_rows)
         paragraphs = work.store(rows.select(*IDENTITY, "text").mapInArrow(sign, _PARAGRAPH))
-        similar = _later_paragraphs(work, rows, paragraphs, bands, width, threshold)
         (total_bytes,) = rows.agg(F.sum(F.octet_length("text"))).first()
         quoted = repeated_passages(work, rows, min_words, (total_bytes or 0) // _BYTES_PER_WORD)
-        edited = cut_out(rows, work.gathered(merged(similar.unionByName(quoted))), "")
+        later = work.store(_later_paragraphs(work, rows, paragraphs, bands, width, threshold))
+        reworded = _similar_stretches(work, rows, _stretches(work, paragraphs, later, min_words), width, threshold)
+        spans = _in_long_runs(later, min_words).unionByName(reworded).unionByName(quoted)
+        edited = cut_out(rows, work.gathered(merged(spans)), "")
     removed = F.coalesce("cuts", F.array())
     return unwrapped(edited, {text_col: F.coalesce("edited", F.col("row")[text_col]), "removed": removed})
 
@@ -76,14 +85,14 @@ def tune_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, i
 
 
 def _sign_paragraphs(
-    min_words: int, width: int, bands: int, band_rows: int, batches: Iterator[pa.RecordBatch]
+    width: int, bands: int, band_rows: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     multipliers = np.random.default_rng(0).integers(0, 1 << 32, (bands, band_rows), np.uint32) | 1
     for batch in sliced(batches):
         words = Words(batch["text"])
         cuts = np.union1d(words.firsts, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-        is_long = np.diff(cuts) >= min_words
-        firsts, ends = cuts[:-1][is_long], cuts[1:][is_long]
+        firsts, ends = cuts[:-1], cuts[1:]
+        owners = words.text_of(firsts)
         shingles, bounds = words.shingles(width, firsts, ends)
         narrow = shingles.astype(np.uint32)
         keys = np.tile(np.arange(bands, dtype=np.uint64) << np.uint64(32), (len(firsts), 1))
@@ -91,13 +100,16 @@ def _sign_paragraphs(
             keys = mix(keys + np.column_stack([np.minimum.reduceat(narrow * each, bounds[:-1]) for each in row]))
         yield pa.record_batch(
             [
-                *(batch[name].take(words.text_of(firsts)) for name in IDENTITY),
+                *(batch[name].take(owners) for name in IDENTITY),
                 *words.character_spans(firsts, ends),
+                np.arange(len(owners)) - np.searchsorted(owners, owners),
+                *(word - words.firsts[owners] for word in (firsts, ends)),
+                *(words.hash_runs(word, word + 1).view(np.int64) for word in (firsts, ends - 1)),
                 words.hash_runs(firsts, ends).view(np.int64),
                 segment_sums(shingles, bounds, np.uint64).view(np.int64),
                 pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * bands, keys.ravel().view(np.int64)),
             ],
-            [*IDENTITY, "start", "end", *_CONTENT, "bands"],
+            [*_PLACE, *_OUTLINE, *_CONTENT, "bands"],
         )
 
 
@@ -105,7 +117,7 @@ def _later_paragraphs(
     work: Workspace, rows: DataFrame, paragraphs: DataFrame, bands: int, width: int, threshold: float
 ) -> DataFrame:
     """The paragraphs that are not the first of their component. Equal ones enter the join as one item."""
-    paragraphs = paragraphs.withColumn("place", F.struct(*IDENTITY, "start", "end"))
+    paragraphs = paragraphs.withColumn("place", F.struct(*_PLACE))
     items = paragraphs.groupBy(*_CONTENT).agg(
         F.first("bands").alias("bands"), F.count("*").alias("copies"), F.min("place").alias("first")
     )
@@ -115,22 +127,93 @@ def _later_paragraphs(
         for batch in batches:
             yield {"key": batch["bands"].flatten().to_numpy(), "item": np.repeat(batch["item"].to_numpy(), bands)}
 
-    @F.arrow_udf("array<long>")
-    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for shingles, bounds in (Words(texts[part]).shingle_sets(width) for part in slices(texts)):
-                yield pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
-
     postings = work.store(shared_postings(items.select("item", "bands"), post, figures["rows"] * bands))
     colliding = items.join(postings.select("item").distinct(), "item").select("item", "copies", "first.*")
     excerpts = rows.join(work.lookup(colliding), IDENTITY).select(
         "item",
         "copies",
-        F.struct(*IDENTITY, "start", "end").alias("first"),
-        shingle_set(F.expr("substring(text, start + 1, end - start)")).alias("values"),
+        F.struct(*_PLACE).alias("first"),
+        _span_shingles(width).alias("values"),
     )
     linked = find_links(work, postings, excerpts, partial(_are_similar, threshold), partial(_in_core, threshold))
-    return with_leaders(work, paragraphs, items, linked, _CONTENT).where("place != leader").select("place.*")
+    later = with_leaders(work, paragraphs, items, linked, _CONTENT).where("place != leader")
+    return later.select(*_PLACE, "number", "first_word", "end_word", "leader").distinct()
+
+
+def _in_long_runs(later: DataFrame, min_words: int) -> DataFrame:
+    """The later paragraphs that have ``min_words`` words together with their unbroken row of neighbours."""
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*IDENTITY).orderBy("number"))
+    words = F.sum(F.col("end_word") - F.col("first_word")).over(Window.partitionBy(*IDENTITY, "run"))
+    return later.withColumn("run", run).withColumn("words", words).where(F.col("words") >= min_words).select(*_PLACE)
+
+
+def _stretches(work: Workspace, paragraphs: DataFrame, later: DataFrame, min_words: int) -> DataFrame:
+    """The places of each ``copy`` and ``source``: a passage of later paragraphs and others, and its earlier layout.
+
+    One edit takes a short line below the threshold, but not the passage around it. So later paragraphs
+    that keep step with their leaders are chained across gaps of under ``min_words`` words, and a chain
+    takes in the line on either side if that begins or ends like its counterpart.
+    """
+    outlines = paragraphs.select(*_PLACE, *_OUTLINE)
+    leaders = outlines.select(F.struct(*_PLACE).alias("leader"), F.col("number").alias("leading")).distinct()
+    anchors = later.join(leaders, "leader").selectExpr(
+        "*", "leader.doc AS source_doc", "leader.version AS source_version", "number - leading AS shift"
+    )
+    track = [*IDENTITY, "source_doc", "source_version", "shift"]
+    in_order = Window.partitionBy(*track).orderBy("number")
+    anchors = anchors.withColumn("opens", F.col("first_word") - F.lag("end_word").over(in_order) >= min_words)
+    chains = anchors.withColumn("chain", F.count_if("opens").over(in_order)).groupBy(*track, "chain")
+    chains = chains.agg(
+        *(F.min(name).alias(name) for name in ("start", "first_word")),
+        *(F.max(name).alias(name) for name in ("end", "end_word")),
+        F.expr("min(leader.start) AS source_start"),
+        F.expr("max(leader.end) AS source_end"),
+        F.expr("min(number) - 1 AS above"),
+        F.expr("max(number) + 1 AS below"),
+        F.expr("sum(end_word - first_word) AS matched"),
+    )
+    chains = work.store(chains.withColumn("chain", F.monotonically_increasing_id()))
+
+    beside = chains.select("chain", *track, F.explode(F.array("above", "below")).alias("number"))
+    beside = beside.join(outlines, [*IDENTITY, "number"]).distinct()
+    sources = outlines.toDF(*(f"source_{name}" for name in outlines.columns))
+    beside = beside.withColumn("source_number", F.expr("number - shift"))
+    beside = beside.join(sources, ["source_doc", "source_version", "source_number"])
+    lows, highs = ["start", "first_word", "source_start"], ["end", "end_word", "source_end", "matched"]
+    widened = chains.unionByName(beside.where("head = source_head OR tail = source_tail"), allowMissingColumns=True)
+    widened = widened.groupBy("chain", *track).agg(
+        *(F.min(name).alias(name) for name in lows), *(F.max(name).alias(name) for name in highs)
+    )
+    widened = widened.where(f"end_word - first_word >= greatest({min_words}, matched + 1)")
+    apart = widened.where("doc != source_doc OR version != source_version OR source_end <= start")
+    source = F.struct(*(F.col(f"source_{name}").alias(name) for name in _PLACE))
+    return apart.select(F.struct(*_PLACE).alias("copy"), source.alias("source")).distinct()
+
+
+def _similar_stretches(
+    work: Workspace, rows: DataFrame, stretches: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """The copies that reach the threshold with their source."""
+    sides = work.lookup(stretches.select("*", F.inline(F.array("copy", "source"))))
+    sides = rows.join(sides, IDENTITY).select(
+        "copy", "source", (F.struct(*_PLACE) == F.col("copy")).alias("is_copy"), _span_shingles(width).alias("values")
+    )
+    pairs = sides.groupBy("copy", "source").agg(
+        F.max_by("values", "is_copy").alias("ours"), F.min_by("values", "is_copy").alias("theirs")
+    )
+    return work.store(pairs.where(_in_core(threshold, F.col("ours"), F.col("theirs"))).select("copy.*"))
+
+
+def _span_shingles(width: int) -> Column:
+    """The distinct shingles of ``text`` from ``start`` to ``end``."""
+
+    @F.arrow_udf("array<long>")
+    def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for shingles, bounds in (Words(texts[part]).shingle_sets(width) for part in slices(texts)):
+                yield pa.ListArray.from_arrays(bounds, shingles.view(np.int64))
+
+    return shingle_set(F.expr("substring(text, start + 1, end - start)"))
 
 
 def _are_similar(threshold: float, hosts: list[np.ndarray], probes: list[np.ndarray]) -> np.ndarray:
