@@ -57,12 +57,12 @@ def similar_spans(rows, length):
 
 
 def plainly_cut(rows, length=50):
-    """Each text without its later similar paragraphs and its windows that an earlier text has."""
+    """Each text without its later similar paragraphs and its windows that occur earlier."""
     gone, first_holder = {key: set() for key, _ in rows}, {}
     for key, text in sorted(rows):
         places, words = [match.span() for match in WORD.finditer(text)], words_of(text)
         for at in range(len(words) - length + 1):
-            if first_holder.setdefault(tuple(words[at : at + length]), key) != key:
+            if first_holder.setdefault(tuple(words[at : at + length]), (key, at)) != (key, at):
                 gone[key].update(range(places[at][0], places[at + length - 1][1]))
     for key, span in similar_spans(rows, length):
         gone[key].update(range(*span))
@@ -119,6 +119,14 @@ def test_a_crowd_of_variants_and_a_hot_passage_match_the_plain_version(spark):
     assert texts(substring_dedup.remove_repeats(documents(spark, rows), recall=0.99999)) == plainly_cut(rows)
 
 
+def test_a_passage_that_recurs_within_one_text_stays_only_once(spark):
+    passage, shorter = prose(40, 50), prose(41, 49)
+    rows = [(1, f"a {passage} b {passage} c"), (2, f"a {shorter} b {shorter} c"), (3, " ".join(["again"] * 51))]
+    result = records(substring_dedup.remove_repeats(documents(spark, [*rows, rows[0]])))
+    expected = {(1, f"a {passage} b  c"): 2, rows[1]: 1, (3, "again "): 1}
+    assert Counter((row["doc_id"], row["text"]) for row in result) == expected
+
+
 def test_odd_rows_stay_as_they_are_and_a_missing_id_comes_last(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(91, 70))]).selectExpr("*", "0 AS removed")
     result = records(substring_dedup.remove_repeats(docs))

@@ -29,8 +29,8 @@ def shared_postings(
 ) -> DataFrame:
     """Of the ``expected`` postings that ``post`` makes of ``rows``, those whose key another item holds too.
 
-    With ``skip_smallest`` that must be a smaller item. ``extras`` are further integer columns. A
-    posting may be returned more than once.
+    ``extras`` are further integer columns. With ``skip_smallest`` the other holder must be smaller, by
+    its item and then by its extras. A posting may be returned more than once.
 
     A task settles by itself the keys that it sees with two items, and sends only their smallest
     item to the key's shard. So a key that a third of all items hold loads no shard.
@@ -41,7 +41,7 @@ def shared_postings(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = np.uint64(TaskContext.get().partitionId())
         for postings in _bundles(post(batches)):
-            is_smallest, is_settled = _compare(postings, skip_smallest)
+            is_smallest, is_settled = _compare(postings, extras, skip_smallest)
             by_key, anywhere = postings["key"].view(np.uint64), postings["item"].view(np.uint64) + task
             yield _packed(postings, is_smallest, by_key, shards, 0)
             yield _packed(postings, is_settled, anywhere, shards, -shards)
@@ -51,7 +51,7 @@ def shared_postings(
         postings = {name: np.frombuffer(b"".join(shard[name].to_numpy()), np.int64) for name in names}
         table = pa.table(postings)
         if shard["shard"][0].as_py() >= 0:
-            table = table.filter(_compare(postings, skip_smallest)[1])
+            table = table.filter(_compare(postings, extras, skip_smallest)[1])
         give_back_memory()
         return table
 
@@ -78,17 +78,18 @@ def _joined(parts: list[Postings]) -> Postings:
     return {name: np.concatenate([part[name].view(np.int64) for part in parts]) for name in parts[0]}
 
 
-def _compare(postings: Postings, skip_smallest: bool) -> tuple[np.ndarray, np.ndarray]:
+def _compare(postings: Postings, extras: Sequence[str], skip_smallest: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which postings have the smallest item of their key, and which are known to be part of the result."""
     keys, in_order = postings["key"], np.sort(postings["key"])
     repeated = in_order[1:][in_order[1:] == in_order[:-1]]
     groups = pc.index_in(pa.array(keys), value_set=pa.array(repeated)).fill_null(-1).to_numpy()
     at = np.flatnonzero(groups >= 0)
-    groups, items = groups[at], postings["item"][at]
-    smallest = np.full(len(repeated), np.iinfo(np.int64).max)
-    np.minimum.at(smallest, groups, items)
-    is_later = np.zeros(len(keys), bool)
-    is_later[at] = items > smallest[groups]
+    groups, is_later = groups[at], np.zeros(len(keys), bool)
+    for name in ("item", *extras) if skip_smallest else ("item",):
+        values, is_tied = postings[name][at], ~is_later[at]
+        smallest = np.full(len(repeated), np.iinfo(np.int64).max)
+        np.minimum.at(smallest, groups[is_tied], values[is_tied])
+        is_later[at] |= values > smallest[groups]
     if skip_smallest:
         return ~is_later, is_later
     has_two_items, is_shared = np.zeros(len(repeated), bool), np.zeros(len(keys), bool)

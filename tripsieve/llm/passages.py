@@ -1,9 +1,10 @@
-"""Find the runs of words that an earlier document has verbatim, wherever they begin and end."""
+"""Find the runs of words that occur verbatim earlier in the corpus, wherever they begin and end."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +15,11 @@ from tripsieve.llm.workspace import Workspace
 
 
 def repeated_passages(work: Workspace, rows: DataFrame, length: int, total_words: int) -> DataFrame:
-    """The spans of identified rows that are covered by runs of ``length`` words which a smaller id has too.
+    """The spans of identified rows that are covered by runs of ``length`` words which occur earlier, by id and place.
 
     Every window of that length is signed by the min-hash of its long shingles, which changes only
     every so many words. Equal windows have equal signatures, so nothing is missed, and only the
-    documents whose signatures collide have all their windows compared.
+    documents whose signatures collide, or that repeat a window of their own, have all windows compared.
     """
     width = max(1, 2 * length // 5)
 
@@ -29,7 +30,11 @@ def repeated_passages(work: Workspace, rows: DataFrame, length: int, total_words
             starts = np.arange(len(words.starts) - width + 1)
             keys = _sliding_minimum(words.hash_runs(starts, starts + width), length - width + 1)[firsts]
             is_new = (np.diff(owners, prepend=-1) != 0) | (keys != np.roll(keys, 1))
-            yield {"key": keys[is_new], "item": batch["doc"].to_numpy()[owners[is_new]]}
+            items = batch["item"].to_numpy()
+            yield {"key": keys[is_new], "item": items[owners[is_new]]}
+            # A document that repeats itself needs no partner, so it shares a key with a stand-in.
+            alone = items[_repeating(words.hash_runs(firsts, firsts + length), owners)]
+            yield {"key": np.tile(alone, 2), "item": np.concatenate([alone, ~alone])}
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Postings]:
         for batch in sliced(batches):
@@ -40,8 +45,9 @@ def repeated_passages(work: Workspace, rows: DataFrame, length: int, total_words
             keys = words.hash_runs(firsts, firsts + length)
             yield {"key": keys, "item": docs, "version": versions, "span": starts << 32 | ends}
 
-    colliding = shared_postings(rows.select("doc", "text"), signatures, 2 * total_words // (length - width + 2))
-    suspects = rows.join(work.lookup(colliding.select(F.col("item").alias("doc")).distinct()), "doc")
+    rows = rows.withColumn("item", F.xxhash64(*IDENTITY))
+    colliding = shared_postings(rows.select("item", "text"), signatures, 2 * total_words // (length - width + 2))
+    suspects = rows.join(work.lookup(colliding.select("item").distinct()), "item")
     repeats = shared_postings(suspects.select(*IDENTITY, "text"), windows, total_words, ("version", "span"), True)
 
     # Windows that start later end later, so a passage ends wherever the next window starts beyond it.
@@ -60,6 +66,14 @@ def _windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return ranges(words.firsts[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
 
+def _repeating(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The owners that hold one of the keys twice."""
+    held = keys + owners.astype(np.uint64)
+    in_order = np.sort(held)
+    twice = in_order[1:][in_order[1:] == in_order[:-1]]
+    return np.unique(owners[pc.is_in(pa.array(held), value_set=pa.array(twice)).to_numpy(zero_copy_only=False)])
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

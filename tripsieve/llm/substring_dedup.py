@@ -48,7 +48,8 @@ def remove_repeats(
     a whole has so many words and reaches the threshold with its source.
 
     A passage that was pasted into a paragraph, or that spans several, hardly changes their
-    similarity, so runs of ``min_words`` words that a smaller id has verbatim are cut as well.
+    similarity, so runs of ``min_words`` words that occur verbatim earlier, in the same text or under
+    a smaller id, are cut as well. A run that overlaps its own repeat shrinks to its first period.
     Words are compared with A to Z in lower case, and the white space around a cut stays.
 
     Returns every row with its text cut, and with ``removed``, the spans in code points of the
