@@ -20,3 +20,17 @@ def large_input_plans(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def scratch_sizes(tmp_path, monkeypatch):
+    """The bytes of all scratch tables, taken whenever some of them are about to be given back."""
+    sizes, give_back = [], scratch._give_back
+
+    def measure_first(spark, path):
+        sizes.append(sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")))
+        give_back(spark, path)
+
+    monkeypatch.setattr(scratch, "shared_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(scratch, "_give_back", measure_first)
+    return sizes

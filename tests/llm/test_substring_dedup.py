@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import keyed, records
-from tripsieve.llm import queries, substring_dedup
+from tripsieve.llm import passages, queries, substring_dedup
 
 
 def similar_spans(rows, length):
@@ -127,6 +127,21 @@ def test_a_passage_that_recurs_within_one_text_stays_only_once(spark):
     assert Counter((row["doc_id"], row["text"]) for row in result) == expected
 
 
+def test_windows_compared_in_several_passes_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(passages, "PASS_BYTES", 12_000)
+    words = prose(50, 90).split()
+    rows = [(at, f"{prose(60 + at, 60)} {' '.join(words[:size])} end{at}") for at, size in enumerate([90, 49, 50, 90])]
+    result = keyed(substring_dedup.remove_repeats(documents(spark, rows)), "doc_id")
+    assert {key: row["text"] for key, row in result.items()} == plainly_cut(rows)
+    assert [len(result[key]["removed"]) for key, _ in rows] == [0, 0, 1, 1]
+
+
+def test_scratch_tables_stay_smaller_than_a_text_of_short_lines(spark, scratch_sizes):
+    rows = [(at, "\n".join(prose(100 * at + line, 25) for line in range(100))) for at in range(40)]
+    assert texts(substring_dedup.remove_repeats(documents(spark, rows))) == dict(rows)
+    assert 0 < max(scratch_sizes) < sum(len(text.encode()) for _, text in rows)
+
+
 def test_odd_rows_stay_as_they_are_and_a_missing_id_comes_last(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(91, 70))]).selectExpr("*", "0 AS removed")
     result = records(substring_dedup.remove_repeats(docs))
