@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import cluster, documents, edited, has_other_columns, odd_rows, prose
 from tests.support import keyed, records
-from tripsieve.llm import line_dedup, queries, simhash
+from tripsieve.llm import gram_bands, line_dedup, queries, simhash
 from tripsieve.sources.literals import small_table
 
 
@@ -102,6 +102,29 @@ def test_crowded_buckets_with_unlike_leaders_match_all_pairs(spark):
     assert removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))) == plainly_removed(rows)
 
 
+def test_scratch_tables_stay_under_three_times_the_text_and_leave_no_names(spark, scratch_sizes):
+    rows = [(at, "\n".join(prose(100 * at + line, 40) for line in range(100))) for at in range(30)]
+    names = spark.sql("SHOW TABLES").collect()
+    assert not any(removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))).values())
+    assert 0 < max(scratch_sizes) < 3 * sum(len(text.encode()) for _, text in rows)
+    assert spark.sql("SHOW TABLES").collect() == names
+
+
+def test_every_character_is_coded_as_one_byte(spark):
+    rows = list(enumerate(["a", "plain words only", "é", "привет 日本語 𝒜 z"]))
+    result = keyed(gram_bands.coded(small_table(spark, rows, {"node": "bigint", "text": "string"})), "node")
+    for node, text in rows:
+        data = b"".join(code.to_bytes(8, signed=True) for code in result[node]["codes"])
+        assert data.rstrip(b" ") == b"    " + bytes(sign.encode()[-1] for sign in text)
+
+
+def test_places_in_very_long_lines_survive_packing(spark):
+    extent = {"length": 2**31 - 1, "at_0": 65_535, "at_1": 65_536, "at_2": 2**31 - 2}
+    packed = small_table(spark, [tuple(extent.values())], dict.fromkeys(extent, "int"))
+    packed = packed.select(*gram_bands.packed_extent())
+    assert packed.select(gram_bands.unpacked_extent("low", "high")).first()[0].asDict() == extent
+
+
 def test_odd_rows_stay_as_they_are_and_a_missing_id_comes_last(spark):
     docs = documents(spark, [*odd_rows(), (None, prose(91, 70))]).selectExpr("*", "0 AS removed_lines")
     result = records(line_dedup.remove_repeated_lines(docs))
