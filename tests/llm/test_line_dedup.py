@@ -102,6 +102,38 @@ def test_crowded_buckets_with_unlike_leaders_match_all_pairs(spark):
     assert removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))) == plainly_removed(rows)
 
 
+def test_a_repeated_row_lists_each_removed_line_once(spark):
+    rows = [(1, "same line"), *[(2, "own words\nSame line\nown words")] * 2]
+    result = records(line_dedup.remove_repeated_lines(documents(spark, rows)))
+    assert sorted(row["removed_lines"] for row in result) == [[], [1, 2], [1, 2]]
+
+
+def shuffled_rows(spark, job_group):
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
+def test_a_line_costs_fewer_than_160_shuffled_rows(spark):
+    rows = [(at, "\n".join(prose(100 * at + line, 10 + line) for line in range(100))) for at in range(20)]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "lines")
+    try:
+        assert not any(removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))).values())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 2000 < shuffled_rows(spark, "lines") < 160 * 2000
+
+
+def test_lines_that_repeat_themselves_go_by_their_edit_similarity_too(spark):
+    lines = [" ".join([prose(seed, 1 + seed % 3)] * (20 + 3 * seed)) for seed in range(24)]
+    shortened = [line[: len(line) * 9 // 10] for line in lines]
+    with_tails = [f"{line} {prose(100 + at, 2)}" for at, line in enumerate(lines)]
+    rows = list(enumerate(map("\n".join, [lines, shortened, with_tails])))
+    assert removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))) == plainly_removed(rows)
+
+
 def test_scratch_tables_stay_under_three_times_the_text_and_leave_no_names(spark, scratch_sizes):
     rows = [(at, "\n".join(prose(100 * at + line, 40) for line in range(100))) for at in range(30)]
     names = spark.sql("SHOW TABLES").collect()
