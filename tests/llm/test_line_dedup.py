@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import cluster, documents, edited, has_other_columns, odd_rows, prose
 from tests.support import keyed, records
-from tripsieve.llm import gram_bands, line_dedup, queries, simhash
+from tripsieve.llm import gram_bands, gram_seeds, line_dedup, queries, simhash
+from tripsieve.llm.workspace import workspace
 from tripsieve.sources.literals import small_table
 
 
@@ -126,6 +127,35 @@ def test_a_line_costs_fewer_than_160_shuffled_rows(spark):
     assert 2000 < shuffled_rows(spark, "lines") < 160 * 2000
 
 
+def test_a_line_that_repeats_itself_costs_no_second_scan_of_the_others(spark):
+    rows = list(enumerate(["again and " * 50, *(prose(seed, 30) for seed in range(20))]))
+    seeds, bands = gram_seeds.GramSeeds(85, 0.99), gram_bands.GramBands(85, 0.99)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    with workspace(spark) as work:
+        codes = work.store(gram_bands.coded(small_table(spark, rows, {"node": "bigint", "text": "string"})))
+        watched = codes.mapInArrow(counted, codes.schema)
+        search, _ = line_dedup._searches(work, seeds, bands, watched, seeds.sketches(codes), len(rows), 2)
+        reads.value = 0
+        postings = line_dedup._postings(search, spark.range(0).selectExpr("id AS node", "id AS component"), seeds.salts)
+        assert {row["node"] for row in postings.collect()} >= set(range(1, len(rows)))
+    assert reads.value == len(rows)
+
+
+def test_a_line_is_normalised_to_its_words_whatever_lies_between_them(spark):
+    # The jumbled lines are made up for the test.
+    draw, signs = random.Random(4), "aZ09é\u0301日𝒜😀_-.\t\r\x00\u00a0    "
+    lines = ["".join(draw.choices(signs, k=length % 30)) for length in range(600)] + ["Яя 7 x" * 50_000]
+    table = small_table(spark, list(enumerate(lines)), {"line": "int", "text": "string"})
+    found = {at: row["text"] for at, row in keyed(line_dedup._normalised(table), "line").items()}
+    assert found == {at: " ".join(regex.findall(line_dedup.WORD, line.lower())) for at, line in enumerate(lines)}
+
+
 def test_lines_that_repeat_themselves_go_by_their_edit_similarity_too(spark):
     lines = [" ".join([prose(seed, 1 + seed % 3)] * (20 + 3 * seed)) for seed in range(24)]
     shortened = [line[: len(line) * 9 // 10] for line in lines]
@@ -181,6 +211,18 @@ def test_the_edit_test_is_exact_at_its_boundary(spark):
     assert table.where(~found.eqNullSafe(F.col("expected"))).collect() == []
 
 
+def test_the_edit_test_is_exact_for_lines_that_differ_at_their_ends(spark):
+    draw, cases = random.Random(5), []
+    for seed in range(150):
+        ends = [prose(draw.getrandbits(40), draw.choice([0, 0, 2, 8])) for _ in range(4)]
+        left, right = (prose(seed, 40).join(ends[at : at + 2]) for at in (0, 2))
+        distance = edit_distance(left, right)
+        cases += [(left, right, edits, distance <= edits) for edits in {distance, max(distance - 1, 0)}]
+    table = small_table(spark, cases, {"a": "string", "b": "string", "edits": "int", "expected": "boolean"})
+    found = simhash.within_edits(F.col("a"), F.col("b"), F.col("edits"))
+    assert table.where(~found.eqNullSafe(F.col("expected"))).collect() == []
+
+
 def test_fingerprints_within_the_radius_share_a_key(spark):
     flipped = " ^ ".join(f"shiftleft(1L, int(pmod(xxhash64(id, {flip}), 64)))" for flip in range(3))
     pairs = spark.range(5000).selectExpr("xxhash64(id) AS a", f"xxhash64(id) ^ {flipped} AS b")
