@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import cluster, documents, edited, has_other_columns, odd_rows, prose
 from tests.support import keyed, records
 from tripsieve.llm import gram_bands, gram_seeds, line_dedup, queries, simhash
+from tripsieve.llm.documents import identified
 from tripsieve.llm.workspace import workspace
 from tripsieve.sources.literals import small_table
 
@@ -103,6 +104,33 @@ def test_crowded_buckets_with_unlike_leaders_match_all_pairs(spark):
     assert removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows))) == plainly_removed(rows)
 
 
+def test_a_loose_crowd_is_not_tested_pair_by_pair(spark, monkeypatch):
+    line, within_edits, tests = prose(6, 60), simhash.within_edits, spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        tests.add(1)
+        return True
+
+    monkeypatch.setattr(simhash, "within_edits", lambda *pair: counted(pair[2]) & within_edits(*pair))
+    # Every copy is linked with the last line, but hardly any with another copy.
+    rows = list(enumerate([*(mistyped(line, seed, len(line) // 11) for seed in range(200)), line]))
+    removed = removed_lines(line_dedup.remove_repeated_lines(documents(spark, rows, partitions=1)))
+    assert removed == {key: [0] if key else [] for key, _ in rows}
+    assert len(rows) <= tests.value < 25 * len(rows)
+
+
+def test_a_link_is_found_although_more_alike_pairs_are_no_links(spark):
+    lines = [prose(seed, 20) for seed in range(8)]
+    lines[5] = mistyped(lines[2], 0, 3)
+    rows = identified(documents(spark, list(enumerate(lines))), "doc_id", "text")
+    nodes = rows.selectExpr("doc AS node", "struct(doc, version, 0 AS line) AS first")
+    pairs = spark.range(64).selectExpr("id DIV 8 AS a", "id % 8 AS b").where("a > b")
+    pairs = pairs.selectExpr("*", "a AS group_a", "b AS group_b", "IF(a = 5 AND b = 2, NULL, 1D) AS likeness")
+    with workspace(spark) as work:
+        assert records(line_dedup._connected(work, rows, nodes, pairs, 85)) == [{"node": 5, "component": 2}]
+
+
 def test_a_repeated_row_lists_each_removed_line_once(spark):
     rows = [(1, "same line"), *[(2, "own words\nSame line\nown words")] * 2]
     result = records(line_dedup.remove_repeated_lines(documents(spark, rows)))
@@ -223,6 +251,26 @@ def test_the_edit_test_is_exact_for_lines_that_differ_at_their_ends(spark):
     assert table.where(~found.eqNullSafe(F.col("expected"))).collect() == []
 
 
+def test_the_edit_test_is_exact_where_a_shared_passage_misleads(spark):
+    # The jumbled lines are made up for the test.
+    draw, cases = random.Random(7), []
+    for seed in range(400):
+        refrain = " ".join([prose(seed, draw.randint(1, 8))] * draw.randint(2, 12))
+        parts = [refrain, prose(seed, 30), prose(1000 + seed, 6), prose(2000 + seed, 2), "日本語😀" * 3, "ab" * 20, ""]
+        left = draw.choices(parts, k=4)
+        right = draw.choice([left[1:] + left[:1], [*left[:3], draw.choice(parts)], [draw.choice(parts), *left]])
+        left, right = "".join(left), "".join(right)
+        right = mistyped(right, seed, min(draw.choice([0, 1, 4]), len(right)))
+        distance = edit_distance(left, right)
+        cases += [(left, right, edits, distance <= edits) for edits in {distance, max(distance - 1, 0), distance // 2}]
+    table = small_table(spark, cases, {"a": "string", "b": "string", "edits": "int", "expected": "boolean"})
+    for left, right in ([F.col(name) for name in names] for names in ("ab", "ba")):
+        found = simhash.within_edits(left, right, F.col("edits"))
+        around = simhash._verdict_around(left, right, F.col("edits"), simhash._shared_passage(left, right))
+        verdicts = table.select("expected", found, around).distinct().collect()
+        assert set(map(tuple, verdicts)) == {(due, due, early) for due in (True, False) for early in (due, None)}
+
+
 def test_fingerprints_within_the_radius_share_a_key(spark):
     flipped = " ^ ".join(f"shiftleft(1L, int(pmod(xxhash64(id, {flip}), 64)))" for flip in range(3))
     pairs = spark.range(5000).selectExpr("xxhash64(id) AS a", f"xxhash64(id) ^ {flipped} AS b")
